@@ -1,0 +1,22 @@
+"""Survival models built from MLlib's own stages."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gangway.functions.draws import DEFAULT_SEED
+from gangway.operators.mllib import fit_pipeline, forest_pipeline, with_pipeline_predictions
+from gangway.operators.partitioning import spread
+from gangway.passengers import LABEL, SURVIVAL_DESIGN, usable
+from gangway.sources.tables import read_table
+
+
+def tree_challenger(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Challenge the linear model with a random forest on the same inputs.
+
+    The forest learns from the passenger table and rates the usable rows of the trial data sets.
+    """
+    training = usable(spread(read_table(spark, data_dir, "passengers"), "passenger_id"))
+    forest = fit_pipeline(forest_pipeline(SURVIVAL_DESIGN, seed=seed), training, SURVIVAL_DESIGN)
+    trials = usable(read_table(spark, data_dir, "trial_passengers"))
+    return with_pipeline_predictions(trials, forest).select(
+        "trial", "passenger_id", LABEL, "probability"
+    )
