@@ -1,0 +1,70 @@
+"""Loading delivered CSV lines as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from gangway.functions.missing import all_present
+from gangway.operators import csv_lines
+from gangway.operators.partitioning import cached
+from gangway.passengers import KEPT_COLUMNS, PASSENGER_SCHEMA
+from gangway.sources.outputs import VersionedFolder
+from gangway.sources.scratch import scratch_folder
+from gangway.sources.tables import SCHEMAS, stream_table
+from gangway.streaming.runner import for_each_batch
+
+_LOADED_SCHEMA = f"file_id bigint, line_no bigint, {SCHEMAS['passengers']}"
+_QUARANTINE_SCHEMA = f"{SCHEMAS['manifest_lines']}, reason string, bad_column string"
+_TALLY_SCHEMA = "file_id bigint, n_loaded bigint, n_bad bigint, n_complete bigint"
+
+
+class ManifestIngest:
+    """A typed table, a quarantine and a tally per file, all under ``folder``.
+
+    A batch's shares of the three are one commit, so they always agree.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
+        self._batches = VersionedFolder(spark, f"{folder}/batches")
+
+    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Load a stream of lines, carrying on from the last run."""
+        parsed = csv_lines.parse_lines(lines.where(csv_lines.is_data_line()), PASSENGER_SCHEMA)
+        sorted_out = csv_lines.sort_out(parsed, PASSENGER_SCHEMA)
+        return for_each_batch(sorted_out, self._append, self._folder, every)
+
+    def loaded(self) -> DataFrame:
+        """The good lines so far, typed."""
+        return self._batches.read_all(_LOADED_SCHEMA, "loaded")
+
+    def quarantine(self) -> DataFrame:
+        """The bad lines so far, with their text and what is wrong with them."""
+        return self._batches.read_all(_QUARANTINE_SCHEMA, "quarantine")
+
+    def tally(self) -> DataFrame:
+        """Per file, the lines loaded, set aside and complete. No line is read again for it."""
+        shares = self._batches.read_all(_TALLY_SCHEMA, "tally")
+        return shares.groupBy("file_id").agg(*[F.sum(n).alias(n) for n in shares.columns[1:]])
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        if self._batches.has(batch_id):
+            return
+        is_loaded = F.col("status") == csv_lines.LOADED
+        with cached(batch) as lines, self._batches.commit(batch_id) as path:
+            csv_lines.loaded_lines(lines, PASSENGER_SCHEMA).write.parquet(f"{path}/loaded")
+            csv_lines.quarantined_lines(lines).write.parquet(f"{path}/quarantine")
+            lines.groupBy("file_id").agg(
+                F.count_if(is_loaded).alias("n_loaded"),
+                F.count_if(~is_loaded).alias("n_bad"),
+                F.count_if(is_loaded & all_present(lines, KEPT_COLUMNS)).alias("n_complete"),
+            ).write.parquet(f"{path}/tally")
+
+
+def stream_manifest_ingest(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Load arriving CSV lines into a typed table and a quarantine; return the tally per file."""
+    ingest = ManifestIngest(spark, folder or scratch_folder(spark, "manifest-ingest"))
+    ingest.start(stream_table(spark, data_dir, "manifest_lines"), every).awaitTermination()
+    return ingest.tally()
