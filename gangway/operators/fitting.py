@@ -86,10 +86,11 @@ def _fit(
     sums = _likelihood_sums(summed)
     key_array = f"array<{rows.schema[by].dataType.simpleString()}>"
 
-    first = _sum_cells(rows.where(F.isnotnull(by)), by, summed, sums, start or {})
+    rows = _as_doubles(rows.where(F.isnotnull(by)), by, summed)
+    first = _sum_cells(rows, by, summed, sums, start or {})
     searches = {key: begin_search(key, cells) for key, cells in first.items()}
     while trying := {key: s.model for key, s in searches.items() if s.result is None}:
-        unfinished = rows.where(F.isnotnull(by))
+        unfinished = rows
         if len(trying) < len(searches):
             unfinished = rows.where(F.array_contains(constant(list(trying), key_array), F.col(by)))
         for key, cells in _sum_cells(unfinished, by, summed, sums, trying).items():
@@ -97,9 +98,18 @@ def _fit(
     return {key: search.result for key, search in searches.items()}
 
 
+def _as_doubles(rows: DataFrame, by: str, design: Design) -> DataFrame:
+    """The label as ``_sign``. Unusable values become NaN, which a sum shows where it hides null."""
+    return rows.selectExpr(
+        f"CASE `{design.label}` WHEN 1 THEN 1D WHEN 0 THEN -1D ELSE double('NaN') END AS _sign",
+        *[f"coalesce(double(`{name}`), double('NaN')) AS `{name}`" for name in design.numeric],
+        *[f"`{name}`" for name in (by, *design.categorical)],
+    )
+
+
 def _likelihood_sums(design: Design) -> list[Column]:
     """The aggregates of one pass. ``information`` is the upper triangle, row by row."""
-    inputs = ["1D", *[f"double(`{name}`)" for name in design.numeric]]
+    inputs = ["1D", *[f"`{name}`" for name in design.numeric]]
     arrays = {
         "extent": [f"max(abs({x}))" for x in inputs],
         "gradient": [f"sum(_residual * {x})" for x in inputs],
@@ -122,16 +132,15 @@ def _sum_cells(
     models: Mapping[Hashable, LogisticModel],
 ) -> dict[Hashable, list[Row]]:
     """One pass: each model's cells at its current coefficients, or at zero if it has none yet."""
-    sign = f"(2 * `{design.label}` - 1)"
     cells = (
-        with_group_margin(rows.select(by, *design.columns), by, models)
-        .selectExpr("*", f"{sign} * coalesce(margin, 0D) AS _agreement")
+        with_group_margin(rows, by, models)
+        .selectExpr("*", "_sign * coalesce(margin, 0D) AS _agreement")
         # Written with the odds of the less likely label, which neither overflow nor cancel.
         .selectExpr("*", "exp(-abs(_agreement)) AS _odds")
         .selectExpr(
             "*",
             "greatest(-_agreement, 0D) + log1p(_odds) AS _loss",
-            f"{sign} * if(_agreement > 0, _odds, 1D) / (1 + _odds) AS _residual",
+            "_sign * if(_agreement > 0, _odds, 1D) / (1 + _odds) AS _residual",
             "_odds / ((1 + _odds) * (1 + _odds)) AS _variance",
         )
         .groupBy(by, *design.categorical)

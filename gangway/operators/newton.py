@@ -84,7 +84,7 @@ class NewtonSearch:
         prior: Prior | None = None,
     ):
         self.result: Fit | None = None
-        self._numeric = design.numeric
+        self._design = design
         self._positions = [1 + summed.numeric.index(name) for name in design.numeric]
         self._categories = {name: _by_frequency(cells, name) for name in design.categorical}
         self._n_rows = sum(cell.n_rows for cell in cells)
@@ -116,7 +116,7 @@ class NewtonSearch:
             column: {**{category: next(values) for category in free}, baseline: 0.0}
             for column, (*free, baseline) in self._categories.items()
         }
-        return LogisticModel(intercept, dict(zip(self._numeric, values)), effects)
+        return LogisticModel(intercept, dict(zip(self._design.numeric, values)), effects)
 
     def advance(self, cells: Sequence[Row]) -> None:
         """Take a Newton step, or go half way back if the last one overshot."""
@@ -159,7 +159,10 @@ class NewtonSearch:
         blocks = np.zeros((len(cells), width, width))
         blocks[:, row, column] = blocks[:, column, row] = [cell.information for cell in cells]
         if not np.isfinite(blocks).all():
-            raise ValueError(f"{self._numeric} must be finite, and small enough to be squared")
+            raise ValueError(
+                f"{self._design.label} must be 0 or 1, and {self._design.numeric} must be "
+                "numbers with a finite square"
+            )
 
         own = self._positions
         mixed = flags.T @ blocks[:, 0, own]

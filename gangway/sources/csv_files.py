@@ -10,7 +10,8 @@ from gangway.sources.outputs import VersionedFolder
 # Values may hold line breaks, so one task reads each file. This keeps those tasks short.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"'}
+# Only a doubled quote is special. By default a backslash would be too, and NUL within quotes.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _WRITE_OPTIONS = {
     **_DIALECT,
