@@ -4,64 +4,54 @@
 A delivery has to be judged by the letter, so these expressions accept only the documented forms.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
-
-from gangway.functions.features import first_matching
-from gangway.functions.missing import is_finite
+from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType
 
 # From narrowest to widest: each type holds every value of those before it.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 # Possessive quantifiers keep matching linear and off the JVM stack, however long a field is.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+_BETWEEN_QUOTES = r'(?:[^"]++|"")*+'
+_BARE = r'[^",]*+'
+_FIELD = rf'(?:"{_BETWEEN_QUOTES}"|{_BARE})'
+_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_NEXT_FIELD = rf'\G"?+((?<="){_BETWEEN_QUOTES}|{_BARE})"?+,'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)\z"
 
 
-def leading_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on, up to the first that is wrongly quoted."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-
-
-def is_well_quoted(line: Column, fields: Column) -> Column:
-    """Whether the ``leading_fields`` of a line account for all of it."""
-    return F.array_join(fields, ",") == line
-
-
-def unquoted(field: Column) -> Column:
-    """The text of a field, without its outer quotes and with inner quotes no longer doubled."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """The line's fields without their outer quotes, or null if its quoting is wrong."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(line.rlike(_LINE), fields)
 
 
 def field_text(field: Column) -> Column:
-    """The text of a field, null if it is empty, whether quoted or not."""
-    return F.when(~field.isin("", '""'), unquoted(field))
+    """The text of one of the ``split_fields``, in which quotes are still doubled."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
-    """``text`` as ``data_type``, or null if it is not written as one or does not fit."""
+def field_value(field: Column, data_type: DataType) -> Column:
+    """A field as ``data_type``; null if it is empty, is not written as one or does not fit."""
     if isinstance(data_type, StringType):
-        return text
-    value = text.try_cast(data_type.simpleString())
+        return F.when(field != "", field_text(field))
     if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(_INTEGER), value)
+        return F.when(field.rlike(_INTEGER), field.try_cast(data_type.simpleString()))
     if isinstance(data_type, DoubleType):
-        return F.when(text.rlike(_DECIMAL) & (is_finite(value) | (text == "NaN")), value)
+        value = F.when(field.rlike(_DECIMAL), field.try_cast("double"))
+        return F.when(F.abs(value) != math.inf, value)
     raise TypeError(f"a CSV field cannot be read as {data_type.simpleString()}")
 
 
-def narrowest_type(text: Column) -> Column:
-    """The position in ``INFERRED_TYPES`` of the first type that holds ``text``; null for null."""
-    integer_type = first_matching(
-        [(text.try_cast(name).isNotNull(), INFERRED_TYPES.index(name))
-         for name in ("int", "bigint")],
-        INFERRED_TYPES.index("double"),
-    )
+def narrowest_type(field: Column) -> Column:
+    """The position in ``INFERRED_TYPES`` of the first type that holds a non-empty field."""
+    integer = field_value(field, LongType())
     return (
-        F.when(text.rlike(_INTEGER), integer_type)
-        .when(text.rlike(_DECIMAL), INFERRED_TYPES.index("double"))
-        .when(text.isNotNull(), INFERRED_TYPES.index("string"))
+        F.when(integer.between(-(2**31), 2**31 - 1), INFERRED_TYPES.index("int"))
+        .when(integer.isNotNull(), INFERRED_TYPES.index("bigint"))
+        .when(field.rlike(_DECIMAL), INFERRED_TYPES.index("double"))
+        .otherwise(INFERRED_TYPES.index("string"))
     )

@@ -16,6 +16,11 @@ def sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
+def logit(probability: Column) -> Column:
+    """The log-odds of ``probability``, kept finite at 0 and 1."""
+    return _bounded_log(probability) - _bounded_log(1 - probability)
+
+
 def predicted_label(probability: Column) -> Column:
     """1 above the decision threshold, 0 at or below it, null for null."""
     return (probability > DECISION_THRESHOLD).cast("int")
@@ -29,9 +34,7 @@ def margin_loss(label: Column, margin: Column) -> Column:
 
 def probability_loss(label: Column, probability: Column) -> Column:
     """A row's negative log-likelihood, kept finite for a certain but wrong probability."""
-    likelihood = F.when(label == 1, probability).otherwise(1 - probability)
-    return -F.log(F.when(likelihood < _SMALLEST_PROBABILITY, _SMALLEST_PROBABILITY)
-                  .otherwise(likelihood))
+    return -_bounded_log(F.when(label == 1, probability).otherwise(1 - probability))
 
 
 def confusion_counts(label: Column, prediction: Column) -> list[Column]:
@@ -55,3 +58,8 @@ def balanced_accuracy() -> Column:
     """
     tp, fp, tn, fn = map(F.col, CONFUSION_CELLS)
     return (F.try_divide(tp, tp + fn) + F.try_divide(tn, tn + fp)) / 2
+
+
+def _bounded_log(probability: Column) -> Column:
+    too_small = probability < _SMALLEST_PROBABILITY
+    return F.log(F.when(too_small, _SMALLEST_PROBABILITY).otherwise(probability))

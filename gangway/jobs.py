@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from gangway.plans.evaluation import accuracy, errors, ranking
 from gangway.plans.experiments import series, single_table
 from gangway.plans.intake import manifests, passenger_csv, stand_ins
-from gangway.plans.modelling import challengers, scoring, selection, training
-from gangway.plans.preparation import categories, cleaning, pooling
+from gangway.plans.modelling import mllib_models, scoring, selection, training
+from gangway.plans.preparation import categories, cleaning, imputation, pooling
 from gangway.plans.profiling import quality, survival
-from gangway.streaming import feed, manifests as manifest_stream, monitors, outcomes
+from gangway.streaming import feed, ingest, monitors, online_fit, outcomes
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -32,6 +32,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         cleaning.derive_features,
         cleaning.dropped_rows,
         cleaning.split_holdout,
+        imputation.impute_age_and_fare,
         pooling.number_pooled_rows,
         quality.missing_value_profile,
         quality.drop_bias_by_group,
@@ -45,10 +46,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         survival.survival_cube,
         survival.feature_correlations,
         survival.label_independence_by_trial,
-        challengers.tree_challenger,
+        mllib_models.export_mllib_model,
+        mllib_models.tree_challenger,
         scoring.score_holdout,
         scoring.score_with_saved_model,
         scoring.score_manifests_to_csv,
+        scoring.newcomer_accuracy,
         selection.fit_with_derived_features,
         selection.feature_ablation,
         selection.penalty_search,
@@ -62,6 +65,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         series.generated_experiment_series,
         series.experiment_report,
         series.resume_experiment_series,
+        single_table.experiment_on_csv,
         single_table.holdout_experiment,
         single_table.repeated_holdout,
         single_table.label_shuffle_control,
@@ -70,11 +74,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         accuracy.bootstrap_auc_interval,
         accuracy.accuracy_and_loss,
         accuracy.calibration_table,
+        accuracy.recalibrate_scores,
         accuracy.daily_auc_trend,
         errors.slice_metrics,
         errors.worst_predictions,
         errors.paired_model_comparison,
         ranking.auc_from_scores,
+        ranking.auc_standard_error,
         ranking.roc_curve,
         ranking.average_precision,
         ranking.best_threshold,
@@ -83,9 +89,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         feed.stream_prepare_feed,
         feed.stream_score_feed,
         feed.stream_upsert_passengers,
-        manifest_stream.stream_manifest_ingest,
+        ingest.stream_manifest_ingest,
         monitors.stream_hourly_completeness,
         monitors.stream_running_auc,
         outcomes.stream_match_outcomes,
+        online_fit.stream_online_fit,
     )
 }

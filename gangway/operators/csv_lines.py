@@ -28,43 +28,36 @@ def is_data_line() -> Column:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, still quoted as written; null if the line's quoting is wrong."""
-    text = F.col("line_text")
-    # Filters are not pushed through a generator. Without it, a filter on twelve fields would be
-    # given twelve copies of the split.
-    split = lines.withColumn("fields", F.explode(F.array(csv_text.leading_fields(text))))
-    fields = F.col("fields")
-    return split.withColumn("fields", F.when(csv_text.is_well_quoted(text, fields), fields))
+    """Add ``fields``, which is null if the line's quoting is wrong."""
+    return lines.withColumn("fields", _once(csv_text.split_fields(F.col("line_text"))))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``fields``, the typed columns of ``schema`` and a ``reason``, which is null if all is well.
+    """Add the typed columns of ``schema`` and a ``reason``, which is null if all is well.
 
     For a bad number, ``bad_column`` names the first column at fault. No line raises an error.
     """
-    texts = with_fields(lines).withColumns(
-        {name: csv_text.field_text(F.get("fields", i)) for i, name in enumerate(schema.names)}
+    has_all_fields = F.array_size("fields") == len(schema)
+    shape = F.when(F.isnull("fields"), BAD_QUOTING).when(~has_all_fields, BAD_FIELD_COUNT)
+    named = F.struct(*[F.get("fields", i).alias(name) for i, name in enumerate(schema.names)])
+    texts = with_fields(lines).select(
+        *lines.columns, shape.alias("reason"), F.inline(F.array(F.when(has_all_fields, named)))
     )
-    numbers = {
-        field.name: csv_text.typed_value(F.col(field.name), field.dataType)
+
+    values = F.struct(*[
+        csv_text.field_value(F.col(field.name), field.dataType).alias(field.name)
         for field in schema
-        if field.dataType != StringType()
-    }
-    converted = F.struct(*[value.alias(name) for name, value in numbers.items()])
-    typed = {name: F.col("_numbers")[name] for name in numbers}
+    ])
     bad_column = first_matching(
-        (F.isnotnull(name) & value.isNull(), name) for name, value in typed.items()
+        (F.isnull(F.col("values")[field.name]) & (F.col(field.name) != ""), field.name)
+        for field in schema
+        if field.dataType != StringType()
     ).cast("string")
-    has_all_fields = F.array_size("fields") == len(schema)
-    reason = (
-        F.when(F.isnull("fields"), BAD_QUOTING)
-        .when(~has_all_fields, BAD_FIELD_COUNT)
-        .when(bad_column.isNotNull(), BAD_NUMBER)
-    )
-    return (
-        texts.withColumn("_numbers", F.explode(F.array(converted)))
-        .withColumns({**typed, "reason": reason, "bad_column": F.when(has_all_fields, bad_column)})
-        .drop("_numbers")
+    return texts.withColumn("values", _once(values)).select(
+        *lines.columns,
+        "values.*",
+        F.coalesce("reason", F.when(bad_column.isNotNull(), BAD_NUMBER)).alias("reason"),
+        bad_column.alias("bad_column"),
     )
 
 
@@ -112,11 +105,11 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     )
     evidence = (
         records.select("file_id", F.posexplode("fields").alias("position", "field"))
-        .withColumn("text", csv_text.field_text(F.col("field")))
+        .where(F.col("field") != "")
         .groupBy("file_id", "position")
         .agg(
-            F.max(csv_text.narrowest_type(F.col("text"))).alias("widest"),
-            F.count("text").alias("n_values"),
+            F.max(csv_text.narrowest_type(F.col("field"))).alias("widest"),
+            F.count("*").alias("n_values"),
         )
     )
     data_type = F.get(F.lit(list(csv_text.INFERRED_TYPES)), "widest")
@@ -126,8 +119,13 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
         .select(
             "file_id",
             (F.col("position") + 1).alias("column_no"),
-            csv_text.unquoted(F.col("heading")).alias("column_name"),
+            csv_text.field_text(F.col("heading")).alias("column_name"),
             F.coalesce(data_type, F.lit("string")).alias("data_type"),
             F.coalesce("n_values", F.lit(0)).alias("n_values"),
         )
     )
+
+
+def _once(value: Column) -> Column:
+    """A one-row generator. Filters stop at it, where they would each take a copy of ``value``."""
+    return F.explode(F.array(value))

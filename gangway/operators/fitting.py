@@ -3,7 +3,7 @@
 MLlib fits one model per series of passes, so thirty trials would read the data thirty times as
 often as one. Here each pass is a single ``groupBy`` that sums the loss, gradient and information
 matrix of every unfinished model, and a Newton step on those few numbers gives the coefficients
-for the next pass. About five passes reach the maximum-likelihood fit.
+for the next pass. Four or five passes reach the maximum-likelihood fit.
 
 Categorical columns are grouping keys rather than 0/1 columns. The work per row therefore does not
 grow with the number of categories, and the first pass learns the encoding as a by-product. Sums
@@ -134,11 +134,11 @@ def _sum_cells(
     """One pass: each model's cells at its current coefficients, or at zero if it has none yet."""
     cells = (
         with_group_margin(rows, by, models)
-        .selectExpr("*", "_sign * coalesce(margin, 0D) AS _agreement")
-        # Written with the odds of the less likely label, which neither overflow nor cancel.
-        .selectExpr("*", "exp(-abs(_agreement)) AS _odds")
         .selectExpr(
             "*",
+            "_sign * coalesce(margin, 0D) AS _agreement",
+            # The odds of the less likely label neither overflow nor lose digits.
+            "exp(-abs(_agreement)) AS _odds",
             "greatest(-_agreement, 0D) + log1p(_odds) AS _loss",
             "_sign * if(_agreement > 0, _odds, 1D) / (1 + _odds) AS _residual",
             "_odds / ((1 + _odds) * (1 + _odds)) AS _variance",

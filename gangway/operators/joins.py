@@ -12,18 +12,18 @@ MAX_BROADCAST_BYTES = 32 << 20
 _MAX_SALTS = 2_000
 
 
-def checked_broadcast(rows: DataFrame) -> DataFrame | None:
-    """A broadcast copy of ``rows`` if they prove small in number and bytes, else None."""
+def copy_if_small(rows: DataFrame) -> DataFrame | None:
+    """A local copy of ``rows`` if they prove few and small enough to broadcast, else None."""
     head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
         return None
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return rows.sparkSession.createDataFrame(head, rows.schema)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """``rows`` ready to be joined: broadcast if they prove small, else left to a shuffle."""
-    small = checked_broadcast(rows)
-    return rows if small is None else small
+    small = copy_if_small(rows)
+    return rows if small is None else F.broadcast(small)
 
 
 def salted_join(
@@ -36,8 +36,7 @@ def salted_join(
     copied to every salt. Adaptive skew handling is no substitute, because it does not split a
     join that has an aggregation directly beneath it.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(2 * partitions, _MAX_SALTS)
+    salts = _salt_count(rows)
     frequent = rows.where(F.isnotnull(key)).freqItems([key], 1 / salts).first()[0]
     is_hot = F.isnull(key) | F.col(key).isin(frequent)
 
@@ -54,10 +53,10 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, row_key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join a lookup table of unknown size: by broadcast if it proves small, else salted."""
-    small = checked_broadcast(lookup)
+    small = copy_if_small(lookup)
     if small is None:
         return salted_join(rows, lookup, key, row_key, how)
-    return rows.join(small, key, how)
+    return rows.join(F.broadcast(small), key, how)
 
 
 def fetch_details(report: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -65,7 +64,22 @@ def fetch_details(report: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     The preserved side of an outer join cannot be broadcast, so a semi-join picks the rows first.
     """
-    small = checked_broadcast(report)
+    small = copy_if_small(report)
     if small is None:
         return report.join(table, key, "left")
-    return small.join(table.join(small.select(key), key, "left_semi"), key, "left")
+    return small.join(table.join(F.broadcast(small), key, "left_semi"), key, "left")
+
+
+def shards_for_hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that would overfill a shuffle partition, and the ``shards`` that each one needs.
+
+    Each holds more than a fixed share of the rows, which bounds their number.
+    """
+    share = F.col("count") / rows.select(F.count("*")).scalar()
+    shards = F.ceil(share * _salt_count(rows)).cast("int").alias("shards")
+    return rows.groupBy(key).count().select(key, shards).where(F.col("shards") > 1)
+
+
+def _salt_count(rows: DataFrame) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(2 * partitions, _MAX_SALTS)

@@ -114,11 +114,11 @@ def with_group_margin(
         f"if(_model.effects[{i}] IS NULL, 0D, try_element_at(_model.effects[{i}], `{name}`))"
         for i, name in enumerate(categorical)
     ]
-    kept = [f"`{name}`" for name in rows.columns if name != "margin"]
+    total = " + ".join(["_model.intercept", *terms])
     return (
         _with_coefficients(rows, by, coefficients)
-        .selectExpr(*kept, " + ".join(["_model.intercept", *terms]) + " AS _sum")
-        .selectExpr(*kept, "if(abs(_sum) < double('inf'), _sum, NULL) AS margin")
+        .selectExpr("*", f"{total} AS _sum", "if(abs(_sum) < double('inf'), _sum, NULL) AS margin")
+        .drop("_model", "_sum")
     )
 
 

@@ -1,88 +1,120 @@
-"""MLlib pipelines, for tree models and for serving tools that expect a ``PipelineModel``."""
+"""MLlib pipelines, for tree models and for serving tools that expect a ``PipelineModel``.
 
-from collections.abc import Sequence
+Each pipeline starts with a ``StringIndexer`` over the design's categorical columns.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.draws import DEFAULT_SEED
 from gangway.functions.metrics import predicted_label
+from gangway.functions.missing import all_finite
 from gangway.operators.logistic import Design
 from gangway.operators.partitioning import cached
 
+_NUMERIC_BINS = 64
+
 
-def logistic_pipeline(design: Design, order: Sequence[str] | None = None) -> Pipeline:
+def fit_logistic_pipeline(
+    rows: DataFrame, design: Design, order: Sequence[str] | None = None
+) -> PipelineModel | None:
     """Index, one-hot encode, assemble in ``order`` and fit a logistic regression.
 
-    MLlib's encoder refuses a column with a single category or with empty text.
+    None if there are no rows.
     """
-    encoder = OneHotEncoder(
-        inputCols=[f"{name}_index" for name in design.categorical],
-        outputCols=[f"{name}_vec" for name in design.categorical],
-    )
-    return Pipeline(stages=[
-        _indexer(design),
-        encoder,
-        _assembler(design, order or design.features, "vec"),
-        LogisticRegression(labelCol=design.label, regParam=design.penalty),
-    ])
-
 
-def forest_pipeline(
-    design: Design, n_trees: int = 30, depth: int = 7, seed: int = DEFAULT_SEED
-) -> Pipeline:
-    """Index, assemble and fit a random forest.
+    def stages(n_categories: dict[str, int]) -> list:
+        # MLlib's encoder refuses a column with one category, which would have no slot anyway.
+        encoded = [name for name, n in n_categories.items() if n > 1]
+        # It also names its slots after the categories and refuses empty text. A cast drops them.
+        codes = "".join(f", int(`{name}_index`) AS `{name}_code`" for name in encoded)
+        encoder = OneHotEncoder(
+            inputCols=[f"{name}_code" for name in encoded],
+            outputCols=[f"{name}_vec" for name in encoded],
+        )
+        inputs = [
+            f"{name}_vec" if name in encoded else name
+            for name in order or design.features
+            if name in (*encoded, *design.numeric)
+        ]
+        return [
+            SQLTransformer(statement=f"SELECT *{codes} FROM __THIS__"),
+            encoder,
+            VectorAssembler(inputCols=inputs, outputCol="features"),
+            LogisticRegression(labelCol=design.label, regParam=design.penalty),
+        ]
+
+    return _fit(rows, design, stages)
+
+
+def fit_forest(
+    rows: DataFrame, design: Design, n_trees: int = 12, depth: int = 7, seed: int = DEFAULT_SEED
+) -> PipelineModel | None:
+    """Index, assemble and fit a random forest. None if there are no rows.
 
     A forest grows all its trees level by level in shared passes, where boosting would take
     ``depth`` passes for every tree.
     """
-    forest = RandomForestClassifier(
-        labelCol=design.label,
-        numTrees=n_trees,
-        maxDepth=depth,
-        maxBins=64,
-        minInstancesPerNode=10,
-        seed=seed,
-    )
-    return Pipeline(stages=[_indexer(design), _assembler(design, design.features, "index"), forest])
 
+    def stages(n_categories: dict[str, int]) -> list:
+        inputs = [*design.numeric, *[f"{name}_index" for name in design.categorical]]
+        forest = RandomForestClassifier(
+            labelCol=design.label,
+            numTrees=n_trees,
+            maxDepth=depth,
+            maxBins=max([_NUMERIC_BINS, *n_categories.values()]),
+            minInstancesPerNode=10,
+            seed=seed,
+        )
+        return [VectorAssembler(inputCols=inputs, outputCol="features"), forest]
+
+    return _fit(rows, design, stages)
 
-def fit_pipeline(pipeline: Pipeline, rows: DataFrame, design: Design) -> PipelineModel | None:
-    """Fit every stage on one cached copy of the design's columns. None if there are no rows."""
-    with cached(rows.select(*design.columns)) as training:
-        return None if training.isEmpty() else pipeline.fit(training)
 
+def with_pipeline_predictions(
+    rows: DataFrame, model: PipelineModel | None, design: Design
+) -> DataFrame:
+    """Add ``probability`` and ``prediction``.
 
-def with_pipeline_predictions(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``probability`` and ``prediction``; both are null for a category unseen in training."""
+    Both are null for a row with a missing feature or a category unseen in training.
+    """
     if model is None:
         nothing = F.lit(None).cast("double")
         return rows.withColumns({"probability": nothing, "prediction": predicted_label(nothing)})
-    indexer = model.stages[0]
-    known = dict(zip(indexer.getInputCols(), indexer.labelsArray))
-    is_known = {name: F.col(name).isin(list(values)) for name, values in known.items()}
-    # The indexer raises on an unseen value, so it is shown a known one and its answer discarded.
-    safe = rows.withColumns({
-        "_row": F.struct(*rows.columns),
-        "_known": F.array_min(F.array(*[test.eqNullSafe(True) for test in is_known.values()])),
-        **{name: F.when(is_known[name], F.col(name)).otherwise(known[name][0]) for name in known},
-    })
-    probability = F.when(F.col("_known"), vector_to_array(F.col("probability"))[1])
-    scored = model.transform(safe).select("_row.*", probability.alias("probability"))
+
+    # The stages raise on such a row, so they are shown harmless values and the answer is dropped.
+    scorable, harmless = all_finite(rows, design.features), dict.fromkeys(design.numeric, 0)
+    for name, categories in zip(design.categorical, model.stages[0].labelsArray):
+        scorable &= F.col(name).isin(list(categories))
+        harmless[name] = categories[0]
+    inputs = rows.select(
+        F.struct("*").alias("row"),
+        scorable.alias("scorable"),
+        *[F.when(scorable, F.col(n)).otherwise(value).alias(n) for n, value in harmless.items()],
+    )
+    # A model that saw only label 0 has no slot for label 1.
+    probability = F.when(F.col("scorable"), 1 - vector_to_array(F.col("probability"))[0])
+    scored = model.transform(inputs).select("row.*", probability.alias("probability"))
     return scored.withColumn("prediction", predicted_label(F.col("probability")))
 
 
-def _indexer(design: Design) -> StringIndexer:
-    return StringIndexer(
+def _fit(
+    rows: DataFrame, design: Design, later_stages: Callable[[dict[str, int]], list]
+) -> PipelineModel | None:
+    """Fit the indexer, then the stages that suit its category counts, on one cached copy."""
+    indexer = StringIndexer(
         inputCols=list(design.categorical),
         outputCols=[f"{name}_index" for name in design.categorical],
     )
-
-
-def _assembler(design: Design, order: Sequence[str], suffix: str) -> VectorAssembler:
-    inputs = [f"{name}_{suffix}" if name in design.categorical else name for name in order]
-    return VectorAssembler(inputCols=inputs, outputCol="features")
+    with cached(rows.select(*design.columns)) as training:
+        if training.count() == 0:
+            return None
+        index = indexer.fit(training)
+        n_categories = dict(zip(design.categorical, map(len, index.labelsArray)))
+        return Pipeline(stages=[index, *later_stages(n_categories)]).fit(training)

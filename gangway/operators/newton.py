@@ -18,6 +18,8 @@ _RANK_CUTOFF = 1e-12
 _NEGLIGIBLE_GAIN = 1e-12
 # A relative rise of the objective below this is noise from summing, not an overshoot.
 _SUMMING_NOISE = 1e-10
+# How many steps are taken at once towards infinity.
+_LEAP = 12
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,9 @@ class Fit:
     """A fitted model and how it was reached.
 
     ``is_unique`` is false when the columns are dependent or the labels wholly or partly
-    separable. The model then approaches the lowest loss, but its coefficients mean nothing.
+    separable, as far as doubles can tell. The model then approaches the lowest loss, but some
+    of its coefficients mean nothing.
+
     ``information`` is ordered like ``model.terms()``. Losses are means, without the penalty.
     """
 
@@ -96,14 +100,18 @@ class NewtonSearch:
         extent = np.max([cell.extent for cell in cells], axis=0)
         self._extent = np.concatenate([np.ones(n_indicators), extent[self._positions]])
 
+        information = self._totals(cells)[2]
         if prior is None:
             self._anchor = np.zeros(len(self._extent))
-            self._pull = self._ridge(design.penalty, cells)
+            self._pull = self._ridge(design.penalty, information)
         else:
             self._anchor = np.array(list(prior.model.terms().values()))
             self._pull = prior.information
+        self._scale = np.sqrt(np.diag(information + self._pull))
+        self._scale[self._scale == 0] = 1
         self._trial = self._best = self._anchor
         self._best_objective = np.inf
+        self._last_step, self._last_stretch = np.zeros_like(self._anchor), 1
         self._losses: list[float] = []
         self.advance(cells)
 
@@ -130,24 +138,46 @@ class NewtonSearch:
             return
 
         slope, curvature = gradient - self._pull @ offset, information + self._pull
-        step, full_rank = _solve(curvature, slope)
+        step, full_rank = _solve(curvature, slope, self._scale)
+        gain = slope @ step
         self._best, self._best_objective = self._trial, objective
-        self._trial = self._trial + step
 
         # With separable labels every step moves some margin by 1 or more, so a small step
         # proves that a finite maximum exists.
-        settled = np.abs(step) @ self._extent < self._precision.margin
-        flat = slope @ step < max(_NEGLIGIBLE_GAIN, self._precision.mean_loss * self._n_rows)
-        if settled or flat or not may_continue:
-            final_loss = loss - gradient @ step + step @ information @ step / 2
-            self.result = Fit(
-                model=self.model,
-                n_rows=self._n_rows,
-                log_loss=float(final_loss / self._n_rows),
-                is_unique=bool(settled and full_rank),
-                information=curvature,
-                loss_by_pass=tuple(self._losses),
-            )
+        settled = self._reach(step) < self._precision.margin
+        flat = gain < max(_NEGLIGIBLE_GAIN, self._precision.mean_loss * self._n_rows)
+        if may_continue and not (settled or flat):
+            self._trial = self._best + self._stretched(step, gain)
+            return
+
+        self._trial = self._best + step
+        final_loss = loss - gradient @ step + step @ information @ step / 2
+        self.result = Fit(
+            model=self.model,
+            n_rows=self._n_rows,
+            log_loss=float(final_loss / self._n_rows),
+            is_unique=bool(settled and full_rank),
+            information=curvature,
+            loss_by_pass=tuple(self._losses),
+        )
+
+    def _reach(self, step: np.ndarray) -> float:
+        """The most by which ``step`` can move the margin of any training row."""
+        return np.abs(step) @ self._extent
+
+    def _stretched(self, step: np.ndarray, gain: float) -> np.ndarray:
+        """A longer step in the two cases where Newton's is known to fall short, to save passes."""
+        if not self._best.any():
+            # From zero, the step is a least-squares fit. Divided by the share of variance that
+            # it leaves unexplained, it becomes the linear discriminant, which is much closer.
+            stretch = 1 / max(1 - gain / self._n_rows, 0.5)
+        else:
+            # A step that repeats the last one is on its way to infinity. A plain step follows
+            # each leap, to bring back the coefficients that had already settled.
+            repeats = self._reach(step - self._last_step) < self._reach(step) / 5
+            stretch = _LEAP if repeats and self._last_stretch == 1 else 1
+        self._last_step, self._last_stretch = step, stretch
+        return stretch * step
 
     def _totals(self, cells: Sequence[Row]) -> tuple[float, np.ndarray, np.ndarray]:
         """The loss, gradient and information over all terms, put together from the cells."""
@@ -173,10 +203,10 @@ class NewtonSearch:
         gradient = np.concatenate([flags.T @ gradients[:, 0], gradients.sum(axis=0)[own]])
         return sum(cell.loss for cell in cells), gradient, information
 
-    def _ridge(self, penalty: float, cells_at_zero: Sequence[Row]) -> np.ndarray:
+    def _ridge(self, penalty: float, information_at_zero: np.ndarray) -> np.ndarray:
         """The penalty's curvature, which weighs each term by its sample variance."""
         # At zero every row has variance 1/4, so the information holds the plain moments.
-        moments = 4 * self._totals(cells_at_zero)[2]
+        moments = 4 * information_at_zero
         n = self._n_rows
         variances = np.maximum(np.diag(moments) - moments[0] ** 2 / n, 0) / max(n - 1, 1)
         variances[0] = 0
@@ -193,10 +223,8 @@ def _by_frequency(cells: Sequence[Row], column: str) -> list[str]:
     return sorted(counts, key=lambda value: (-counts[value], value))
 
 
-def _solve(curvature: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, bool]:
-    """The shortest Newton step, and whether it is the only one."""
-    scale = np.sqrt(np.diag(curvature))
-    scale[scale == 0] = 1
+def _solve(curvature: np.ndarray, slope: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The shortest Newton step in units of ``scale``, and whether it is the only one."""
     scaled = curvature / np.outer(scale, scale)
     step, _, rank, _ = np.linalg.lstsq(scaled, slope / scale, rcond=_RANK_CUTOFF)
     return step / scale, rank == len(slope)

@@ -7,7 +7,7 @@ slice, and a table with one row per slice tells it what came before.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gangway.operators.joins import broadcast_if_small
@@ -25,7 +25,7 @@ def with_row_numbers(rows: DataFrame, group: Sequence[str], order: Order) -> Dat
     """
     ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     sliced = _pin_slices(ranges.withColumn("_position", F.monotonically_increasing_id()), group)
-    earlier, whole = _slice_windows(group)
+    earlier, whole = _slice_windows()
     starts = (
         sliced.groupBy("_slice")
         .agg(F.count("*").alias("size"), F.min("_position").alias("first"))
@@ -49,7 +49,7 @@ def with_running_totals(
     ``order`` must have no ties within a group; aggregate tied rows first.
     """
     sliced = _pin_slices(rows.repartitionByRange(*group, *order), group)
-    earlier, whole = _slice_windows(group)
+    earlier, whole = _slice_windows()
     carried = (
         sliced.groupBy("_slice")
         .agg(*[F.sum(name).alias(name) for name in amounts])
@@ -103,15 +103,19 @@ def latest_per_key(
 
 
 def _pin_slices(ranges: DataFrame, group: Sequence[str]) -> DataFrame:
-    # Range bounds come from a sample. Without the checkpoint, the rows and the table of slices
-    # could each be cut at different places.
-    part = F.spark_partition_id().alias("_part")
-    return checkpointed(ranges.withColumn("_slice", F.struct(*group, part)))
+    """Add ``_slice``: the row's group and the number of its range.
+
+    Range bounds come from a sample. Without the checkpoint, the rows and the table of slices could
+    each be cut at different places.
+    """
+    whole = F.struct(*group) if group else F.lit(0)
+    slice_id = F.struct(whole.alias("group"), F.spark_partition_id().alias("range"))
+    return checkpointed(ranges.withColumn("_slice", slice_id))
 
 
-def _slice_windows(group: Sequence[str]):
-    """Over one row per slice: the group's earlier slices, and all its slices."""
-    slices = Window.partitionBy(*[F.col("_slice")[name] for name in group]).orderBy("_slice._part")
+def _slice_windows() -> tuple[WindowSpec, WindowSpec]:
+    """A group's earlier slices and all its slices: at most one row per shuffle partition."""
+    slices = Window.partitionBy("_slice.group").orderBy("_slice.range")
     return (
         slices.rowsBetween(Window.unboundedPreceding, -1),
         slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),

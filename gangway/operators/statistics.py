@@ -1,11 +1,13 @@
 """Exact descriptive statistics and tests that never gather a group's values in one place."""
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations
+import math
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gangway.functions.constants import constant_table
 from gangway.operators.ordering import with_running_totals
 
 
@@ -40,18 +42,40 @@ def summarize(values: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def correlations(rows: DataFrame, variables: Mapping[str, Column]) -> DataFrame:
-    """Pearson's correlation of every two variables, in one pass. Null if either is constant."""
-    names = sorted(variables)
-    pairs = [
-        F.expr(
-            f"named_struct('feature_a', '{a}', 'feature_b', '{b}', 'n_rows', count(*), "
-            f"'correlation', try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})))"
+def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson's correlation of every two finite ``columns``; null if either is constant.
+
+    One pass of plain sums serves all pairs, which is several times faster than a ``corr`` per
+    pair. Values are measured from one of the rows, so that the sums do not cancel and those of a
+    constant column are exactly zero.
+    """
+    names = sorted(columns)
+    numbers = rows.select(*[F.col(name).cast("double") for name in names])
+    origin = numbers.first() or [0.0] * len(names)
+    pairs = list(combinations_with_replacement(names, 2))
+    n_rows, *totals = (
+        numbers.withColumns({name: F.col(name) - start for name, start in zip(names, origin)})
+        .selectExpr(
+            "count(*)",
+            *[f"sum(`{name}`)" for name in names],
+            *[f"sum(`{a}` * `{b}`)" for a, b in pairs],
         )
-        for a, b in combinations(names, 2)
-    ]
-    numbers = rows.select(*[variables[name].cast("double").alias(name) for name in names])
-    return numbers.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+        .first()
+    )
+    sums = dict(zip([*names, *pairs], totals))
+
+    def scatter(a: str, b: str) -> float:
+        return sums[a, b] - sums[a] * sums[b] / n_rows if n_rows else 0.0
+
+    def correlation(a: str, b: str) -> float | None:
+        spread = scatter(a, a) * scatter(b, b)
+        return scatter(a, b) / math.sqrt(spread) if spread > 0 else None
+
+    return constant_table(
+        rows.sparkSession,
+        [(a, b, n_rows, correlation(a, b)) for a, b in pairs if a != b],
+        "feature_a string, feature_b string, n_rows bigint, correlation double",
+    )
 
 
 def chi_square_tests(values: DataFrame, group: Sequence[str], label: str) -> DataFrame:

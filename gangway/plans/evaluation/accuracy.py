@@ -3,10 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gangway.functions.constants import constant_table
 from gangway.functions.dates import utc_date
 from gangway.functions.draws import DEFAULT_SEED
-from gangway.functions.metrics import CONFUSION_CELLS, balanced_accuracy, probability_loss
+from gangway.functions.metrics import (
+    CONFUSION_CELLS,
+    balanced_accuracy,
+    logit,
+    margin_loss,
+    probability_loss,
+)
 from gangway.operators.bootstrap import bootstrap_balanced_accuracy
+from gangway.operators.fitting import fit_by_group
+from gangway.operators.logistic import Design
+from gangway.operators.partitioning import cached
 from gangway.passengers import LABEL
 from gangway.plans.evaluation.scores import MODEL, counted_scores, is_counted, score_confusion
 from gangway.sources.tables import read_table
@@ -71,6 +81,33 @@ def calibration_table(spark: SparkSession, data_dir: str, *, n_bands: int = 10)
     )
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn for each model the correction that makes its scores honest chances (Platt scaling).
+
+    The corrected log-odds are ``intercept + slope * (claimed log-odds)``, so 0 and 1 mean that
+    the model is calibrated, and a negative slope that it is reversed. Both are null where no
+    single correction is best. The log loss is given before and after.
+    """
+    claimed = counted_scores(spark, data_dir).select(
+        MODEL, LABEL, logit(F.col("score")).alias("claimed")
+    )
+    with cached(claimed) as rows:
+        fits = fit_by_group(rows, MODEL, Design(LABEL, numeric=("claimed",)))
+        loss = F.avg(margin_loss(F.col(LABEL), F.col("claimed")))
+        loss_before = dict(rows.groupBy(MODEL).agg(loss).collect())
+
+    corrections = []
+    for model, fit in fits.items():
+        intercept, slope = fit.model.terms().values() if fit.is_unique else (None, None)
+        corrections.append((model, fit.n_rows, intercept, slope, loss_before[model], fit.log_loss))
+    return constant_table(
+        spark,
+        corrections,
+        f"{MODEL} string, n_rows bigint, intercept double, slope double, "
+        "loss_before double, loss_after double",
+    )
+
+
 def daily_auc_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each model's AUC of 0/1 predictions by UTC day and over the week up to that day.
 

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gangway.functions.dates import utc_date
 from gangway.functions.draws import DEFAULT_SEED, Draws
+from gangway.functions.metrics import balanced_accuracy, confusion_counts
 from gangway.operators.csv_lines import LINE_KEY
 from gangway.operators.holdout import DEFAULT_WEIGHTS, TRAIN, holdout_side
 from gangway.operators.logistic import scoring_status, with_margin, with_predictions
@@ -13,13 +15,15 @@ from gangway.operators.newton import Fit
 from gangway.operators.ordering import latest_per_key
 from gangway.passengers import FEED_RECENCY, LABEL, MODEL_INPUTS, SURVIVAL_DESIGN, usable
 from gangway.plans.intake.manifests import load_manifests, read_manifest_lines
-from gangway.plans.modelling.training import fit_survival_model
+from gangway.plans.modelling.training import fit_survival_model, labelled_newcomers
 from gangway.sources.csv_files import read_csv, replace_csv
 from gangway.sources.models import load_fit, save_fit
 from gangway.sources.outputs import replace_table
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import read_table
 
+_RECORD_COLUMNS = ("passenger_id", *FEED_RECENCY, *MODEL_INPUTS)
+
 
 def predict_survival(passengers: DataFrame, fit: Fit | None) -> DataFrame:
     """Add ``margin``, ``probability``, ``prediction`` and ``status`` to a table or a stream.
@@ -57,8 +61,7 @@ def score_with_saved_model(
     fit = fit_survival_model(read_table(spark, data_dir, "passengers"))
     save_fit(spark, fit, f"{folder}/model")
 
-    feed = read_table(spark, data_dir, "passenger_feed")
-    records = feed.select("passenger_id", *FEED_RECENCY, *MODEL_INPUTS)
+    records = read_table(spark, data_dir, "passenger_feed").select(*_RECORD_COLUMNS)
     latest = latest_per_key(records, ["passenger_id"], FEED_RECENCY)
     predictions = predict_survival(latest, load_fit(spark, f"{folder}/model")).select(
         "passenger_id", "record_id", "status", "probability", "prediction"
@@ -80,3 +83,30 @@ def score_manifests_to_csv(
         *LINE_KEY, "passenger_id", "probability", "prediction"
     )
     return read_csv(spark, replace_csv(predictions, f"{folder}/predictions"), predictions.schema)
+
+
+def newcomer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the fitted model on the feed's newcomers whose outcome has since been reported.
+
+    One row per UTC day on which their latest record was entered, null for an unknown day. A gap
+    between ``mean_probability`` and ``survival_rate``, or a falling ``auc``, calls for retraining.
+    """
+    passengers = read_table(spark, data_dir, "passengers")
+    newcomers = labelled_newcomers(
+        passengers,
+        read_table(spark, data_dir, "passenger_feed").select(*_RECORD_COLUMNS),
+        read_table(spark, data_dir, "outcome_reports"),
+    )
+    label, prediction = F.col(LABEL), F.col("prediction")
+    return (
+        predict_survival(newcomers, fit_survival_model(passengers))
+        .groupBy(utc_date("recorded_at").alias("record_date"))
+        .agg(
+            F.count(prediction).alias("n_scored"),
+            F.count_if(prediction.isNull()).alias("n_unscored"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg(F.when(prediction.isNotNull(), label)).alias("survival_rate"),
+            *confusion_counts(label, prediction),
+        )
+        .withColumn("auc", balanced_accuracy())
+    )

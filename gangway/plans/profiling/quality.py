@@ -1,11 +1,11 @@
 """Data quality reports: gaps, stray values, inconsistencies and drift."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.functions.dates import utc_date
 from gangway.functions.missing import all_present, count_missing, is_floating, missing_flags
-from gangway.operators.encoding import category_counts, category_values, most_frequent_first
+from gangway.operators.encoding import category_counts, most_frequent_first
 from gangway.operators.joins import salted_join
 from gangway.operators.ordering import top_per_group
 from gangway.operators.statistics import feature_values, kolmogorov_smirnov
@@ -24,8 +24,8 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
-# Asks for 2^14 HyperLogLog registers, whose standard error is 0.8%.
-_DISTINCT_COUNT_ERROR = 0.01
+# Distinct counts are exact up to 2^14 and have a standard error of 0.8% beyond.
+_SKETCH_SIZE_LOG2 = 14
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +84,23 @@ def frequent_text_values(spark: SparkSession, data_dir: str, *, top: int = 20) -
 
 
 def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each text column's number of distinct values, to see which can be one-hot encoded."""
+    """Estimate each text column's number of distinct values, to see which can be encoded.
+
+    A theta sketch keeps a column's smallest hashes, so repeats and row order do not affect it.
+    """
+
+    def counts(name: str) -> Column:
+        # The sketch skips empty text, which is a value here, so it is given hashes instead.
+        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
+        estimate = F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _SKETCH_SIZE_LOG2))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("n_values"),
+            estimate.alias("n_distinct"),
+        )
+
     passengers = read_table(spark, data_dir, "passengers")
-    counts = category_values(passengers, TEXT_COLUMNS).groupBy("column_name").agg(
-        F.count("*").alias("n_values"),
-        F.approx_count_distinct("category", _DISTINCT_COUNT_ERROR).alias("n_distinct"),
-    )
-    every_column = spark.tvf.explode(F.lit(list(TEXT_COLUMNS))).toDF("column_name")
-    return every_column.join(counts, "column_name", "left").fillna(0)
+    return passengers.agg(F.array(*map(counts, TEXT_COLUMNS)).alias("all")).select(F.inline("all"))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,9 +46,8 @@ def survival_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the label, the model inputs and the numeric derived features with each other."""
-    variables = {name: F.col(name) for name in (LABEL, *NUMERIC_INPUTS, "family_size", "is_alone")}
-    variables["is_male"] = indicator(F.col("sex") == "male")
-    return correlations(_usable_passengers(spark, data_dir), variables)
+    rows = _usable_passengers(spark, data_dir).withColumn("is_male", indicator(F.col("sex") == "male"))
+    return correlations(rows, [LABEL, *NUMERIC_INPUTS, "is_male", "family_size", "is_alone"])
 
 
 def label_independence_by_trial(spark: SparkSession, data_dir: str) -> DataFrame:

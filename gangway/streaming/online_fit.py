@@ -15,11 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from gangway.functions.features import indicator
 from gangway.operators.fitting import fit_model
 from gangway.operators.logistic import INTERCEPT, Design, LogisticModel
-from gangway.operators.newton import Fit, Prior
+from gangway.operators.newton import Fit, Precision, Prior
 from gangway.passengers import LABEL, usable
 from gangway.plans.modelling.training import coefficient_table
 from gangway.sources.models import load_fit, save_fit
 from gangway.sources.outputs import VersionedFolder
+from gangway.sources.scratch import scratch_folder
+from gangway.sources.tables import stream_table
 from gangway.streaming.runner import for_each_batch
 
 # The encoding is fixed in advance, because a term has to mean the same in every batch.
@@ -39,6 +41,9 @@ _INITIAL_SPREAD = {
 
 _DESIGN = Design(LABEL, numeric=tuple(term for term in _INITIAL_SPREAD if term != INTERCEPT))
 
+# The stand-in for earlier batches is approximate, so a last pass for more digits would be wasted.
+_PRECISION = Precision(mean_loss=1e-5)
+
 
 class OnlineSurvivalModel:
     """A model of male and female passengers that is saved in ``folder`` after every batch."""
@@ -60,7 +65,7 @@ class OnlineSurvivalModel:
         rows = usable(batch).where(F.col("sex").isin("male", "female"))
         encoded = rows.withColumn(_MALE, indicator(F.col("sex") == "male"))
         before = self.current()
-        fit = fit_model(encoded, _DESIGN, prior=Prior(before.model, before.information))
+        fit = fit_model(encoded, _DESIGN, _PRECISION, Prior(before.model, before.information))
         after = replace(fit, n_rows=before.n_rows + fit.n_rows) if fit else before
         save_fit(self._spark, after, self._model_folder, version=batch_id)
 
@@ -80,3 +85,12 @@ class OnlineSurvivalModel:
     def coefficients(self) -> DataFrame:
         """``(term, coefficient, n_rows)`` of the latest fit."""
         return coefficient_table(self._spark, self.current())
+
+
+def stream_online_fit(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Update the model from the data sets that have arrived since the last run; report its terms."""
+    model = OnlineSurvivalModel(spark, folder or scratch_folder(spark, "online-model"))
+    model.start(stream_table(spark, data_dir, "trial_passengers"), every).awaitTermination()
+    return model.coefficients()

@@ -1,27 +1,37 @@
 """Matching check-in records with the outcomes that are reported later."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gangway.functions.constants import constant_map
 from gangway.functions.dates import seconds_between
+from gangway.operators.joins import shards_for_hot_keys
 from gangway.passengers import LABEL
+from gangway.sources.outputs import VersionedFolder, current_table, replace_table
 from gangway.sources.scratch import scratch_folder
-from gangway.sources.tables import stream_table
+from gangway.sources.tables import read_table, stream_table
 from gangway.streaming.feed import without_replays
 from gangway.streaming.runner import append_to_table, appended_rows
 
 MAX_WAIT_SECONDS = 168 * 3_600
 
+_SIDES = ("passenger_feed", "outcome_reports")
+
 
 def match_outcomes(
-    feed: DataFrame, reports: DataFrame, record_shards: int = 4, report_shards: int = 1
+    feed: DataFrame,
+    reports: DataFrame,
+    record_shards: Mapping[int, int],
+    report_shards: Mapping[int, int],
 ) -> DataFrame:
     """Each record with each labelled report on its passenger from the week after it was entered.
 
-    Either side may arrive first. Streams get no adaptive skew handling, so the join is salted as
-    a grid: a passenger's records are split over ``record_shards`` and the reports over
-    ``report_shards``, and each side is copied along the other's axis. Every pair then meets in
-    exactly one cell. The numbers are part of the state and must stay the same across restarts.
+    Either side may arrive first. Streams get no adaptive skew handling, so the two mappings say
+    into how many shards a busy passenger's records and reports are split. The shards form a grid,
+    each side is copied along the other's axis, and every pair meets in exactly one cell. The
+    mappings shape the state and must stay the same across restarts.
     """
     entered = feed.where(F.isnotnull("recorded_at"))
     records = without_replays(entered.select("record_id", "passenger_id", "recorded_at"))
@@ -30,41 +40,55 @@ def match_outcomes(
         .select("report_id", "passenger_id", LABEL, "reported_at")
         .dropDuplicates(["report_id"])
     )
-    left = records.withColumns(
-        {"row": _one_shard("record_id", record_shards), "column": _every_shard(report_shards)}
-    )
-    right = labels.withColumns(
-        {"row": _every_shard(record_shards), "column": _one_shard("report_id", report_shards)}
-    )
+    height, width = _shard_count(record_shards), _shard_count(report_shards)
+    left = records.withColumns({"y": _one_shard("record_id", height), "x": _every_shard(width)})
+    right = labels.withColumns({"y": _every_shard(height), "x": _one_shard("report_id", width)})
     wait = seconds_between("recorded_at", "reported_at")
     return (
-        left.join(right, ["passenger_id", "row", "column"])
+        left.join(right, ["passenger_id", "x", "y"])
         .where(wait.between(0, MAX_WAIT_SECONDS))
-        .select("record_id", "report_id", "passenger_id", LABEL, F.floor(wait).alias("wait_seconds"))
+        .withColumn("wait_seconds", F.floor(wait))
+        .select("record_id", "report_id", "passenger_id", LABEL, "wait_seconds")
     )
 
 
 def stream_match_outcomes(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    record_shards: int = 4,
-    report_shards: int = 1,
-    folder: str | None = None,
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Append every pair of a record and a later outcome report to a table, and return it."""
+    """Append every pair of a record and a later outcome report to a table, and return it.
+
+    The first run finds the busy passengers in what has arrived so far and keeps their shard
+    counts in ``<folder>/shards`` for all later runs.
+    """
     folder = folder or scratch_folder(spark, "matched-outcomes")
-    feed = stream_table(spark, data_dir, "passenger_feed")
-    reports = stream_table(spark, data_dir, "outcome_reports")
-    pairs = match_outcomes(feed, reports, record_shards, report_shards)
+    streams = [stream_table(spark, data_dir, side) for side in _SIDES]
+    pairs = match_outcomes(*streams, *_stored_shards(spark, data_dir, f"{folder}/shards"))
     append_to_table(pairs, folder, every).awaitTermination()
     return appended_rows(pairs, folder)
 
 
-def _one_shard(key: str, n_shards: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_shards)).cast("int")
+def _stored_shards(spark: SparkSession, data_dir: str, folder: str) -> list[dict[int, int]]:
+    if VersionedFolder(spark, folder).versions():
+        stored = current_table(spark, folder)
+    else:
+        in_feed, in_reports = (
+            shards_for_hot_keys(read_table(spark, data_dir, side), "passenger_id")
+            .withColumn("side", F.lit(side))
+            for side in _SIDES
+        )
+        stored = replace_table(in_feed.unionByName(in_reports), folder)
+    busy = stored.collect()
+    return [{row.passenger_id: row.shards for row in busy if row.side == side} for side in _SIDES]
+
+
+def _shard_count(shards: Mapping[int, int]) -> Column:
+    listed = F.try_element_at(constant_map(shards, "bigint", "int"), "passenger_id")
+    return F.coalesce(listed, F.lit(1))
+
+
+def _one_shard(key: str, count: Column) -> Column:
+    return F.pmod(F.xxhash64(key), count).cast("int")
 
 
-def _every_shard(n_shards: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
+def _every_shard(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))

@@ -13,6 +13,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gangway.sources.scratch import is_local
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,9 +63,13 @@ def _start(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the settings as it starts, so the caller's session can be left as it was."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Spark's default would open 200 state stores per operator on this one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

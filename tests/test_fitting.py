@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gangway.functions.constants import constant_table
 from gangway.operators import fitting, logistic, newton
 from gangway.operators.logistic import Design
-from gangway.operators.mllib import fit_pipeline, logistic_pipeline, with_pipeline_predictions
+from gangway.operators.mllib import fit_forest, fit_logistic_pipeline, with_pipeline_predictions
 from gangway.passengers import MODEL_INPUTS, SURVIVAL_DESIGN, usable
 from gangway.sources.models import load_fit, save_fit
 from gangway.sources.tables import read_table
@@ -25,20 +25,27 @@ OVERLAPPING = [(0, 1.0, "a"), (1, 2.0, "a"), (0, 3.0, "a"), (1, 4.0, "a")]
 def test_fit_agrees_with_the_mllib_pipeline(spark, sample):
     rows = usable(read_table(spark, sample, "passengers"))
     ours = fitting.fit_model(rows, SURVIVAL_DESIGN).model.terms()
-    pipeline = logistic_pipeline(SURVIVAL_DESIGN, MODEL_INPUTS)
-    theirs = fit_pipeline(pipeline, rows, SURVIVAL_DESIGN).stages[-1]
+    theirs = fit_logistic_pipeline(rows, SURVIVAL_DESIGN, MODEL_INPUTS).stages[-1]
     order = ["intercept", "pclass", "sex=male", "sex=female", "age", "sibsp", "parch", "fare"]
     expected = [theirs.intercept, *theirs.coefficients]
     np.testing.assert_allclose([ours[term] for term in order], expected, atol=1e-4)
 
 
-def test_a_pipeline_leaves_unseen_categories_unscored(spark, tiny):
-    rows = usable(read_table(spark, tiny, "passengers"))
-    known = rows.where("sex != 'unknown'")
-    model = fit_pipeline(logistic_pipeline(SURVIVAL_DESIGN), known, SURVIVAL_DESIGN)
-    scored = with_pipeline_predictions(rows, model).toPandas()
-    assert len(scored) == rows.count()
-    assert (scored.probability.isna() == (scored.sex == "unknown")).all()
+@pytest.mark.parametrize("learn", [fit_logistic_pipeline, fit_forest])
+def test_mllib_models_cope_with_one_sex_one_label_and_unscorable_rows(spark, tiny, learn):
+    passengers = read_table(spark, tiny, "passengers")
+    model = learn(usable(passengers).where("sex = 'male' AND survived = 0"), SURVIVAL_DESIGN)
+    scored = with_pipeline_predictions(passengers, model, SURVIVAL_DESIGN).toPandas()
+    scorable = (scored.sex == "male") & scored[list(MODEL_INPUTS)].notna().all(axis=1)
+    assert len(scored) == passengers.count()
+    np.testing.assert_array_equal(scored.probability, np.where(scorable, 0, np.nan))
+
+
+def test_a_fit_takes_few_passes_even_with_a_one_sided_category(spark, sample):
+    rows = usable(read_table(spark, sample, "passengers"))
+    assert len(fitting.fit_model(rows, SURVIVAL_DESIGN).loss_by_pass) <= 5
+    stray = rows.where("survived = 1 AND age = 30").withColumn("sex", F.lit("F"))
+    assert len(fitting.fit_model(rows.union(stray), SURVIVAL_DESIGN).loss_by_pass) <= 10
 
 
 def test_fits_that_are_not_unique_are_told_apart(spark):

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from gangway.plans.evaluation.accuracy import accuracy_and_loss, recalibrate_scores
 from gangway.plans.intake.manifests import csv_load_typed
-from gangway.plans.modelling import challengers, scoring, selection, training
+from gangway.plans.modelling import mllib_models, scoring, selection, training
 from gangway.sources.models import load_fit
 from gangway.sources.outputs import current_table
 from tests.brute_force import NUMERIC, dense_fit, rank_auc, table, usable_rows
@@ -15,6 +16,12 @@ LATEST_RECORDS = """(
     SELECT * FROM passenger_feed QUALIFY row_number() OVER (
         PARTITION BY passenger_id ORDER BY recorded_at DESC NULLS LAST, record_id DESC) = 1)"""
 
+NEWCOMERS = f"""{LATEST_RECORDS} ANTI JOIN passengers USING (passenger_id) JOIN (
+    SELECT passenger_id, survived FROM outcome_reports WHERE survived IN (0, 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY passenger_id ORDER BY reported_at DESC NULLS LAST, report_id DESC) = 1
+    ) USING (passenger_id)"""
+
 
 def assert_predictions(result, probability):
     np.testing.assert_allclose(result.probability, probability, atol=1e-7)
@@ -69,14 +76,11 @@ def test_each_trial_gets_its_own_fit_or_nulls(spark, data_dir, degenerate):
 
 @on_both
 def test_retraining_adds_the_labelled_newcomers(spark, data_dir, tmp_path):
-    rows = usable_rows(data_dir, f"""(
-        SELECT * FROM passengers UNION ALL BY NAME
-        SELECT * EXCLUDE (record_id, recorded_at, received_at)
-        FROM {LATEST_RECORDS} ANTI JOIN passengers USING (passenger_id) JOIN (
-            SELECT passenger_id, survived FROM outcome_reports WHERE survived IN (0, 1)
-            QUALIFY row_number() OVER (
-                PARTITION BY passenger_id ORDER BY reported_at DESC NULLS LAST, report_id DESC) = 1
-        ) USING (passenger_id))""")
+    rows = usable_rows(
+        data_dir,
+        f"""(SELECT * FROM passengers UNION ALL BY NAME
+             SELECT * EXCLUDE (record_id, recorded_at, received_at) FROM {NEWCOMERS})""",
+    )
     fit = dense_fit(rows)
     result = training.retrain_with_outcomes(spark, data_dir, folder=str(tmp_path)).toPandas()
     assert set(result.n_rows) == {len(rows)}
@@ -190,13 +194,64 @@ def test_trees_rank_about_as_well_as_the_linear_model(spark, data_dir):
     key = ["trial", "passenger_id"]
     rows = usable_rows(data_dir)
     held_out = usable_rows(data_dir, "trial_passengers").sort_values(key, ignore_index=True)
-    result = challengers.tree_challenger(spark, data_dir).orderBy(key).toPandas()
+    result = mllib_models.tree_challenger(spark, data_dir).orderBy(key).toPandas()
     assert result[[*key, "survived"]].equals(held_out[[*key, "survived"]])
     assert result.probability.between(0, 1).all()
     linear = rank_auc(held_out.survived, dense_fit(rows).margin(held_out))
     assert rank_auc(result.survived, result.probability) > linear - 0.01 - 1.5 / len(rows) ** 0.5
 
 
+@on_both
+def test_exported_mllib_model_predicts_like_the_standard_one(spark, data_dir, tmp_path):
+    standard = scoring.score_holdout(spark, data_dir).where("side = 'test'")
+    exported = mllib_models.export_mllib_model(spark, data_dir, folder=str(tmp_path))
+    expected, result = (rows.orderBy("passenger_id").toPandas() for rows in (standard, exported))
+    assert list(result.passenger_id) == list(expected.passenger_id)
+    np.testing.assert_allclose(result.probability, expected.probability, atol=1e-3)
+
+    first = spark.read.parquet(f"{data_dir}/passengers.parquet").where(
+        f"passenger_id = {result.passenger_id[0]}"
+    )
+    loaded = mllib_models.load_mllib_model(spark, str(tmp_path))
+    assert loaded.transform(first).first().probability[1] == pytest.approx(result.probability[0])
+
+
+@on_both
+def test_newcomers_are_measured_by_day(spark, data_dir):
+    fit = dense_fit(usable_rows(data_dir))
+    newcomers = table(data_dir, NEWCOMERS)
+    days = dict(list(newcomers.groupby(newcomers.recorded_at.dt.strftime("%F").fillna("None"))))
+    result = scoring.newcomer_accuracy(spark, data_dir).collect()
+    assert len(result) == len(days)
+    for row in result:
+        day = days[str(row.record_date)]
+        scored = day[~np.isnan(fit.margin(day))]
+        assert (row.n_scored, row.n_unscored) == (len(scored), len(day) - len(scored))
+        assert (row.tp, row.fp, row.tn, row.fn) == fit.confusion(scored)
+        if len(scored):
+            assert row.mean_probability == pytest.approx(fit.probability(scored).mean())
+            assert row.survival_rate == pytest.approx(scored.survived.mean())
+
+
+@on_both
+def test_recalibration_is_a_fit_on_the_claimed_log_odds(spark, data_dir):
+    scores = table(data_dir, "outside_scores WHERE survived IN (0, 1) AND score BETWEEN 0 AND 1")
+    scores["claimed"] = np.log(scores.score.clip(1e-15)) - np.log((1 - scores.score).clip(1e-15))
+    losses = {row.model_name: row.log_loss for row in accuracy_and_loss(spark, data_dir).collect()}
+    result = recalibrate_scores(spark, data_dir).collect()
+    assert {row.model_name for row in result} == set(scores.model_name)
+    for row in result:
+        own = scores[scores.model_name == row.model_name]
+        assert row.loss_after <= row.loss_before == pytest.approx(losses[row.model_name])
+        ones, zeros = own.claimed[own.survived == 1], own.claimed[own.survived == 0]
+        if ones.min() < zeros.max() and zeros.min() < ones.max():
+            fit = dense_fit(own, ["claimed"], [])
+            assert [row.intercept, row.slope] == pytest.approx(list(fit.coefficients), abs=1e-6)
+            assert row.loss_after == pytest.approx(fit.log_loss(own))
+        else:
+            assert (row.intercept, row.slope) == (None, None)
+
+
 @pytest.mark.parametrize(
     ("job", "n_rows"),
     [
@@ -212,7 +267,10 @@ def test_trees_rank_about_as_well_as_the_linear_model(spark, data_dir):
         (selection.feature_ablation, 7),
         (selection.penalty_search, 5),
         (selection.learning_curve, 5),
-        (challengers.tree_challenger, 0),
+        (mllib_models.tree_challenger, 0),
+        (mllib_models.export_mllib_model, 0),
+        (scoring.newcomer_accuracy, 0),
+        (recalibrate_scores, 0),
     ],
 )
 def test_nothing_to_learn_from_is_no_error(spark, empty, job, n_rows):

@@ -102,9 +102,9 @@ def test_details_are_fetched_for_a_report_of_any_size(spark, skewed, either_join
 
 def test_few_but_bulky_rows_are_not_broadcast(spark, monkeypatch):
     bulky = spark.range(3).select(F.repeat(F.lit("x"), 1_000).alias("text"))
-    assert joins.checked_broadcast(bulky) is not None
+    assert joins.copy_if_small(bulky) is not None
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2_000)
-    assert joins.checked_broadcast(bulky) is None
+    assert joins.copy_if_small(bulky) is None
 
 
 @pytest.mark.parametrize(

@@ -9,11 +9,11 @@ import pytest
 
 from gangway.jobs import JOBS
 from gangway.result_sql import result_sql
-from gangway.sources.outputs import VersionedFolder
+from gangway.sources.outputs import VersionedFolder, current_table
 from gangway.sources.tables import stream_table
 from gangway.streaming import feed, outcomes
-from gangway.streaming.manifests import ManifestIngest, stream_manifest_ingest
-from gangway.streaming.online_fit import OnlineSurvivalModel
+from gangway.streaming.ingest import ManifestIngest, stream_manifest_ingest
+from gangway.streaming.online_fit import stream_online_fit
 from tests.brute_force import dense_fit, table, usable_rows
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import arrow_table, awkward_tables, write_tables
@@ -75,9 +75,10 @@ def test_ingested_lines_and_quarantine_agree_with_the_tally(spark, awkward, tmp_
     assert bad == {row.file_id: row.n_bad for row in tally if row.n_bad}
 
 
-def test_any_salt_grid_finds_the_same_pairs(spark, awkward):
-    pairs = outcomes.stream_match_outcomes(spark, awkward, record_shards=3, report_shards=5)
-    assert_same_rows(pairs.toArrow(), run_sql(awkward, result_sql()["stream_match_outcomes"]))
+def test_only_the_busy_passenger_is_split_into_shards(spark, awkward, tmp_path):
+    outcomes.stream_match_outcomes(spark, awkward, folder=str(tmp_path))
+    shards = current_table(spark, f"{tmp_path}/shards").where("side = 'outcome_reports'").collect()
+    assert [(row.passenger_id, row.shards >= 4) for row in shards] == [(1_000, True)]
 
 
 def test_a_query_with_an_interval_keeps_running(spark, awkward, tmp_path):
@@ -107,11 +108,10 @@ def test_online_fit_comes_close_to_the_fit_on_all_rows(spark, data_dir, tmp_path
             forget_last_commit(tmp_path / "job")
         delivery = run_sql(data_dir, f"SELECT * FROM trial_passengers WHERE {which}")
         pq.write_table(delivery, arrivals / f"{part}.parquet")
-        model = OnlineSurvivalModel(spark, str(tmp_path / "job"))
-        model.start(stream_table(spark, str(arrivals.parent), "trial_passengers")).awaitTermination()
+        terms = stream_online_fit(spark, str(arrivals.parent), folder=str(tmp_path / "job"))
 
     rows = usable_rows(data_dir, "trial_passengers").query("sex in ('male', 'female')")
-    result = model.coefficients().toPandas().set_index("term")
+    result = terms.toPandas().set_index("term")
     fit = dense_fit(rows)
     lowest = fit.log_loss(rows)
     assert set(result.index) == set(fit.coefficients.index)
