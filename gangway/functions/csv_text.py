@@ -1,7 +1,7 @@
 """Strict checks and conversions for one line of RFC 4180 text.
 
 ``from_csv`` is lenient: it repairs broken quoting and reads ``1d`` or ``Infinity`` as numbers.
-A delivery has to be judged by the letter, so these expressions accept only the documented forms.
+A delivery has to be checked to the letter, so these expressions accept only the documented forms.
 """
 
 import math

@@ -1,6 +1,6 @@
 """CSV files that are delivered as rows ``(file_id, line_no, line_text)``, line 1 being the header.
 
-Every line is judged on its own, so a long file is shared among as many tasks as any other rows.
+Every line is checked on its own, so a long file is shared among as many tasks as any other rows.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -27,7 +27,8 @@ def summarize(values: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     counts = values.groupBy(*group, "value").agg(F.count("*").alias("n"))
     value, n, total = F.col("value"), F.col("n"), F.col("total_n")
-    ranked = with_running_totals(counts.withColumn("mass", value * n), group, ["value"], ["n", "mass"])
+    weighted = counts.withColumn("mass", value * n)
+    ranked = with_running_totals(weighted, group, ["value"], ["n", "mass"])
 
     mean = F.col("total_mass") / total
     lower_middle = F.min(F.when(2 * F.col("running_n") >= total, value))
@@ -80,7 +81,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def chi_square_tests(values: DataFrame, group: Sequence[str], label: str) -> DataFrame:
     """Pearson's test of independence between ``value`` and a 0/1 label, per group."""
-    counts = values.groupBy(*group, "value").agg(F.count("*").alias("n"), F.sum(label).alias("ones"))
+    counts = values.groupBy(*group, "value").agg(
+        F.count("*").alias("n"), F.sum(label).alias("ones")
+    )
     totals = counts.groupBy(*group).agg((F.sum("ones") / F.sum("n")).alias("rate"))
 
     # With two labels, a value's two cells deviate equally and add up to this one term.

@@ -18,7 +18,7 @@ from gangway.sources.tables import read_table
 
 MIN_ROWS_PER_TRIAL = 10_000
 
-_RESULTS_SCHEMA = "trial bigint, attempt int, n_rows bigint, auc double"
+_RESULTS_SCHEMA = "trial bigint, attempt int, n_rows bigint, auc double, settings string"
 
 
 def score_trials(
@@ -45,10 +45,17 @@ def continue_series(
 
     Trials are fitted and committed ``trials_per_commit`` at a time, so a crash loses at most
     those, and a write that was cut short does not count. ``attempt`` numbers the calls that
-    added results. ``stop_after`` ends this call after that many trials.
+    added results. ``stop_after`` ends this call after that many trials. A series cannot be
+    continued with another seed or other weights.
     """
     results = VersionedFolder(trials.sparkSession, folder)
-    attempt = (results.read_all(_RESULTS_SCHEMA).agg(F.max("attempt")).first()[0] or 0) + 1
+    settings = f"seed {seed}, weights {[float(weight) for weight in weights]}"
+    so_far = results.read_all(_RESULTS_SCHEMA)
+    last_attempt, last_settings = so_far.agg(F.max("attempt"), F.max("settings")).first()
+    if last_settings not in (None, settings):
+        raise ValueError(f"the series in {folder} was begun with {last_settings}")
+    stamp = {"attempt": F.lit((last_attempt or 0) + 1), "settings": F.lit(settings)}
+
     allowance = math.inf if stop_after is None else stop_after
     while allowance > 0:
         size = min(trials_per_commit, allowance)
@@ -57,13 +64,12 @@ def continue_series(
         numbers = [row.trial for row in pending.orderBy("trial").take(size)]
         if numbers:
             scores = score_trials(trials.where(F.col("trial").isin(numbers)), weights, seed)
-            stored = scores.select("trial", F.lit(attempt).alias("attempt"), "n_rows", "auc")
             with results.commit() as path:
-                stored.write.parquet(path)
+                scores.withColumns(stamp).write.parquet(path)
         if len(numbers) < size:
             break
         allowance -= size
-    return results.read_all(_RESULTS_SCHEMA)
+    return results.read_all(_RESULTS_SCHEMA).drop("settings")
 
 
 def trial_experiment_series(

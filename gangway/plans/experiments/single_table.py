@@ -83,7 +83,9 @@ def label_shuffle_control(
 ) -> DataFrame:
     """Repeat the experiment with the labels dealt anew, to see which scores chance alone gives."""
     rows = usable(_passengers(spark, data_dir))
-    scores = repeat_holdout(rows, _KEY, SURVIVAL_DESIGN, n_trials, weights, seed, shuffle_labels=True)
+    scores = repeat_holdout(
+        rows, _KEY, SURVIVAL_DESIGN, n_trials, weights, seed, shuffle_labels=True
+    )
     n_survived = F.col("n_positive").alias("n_survived")
     return scores.select("trial", "n_rows", n_survived, "n_train", *CONFUSION_CELLS, "auc")
 
@@ -107,8 +109,9 @@ def cross_validation(
         .agg(*confusion_counts(F.col(LABEL), F.col("prediction")))
         .withColumn("auc", balanced_accuracy())
     )
-    with_mean = folds.agg(F.collect_list(F.struct("*")).alias("folds"), F.avg("auc").alias("mean_auc"))
-    summary = with_mean.select(F.inline("folds"), "mean_auc")
+    summary = folds.agg(
+        F.collect_list(F.struct("*")).alias("folds"), F.avg("auc").alias("mean_auc")
+    ).select(F.inline("folds"), "mean_auc")
     replace_table(summary, folder or scratch_folder(spark, "fold-scores"))
     return predictions.select(_KEY, "fold", LABEL, "probability", "prediction")
 

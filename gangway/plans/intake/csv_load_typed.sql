@@ -29,7 +29,7 @@ WITH split AS (
     nullif(fields[11], '') AS cabin,
     nullif(fields[12], '') AS embarked
   FROM split WHERE line_no > 1 AND line_text <> ''
-), judged AS (
+), checked AS (
   SELECT * EXCLUDE (fields), CASE
       WHEN len(fields) IS DISTINCT FROM 12 THEN 'bad_shape'
       WHEN fields[1] <> '' AND passenger_id IS NULL OR fields[2] <> '' AND survived IS NULL
@@ -43,4 +43,4 @@ WITH split AS (
       ELSE 'incomplete' END AS fate
   FROM typed
 )
-SELECT * EXCLUDE (fate) FROM judged WHERE fate IN ('kept', 'incomplete')
+SELECT * EXCLUDE (fate) FROM checked WHERE fate IN ('kept', 'incomplete')

@@ -54,4 +54,5 @@ def csv_export(spark: SparkSession, data_dir: str, *, folder: str | None = None)
 
 
 def _under_header(passengers: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    return passengers.select(*[F.col(name).alias(head) for name, head in CSV_HEADER.items()], *extra)
+    headed = [F.col(name).alias(heading) for name, heading in CSV_HEADER.items()]
+    return passengers.select(*headed, *extra)

@@ -94,7 +94,7 @@ def prepare_generated_passengers(
     seed: int = DEFAULT_SEED,
     folder: str | None = None,
 ) -> DataFrame:
-    """Run the whole preparation on stand-in data: write CSV, read it by inference and prepare it."""
+    """Run the whole preparation on stand-ins: write CSV, read it by inference, prepare it."""
     stand_ins = _stand_in_table(spark, data_dir, n_rows, seed)
     path = write_passenger_csv(stand_ins, folder or scratch_folder(spark, "stand-in-csv"))
     return prepare(read_passenger_csv(spark, path))
@@ -131,7 +131,8 @@ def generated_value_frequencies(
         .groupBy("column_name", "value_bin")
         .agg(F.count("*").alias("observed"))
     )
-    expected = constant_table(spark, possible, "column_name string, value_bin string, expected double")
+    schema = "column_name string, value_bin string, expected double"
+    expected = constant_table(spark, possible, schema)
     # A full join also shows a value that should never have been drawn.
     return expected.join(observed, ["column_name", "value_bin"], "full").fillna(0)
 

@@ -34,12 +34,13 @@ def export_mllib_model(
     Every stage learns from the training rows only. Any Spark application can load what is saved
     in ``folder`` without this library.
     """
+    folder = folder or scratch_folder(spark, "mllib-model")
     side = holdout_side(Draws(seed, "passenger_id"), weights)
     sides = usable(read_table(spark, data_dir, "passengers")).withColumn("side", side)
     train, test = (sides.where(F.col("side") == name) for name in (TRAIN, TEST))
     model = fit_logistic_pipeline(train, SURVIVAL_DESIGN, MODEL_INPUTS)
     if model is not None:
-        with VersionedFolder(spark, folder or scratch_folder(spark, "mllib-model")).commit() as path:
+        with VersionedFolder(spark, folder).commit() as path:
             model.save(path)
     return with_pipeline_predictions(test, model, SURVIVAL_DESIGN).select(
         "passenger_id", LABEL, "probability", "prediction"

@@ -18,6 +18,8 @@ from gangway.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+_TERMS_SCHEMA = "term string, coefficient double, n_rows bigint"
+
 
 def fit_survival_model(
     passengers: DataFrame, precision: Precision = EXACT_COEFFICIENTS
@@ -35,7 +37,7 @@ def coefficient_table(spark: SparkSession, fit: Fit | None) -> DataFrame:
     """``(term, coefficient, n_rows)``; the coefficients are null if nothing was learned."""
     n_rows = fit.n_rows if fit else 0
     rows = [(term, coefficient, n_rows) for term, coefficient in _terms(fit).items()]
-    return constant_table(spark, rows, "term string, coefficient double, n_rows bigint")
+    return constant_table(spark, rows, _TERMS_SCHEMA)
 
 
 def reported_outcomes(reports: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def fit_per_trial(spark: SparkSession, data_dir: str) -> DataFrame:
         for trial, fit in sorted(fits.items())
         for term, coefficient in fit.model.terms().items()
     ]
-    return constant_table(spark, rows, "trial bigint, term string, coefficient double, n_rows bigint")
+    return constant_table(spark, rows, f"trial bigint, {_TERMS_SCHEMA}")
 
 
 def retrain_with_outcomes(

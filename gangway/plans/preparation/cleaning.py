@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from gangway.functions.draws import DEFAULT_SEED, Draws
 from gangway.functions.missing import all_present, count_missing, missing_flags
 from gangway.operators.holdout import DEFAULT_WEIGHTS, holdout_side
-from gangway.passengers import DERIVED_FEATURES, KEPT_COLUMNS, complete, prepare, with_derived_features
+from gangway.passengers import (
+    DERIVED_FEATURES,
+    KEPT_COLUMNS,
+    complete,
+    prepare,
+    with_derived_features,
+)
 from gangway.sources.outputs import replace_table
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import read_table

@@ -53,7 +53,7 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_bias_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, by class and sex, how many rows preparation keeps and whether they survive more often."""
+    """Show, by class and sex, how dropping incomplete rows shifts numbers and survival."""
     passengers = read_table(spark, data_dir, "passengers")
     kept, label = F.col("kept"), F.when(F.col(LABEL).isin(0, 1), F.col(LABEL))
     return (

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from gangway.functions.features import indicator
 from gangway.operators.statistics import chi_square_tests, correlations, feature_values, summarize
-from gangway.passengers import DERIVED_FEATURES, LABEL, NUMERIC_INPUTS, usable, with_derived_features
+from gangway.passengers import (
+    DERIVED_FEATURES,
+    LABEL,
+    NUMERIC_INPUTS,
+    usable,
+    with_derived_features,
+)
 from gangway.sources.tables import read_table
 
 CUBE_DIMENSIONS = ("pclass", "sex", "age_group", "embarked")
@@ -46,7 +52,8 @@ def survival_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the label, the model inputs and the numeric derived features with each other."""
-    rows = _usable_passengers(spark, data_dir).withColumn("is_male", indicator(F.col("sex") == "male"))
+    is_male = indicator(F.col("sex") == "male")
+    rows = _usable_passengers(spark, data_dir).withColumn("is_male", is_male)
     return correlations(rows, [LABEL, *NUMERIC_INPUTS, "is_male", "family_size", "is_alone"])
 
 

@@ -22,7 +22,7 @@ _SCHEMA = """
 
 
 def save_fit(spark: SparkSession, fit: Fit | None, folder: str, version: int | None = None) -> None:
-    """Make ``fit`` the current model in ``folder``. None records that there was nothing to learn."""
+    """Make ``fit`` the current model in ``folder``. None records that nothing was learned."""
     rows = [] if fit is None else [_as_row(fit)]
     with VersionedFolder(spark, folder).commit(version) as path:
         constant_table(spark, rows, _SCHEMA).write.parquet(path)

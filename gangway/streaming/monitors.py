@@ -63,7 +63,9 @@ def stream_running_auc(
     return _keep_current(windows, [MODEL, "window_start"], folder, every)
 
 
-def _keep_current(counts: DataFrame, key: Sequence[str], folder: str, every: str | None) -> DataFrame:
+def _keep_current(
+    counts: DataFrame, key: Sequence[str], folder: str, every: str | None
+) -> DataFrame:
     """Upsert the groups that each batch changed into a stored table, and return its content."""
     schema = ", ".join(f"{name} {kind}" for name, kind in [*counts.dtypes, ("batch_id", "bigint")])
     table = KeyedTable(counts.sparkSession, f"{folder}/table", schema, key, recency=["batch_id"])

@@ -90,7 +90,7 @@ class OnlineSurvivalModel:
 def stream_online_fit(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Update the model from the data sets that have arrived since the last run; report its terms."""
+    """Update the model from the data sets that arrived since the last run; return its terms."""
     model = OnlineSurvivalModel(spark, folder or scratch_folder(spark, "online-model"))
     model.start(stream_table(spark, data_dir, "trial_passengers"), every).awaitTermination()
     return model.coefficients()

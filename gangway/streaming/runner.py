@@ -57,7 +57,7 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _state_defaults(spark):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 @contextmanager

@@ -36,7 +36,7 @@ class DenseFit:
     def matrix(self, rows: pd.DataFrame) -> pd.DataFrame:
         columns = {"intercept": np.ones(len(rows))}
         for name, values in self.categories.items():
-            columns |= {f"{name}={value}": (rows[name] == value).to_numpy() for value in values[:-1]}
+            columns |= {f"{name}={v}": (rows[name] == v).to_numpy() for v in values[:-1]}
         columns |= {name: rows[name].to_numpy() for name in self.numeric}
         return pd.DataFrame(columns).astype(float)
 

@@ -38,7 +38,8 @@ def _columns(table: pa.Table) -> list[tuple]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Ordered by the exact columns first, so that noise in a double cannot reorder rows."""
-    order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type))
+    types = table.schema.types
+    order = sorted(range(len(types)), key=lambda i: pa.types.is_floating(types[i]))
 
     def key(row: tuple) -> list[str]:
         return [repr(row[i] + 0.0 if isinstance(row[i], float) else str(row[i])) for i in order]

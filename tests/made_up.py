@@ -79,14 +79,15 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Store each table as a folder of three files, and return the data folder."""
     for name, rows in tables.items():
-        (folder / f"{name}.parquet").mkdir(parents=True)
+        files = folder / f"{name}.parquet"
+        files.mkdir(parents=True)
         for part in range(3):
-            pq.write_table(arrow_table(name, rows[part::3]), folder / f"{name}.parquet/{part}.parquet")
+            pq.write_table(arrow_table(name, rows[part::3]), files / f"{part}.parquet")
     return str(folder)
 
 
 def passenger(rng: random.Random, passenger_id: int, dirt: float = 0.0, **fixed) -> dict:
-    """A passenger whose survival depends on the features. Each value is odd with chance ``dirt``."""
+    """A passenger whose survival follows the features. ``dirt`` is the rate of odd values."""
     sex = rng.choices(["male", "female", "unknown"], [5, 4, 1])[0]
     row = {
         "passenger_id": passenger_id,

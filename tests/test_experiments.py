@@ -136,7 +136,7 @@ def test_reports_summarize_the_trials_and_pile_up(spark, sample, tmp_path):
 
 
 def test_resumed_series_equals_an_unbroken_one(spark, sample, tmp_path):
-    unbroken = {row.trial: row.auc for row in series.trial_experiment_series(spark, sample).collect()}
+    unbroken = dict(series.trial_experiment_series(spark, sample).select("trial", "auc").collect())
     resumed = series.resume_experiment_series(spark, sample, folder=str(tmp_path)).collect()
     assert sorted((row.trial, row.attempt, row.auc) for row in resumed) == [
         (trial, 1 if trial <= 10 else 2, unbroken[trial]) for trial in range(1, 31)
@@ -147,6 +147,13 @@ def test_resumed_series_equals_an_unbroken_one(spark, sample, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_a_series_is_not_continued_with_another_seed(spark, sample, tmp_path):
+    trials = read_table(spark, sample, "trial_passengers")
+    series.continue_series(trials, str(tmp_path), seed=1, stop_after=1)
+    with pytest.raises(ValueError, match="seed 1"):
+        series.continue_series(trials, str(tmp_path), seed=2)
+
+
 def test_half_written_trials_are_run_again(spark, sample, tmp_path):
     trials = read_table(spark, sample, "trial_passengers").where("trial <= 5")
     with pytest.raises(OSError), VersionedFolder(spark, str(tmp_path)).commit() as path:

@@ -59,7 +59,9 @@ def test_trace_falls_from_ignorance_to_the_lowest_loss(spark, sample):
 
 
 @pytest.mark.parametrize(
-    ("data_dir", "degenerate"), [("sample", set()), ("awkward", {1, 3, 5, 6})], indirect=["data_dir"]
+    ("data_dir", "degenerate"),
+    [("sample", set()), ("awkward", {1, 3, 5, 6})],
+    indirect=["data_dir"],
 )
 def test_each_trial_gets_its_own_fit_or_nulls(spark, data_dir, degenerate):
     trials = usable_rows(data_dir, "trial_passengers")
@@ -71,7 +73,8 @@ def test_each_trial_gets_its_own_fit_or_nulls(spark, data_dir, degenerate):
         if trial in degenerate or rows.groupby("sex").survived.nunique().min() == 1:
             assert own.coefficient.isna().all()
         else:
-            assert dict(own.coefficient) == pytest.approx(dict(dense_fit(rows).coefficients), abs=1e-6)
+            expected = dict(dense_fit(rows).coefficients)
+            assert dict(own.coefficient) == pytest.approx(expected, abs=1e-6)
 
 
 @on_both
@@ -112,7 +115,8 @@ def test_saved_model_scores_each_latest_record(spark, data_dir, tmp_path):
     result = scored.orderBy("passenger_id").toPandas()
     probability = dense_fit(usable_rows(data_dir)).probability(latest)
     missing = latest.sex.isna() | ~np.isfinite(latest[list(NUMERIC)]).all(axis=1)
-    status = np.select([missing, np.isnan(probability)], ["missing_feature", "unseen_sex"], "scored")
+    unscored = np.isnan(probability)
+    status = np.select([missing, unscored], ["missing_feature", "unseen_sex"], "scored")
     assert list(result.record_id) == list(latest.record_id)
     assert list(result.status) == list(status)
     assert_predictions(result, probability)
@@ -145,8 +149,8 @@ def test_derived_features_reach_the_lowest_loss_even_if_redundant(spark, data_di
         name: dense_fit(rows, [*NUMERIC, *numeric], ["sex", *text]).log_loss(rows)
         for name, (numeric, text) in added.items()
     }
-    result = selection.fit_with_derived_features(spark, data_dir).toPandas().set_index("feature_set")
-    assert dict(result.log_loss) == pytest.approx(expected, abs=1e-8)
+    result = selection.fit_with_derived_features(spark, data_dir).toPandas()
+    assert dict(zip(result.feature_set, result.log_loss)) == pytest.approx(expected, abs=1e-8)
     assert set(result.n_rows) == {len(rows)}
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gangway.functions.constants import constant_table
-from gangway.functions.draws import Draws
 from gangway.operators import joins, ordering
 from gangway.operators.encoding import category_index, with_one_hot
 from gangway.operators.partitioning import cached, spread
@@ -76,7 +75,12 @@ def test_top_rows_equal_those_of_a_window(skewed):
 def test_latest_row_wins_with_its_nulls_and_null_is_oldest(spark):
     rows = constant_table(
         spark,
-        [(1, None, 9, "a", 5), (1, 2, 1, "b", None), (1, 2, 3, None, None), (2, None, 4, "c", None)],
+        [
+            (1, None, 9, "a", 5),
+            (1, 2, 1, "b", None),
+            (1, 2, 3, None, None),
+            (2, None, 4, "c", None),
+        ],
         "id int, time int, tie int, value string, label int",
     )
     latest = ordering.latest_per_key(rows, ["id"], ["time", "tie"], kept=["label"])
@@ -86,7 +90,8 @@ def test_latest_row_wins_with_its_nulls_and_null_is_oldest(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_equals_a_plain_join(skewed, either_join, how):
     lookup = skewed.groupBy("key").count().where("key IS NULL OR key NOT LIKE '1%'")
-    assert_same(joins.lookup_join(skewed, lookup, "key", ["id"], how), skewed.join(lookup, "key", how))
+    joined = joins.lookup_join(skewed, lookup, "key", ["id"], how)
+    assert_same(joined, skewed.join(lookup, "key", how))
 
 
 def test_salted_join_evens_out_hot_and_null_keys(skewed, no_automatic_broadcast):
@@ -127,7 +132,8 @@ def test_shuffling_keeps_the_number_of_ones_even_at_the_extremes(spark):
     was_one = F.col("id") < F.lit(list(ones.values()))[F.col("trial").cast("int")]
     shuffled = with_shuffled_labels(trials.withColumn("y", was_one.cast("int")), "y", "id", seed=1)
     assert dict(shuffled.groupBy("trial").sum("y").collect()) == ones
-    assert shuffled.where("trial = 2 AND id < 2500 AND y = 1").count() == pytest.approx(1_250, abs=90)
+    still_one = shuffled.where("trial = 2 AND id < 2500 AND y = 1")
+    assert still_one.count() == pytest.approx(1_250, abs=90)
 
 
 def test_only_a_scan_of_too_few_splits_is_spread(spark):

@@ -94,8 +94,9 @@ def test_upserts_give_the_same_table_before_and_after_compaction(spark, tmp_path
         ([(1, 2, "g"), (2, 1, None)], [(1, 1, 5, "c"), (2, 0, 1, None), (3, None, 1, "f")]),
     ]
     for batch_id, (changes, expected) in enumerate(steps):
+        batch = constant_table(spark, changes, "id int, time int, value string")
         for _ in range(2):
-            stored.upsert(constant_table(spark, changes, "id int, time int, value string"), batch_id)
+            stored.upsert(batch, batch_id)
             assert sorted(map(tuple, stored.read().collect())) == expected
     assert list(VersionedFolder(spark, f"{tmp_path}/snapshots").versions()) == [0, 2]
 
