@@ -11,39 +11,41 @@ are combined before the shuffle, so it does not matter how the rows are shared a
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Hashable, Mapping
 from functools import reduce
 from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gangway.functions.constants import constant
-from gangway.operators.logistic import Design, LogisticModel, with_group_margin
-from gangway.operators.newton import EXACT_COEFFICIENTS, Fit, NewtonSearch, Prior, Precision
+from gangway.operators.logistic import Design, LogisticModel, with_group_margin, with_margin
+from gangway.operators.newton import EXACT_COEFFICIENTS, Fit, NewtonSearch, Precision
 from gangway.operators.partitioning import cached
 
 # A cell is one model's rows with one combination of categories. Each yields a row of sums.
 MAX_CELLS = 200_000
 
+_ROUGH = Precision(mean_loss=1e-3)
+
 
 def fit_model(
     rows: DataFrame,
     design: Design,
     precision: Precision = EXACT_COEFFICIENTS,
-    prior: Prior | None = None,
+    earlier: Fit | None = None,
 ) -> Fit | None:
-    """Fit one model on ``rows``, whose label and features are finite. None if there are no rows."""
-    with cached(rows.select(*design.columns, F.lit(0).alias("_only"))) as training:
-        start = {0: prior.model} if prior else {}
-        fits = _fit(
-            training,
-            "_only",
-            design,
-            lambda _, cells: NewtonSearch(design, design, cells, precision, prior),
-            start,
-        )
-    return fits.get(0)
+    """Fit one model on ``rows``, whose label and features are finite. None if there are no rows.
+
+    An ``earlier`` fit of the same design stands in for the rows that it was made on, and the
+    result approximates a fit on both. That needs fixed terms, so numeric features only.
+    """
+    if earlier and (design.categorical or design.penalty):
+        raise ValueError("only an unpenalized design of numeric features can continue a fit")
+    start, prior = (earlier.model, earlier.information) if earlier else (None, None)
+    with cached(rows.select(*design.columns, F.lit(0).alias("_group"))) as training:
+        return _fit(training, "_group", design, precision, start=start, prior=prior).get(0)
 
 
 def fit_by_group(
@@ -51,9 +53,23 @@ def fit_by_group(
 ) -> dict[Hashable, Fit]:
     """Fit a model, with an encoding of its own, on the rows of each non-null value of ``by``.
 
-    ``rows`` is read once per pass. Cache it, or its source if it repeats rows for several models.
+    ``rows`` is read once per pass, so it should be cached.
+    """
+    return _fit(rows, by, design, precision)
+
+
+def fit_subsets(
+    subsets: DataFrame, by: str, whole: DataFrame, design: Design
+) -> dict[Hashable, Fit]:
+    """``fit_by_group`` for groups that are overlapping random subsets of the cached ``whole``.
+
+    A pass over all the subsets costs many times one over the whole. So they start from a rough
+    fit of the whole, which lies the closer to theirs the more rows there are.
     """
-    return _fit(rows, by, design, lambda _, cells: NewtonSearch(design, design, cells, precision))
+    if design.penalty:
+        return fit_by_group(subsets, by, design)
+    rough = _fit(whole.withColumn("_group", F.lit(0)), "_group", design, _ROUGH).get(0)
+    return _fit(subsets, by, design, EXACT_COEFFICIENTS, start=rough and rough.model)
 
 
 def fit_designs(
@@ -62,12 +78,8 @@ def fit_designs(
     """Fit several designs with the same label, each on all of ``rows``."""
     summed = reduce(lambda a, b: a.adding(b.numeric, b.categorical), designs.values())
     with cached(rows.select(*summed.columns)) as training:
-        return _fit(
-            training.withColumn("_design", F.explode(F.lit(list(designs)))),
-            "_design",
-            summed,
-            lambda key, cells: NewtonSearch(designs[key], summed, cells, precision),
-        )
+        copies = training.withColumn("_design", F.explode(F.lit(list(designs))))
+        return _fit(copies, "_design", summed, precision, designs=designs)
 
 
 def models_of(fits: Mapping[Hashable, Fit]) -> dict[Hashable, LogisticModel]:
@@ -79,22 +91,32 @@ def _fit(
     rows: DataFrame,
     by: str,
     summed: Design,
-    begin_search: Callable[[Hashable, list[Row]], NewtonSearch],
-    start: Mapping[Hashable, LogisticModel] | None = None,
+    precision: Precision,
+    designs: Mapping[Hashable, Design] | None = None,
+    start: LogisticModel | None = None,
+    prior: np.ndarray | None = None,
 ) -> dict[Hashable, Fit]:
-    """Pass over ``rows`` until every search has ended. Finished models drop out of later passes."""
+    """Pass over ``rows`` until every search has ended. Finished models drop out of later passes.
+
+    The passes cover the features of ``summed``; ``designs`` may give each model fewer.
+    """
     sums = _likelihood_sums(summed)
     key_array = f"array<{rows.schema[by].dataType.simpleString()}>"
-
     rows = _as_doubles(rows.where(F.isnotnull(by)), by, summed)
-    first = _sum_cells(rows, by, summed, sums, start or {})
-    searches = {key: begin_search(key, cells) for key, cells in first.items()}
+
+    at_start = with_margin(rows, start) if start else with_group_margin(rows, by, {})
+    searches = {}
+    for key, cells in _sum_cells(at_start, by, summed, sums).items():
+        design = designs[key] if designs else summed
+        searches[key] = NewtonSearch(design, summed, cells, precision, start, prior)
+
     while trying := {key: s.model for key, s in searches.items() if s.result is None}:
         unfinished = rows
         if len(trying) < len(searches):
             unfinished = rows.where(F.array_contains(constant(list(trying), key_array), F.col(by)))
-        for key, cells in _sum_cells(unfinished, by, summed, sums, trying).items():
-            searches[key].advance(cells)
+        cells_by_model = _sum_cells(with_group_margin(unfinished, by, trying), by, summed, sums)
+        for key in trying:
+            searches[key].advance(cells_by_model[key])
     return {key: search.result for key, search in searches.items()}
 
 
@@ -125,16 +147,11 @@ def _likelihood_sums(design: Design) -> list[Column]:
 
 
 def _sum_cells(
-    rows: DataFrame,
-    by: str,
-    design: Design,
-    sums: list[Column],
-    models: Mapping[Hashable, LogisticModel],
+    scored: DataFrame, by: str, design: Design, sums: list[Column]
 ) -> dict[Hashable, list[Row]]:
-    """One pass: each model's cells at its current coefficients, or at zero if it has none yet."""
+    """One pass: each model's cells at the rows' ``margin``, or at zero where there is none yet."""
     cells = (
-        with_group_margin(rows, by, models)
-        .selectExpr(
+        scored.selectExpr(
             "*",
             "_sign * coalesce(margin, 0D) AS _agreement",
             # The odds of the less likely label neither overflow nor lose digits.

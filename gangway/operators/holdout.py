@@ -1,19 +1,22 @@
 """Holdout experiments: split, fit on one side, predict the other and count the outcomes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.draws import DEFAULT_SEED, Draws
 from gangway.functions.metrics import balanced_accuracy, confusion_counts
-from gangway.operators.fitting import fit_by_group, models_of
+from gangway.operators.fitting import fit_by_group, fit_subsets, models_of
 from gangway.operators.logistic import Design, with_group_margin, with_predictions
+from gangway.operators.newton import Fit
 from gangway.operators.partitioning import cached, key_sequence
 from gangway.operators.sampling import with_shuffled_labels
 from gangway.sources.scratch import checkpointed
 
 TRAIN, TEST = "train", "test"
+
+# The standard experiment: the shares of training and test rows, and the trials in a series.
 DEFAULT_WEIGHTS = (0.7, 0.3)
 DEFAULT_TRIALS = 30
 
@@ -31,7 +34,8 @@ def run_holdouts(trials: DataFrame, design: Design) -> DataFrame:
     the test rows that could be scored, and their ``auc``.
     """
     with cached(trials.select("trial", "side", *design.columns)) as rows:
-        return _fit_and_count(rows, design)
+        fits = fit_by_group(rows.where(F.col("side") == TRAIN), "trial", design)
+        return _count_outcomes(rows, design, fits)
 
 
 def repeat_holdout(
@@ -53,7 +57,12 @@ def repeat_holdout(
         if shuffle_labels:
             trials = with_shuffled_labels(trials, design.label, key, seed)
         sides = trials.withColumn("side", holdout_side(Draws(seed, "trial", key), weights))
-        scores = _fit_and_count(sides, design)
+        training = sides.where(F.col("side") == TRAIN)
+        if shuffle_labels:
+            fits = fit_by_group(training, "trial", design)
+        else:
+            fits = fit_subsets(training, "trial", once, design)
+        scores = _count_outcomes(sides, design, fits)
     counts = [name for name in scores.columns if name != "auc"]
     every_trial = key_sequence(rows.sparkSession, n_trials, "trial")
     return every_trial.join(scores, "trial", "left").fillna(0, counts)
@@ -68,14 +77,14 @@ def cross_validate(
     folded = rows.withColumn("fold", Draws(seed, key).integer("fold", 1, n_folds))
     with cached(folded.select("fold", *design.columns)) as once:
         copies = once.withColumn("held_out", F.explode(F.sequence(F.lit(1), F.lit(n_folds))))
-        fits = fit_by_group(copies.where(F.col("held_out") != F.col("fold")), "held_out", design)
+        training = copies.where(F.col("held_out") != F.col("fold"))
+        fits = fit_subsets(training, "held_out", once, design)
     return with_predictions(with_group_margin(folded, "fold", models_of(fits)))
 
 
-def _fit_and_count(trials: DataFrame, design: Design) -> DataFrame:
+def _count_outcomes(trials: DataFrame, design: Design, fits: Mapping[int, Fit]) -> DataFrame:
     """The scores are checkpointed, so that they no longer need the caller's cache."""
     side, label = F.col("side"), F.col(design.label)
-    fits = fit_by_group(trials.where(side == TRAIN), "trial", design)
     scored = with_predictions(with_group_margin(trials, "trial", models_of(fits)))
     counts = scored.groupBy("trial").agg(
         F.count(side).alias("n_rows"),

@@ -14,7 +14,7 @@ MAX_TERMS = 1_000
 
 # Directions in which the scaled information is smaller than this count as undetermined.
 _RANK_CUTOFF = 1e-12
-# A step that still moves margins but gains less log-likelihood than this is chasing infinity.
+# Steps that hardly shrink, yet gain less log-likelihood than this, are chasing infinity.
 _NEGLIGIBLE_GAIN = 1e-12
 # A relative rise of the objective below this is noise from summing, not an overshoot.
 _SUMMING_NOISE = 1e-10
@@ -38,14 +38,6 @@ EXACT_STANDARD_ERRORS = Precision(margin=1e-6)
 EXACT_LOSS = Precision(mean_loss=1e-9)
 
 
-@dataclass(frozen=True)
-class Prior:
-    """What earlier rows said about a model with only numeric features, and how firmly."""
-
-    model: LogisticModel
-    information: np.ndarray
-
-
 @dataclass(frozen=True)
 class Fit:
     """A fitted model and how it was reached.
@@ -76,7 +68,8 @@ class NewtonSearch:
     """One model's progress. Pass ``advance`` its cells at ``model`` until ``result`` is set.
 
     ``summed`` is the design whose features the cells cover; it includes those of ``design``.
-    The first cells are summed at the prior's model, or at zero without one.
+    The first cells are summed at ``start``, or at zero without one, as a penalty requires.
+    ``prior`` is the information with which earlier rows pull the coefficients towards ``start``.
     """
 
     def __init__(
@@ -85,7 +78,8 @@ class NewtonSearch:
         summed: Design,
         cells: Sequence[Row],
         precision: Precision,
-        prior: Prior | None = None,
+        start: LogisticModel | None = None,
+        prior: np.ndarray | None = None,
     ):
         self.result: Fit | None = None
         self._design = design
@@ -100,16 +94,9 @@ class NewtonSearch:
         extent = np.max([cell.extent for cell in cells], axis=0)
         self._extent = np.concatenate([np.ones(n_indicators), extent[self._positions]])
 
-        information = self._totals(cells)[2]
-        if prior is None:
-            self._anchor = np.zeros(len(self._extent))
-            self._pull = self._ridge(design.penalty, information)
-        else:
-            self._anchor = np.array(list(prior.model.terms().values()))
-            self._pull = prior.information
-        self._scale = np.sqrt(np.diag(information + self._pull))
-        self._scale[self._scale == 0] = 1
-        self._trial = self._best = self._anchor
+        self._anchor = self._coefficients(start) if start else np.zeros(len(self._extent))
+        self._pull = self._ridge(design.penalty, cells) if prior is None else prior
+        self._candidate = self._best = self._anchor
         self._best_objective = np.inf
         self._last_step, self._last_stretch = np.zeros_like(self._anchor), 1
         self._losses: list[float] = []
@@ -118,7 +105,7 @@ class NewtonSearch:
     @property
     def model(self) -> LogisticModel:
         """The coefficients at which the next pass is to be summed."""
-        values = iter(self._trial.tolist())
+        values = iter(self._candidate.tolist())
         intercept = next(values)
         effects = {
             column: {**{category: next(values) for category in free}, baseline: 0.0}
@@ -128,29 +115,32 @@ class NewtonSearch:
 
     def advance(self, cells: Sequence[Row]) -> None:
         """Take a Newton step, or go half way back if the last one overshot."""
+        if sum(cell.n_rows for cell in cells) != self._n_rows:
+            raise RuntimeError("the training rows changed between two passes of the fit")
         loss, gradient, information = self._totals(cells)
         self._losses.append(loss / self._n_rows)
         may_continue = len(self._losses) < MAX_PASSES
-        offset = self._trial - self._anchor
+        offset = self._candidate - self._anchor
         objective = loss + offset @ self._pull @ offset / 2
         if may_continue and objective > self._best_objective * (1 + _SUMMING_NOISE):
-            self._trial = (self._trial + self._best) / 2
+            self._candidate = (self._candidate + self._best) / 2
             return
 
         slope, curvature = gradient - self._pull @ offset, information + self._pull
-        step, full_rank = _solve(curvature, slope, self._scale)
+        step, full_rank = _solve(curvature, slope)
         gain = slope @ step
-        self._best, self._best_objective = self._trial, objective
+        self._best, self._best_objective = self._candidate, objective
 
         # With separable labels every step moves some margin by 1 or more, so a small step
         # proves that a finite maximum exists.
         settled = self._reach(step) < self._precision.margin
-        flat = gain < max(_NEGLIGIBLE_GAIN, self._precision.mean_loss * self._n_rows)
-        if may_continue and not (settled or flat):
-            self._trial = self._best + self._stretched(step, gain)
+        endless = gain < _NEGLIGIBLE_GAIN and self._reach(step) > self._reach(self._last_step) / 10
+        close_enough = gain < self._precision.mean_loss * self._n_rows
+        if may_continue and not (settled or endless or close_enough):
+            self._candidate = self._best + self._stretched(step, gain)
             return
 
-        self._trial = self._best + step
+        self._candidate = self._best + step
         final_loss = loss - gradient @ step + step @ information @ step / 2
         self.result = Fit(
             model=self.model,
@@ -161,6 +151,15 @@ class NewtonSearch:
             loss_by_pass=tuple(self._losses),
         )
 
+    def _coefficients(self, model: LogisticModel) -> np.ndarray:
+        """The same margins in this search's terms, whose baselines may differ from the model's."""
+        intercept, contrasts = model.intercept, []
+        for column, (*free, baseline) in self._categories.items():
+            effects = model.effects[column]
+            intercept += effects[baseline]
+            contrasts += [effects[category] - effects[baseline] for category in free]
+        return np.array([intercept, *contrasts, *map(model.slopes.get, self._design.numeric)])
+
     def _reach(self, step: np.ndarray) -> float:
         """The most by which ``step`` can move the margin of any training row."""
         return np.abs(step) @ self._extent
@@ -203,10 +202,10 @@ class NewtonSearch:
         gradient = np.concatenate([flags.T @ gradients[:, 0], gradients.sum(axis=0)[own]])
         return sum(cell.loss for cell in cells), gradient, information
 
-    def _ridge(self, penalty: float, information_at_zero: np.ndarray) -> np.ndarray:
+    def _ridge(self, penalty: float, cells_at_zero: Sequence[Row]) -> np.ndarray:
         """The penalty's curvature, which weighs each term by its sample variance."""
         # At zero every row has variance 1/4, so the information holds the plain moments.
-        moments = 4 * information_at_zero
+        moments = 4 * self._totals(cells_at_zero)[2]
         n = self._n_rows
         variances = np.maximum(np.diag(moments) - moments[0] ** 2 / n, 0) / max(n - 1, 1)
         variances[0] = 0
@@ -223,8 +222,11 @@ def _by_frequency(cells: Sequence[Row], column: str) -> list[str]:
     return sorted(counts, key=lambda value: (-counts[value], value))
 
 
-def _solve(curvature: np.ndarray, slope: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, bool]:
-    """The shortest Newton step in units of ``scale``, and whether it is the only one."""
-    scaled = curvature / np.outer(scale, scale)
-    step, _, rank, _ = np.linalg.lstsq(scaled, slope / scale, rcond=_RANK_CUTOFF)
-    return step / scale, rank == len(slope)
+def _solve(curvature: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, bool]:
+    """A Newton step that stays short in undetermined directions, and whether there are none."""
+    scale = np.sqrt(np.diag(curvature))
+    scale[scale == 0] = 1
+    scaled = curvature / scale / scale[:, None]
+    damping = np.eye(len(slope)) * _RANK_CUTOFF / 10
+    step = np.linalg.solve(scaled + damping, slope / scale) / scale
+    return step, np.linalg.eigvalsh(scaled)[0] > _RANK_CUTOFF

@@ -60,15 +60,14 @@ def with_running_totals(
         )
     )
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(name).over(so_far)
+    # The window comes first, because the join can then reuse its shuffle and its sort.
+    within = sliced.withColumns({f"_within_{name}": F.sum(name).over(so_far) for name in amounts})
+    running = [
+        (F.zeroifnull(f"_before_{name}") + F.col(f"_within_{name}")).alias(f"running_{name}")
         for name in amounts
-    }
-    return (
-        sliced.join(carried, "_slice")
-        .withColumns(running)
-        .select(*rows.columns, *running, *[f"total_{name}" for name in amounts])
-    )
+    ]
+    totals = [f"total_{name}" for name in amounts]
+    return within.join(carried, "_slice").select(*rows.columns, *running, *totals)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int) -> DataFrame:

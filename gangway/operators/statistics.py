@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gangway.functions.constants import constant_table
 from gangway.operators.ordering import with_running_totals
+from gangway.operators.partitioning import cached
 
 
 def feature_values(
@@ -104,14 +105,13 @@ def kolmogorov_smirnov(samples: DataFrame, baseline: DataFrame, sample: str) ->
     only; it is not repeated for each sample. The distance is null without baseline values.
     """
     point = ["feature", "value"]
-    counts = samples.groupBy(sample, *point).agg(F.count("*").alias("own"))
-    weighted = baseline.select(*point, F.lit(1).alias("base")).unionByName(
-        samples.select(*point, F.lit(0).alias("base"))
-    )
-    grid = weighted.groupBy(*point).agg(F.sum("base").alias("base"))
-
-    own = with_running_totals(counts, [sample, "feature"], ["value"], ["own"])
-    base = with_running_totals(grid, ["feature"], ["value"], ["base"])
+    with cached(samples.groupBy(sample, *point).agg(F.count("*").alias("own"))) as counts:
+        weighted = baseline.select(*point, F.lit(1).alias("base")).unionByName(
+            counts.select(*point, F.lit(0).alias("base"))
+        )
+        grid = weighted.groupBy(*point).agg(F.sum("base").alias("base"))
+        own = with_running_totals(counts, [sample, "feature"], ["value"], ["own"])
+        base = with_running_totals(grid, ["feature"], ["value"], ["base"])
 
     def gap(own_rows: Column, base_rows: Column) -> Column:
         return F.abs(own_rows / F.col("total_own") - F.try_divide(base_rows, "total_base"))

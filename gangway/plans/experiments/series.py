@@ -10,12 +10,13 @@ from gangway.functions.draws import DEFAULT_SEED, Draws
 from gangway.functions.metrics import CONFUSION_CELLS
 from gangway.operators.holdout import DEFAULT_TRIALS, DEFAULT_WEIGHTS, holdout_side, run_holdouts
 from gangway.passengers import SURVIVAL_DESIGN, is_usable, prepare
-from gangway.plans.intake.passenger_csv import through_csv
+from gangway.plans.intake.passenger_csv import read_passenger_csv, write_passenger_csv
 from gangway.plans.intake.stand_ins import stand_in_trials
 from gangway.sources.outputs import VersionedFolder, run_name, save_report
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import read_table
 
+# The length of a trial's stand-in table, unless the real passenger table calls for more.
 MIN_ROWS_PER_TRIAL = 10_000
 
 _RESULTS_SCHEMA = "trial bigint, attempt int, n_rows bigint, auc double, settings string"
@@ -106,7 +107,8 @@ def generated_experiment_series(
 
     name_pool = read_table(spark, data_dir, "name_pool")
     stand_ins = stand_in_trials(name_pool, n_trials, rows_per_trial, seed)
-    delivered = through_csv(stand_ins, f"{folder}/data", partition_by=["trial"])
+    path = write_passenger_csv(stand_ins, f"{folder}/data", partition_by=["trial"])
+    delivered = read_passenger_csv(spark, path).withColumn("trial", F.col("trial").cast("bigint"))
     scores = score_trials(prepare(delivered, carry=["trial", "passenger_id"]), seed=seed)
 
     whole = scores.where((F.col("n_rows") == rows_per_trial) & (F.col("n_train") > 0)).count()

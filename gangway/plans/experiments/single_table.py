@@ -36,7 +36,8 @@ def experiment_on_csv(
     Returns one row: the row counts, the test rows' confusion counts and the AUC of their 0/1
     predictions. A test row whose sex was not seen in training is left unscored.
     """
-    prepared = usable(prepare(read_passenger_csv(spark, path), carry=[_KEY]))
+    passengers = read_passenger_csv(spark, path, infer_types=True)
+    prepared = usable(prepare(passengers, carry=[_KEY]))
     side = holdout_side(Draws(seed, _KEY), weights)
     scores = run_holdouts(prepared.withColumns({"trial": F.lit(1), "side": side}), SURVIVAL_DESIGN)
     counts = ["n_rows", "n_train", "n_test", *CONFUSION_CELLS]

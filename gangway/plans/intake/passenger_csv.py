@@ -4,44 +4,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gangway.functions.missing import required_fields
 from gangway.operators.partitioning import spread
 from gangway.passengers import CSV_HEADER, PASSENGER_SCHEMA, TEXT_COLUMNS
-from gangway.sources.csv_files import infer_csv_schema, read_csv, replace_csv
+from gangway.sources.csv_files import csv_schema, read_csv, replace_csv
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import read_table
 
 
-def write_passenger_csv(passengers: DataFrame, folder: str) -> str:
-    """Replace the CSV output in ``folder`` and return the path of the new files."""
-    return replace_csv(_under_header(passengers), folder)
+def write_passenger_csv(
+    passengers: DataFrame, folder: str, partition_by: Sequence[str] = ()
+) -> str:
+    """Replace the CSV output in ``folder`` and return the path of the new files.
 
-
-def read_passenger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Passengers from CSV files, with columns found by the header and types by inference.
-
-    Inference lets a file write counts as ``1.0`` or ages as whole numbers; the values are then
-    brought to the passenger types. It costs one more pass over the files.
+    Each value of ``partition_by`` gets files of its own, which hold the twelve columns only.
     """
-    schema = infer_csv_schema(spark, path, as_text=[CSV_HEADER[name] for name in TEXT_COLUMNS])
-    rows = read_csv(spark, path, schema)
-    required_fields(rows, CSV_HEADER.values())
-    return rows.select(*[
-        F.col(CSV_HEADER[field.name]).cast(field.dataType).alias(field.name)
-        for field in PASSENGER_SCHEMA
-    ])
+    headed = passengers.select(*CSV_HEADER, *partition_by).withColumnsRenamed(CSV_HEADER)
+    return replace_csv(headed, folder, partition_by)
 
 
-def through_csv(passengers: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the CSV output in ``folder`` and read it back with the types it was written from.
+def read_passenger_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+    """Passengers from CSV files, with the columns found by the names in the header.
 
-    Each value of ``partition_by`` gets files of its own. Their headers are checked on reading.
+    Inferring the types costs one more pass, and lets a file write counts as ``1.0``; the values
+    are then brought to the passenger types. Text is never inferred, so ticket ``007`` survives.
     """
-    headed = _under_header(passengers, partition_by)
-    path = replace_csv(headed, folder, partition_by)
-    stored = read_csv(passengers.sparkSession, path, headed.schema)
-    return stored.withColumnsRenamed({heading: name for name, heading in CSV_HEADER.items()})
+    types = {CSV_HEADER[field.name]: field.dataType for field in PASSENGER_SCHEMA}
+    text_types = {CSV_HEADER[name]: StringType() for name in TEXT_COLUMNS}
+    schema = csv_schema(spark, path, text_types if infer_types else types, infer_types)
+    rows = read_csv(spark, path, schema)
+    conversions = {
+        field.name: F.col(field.name).cast(types[field.name])
+        for field in required_fields(rows, types)
+        if field.dataType != types[field.name]
+    }
+    names = {heading: name for name, heading in CSV_HEADER.items()}
+    return rows.withColumns(conversions).withColumnsRenamed(names)
 
 
 def csv_export(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
@@ -50,9 +50,5 @@ def csv_export(spark: SparkSession, data_dir: str, *, folder: str | None = None)
     Only empty text does not survive: CSV cannot tell it from null, and it comes back as null.
     """
     passengers = spread(read_table(spark, data_dir, "passengers"), "passenger_id")
-    return through_csv(passengers, folder or scratch_folder(spark, "passenger-csv"))
-
-
-def _under_header(passengers: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    headed = [F.col(name).alias(heading) for name, heading in CSV_HEADER.items()]
-    return passengers.select(*headed, *extra)
+    path = write_passenger_csv(passengers, folder or scratch_folder(spark, "passenger-csv"))
+    return read_passenger_csv(spark, path)

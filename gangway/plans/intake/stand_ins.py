@@ -15,7 +15,7 @@ from gangway.functions.draws import DEFAULT_SEED, Draws
 from gangway.operators.partitioning import key_sequence
 from gangway.operators.sampling import with_pool_draw
 from gangway.passengers import PASSENGER_SCHEMA, prepare
-from gangway.plans.intake.passenger_csv import read_passenger_csv, through_csv, write_passenger_csv
+from gangway.plans.intake.passenger_csv import read_passenger_csv, write_passenger_csv
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import read_table
 
@@ -83,7 +83,8 @@ def generate_passenger_csv(
     Unless ``n_rows`` says otherwise, it is as long as the real passenger table.
     """
     stand_ins = _stand_in_table(spark, data_dir, n_rows, seed)
-    return through_csv(stand_ins, folder or scratch_folder(spark, "stand-in-csv"))
+    path = write_passenger_csv(stand_ins, folder or scratch_folder(spark, "stand-in-csv"))
+    return read_passenger_csv(spark, path)
 
 
 def prepare_generated_passengers(
@@ -97,7 +98,7 @@ def prepare_generated_passengers(
     """Run the whole preparation on stand-ins: write CSV, read it by inference, prepare it."""
     stand_ins = _stand_in_table(spark, data_dir, n_rows, seed)
     path = write_passenger_csv(stand_ins, folder or scratch_folder(spark, "stand-in-csv"))
-    return prepare(read_passenger_csv(spark, path))
+    return prepare(read_passenger_csv(spark, path, infer_types=True))
 
 
 def draw_weighted_names(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.operators.encoding import category_index, category_values, feature_vector, with_one_hot
+from gangway.operators.joins import copy_if_small
 from gangway.passengers import LABEL, MODEL_INPUTS, SURVIVAL_DESIGN, complete
 from gangway.sources.tables import read_table
 
@@ -36,19 +37,23 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the category values in the feed that an encoding learned on the passengers lacks.
 
-    Both tables are reduced to one row per value before they meet, so common values such as
-    ``male`` put no load on the join.
+    Known values are discarded at the scan if they are few enough to broadcast. Otherwise both
+    tables are reduced to one row per value before they meet, so no common value loads the join.
     """
     value = ["column_name", "category"]
     passengers = complete(read_table(spark, data_dir, "passengers"))
     known = category_values(passengers, CATEGORY_COLUMNS).distinct()
-
-    about = ["passenger_id", "received_at"]
     feed = read_table(spark, data_dir, "passenger_feed")
-    records = feed.select("record_id", *about, *CATEGORY_COLUMNS).distinct()
-    arrived = category_values(records, CATEGORY_COLUMNS, keep=about).groupBy(*value).agg(
-        F.count("*").alias("n_records"),
-        F.count_distinct("passenger_id").alias("n_passengers"),
-        F.min("received_at").alias("first_received_at"),
-    )
-    return arrived.join(known, value, "left_anti")
+    arrived = category_values(feed, CATEGORY_COLUMNS, ["record_id", "passenger_id", "received_at"])
+
+    def per_value(values: DataFrame) -> DataFrame:
+        return values.distinct().groupBy(*value).agg(
+            F.count("*").alias("n_records"),
+            F.count_distinct("passenger_id").alias("n_passengers"),
+            F.min("received_at").alias("first_received_at"),
+        )
+
+    few_known = copy_if_small(known)
+    if few_known is None:
+        return per_value(arrived).join(known, value, "left_anti")
+    return per_value(arrived.join(F.broadcast(few_known), value, "left_anti"))

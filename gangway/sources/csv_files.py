@@ -1,9 +1,9 @@
 """CSV files with a header, in RFC 4180 style, that give back the text they were given."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from gangway.sources.outputs import VersionedFolder
 
@@ -39,13 +39,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
 
 
-def infer_csv_schema(spark: SparkSession, path: str, as_text: Collection[str] = ()) -> StructType:
-    """Column names from the header and types from one pass over all the records.
+def csv_schema(
+    spark: SparkSession, path: str, known: Mapping[str, DataType], infer: bool = True
+) -> StructType:
+    """Column names from the header, with the ``known`` type where there is one.
 
-    The columns in ``as_text`` stay text even if they look like numbers, so that ``007`` survives.
+    The other types are inferred in a pass over all the records or, without ``infer``, are text.
     """
-    inferred = spark.read.options(**_READ_OPTIONS, inferSchema=True).csv(path).schema
-    return StructType(
-        [StructField(field.name, StringType()) if field.name in as_text else field
-         for field in inferred]
-    )
+    found = spark.read.options(**_READ_OPTIONS, inferSchema=infer).csv(path).schema
+    return StructType([StructField(f.name, known.get(f.name, f.dataType)) for f in found])

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gangway.functions.features import indicator
 from gangway.operators.fitting import fit_model
 from gangway.operators.logistic import INTERCEPT, Design, LogisticModel
-from gangway.operators.newton import Fit, Precision, Prior
+from gangway.operators.newton import Fit, Precision
 from gangway.passengers import LABEL, usable
 from gangway.plans.modelling.training import coefficient_table
 from gangway.sources.models import load_fit, save_fit
@@ -65,7 +65,7 @@ class OnlineSurvivalModel:
         rows = usable(batch).where(F.col("sex").isin("male", "female"))
         encoded = rows.withColumn(_MALE, indicator(F.col("sex") == "male"))
         before = self.current()
-        fit = fit_model(encoded, _DESIGN, _PRECISION, Prior(before.model, before.information))
+        fit = fit_model(encoded, _DESIGN, _PRECISION, earlier=before)
         after = replace(fit, n_rows=before.n_rows + fit.n_rows) if fit else before
         save_fit(self._spark, after, self._model_folder, version=batch_id)
 

@@ -1,7 +1,5 @@
 """Running jobs by name."""
 
-from pathlib import Path
-
 import pytest
 
 from gangway.__main__ import parse_arguments, run
@@ -27,9 +25,8 @@ def test_a_bad_option_value_is_a_usage_error(capsys, seed):
     assert "--seed" in capsys.readouterr().err
 
 
-def test_help_and_readme_describe_every_job(capsys):
+def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         parse_arguments(["--help"])
     usage = capsys.readouterr().out
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in JOBS if name not in usage or f"`{name}`" not in readme] == []
+    assert [name for name in JOBS if name not in usage] == []

@@ -85,6 +85,29 @@ def test_long_tails_rare_labels_and_many_groups(spark, monkeypatch):
         assert fits[g].log_loss == pytest.approx(dense_fit(scaled, ["x"], ["c"]).log_loss(scaled))
 
 
+def test_a_sentinel_value_that_agrees_with_the_trend_changes_nothing(spark):
+    data = [("plain", *row) for row in OVERLAPPING]
+    data += [("sentinel", *row) for row in [*OVERLAPPING, (1, 2.0**31, "a")]]
+    fits = fitting.fit_by_group(constant_table(spark, data, SCHEMA), "g", DESIGN)
+    assert fits["sentinel"].is_unique
+    assert fits["sentinel"].model.terms() == pytest.approx(fits["plain"].model.terms())
+
+
+def test_starting_from_the_whole_changes_no_fit_even_with_another_baseline(spark, tiny):
+    whole = usable(read_table(spark, tiny, "passengers"))
+    subsets = whole.selectExpr("*", "explode(array('male', 'unknown')) AS g").where("sex != g")
+    warm = fitting.fit_subsets(subsets, "g", whole, SURVIVAL_DESIGN)
+    for key, cold in fitting.fit_by_group(subsets, "g", SURVIVAL_DESIGN).items():
+        assert warm[key].model.terms() == pytest.approx(cold.model.terms(), abs=1e-7)
+
+
+def test_rows_that_change_between_passes_are_noticed(spark):
+    rows = spark.range(1_000_000).selectExpr("1 AS g", "int(id % 3 = 0) AS survived")
+    unsteady = rows.where("id <= unix_micros(current_timestamp()) % 1000000")
+    with pytest.raises(RuntimeError, match="changed"):
+        fitting.fit_by_group(unsteady, "g", Design("survived"))
+
+
 def test_the_baseline_is_the_rarest_category_and_last_among_ties(spark):
     data = [("g", y, x, c) for c in ("𝐀", "Ａ", "b", "b") for y, x, _ in OVERLAPPING]
     model = fitting.fit_model(constant_table(spark, data, SCHEMA), DESIGN).model

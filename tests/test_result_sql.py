@@ -3,6 +3,7 @@
 import pytest
 
 from gangway.jobs import JOBS
+from gangway.operators import joins
 from gangway.result_sql import result_sql
 from tests.compare import assert_same_rows, run_sql
 
@@ -13,3 +14,13 @@ STATEMENTS = result_sql()
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_sql(spark, data_dir, job):
     assert_same_rows(JOBS[job](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[job]))
+
+
+@pytest.mark.parametrize(
+    "job", ["csv_infer_schema", "unseen_categories", "impute_age_and_fare", "worst_predictions"]
+)
+def test_job_matches_its_sql_when_nothing_is_small_enough_to_broadcast(
+    spark, awkward, monkeypatch, job
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(JOBS[job](spark, awkward).toArrow(), run_sql(awkward, STATEMENTS[job]))

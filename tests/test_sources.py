@@ -13,7 +13,7 @@ from gangway.operators.csv_lines import quarantined_lines
 from gangway.plans.intake.manifests import csv_load_typed
 from gangway.plans.intake.passenger_csv import read_passenger_csv
 from gangway.sources import scratch
-from gangway.sources.csv_files import infer_csv_schema, read_csv, replace_csv
+from gangway.sources.csv_files import csv_schema, read_csv, replace_csv
 from gangway.sources.keyed_table import KeyedTable
 from gangway.sources.outputs import VersionedFolder, current_table, replace_table
 from tests.brute_force import table
@@ -42,12 +42,20 @@ def test_any_text_and_number_survives_csv(spark, tmp_path):
 def test_types_are_inferred_but_text_columns_stay_text(spark, tmp_path):
     # A made-up file with Windows line ends, counts written as decimals and a whole age.
     (tmp_path / "in.csv").write_bytes(f"{HEADER}\r\n1,0,3,Bo,male,22,1.0,0,007,7.5,,S\r\n".encode())
-    types = [field.dataType.simpleString() for field in infer_csv_schema(spark, str(tmp_path))]
+    types = [field.dataType.simpleString() for field in csv_schema(spark, str(tmp_path), {})]
     assert types == "int int int string string int double int int double string string".split()
-    (row,) = read_passenger_csv(spark, str(tmp_path)).collect()
+    (row,) = read_passenger_csv(spark, str(tmp_path), infer_types=True).collect()
     assert tuple(row) == (1, 0, 3, "Bo", "male", 22.0, 1, 0, "007", 7.5, None, "S")
 
 
+def test_passenger_columns_are_found_by_name(spark, tmp_path):
+    # A made-up file with its columns in reverse order.
+    header = ",".join(reversed(HEADER.split(",")))
+    (tmp_path / "in.csv").write_text(f"{header}\nS,C1,7.5,T,0,1,22,male,Bo,3,0,9\n")
+    (row,) = read_passenger_csv(spark, str(tmp_path)).collect()
+    assert (row.passenger_id, row.age, row.embarked) == (9, 22.0, "S")
+
+
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     rows = spark.sql("SELECT 1 AS a, 2 AS b")
     with pytest.raises(Py4JJavaError, match="header does not conform"):
