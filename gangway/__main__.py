@@ -3,7 +3,7 @@
 import argparse
 import ast
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -25,19 +25,23 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         for option in options:
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=str if option.annotation == str | None else literal,
+                type=_reader(option),
                 default=option.default,
                 help="default: %(default)s",
             )
     return parser.parse_args(arguments)
 
 
-def literal(text: str) -> object:
-    """A number, or numbers with commas between them."""
-    try:
-        return ast.literal_eval(text)
-    except SyntaxError as error:
-        raise ValueError(text) from error
+def _reader(option: inspect.Parameter) -> Callable[[str], object]:
+    """Text for a text option; else a number, True, False or numbers with commas between them."""
+
+    def literal(text: str) -> object:
+        try:
+            return ast.literal_eval(f"({text},)" if isinstance(option.default, tuple) else text)
+        except SyntaxError as error:
+            raise ValueError(text) from error
+
+    return str if option.annotation == str | None else literal
 
 
 def run(spark: SparkSession, job: str, source: str, output: str | None, **options: object) -> None:

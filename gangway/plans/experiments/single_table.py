@@ -30,13 +30,15 @@ def experiment_on_csv(
     path: str,
     weights: Sequence[float] = DEFAULT_WEIGHTS,
     seed: int = DEFAULT_SEED,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Load the passenger CSV at ``path``, prepare and split it, fit, and measure on the holdout.
 
     Returns one row: the row counts, the test rows' confusion counts and the AUC of their 0/1
-    predictions. A test row whose sex was not seen in training is left unscored.
+    predictions. A test row whose sex was not seen in training is left unscored. Turn
+    ``line_breaks`` off for a large file whose values have none, so that many tasks can read it.
     """
-    passengers = read_passenger_csv(spark, path, infer_types=True)
+    passengers = read_passenger_csv(spark, path, infer_types=True, line_breaks=line_breaks)
     prepared = usable(prepare(passengers, carry=[_KEY]))
     side = holdout_side(Draws(seed, _KEY), weights)
     scores = run_holdouts(prepared.withColumns({"trial": F.lit(1), "side": side}), SURVIVAL_DESIGN)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from gangway.functions.missing import required_fields
 from gangway.operators.partitioning import spread
 from gangway.passengers import CSV_HEADER, PASSENGER_SCHEMA, TEXT_COLUMNS
-from gangway.sources.csv_files import csv_schema, read_csv, replace_csv
+from gangway.sources.csv_files import read_csv, replace_csv
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import read_table
 
@@ -25,7 +25,9 @@ def write_passenger_csv(
     return replace_csv(headed, folder, partition_by)
 
 
-def read_passenger_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+def read_passenger_csv(
+    spark: SparkSession, path: str, infer_types: bool = False, line_breaks: bool = True
+) -> DataFrame:
     """Passengers from CSV files, with the columns found by the names in the header.
 
     Inferring the types costs one more pass, and lets a file write counts as ``1.0``; the values
@@ -33,8 +35,7 @@ def read_passenger_csv(spark: SparkSession, path: str, infer_types: bool = False
     """
     types = {CSV_HEADER[field.name]: field.dataType for field in PASSENGER_SCHEMA}
     text_types = {CSV_HEADER[name]: StringType() for name in TEXT_COLUMNS}
-    schema = csv_schema(spark, path, text_types if infer_types else types, infer_types)
-    rows = read_csv(spark, path, schema)
+    rows = read_csv(spark, path, text_types if infer_types else types, infer_types, line_breaks)
     conversions = {
         field.name: F.col(field.name).cast(types[field.name])
         for field in required_fields(rows, types)

@@ -16,7 +16,7 @@ from gangway.operators.ordering import latest_per_key
 from gangway.passengers import FEED_RECENCY, LABEL, MODEL_INPUTS, SURVIVAL_DESIGN, usable
 from gangway.plans.intake.manifests import load_manifests, read_manifest_lines
 from gangway.plans.modelling.training import fit_survival_model, labelled_newcomers
-from gangway.sources.csv_files import read_csv, replace_csv
+from gangway.sources.csv_files import read_csv, replace_csv, types_of
 from gangway.sources.models import load_fit, save_fit
 from gangway.sources.outputs import replace_table
 from gangway.sources.scratch import scratch_folder
@@ -82,7 +82,8 @@ def score_manifests_to_csv(
     predictions = predict_survival(delivered, fit).select(
         *LINE_KEY, "passenger_id", "probability", "prediction"
     )
-    return read_csv(spark, replace_csv(predictions, f"{folder}/predictions"), predictions.schema)
+    path = replace_csv(predictions, f"{folder}/predictions")
+    return read_csv(spark, path, types_of(predictions.schema), line_breaks=False)
 
 
 def newcomer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

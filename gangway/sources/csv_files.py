@@ -21,7 +21,7 @@ _WRITE_OPTIONS = {
     "maxRecordsPerFile": ROWS_PER_FILE,
 }
 
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+_READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False}
 
 
 def replace_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
@@ -34,17 +34,25 @@ def replace_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of the CSV files at ``path``. A header or record that breaks ``schema`` fails."""
-    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, DataType],
+    infer: bool = False,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """The rows of the CSV files at ``path``, with names from the header.
 
+    Columns that are not in ``types`` are text or, with ``infer``, get the type that one more pass
+    over the records finds. A malformed record or a file with another header fails the read.
+    Turn ``line_breaks`` off if no value has one: a large file can then be split among tasks.
+    """
+    options = {**_READ_OPTIONS, "multiLine": line_breaks}
+    found = spark.read.options(**options, inferSchema=infer).csv(path).schema
+    schema = StructType([StructField(f.name, types.get(f.name, f.dataType)) for f in found])
+    return spark.read.options(**options).schema(schema).csv(path)
 
-def csv_schema(
-    spark: SparkSession, path: str, known: Mapping[str, DataType], infer: bool = True
-) -> StructType:
-    """Column names from the header, with the ``known`` type where there is one.
 
-    The other types are inferred in a pass over all the records or, without ``infer``, are text.
-    """
-    found = spark.read.options(**_READ_OPTIONS, inferSchema=infer).csv(path).schema
-    return StructType([StructField(f.name, known.get(f.name, f.dataType)) for f in found])
+def types_of(schema: StructType) -> dict[str, DataType]:
+    """A schema in the form that ``read_csv`` takes."""
+    return {field.name: field.dataType for field in schema}

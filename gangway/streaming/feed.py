@@ -11,18 +11,14 @@ from gangway.sources.models import load_fit, save_fit
 from gangway.sources.outputs import VersionedFolder
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import SCHEMAS, read_table, stream_table
+from gangway.streaming.lateness import without_replays
 from gangway.streaming.runner import append_to_table, appended_rows, for_each_batch
 
 _IDS = ("record_id", "passenger_id")
 _REGISTER_SCHEMA = f"{SCHEMAS['passengers']}, record_id bigint, recorded_at timestamp"
 
 
-def without_replays(feed: DataFrame) -> DataFrame:
-    """Each record once. The state holds nothing but the record ids."""
-    return feed.dropDuplicates(["record_id"])
-
-
-def passenger_register(spark: SparkSession, folder: str, compact_every: int = 20) -> KeyedTable:
+def passenger_register(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored passenger table. A record replaces everything about a passenger but the label."""
     return KeyedTable(
         spark,
@@ -31,23 +27,33 @@ def passenger_register(spark: SparkSession, folder: str, compact_every: int = 20
         key=["passenger_id"],
         recency=FEED_RECENCY,
         kept=["survived"],
-        compact_every=compact_every,
     )
 
 
 def stream_prepare_feed(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    every: str | None = None,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Drop replayed and incomplete records, derive the five features and append them to a table."""
     folder = folder or scratch_folder(spark, "prepared-feed")
     feed = stream_table(spark, data_dir, "passenger_feed")
-    prepared = without_replays(prepare(feed, UNLABELLED_COLUMNS, carry=_IDS))
+    complete = prepare(feed, UNLABELLED_COLUMNS, carry=[*_IDS, "received_at"])
+    prepared = _first_arrivals(complete, max_lateness)
     append_to_table(prepared, folder, every).awaitTermination()
     return appended_rows(prepared, folder)
 
 
 def stream_score_feed(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    every: str | None = None,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Score arriving records with a saved model and return the predictions.
 
@@ -60,9 +66,10 @@ def stream_score_feed(
     if not VersionedFolder(spark, model_folder).versions():
         save_fit(spark, fit_survival_model(read_table(spark, data_dir, "passengers")), model_folder)
 
-    records = stream_table(spark, data_dir, "passenger_feed").select(*_IDS, *MODEL_INPUTS)
+    feed = stream_table(spark, data_dir, "passenger_feed")
+    records = _first_arrivals(feed.select(*_IDS, *MODEL_INPUTS, "received_at"), max_lateness)
     held_back = F.col("status") != "scored"
-    scored = predict_survival(without_replays(records), load_fit(spark, model_folder)).select(
+    scored = predict_survival(records, load_fit(spark, model_folder)).select(
         *_IDS,
         "probability",
         "prediction",
@@ -89,3 +96,7 @@ def stream_upsert_passengers(
     feed = stream_table(spark, data_dir, "passenger_feed")
     for_each_batch(feed, register.upsert, folder, every).awaitTermination()
     return register.read().drop("recorded_at")
+
+
+def _first_arrivals(records: DataFrame, max_lateness: str | None) -> DataFrame:
+    return without_replays(records, "record_id", "received_at", max_lateness).drop("received_at")

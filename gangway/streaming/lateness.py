@@ -1,0 +1,20 @@
+"""How long a stream waits for late and replayed rows.
+
+By default it waits for ever: every row counts whenever it arrives, and state grows with history.
+A ``max_lateness`` such as ``"14 days"`` bounds the state instead. Results stay the same as long
+as no row arrives that far behind the newest one; a row that does is left out. The choice shapes
+the state, so it holds for the life of a job's folder.
+"""
+
+from pyspark.sql import DataFrame
+
+
+def with_horizon(stream: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
+    """Let later operators forget what lies more than ``max_lateness`` back by column ``time``."""
+    return stream if max_lateness is None else stream.withWatermark(time, max_lateness)
+
+
+def without_replays(stream: DataFrame, key: str, time: str, max_lateness: str | None) -> DataFrame:
+    """One row per ``key``, where rows with equal keys are copies. Only keys are kept as state."""
+    identity = [key] if max_lateness is None else [key, time]
+    return with_horizon(stream, time, max_lateness).dropDuplicates(identity)

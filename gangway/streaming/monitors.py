@@ -13,13 +13,14 @@ from gangway.plans.evaluation.scores import MODEL, is_counted, score_confusion
 from gangway.sources.keyed_table import KeyedTable
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import stream_table
-from gangway.streaming.feed import without_replays
+from gangway.streaming.lateness import with_horizon, without_replays
 from gangway.streaming.runner import for_each_batch
 
 LATE_AFTER_SECONDS = 3_600
+AUC_WINDOW, AUC_SLIDE = "24 hours", "6 hours"
 
 
-def hourly_completeness(feed: DataFrame) -> DataFrame:
+def hourly_completeness(feed: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """Per UTC hour of entry: the records, those that are complete and those that came late."""
     flags = feed.where(F.isnotnull("recorded_at")).select(
         "record_id",
@@ -28,37 +29,51 @@ def hourly_completeness(feed: DataFrame) -> DataFrame:
         (seconds_between("recorded_at", "received_at") > LATE_AFTER_SECONDS).alias("late"),
     )
     return (
-        without_replays(flags)
-        .groupBy(F.window("recorded_at", "1 hour")["start"].alias("hour_start"))
+        without_replays(flags, "record_id", "recorded_at", max_lateness)
+        .groupBy(F.window("recorded_at", "1 hour").alias("hour_start"))
         .agg(
             F.count("*").alias("n_records"),
             F.count_if("complete").alias("n_complete"),
             F.count_if("late").alias("n_late"),
         )
+        .withColumn("hour_start", F.col("hour_start.start"))
     )
 
 
-def sliding_auc(scores: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
+def sliding_auc(scores: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """Per model and sliding window: the confusion counts and AUC of its 0/1 predictions."""
-    window_start = F.window("scored_at", length, slide)["start"].alias("window_start")
-    counts = scores.where(is_counted()).groupBy(MODEL, window_start).agg(*score_confusion())
-    return counts.withColumn("auc", balanced_accuracy())
+    return (
+        with_horizon(scores.where(is_counted()), "scored_at", max_lateness)
+        .groupBy(MODEL, F.window("scored_at", AUC_WINDOW, AUC_SLIDE).alias("window_start"))
+        .agg(*score_confusion())
+        .withColumns({"window_start": F.col("window_start.start"), "auc": balanced_accuracy()})
+    )
 
 
 def stream_hourly_completeness(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    every: str | None = None,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Watch per hour how many arriving records are complete and how many are over an hour late."""
-    hours = hourly_completeness(stream_table(spark, data_dir, "passenger_feed"))
+    hours = hourly_completeness(stream_table(spark, data_dir, "passenger_feed"), max_lateness)
     folder = folder or scratch_folder(spark, "hourly-completeness")
     return _keep_current(hours, ["hour_start"], folder, every)
 
 
 def stream_running_auc(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    every: str | None = None,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Keep each model's AUC current over 24-hour windows that start every six hours."""
-    windows = sliding_auc(stream_table(spark, data_dir, "outside_scores"))
+    windows = sliding_auc(stream_table(spark, data_dir, "outside_scores"), max_lateness)
     folder = folder or scratch_folder(spark, "running-auc")
     return _keep_current(windows, [MODEL, "window_start"], folder, every)
 

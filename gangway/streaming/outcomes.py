@@ -1,6 +1,7 @@
 """Matching check-in records with the outcomes that are reported later."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,10 @@ from gangway.passengers import LABEL
 from gangway.sources.outputs import VersionedFolder, current_table, replace_table
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import read_table, stream_table
-from gangway.streaming.feed import without_replays
+from gangway.streaming.lateness import without_replays
 from gangway.streaming.runner import append_to_table, appended_rows
 
-MAX_WAIT_SECONDS = 168 * 3_600
+MAX_WAIT = timedelta(hours=168)
 
 _SIDES = ("passenger_feed", "outcome_reports")
 
@@ -25,6 +26,7 @@ def match_outcomes(
     reports: DataFrame,
     record_shards: Mapping[int, int],
     report_shards: Mapping[int, int],
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Each record with each labelled report on its passenger from the week after it was entered.
 
@@ -33,27 +35,31 @@ def match_outcomes(
     each side is copied along the other's axis, and every pair meets in exactly one cell. The
     mappings shape the state and must stay the same across restarts.
     """
-    entered = feed.where(F.isnotnull("recorded_at"))
-    records = without_replays(entered.select("record_id", "passenger_id", "recorded_at"))
-    labels = (
-        reports.where(F.col(LABEL).isin(0, 1) & F.isnotnull("reported_at"))
-        .select("report_id", "passenger_id", LABEL, "reported_at")
-        .dropDuplicates(["report_id"])
-    )
+    records = feed.select("record_id", "passenger_id", "recorded_at").dropna()
+    labels = reports.select("report_id", "passenger_id", LABEL, "reported_at").dropna()
+    labels = labels.where(F.col(LABEL).isin(0, 1))
+    records = without_replays(records, "record_id", "recorded_at", max_lateness)
+    labels = without_replays(labels, "report_id", "reported_at", max_lateness)
+
     height, width = _shard_count(record_shards), _shard_count(report_shards)
     left = records.withColumns({"y": _one_shard("record_id", height), "x": _every_shard(width)})
     right = labels.withColumns({"y": _every_shard(height), "x": _one_shard("report_id", width)})
-    wait = seconds_between("recorded_at", "reported_at")
+    entered = F.col("recorded_at")
     return (
         left.join(right, ["passenger_id", "x", "y"])
-        .where(wait.between(0, MAX_WAIT_SECONDS))
-        .withColumn("wait_seconds", F.floor(wait))
+        .where(F.col("reported_at").between(entered, entered + F.lit(MAX_WAIT)))
+        .withColumn("wait_seconds", F.floor(seconds_between("recorded_at", "reported_at")))
         .select("record_id", "report_id", "passenger_id", LABEL, "wait_seconds")
     )
 
 
 def stream_match_outcomes(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    every: str | None = None,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Append every pair of a record and a later outcome report to a table, and return it.
 
@@ -62,7 +68,8 @@ def stream_match_outcomes(
     """
     folder = folder or scratch_folder(spark, "matched-outcomes")
     streams = [stream_table(spark, data_dir, side) for side in _SIDES]
-    pairs = match_outcomes(*streams, *_stored_shards(spark, data_dir, f"{folder}/shards"))
+    shards = _stored_shards(spark, data_dir, f"{folder}/shards")
+    pairs = match_outcomes(*streams, *shards, max_lateness)
     append_to_table(pairs, folder, every).awaitTermination()
     return appended_rows(pairs, folder)
 

@@ -1,10 +1,8 @@
 """Starting streaming queries with a checkpoint, a state store and an exactly-once sink.
 
 A job keeps its checkpoint and its tables under one folder. Starting it again with that folder
-carries on where it stopped.
-
-No job sets a watermark, because records count however late they are. State therefore grows with
-the stream's history, and is kept in RocksDB on disk rather than on the executors' heap.
+carries on where it stopped. State can grow with the stream's history, so it is kept in RocksDB on
+disk rather than on the executors' heap.
 """
 
 from collections.abc import Callable, Iterator, Sequence

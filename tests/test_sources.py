@@ -13,7 +13,7 @@ from gangway.operators.csv_lines import quarantined_lines
 from gangway.plans.intake.manifests import csv_load_typed
 from gangway.plans.intake.passenger_csv import read_passenger_csv
 from gangway.sources import scratch
-from gangway.sources.csv_files import csv_schema, read_csv, replace_csv
+from gangway.sources.csv_files import read_csv, replace_csv, types_of
 from gangway.sources.keyed_table import KeyedTable
 from gangway.sources.outputs import VersionedFolder, current_table, replace_table
 from tests.brute_force import table
@@ -35,14 +35,14 @@ def test_any_text_and_number_survives_csv(spark, tmp_path):
         [(i, text(), rng.choice(numbers), text()) for i in range(5_000)],
         "id int, middle string, number double, last string",
     )
-    stored = read_csv(spark, replace_csv(rows, str(tmp_path)), rows.schema)
+    stored = read_csv(spark, replace_csv(rows, str(tmp_path)), types_of(rows.schema))
     assert_same_rows(stored.toArrow(), rows.toArrow(), tolerance=0)
 
 
 def test_types_are_inferred_but_text_columns_stay_text(spark, tmp_path):
     # A made-up file with Windows line ends, counts written as decimals and a whole age.
     (tmp_path / "in.csv").write_bytes(f"{HEADER}\r\n1,0,3,Bo,male,22,1.0,0,007,7.5,,S\r\n".encode())
-    types = [field.dataType.simpleString() for field in csv_schema(spark, str(tmp_path), {})]
+    types = [kind for _, kind in read_csv(spark, str(tmp_path), {}, infer=True).dtypes]
     assert types == "int int int string string int double int int double string string".split()
     (row,) = read_passenger_csv(spark, str(tmp_path), infer_types=True).collect()
     assert tuple(row) == (1, 0, 3, "Bo", "male", 22.0, 1, 0, "007", 7.5, None, "S")
@@ -56,10 +56,12 @@ def test_passenger_columns_are_found_by_name(spark, tmp_path):
     assert (row.passenger_id, row.age, row.embarked) == (9, 22.0, "S")
 
 
-def test_a_file_with_other_columns_is_refused(spark, tmp_path):
-    rows = spark.sql("SELECT 1 AS a, 2 AS b")
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_files_with_different_headers_are_refused(spark, tmp_path, line_breaks):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_csv(spark, replace_csv(rows, str(tmp_path)), rows.select("b", "a").schema).collect()
+        read_csv(spark, str(tmp_path), {}, line_breaks=line_breaks).collect()
 
 
 def test_replacing_a_table_spares_other_files_and_earlier_readers(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer for any batching, and survive restarts and replays."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +12,10 @@ from gangway.jobs import JOBS
 from gangway.result_sql import result_sql
 from gangway.sources.outputs import VersionedFolder, current_table
 from gangway.sources.tables import stream_table
-from gangway.streaming import feed, outcomes
+from gangway.streaming import feed, monitors, outcomes
 from gangway.streaming.ingest import ManifestIngest, stream_manifest_ingest
 from gangway.streaming.online_fit import stream_online_fit
+from gangway.streaming.runner import append_to_table
 from tests.brute_force import dense_fit, table, usable_rows
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import arrow_table, awkward_tables, write_tables
@@ -52,6 +54,31 @@ def test_restarts_neither_lose_nor_double_rows(spark, tmp_path, job):
     assert_same_rows(result.toArrow(), run_sql(data_dir, result_sql()[job]))
 
 
+@pytest.mark.parametrize("job", ["stream_prepare_feed", "stream_match_outcomes"])
+def test_a_horizon_beyond_all_lateness_changes_nothing(spark, tmp_path, job):
+    result, data_dir = run_in_deliveries(JOBS[job], spark, tmp_path, max_lateness="30 days")
+    assert_same_rows(result.toArrow(), run_sql(data_dir, result_sql()[job]))
+
+
+@pytest.mark.parametrize(
+    ("transform", "sources"),
+    [
+        (monitors.hourly_completeness, ["passenger_feed"]),
+        (monitors.sliding_auc, ["outside_scores"]),
+        (
+            partial(outcomes.match_outcomes, record_shards={}, report_shards={}),
+            ["passenger_feed", "outcome_reports"],
+        ),
+    ],
+)
+def test_a_horizon_lets_every_operator_forget(spark, tiny, tmp_path, transform, sources):
+    rows = transform(*[stream_table(spark, tiny, name) for name in sources], max_lateness="1 day")
+    query = append_to_table(rows, str(tmp_path))
+    query.awaitTermination()
+    forgotten = [state.numRowsRemoved for state in query.lastProgress.stateOperators]
+    assert min(forgotten) > 0
+
+
 def test_every_record_is_scored_or_held_back_once_by_one_model(spark, tmp_path):
     result, data_dir = run_in_deliveries(feed.stream_score_feed, spark, tmp_path)
     records = table(data_dir, "(SELECT DISTINCT * FROM passenger_feed) ORDER BY record_id")
