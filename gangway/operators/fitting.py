@@ -19,7 +19,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from gangway.functions.constants import constant
 from gangway.operators.logistic import Design, LogisticModel, with_group_margin, with_margin
 from gangway.operators.newton import EXACT_COEFFICIENTS, Fit, NewtonSearch, Precision
 from gangway.operators.partitioning import cached
@@ -101,7 +100,6 @@ def _fit(
     The passes cover the features of ``summed``; ``designs`` may give each model fewer.
     """
     sums = _likelihood_sums(summed)
-    key_array = f"array<{rows.schema[by].dataType.simpleString()}>"
     rows = _as_doubles(rows.where(F.isnotnull(by)), by, summed)
 
     at_start = with_margin(rows, start) if start else with_group_margin(rows, by, {})
@@ -111,17 +109,15 @@ def _fit(
         searches[key] = NewtonSearch(design, summed, cells, precision, start, prior)
 
     while trying := {key: s.model for key, s in searches.items() if s.result is None}:
-        unfinished = rows
-        if len(trying) < len(searches):
-            unfinished = rows.where(F.array_contains(constant(list(trying), key_array), F.col(by)))
-        cells_by_model = _sum_cells(with_group_margin(unfinished, by, trying), by, summed, sums)
+        scored = with_group_margin(rows, by, trying, drop_others=len(trying) < len(searches))
+        cells_by_model = _sum_cells(scored, by, summed, sums)
         for key in trying:
             searches[key].advance(cells_by_model[key])
     return {key: search.result for key, search in searches.items()}
 
 
 def _as_doubles(rows: DataFrame, by: str, design: Design) -> DataFrame:
-    """The label as ``_sign``. Unusable values become NaN, which a sum shows where it hides null."""
+    """The label as ``_sign``. Unusable values become NaN, as a sum would silently skip null."""
     return rows.selectExpr(
         f"CASE `{design.label}` WHEN 1 THEN 1D WHEN 0 THEN -1D ELSE double('NaN') END AS _sign",
         *[f"coalesce(double(`{name}`), double('NaN')) AS `{name}`" for name in design.numeric],

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gangway.operators.partitioning import shuffle_partitions
+
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -81,5 +83,4 @@ def shards_for_hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _salt_count(rows: DataFrame) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(2 * partitions, _MAX_SALTS)
+    return min(2 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)

@@ -93,9 +93,12 @@ def with_margin(rows: DataFrame, model: LogisticModel | None) -> DataFrame:
 
 
 def with_group_margin(
-    rows: DataFrame, by: str, models: Mapping[Hashable, LogisticModel]
+    rows: DataFrame, by: str, models: Mapping[Hashable, LogisticModel], drop_others: bool = False
 ) -> DataFrame:
-    """Like ``with_margin``, but each row is scored by the model that its ``by`` column names."""
+    """Like ``with_margin``, but each row is scored by the model that its ``by`` column names.
+
+    ``drop_others`` leaves out the rows for which there is no model.
+    """
     numeric = sorted({name for model in models.values() for name in model.slopes})
     categorical = sorted({name for model in models.values() for name in model.effects})
     coefficients = {
@@ -115,11 +118,12 @@ def with_group_margin(
         for i, name in enumerate(categorical)
     ]
     total = " + ".join(["_model.intercept", *terms])
-    return (
-        _with_coefficients(rows, by, coefficients)
-        .selectExpr("*", f"{total} AS _sum", "if(abs(_sum) < double('inf'), _sum, NULL) AS margin")
-        .drop("_model", "_sum")
-    )
+    matched = _with_coefficients(rows, by, coefficients)
+    if drop_others:
+        matched = matched.where(F.isnotnull("_model"))
+    return matched.selectExpr(
+        "*", f"{total} AS _sum", "if(abs(_sum) < double('inf'), _sum, NULL) AS margin"
+    ).drop("_model", "_sum")
 
 
 def with_predictions(scored: DataFrame) -> DataFrame:

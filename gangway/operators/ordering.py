@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gangway.operators.joins import broadcast_if_small
+from gangway.operators.partitioning import shuffle_partitions
 from gangway.sources.scratch import checkpointed
 
 Order = Sequence[Column | str]
@@ -24,19 +25,19 @@ def with_row_numbers(rows: DataFrame, group: Sequence[str], order: Order) -> Dat
     The rows are shuffled once: within a sorted slice, positions are already consecutive.
     """
     ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    sliced = _pin_slices(ranges.withColumn("_position", F.monotonically_increasing_id()), group)
+    sliced = _pin_ranges(ranges.withColumn("_position", F.monotonically_increasing_id()))
     earlier, whole = _slice_windows()
     starts = (
-        sliced.groupBy("_slice")
+        sliced.groupBy(_slice_of(group).alias("_slice"))
         .agg(F.count("*").alias("size"), F.min("_position").alias("first"))
         .select(
             "_slice",
-            (F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first")).alias("_shift"),
+            (F.zeroifnull(F.sum("size").over(earlier)) - F.col("first")).alias("_shift"),
             F.sum("size").over(whole).alias("group_size"),
         )
     )
     row_number = F.col("_position") + F.col("_shift") + 1
-    return sliced.join(broadcast_if_small(starts), "_slice").select(
+    return _join_slices(sliced, starts, group).select(
         *rows.columns, row_number.alias("row_number"), "group_size"
     )
 
@@ -48,10 +49,10 @@ def with_running_totals(
 
     ``order`` must have no ties within a group; aggregate tied rows first.
     """
-    sliced = _pin_slices(rows.repartitionByRange(*group, *order), group)
+    sliced = _pin_ranges(rows.repartitionByRange(*group, *order))
     earlier, whole = _slice_windows()
     carried = (
-        sliced.groupBy("_slice")
+        sliced.groupBy(_slice_of(group).alias("_slice"))
         .agg(*[F.sum(name).alias(name) for name in amounts])
         .select(
             "_slice",
@@ -59,15 +60,17 @@ def with_running_totals(
             *[F.sum(name).over(whole).alias(f"total_{name}") for name in amounts],
         )
     )
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # The window comes first, because the join can then reuse its shuffle and its sort.
-    within = sliced.withColumns({f"_within_{name}": F.sum(name).over(so_far) for name in amounts})
+    # Hashing the slices would pile several onto one task. This keeps each range by itself.
+    ranges = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    in_slice = Window.partitionBy("_range", *group).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = ranges.withColumns({f"_within_{name}": F.sum(name).over(so_far) for name in amounts})
     running = [
         (F.zeroifnull(f"_before_{name}") + F.col(f"_within_{name}")).alias(f"running_{name}")
         for name in amounts
     ]
     totals = [f"total_{name}" for name in amounts]
-    return within.join(carried, "_slice").select(*rows.columns, *running, *totals)
+    return _join_slices(within, carried, group).select(*rows.columns, *running, *totals)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int) -> DataFrame:
@@ -101,15 +104,23 @@ def latest_per_key(
     )
 
 
-def _pin_slices(ranges: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add ``_slice``: the row's group and the number of its range.
+def _pin_ranges(ranges: DataFrame) -> DataFrame:
+    """Add ``_range``, the number of the row's range.
 
     Range bounds come from a sample. Without the checkpoint, the rows and the table of slices could
     each be cut at different places.
     """
+    return checkpointed(ranges.withColumn("_range", F.spark_partition_id()))
+
+
+def _slice_of(group: Sequence[str]) -> Column:
+    """A slice is one group's rows in one range. As a struct, it matches on null groups too."""
     whole = F.struct(*group) if group else F.lit(0)
-    slice_id = F.struct(whole.alias("group"), F.spark_partition_id().alias("range"))
-    return checkpointed(ranges.withColumn("_slice", slice_id))
+    return F.struct(whole.alias("group"), F.col("_range").alias("range"))
+
+
+def _join_slices(rows: DataFrame, slices: DataFrame, group: Sequence[str]) -> DataFrame:
+    return rows.join(broadcast_if_small(slices), _slice_of(group) == F.col("_slice"))
 
 
 def _slice_windows() -> tuple[WindowSpec, WindowSpec]:

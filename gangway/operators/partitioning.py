@@ -9,6 +9,11 @@ _FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def key_sequence(spark: SparkSession, n_rows: int, name: str) -> DataFrame:
     """The keys 1 to ``n_rows``, in as many partitions as their number calls for."""
     if n_rows < 0:

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.functions.constants import constant_table
+from gangway.operators.joins import broadcast_if_small
 from gangway.operators.ordering import with_running_totals
 from gangway.operators.partitioning import cached
+from gangway.sources.scratch import checkpointed
 
 
 def feature_values(
@@ -82,15 +84,16 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def chi_square_tests(values: DataFrame, group: Sequence[str], label: str) -> DataFrame:
     """Pearson's test of independence between ``value`` and a 0/1 label, per group."""
-    counts = values.groupBy(*group, "value").agg(
-        F.count("*").alias("n"), F.sum(label).alias("ones")
+    # Both sides of the join read these counts, and would otherwise each scan the input.
+    counts = checkpointed(
+        values.groupBy(*group, "value").agg(F.count("*").alias("n"), F.sum(label).alias("ones"))
     )
     totals = counts.groupBy(*group).agg((F.sum("ones") / F.sum("n")).alias("rate"))
 
     # With two labels, a value's two cells deviate equally and add up to this one term.
     n, rate = F.col("n"), F.col("rate")
     term = F.try_divide((F.col("ones") - n * rate) ** 2, n * rate * (1 - rate))
-    return counts.join(totals, list(group)).groupBy(*group).agg(
+    return counts.join(broadcast_if_small(totals), list(group)).groupBy(*group).agg(
         F.sum(n).alias("n_rows"),
         F.when(F.count(term) > 1, F.sum(term)).otherwise(0.0).alias("chi_square"),
         F.greatest(F.count(term) - 1, F.lit(0)).cast("int").alias("dof"),

@@ -50,7 +50,7 @@ def test_row_numbers_equal_those_of_a_window(skewed, either_join, group):
     assert_same(ordering.with_row_numbers(skewed, group, order), expected)
 
 
-def test_running_totals_equal_those_of_a_window(skewed):
+def test_running_totals_equal_those_of_a_window(skewed, either_join):
     whole = Window.partitionBy("key")
     expected = skewed.withColumns({
         "running_amount": F.sum("amount").over(whole.orderBy(F.desc("id"))),
@@ -62,7 +62,7 @@ def test_running_totals_equal_those_of_a_window(skewed):
 def test_running_totals_share_a_hot_group_among_tasks(skewed):
     totals = ordering.with_running_totals(skewed, ["key"], ["id"], ["amount"])
     tasks = totals.withColumn("task", F.spark_partition_id()).toPandas()
-    assert tasks[tasks.key == "hot"].task.nunique() >= 3
+    assert tasks.task.value_counts(normalize=True).max() < 0.2
 
 
 def test_top_rows_equal_those_of_a_window(skewed):
