@@ -9,39 +9,43 @@ from pyspark.sql.types import StructType
 from gangway.operators.ordering import latest_per_key
 from gangway.sources.outputs import VersionedFolder, read_parquet
 
+# A snapshot is rewritten only for changes of at least this share of its size.
+_COMPACTION_SHARE = 0.1
+
 
 class KeyedTable:
     """A Parquet snapshot plus the batches of changes since, merged on reading.
 
     An upsert writes only its own rows, so it costs as much as the batch, not the table. Every
-    ``compact_every`` batches the changes are folded into a new snapshot. The row that is greatest
-    by ``recency`` wins, so the order in which batches come does not matter. Batches do not
-    carry the ``kept`` columns, which stay as they were first stored.
+    ``compact_every`` batches the changes are folded into a new snapshot, if they are large enough
+    to be worth it. The row that is greatest by ``recency`` wins, so the order in which batches
+    come does not matter. Batches do not carry the ``kept`` columns, which stay as first stored.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        schema: str,
+        schema: StructType,
         key: Sequence[str],
         recency: Sequence[str],
         kept: Sequence[str] = (),
         compact_every: int = 20,
     ):
-        self._spark = spark
-        self._schema = StructType.fromDDL(schema)
+        self._schema = schema
         self._key = list(key)
-        self._merge = partial(latest_per_key, key=key, recency=recency, kept=kept)
         self._compact_every = compact_every
+        self._merge = partial(latest_per_key, key=key, recency=recency, kept=kept)
+        self._load = partial(read_parquet, spark, schema=schema)
         # Snapshot n holds all the batches numbered below n.
         self._snapshots = VersionedFolder(spark, f"{folder}/snapshots")
         self._changes = VersionedFolder(spark, f"{folder}/changes")
 
     def start_from(self, rows: DataFrame) -> None:
-        """Store the table's first content, unless an earlier run has."""
+        """Store the table's first content, unless an earlier run has. Absent columns are null."""
         if not self._snapshots.versions():
-            self._write(self._conform(rows), self._snapshots, 0)
+            with self._snapshots.commit(0) as path:
+                rows.to(self._schema).write.parquet(path)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge in a batch. Batch ids rise, and one that was already applied changes nothing."""
@@ -49,27 +53,30 @@ class KeyedTable:
             # A stateful query must still compute a replayed batch to bring its state up to date.
             batch.write.format("noop").mode("append").save()
             return
-        self._write(self._merge(self._conform(batch)), self._changes, batch_id)
-        if batch_id + 1 - max(self._snapshots.versions(), default=0) >= self._compact_every:
-            self._write(self.read(), self._snapshots, batch_id + 1)
+        with self._changes.commit(batch_id) as path:
+            self._merge(batch.to(self._schema)).write.parquet(path)
+        if (batch_id + 1) % self._compact_every == 0 and self._is_worth_compacting():
+            with self._snapshots.commit(batch_id + 1) as path:
+                self.read().write.parquet(path)
 
     def read(self) -> DataFrame:
         """The current content. Snapshot rows without a change pass through unmerged."""
-        snapshots = self._snapshots.versions()
-        newest = max(snapshots, default=0)
-        stored = read_parquet(self._spark, [snapshots[newest]] if snapshots else [], self._schema)
-        pending = [path for number, path in self._changes.versions().items() if number >= newest]
+        snapshot, pending = self.live_paths()
+        stored = self._load(snapshot)
         if not pending:
             return stored
-        changes = read_parquet(self._spark, pending, self._schema)
+        changes = self._load(pending)
         contested = stored.join(changes, self._key, "left_semi").unionByName(changes)
         return stored.join(changes, self._key, "left_anti").unionByName(self._merge(contested))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Just the table's columns, with null in those that ``rows`` lacks."""
-        return rows.to(self._schema)
+    def live_paths(self) -> tuple[list[str], list[str]]:
+        """The newest snapshot, if any, and the changes since. Older subfolders may be expired."""
+        snapshots = self._snapshots.versions()
+        newest = max(snapshots, default=0)
+        pending = [path for number, path in self._changes.versions().items() if number >= newest]
+        return [snapshots[newest]] if snapshots else [], pending
 
-    @staticmethod
-    def _write(rows: DataFrame, folder: VersionedFolder, number: int) -> None:
-        with folder.commit(number) as path:
-            rows.write.parquet(path)
+    def _is_worth_compacting(self) -> bool:
+        snapshot, pending = self.live_paths()
+        enough = _COMPACTION_SHARE * self._snapshots.size_of(snapshot)
+        return self._changes.size_of(pending) >= enough

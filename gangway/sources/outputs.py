@@ -44,14 +44,19 @@ class VersionedFolder:
             raise FileNotFoundError(f"{self._path} holds no finished output")
         return versions[max(versions)]
 
-    def next_number(self) -> int:
-        """One more than the highest committed number; 1 in a new folder."""
-        return max(self.versions(), default=0) + 1
+    def size_of(self, paths: Iterable[str]) -> int:
+        """The bytes that these writes take up."""
+        summaries = (self._files.getContentSummary(self._hadoop_path(path)) for path in paths)
+        return sum(summary.getLength() for summary in summaries)
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
-        """Yield a new path to write to, and commit it if the block ends without an error."""
-        number = self.next_number() if number is None else number
+        """Yield a new path to write to, and commit it if the block ends without an error.
+
+        Unless ``number`` is given, the write gets the next one and so replaces the earlier ones.
+        """
+        if number is None:
+            number = max(self.versions(), default=0) + 1
         path = f"{self._path}/v{number:08d}-{uuid.uuid4().hex[:12]}"
         yield path
         self._files.create(self._hadoop_path(f"{path}/{_MARKER}"), False).close()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gangway.passengers import FEED_RECENCY, MODEL_INPUTS, UNLABELLED_COLUMNS, prepare
 from gangway.plans.modelling.scoring import predict_survival
@@ -23,7 +24,7 @@ def passenger_register(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(
         spark,
         f"{folder}/table",
-        _REGISTER_SCHEMA,
+        StructType.fromDDL(_REGISTER_SCHEMA),
         key=["passenger_id"],
         recency=FEED_RECENCY,
         kept=["survived"],

@@ -1,9 +1,8 @@
 """Windowed counts that stay current in a stored table, however late their rows arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gangway.functions.dates import seconds_between
 from gangway.functions.metrics import balanced_accuracy
@@ -50,6 +49,18 @@ def sliding_auc(scores: DataFrame, max_lateness: str | None = None) -> DataFrame
     )
 
 
+def table_of_hours(spark: SparkSession, folder: str) -> KeyedTable:
+    """What ``stream_hourly_completeness`` stores. It can be read while the stream runs."""
+    counts = "n_records bigint, n_complete bigint, n_late bigint"
+    return _table_of_counts(spark, folder, "hour_start timestamp", counts)
+
+
+def table_of_windows(spark: SparkSession, folder: str) -> KeyedTable:
+    """What ``stream_running_auc`` stores. It can be read while the stream runs."""
+    counts = "tp bigint, fp bigint, tn bigint, fn bigint, auc double"
+    return _table_of_counts(spark, folder, f"{MODEL} string, window_start timestamp", counts)
+
+
 def stream_hourly_completeness(
     spark: SparkSession,
     data_dir: str,
@@ -61,7 +72,7 @@ def stream_hourly_completeness(
     """Watch per hour how many arriving records are complete and how many are over an hour late."""
     hours = hourly_completeness(stream_table(spark, data_dir, "passenger_feed"), max_lateness)
     folder = folder or scratch_folder(spark, "hourly-completeness")
-    return _keep_current(hours, ["hour_start"], folder, every)
+    return _keep_current(hours, table_of_hours(spark, folder), folder, every)
 
 
 def stream_running_auc(
@@ -75,15 +86,18 @@ def stream_running_auc(
     """Keep each model's AUC current over 24-hour windows that start every six hours."""
     windows = sliding_auc(stream_table(spark, data_dir, "outside_scores"), max_lateness)
     folder = folder or scratch_folder(spark, "running-auc")
-    return _keep_current(windows, [MODEL, "window_start"], folder, every)
+    return _keep_current(windows, table_of_windows(spark, folder), folder, every)
+
+
+def _table_of_counts(spark: SparkSession, folder: str, key: str, counts: str) -> KeyedTable:
+    schema = StructType.fromDDL(f"{key}, {counts}, batch_id bigint")
+    return KeyedTable(spark, f"{folder}/table", schema, StructType.fromDDL(key).names, ["batch_id"])
 
 
 def _keep_current(
-    counts: DataFrame, key: Sequence[str], folder: str, every: str | None
+    counts: DataFrame, table: KeyedTable, folder: str, every: str | None
 ) -> DataFrame:
-    """Upsert the groups that each batch changed into a stored table, and return its content."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*counts.dtypes, ("batch_id", "bigint")])
-    table = KeyedTable(counts.sparkSession, f"{folder}/table", schema, key, recency=["batch_id"])
+    """Upsert the groups that each batch changed into ``table``, and return its content."""
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)

@@ -46,13 +46,17 @@ _PRECISION = Precision(mean_loss=1e-5)
 
 
 class OnlineSurvivalModel:
-    """A model of male and female passengers that is saved in ``folder`` after every batch."""
+    """A model of male and female passengers that is saved in ``folder`` after every batch.
+
+    ``fit`` is the latest fit. Its row count covers all batches, its loss only the last.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
         self._model_folder = f"{folder}/model"
         self._saved = VersionedFolder(spark, self._model_folder)
+        self.fit = load_fit(spark, self._model_folder) if self._saved.versions() else _initial_fit()
 
     def start(self, passengers: DataFrame, every: str | None = None) -> StreamingQuery:
         """Learn from a stream of labelled passengers, carrying on from the last run."""
@@ -64,27 +68,14 @@ class OnlineSurvivalModel:
             return
         rows = usable(batch).where(F.col("sex").isin("male", "female"))
         encoded = rows.withColumn(_MALE, indicator(F.col("sex") == "male"))
-        before = self.current()
-        fit = fit_model(encoded, _DESIGN, _PRECISION, earlier=before)
-        after = replace(fit, n_rows=before.n_rows + fit.n_rows) if fit else before
-        save_fit(self._spark, after, self._model_folder, version=batch_id)
-
-    def current(self) -> Fit:
-        """The latest fit. Its row count covers all batches, its loss only the last."""
-        if self._saved.versions():
-            return load_fit(self._spark, self._model_folder)
-        return Fit(
-            model=LogisticModel(0.0, dict.fromkeys(_DESIGN.numeric, 0.0), {}),
-            n_rows=0,
-            log_loss=float(np.log(2)),
-            is_unique=True,
-            information=np.diag([spread**-2 for spread in _INITIAL_SPREAD.values()]),
-            loss_by_pass=(),
-        )
+        learned = fit_model(encoded, _DESIGN, _PRECISION, earlier=self.fit)
+        fit = replace(learned, n_rows=self.fit.n_rows + learned.n_rows) if learned else self.fit
+        save_fit(self._spark, fit, self._model_folder, version=batch_id)
+        self.fit = fit
 
     def coefficients(self) -> DataFrame:
         """``(term, coefficient, n_rows)`` of the latest fit."""
-        return coefficient_table(self._spark, self.current())
+        return coefficient_table(self._spark, self.fit)
 
 
 def stream_online_fit(
@@ -94,3 +85,14 @@ def stream_online_fit(
     model = OnlineSurvivalModel(spark, folder or scratch_folder(spark, "online-model"))
     model.start(stream_table(spark, data_dir, "trial_passengers"), every).awaitTermination()
     return model.coefficients()
+
+
+def _initial_fit() -> Fit:
+    return Fit(
+        model=LogisticModel(0.0, dict.fromkeys(_DESIGN.numeric, 0.0), {}),
+        n_rows=0,
+        log_loss=float(np.log(2)),
+        is_unique=True,
+        information=np.diag([spread**-2 for spread in _INITIAL_SPREAD.values()]),
+        loss_by_pass=(),
+    )

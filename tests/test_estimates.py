@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from gangway.functions.draws import Draws
 from gangway.functions.metrics import sigmoid
 from gangway.operators import curves
+from gangway.passengers import TEXT_COLUMNS
 from gangway.plans.evaluation import accuracy, ranking
 from gangway.plans.profiling import quality
 from gangway.result_sql import result_sql
@@ -76,6 +77,18 @@ def test_distinct_counts_are_within_a_few_percent(spark, data_dir):
         assert n_distinct == pytest.approx(passengers[name].nunique(), rel=0.03, abs=2)
 
 
+def test_a_large_distinct_count_ignores_repeats_and_row_order(spark, tmp_path):
+    values = spark.range(90_000, numPartitions=1).select(
+        *[F.concat(F.lit(name), "id").alias(name) for name in TEXT_COLUMNS]
+    )
+    estimates = []
+    for name, rows in {"once": values, "twice": values.union(values).repartition(7)}.items():
+        rows.write.parquet(f"{tmp_path}/{name}/passengers.parquet")
+        counts = quality.approx_category_counts(spark, f"{tmp_path}/{name}")
+        estimates.append([row.n_distinct for row in counts.collect()])
+    assert estimates[0] == estimates[1] == pytest.approx([90_000] * 5, rel=0.03)
+
+
 @on_all
 def test_bootstrap_agrees_with_the_binomial_error(spark, data_dir):
     exact = run_sql(data_dir, result_sql()["auc_from_predictions"]).to_pandas().dropna()

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import StructType
 
 from gangway.functions.constants import constant_table
 from gangway.operators.csv_lines import quarantined_lines
@@ -94,7 +95,7 @@ def test_every_data_line_is_loaded_or_quarantined(spark, awkward, tmp_path):
 
 
 def test_upserts_give_the_same_table_before_and_after_compaction(spark, tmp_path):
-    schema = "id int, label int, time int, value string"
+    schema = StructType.fromDDL("id int, label int, time int, value string")
     stored = KeyedTable(spark, str(tmp_path), schema, ["id"], ["time"], ["label"], compact_every=2)
     stored.start_from(constant_table(spark, [(1, 1, None, "a"), (2, 0, None, "b")], schema))
     stored.start_from(constant_table(spark, [], schema))
@@ -111,6 +112,15 @@ def test_upserts_give_the_same_table_before_and_after_compaction(spark, tmp_path
     assert list(VersionedFolder(spark, f"{tmp_path}/snapshots").versions()) == [0, 2]
 
 
+def test_a_large_snapshot_is_not_rewritten_for_a_few_changes(spark, tmp_path):
+    rows = spark.range(50_000).selectExpr("id", "0 AS time")
+    stored = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], ["time"], compact_every=1)
+    stored.start_from(rows)
+    stored.upsert(spark.sql("SELECT 7L AS id, 1 AS time"), 0)
+    assert [len(paths) for paths in stored.live_paths()] == [1, 1]
+    assert tuple(stored.read().selectExpr("count(*)", "sum(time)").first()) == (50_000, 1)
+
+
 def stub_session(master, settings):
     chosen = []
     context = SimpleNamespace(
