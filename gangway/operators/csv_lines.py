@@ -127,5 +127,5 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
 
 
 def _once(value: Column) -> Column:
-    """A one-row generator. Filters stop at it, where they would each take a copy of ``value``."""
+    """``value`` as a one-row generator, so that later filters cannot inline and recompute it."""
     return F.explode(F.array(value))

@@ -93,4 +93,4 @@ def _count_outcomes(trials: DataFrame, design: Design, fits: Mapping[int, Fit])
         F.count_if(side == TEST).alias("n_test"),
         *confusion_counts(F.when(side == TEST, label), F.col("prediction")),
     )
-    return checkpointed(counts.withColumn("auc", balanced_accuracy()))
+    return checkpointed(counts.withColumn("auc", balanced_accuracy()).sortWithinPartitions("trial"))

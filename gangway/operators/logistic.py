@@ -68,10 +68,6 @@ class LogisticModel:
     slopes: dict[str, float]
     effects: dict[str, dict[str, float]]
 
-    @property
-    def features(self) -> tuple[str, ...]:
-        return (*self.slopes, *self.effects)
-
     def terms(self) -> dict[str, float]:
         """The free coefficients by name: the intercept, ``column=value`` terms, then slopes."""
         categories = {
@@ -118,7 +114,7 @@ def with_group_margin(
         for i, name in enumerate(categorical)
     ]
     total = " + ".join(["_model.intercept", *terms])
-    matched = _with_coefficients(rows, by, coefficients)
+    matched = _with_coefficients(rows.drop("margin"), by, coefficients)
     if drop_others:
         matched = matched.where(F.isnotnull("_model"))
     return matched.selectExpr(

@@ -45,6 +45,7 @@ def with_shuffled_labels(trials: DataFrame, label: str, key: str, seed: int) ->
     ticket = Draws(seed, "trial", key).bits("label")
     bucket = F.shiftright(ticket, 64 - _BUCKET_BITS)
 
+    # The window sees one row per bucket, and each of the two results has one row per trial.
     whole_trial = Window.partitionBy("trial")
     rows_before = F.sum("size").over(whole_trial.orderBy("bucket")) - F.col("size")
     borders = (

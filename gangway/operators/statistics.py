@@ -33,7 +33,8 @@ def summarize(values: DataFrame, group: Sequence[str]) -> DataFrame:
     weighted = counts.withColumn("mass", value * n)
     ranked = with_running_totals(weighted, group, ["value"], ["n", "mass"])
 
-    mean = F.col("total_mass") / total
+    # A constant is its own mean, to the last digit, so that its spread is exactly zero.
+    mean = F.when(n == total, value).otherwise(F.col("total_mass") / total)
     lower_middle = F.min(F.when(2 * F.col("running_n") >= total, value))
     upper_middle = F.min(F.when(2 * F.col("running_n") > total, value))
     return ranked.groupBy(*group).agg(

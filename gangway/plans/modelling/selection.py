@@ -118,7 +118,7 @@ def _size_and_loss(fit: Fit | None) -> tuple[int, float | None]:
 
 
 def _validate(rows: DataFrame, by: str, fits: Mapping[Hashable, Fit]) -> dict[Hashable, Row]:
-    """``n_valid`` and ``valid_loss`` for each model that can score any of its ``rows``."""
+    """One row of ``n_valid`` and ``valid_loss`` per model that can score any of its ``rows``."""
     losses = (
         with_group_margin(rows, by, models_of(fits))
         .groupBy(by)

@@ -29,12 +29,13 @@ def impute_age_and_fare(spark: SparkSession, data_dir: str) -> DataFrame:
         .max("median_value")
         .select("pclass", F.struct(*IMPUTED_COLUMNS).alias("typical"))
     )
-    overall = medians.where(F.isnull("pclass")).first()
+    everybody = medians.where(F.isnull("pclass")).first()
+    overall = everybody.typical.asDict() if everybody else {}
 
     filled, flags = [], []
     for name in IMPUTED_COLUMNS:
         is_given = all_finite(passengers, [name])
-        median = F.coalesce(F.col("typical")[name], F.lit(overall and overall.typical[name]))
+        median = F.coalesce(F.col("typical")[name], F.lit(overall.get(name)))
         filled.append(F.when(is_given, F.col(name)).otherwise(median).alias(name))
         flags.append((~is_given & median.isNotNull()).alias(f"{name}_imputed"))
     return lookup_join(passengers, medians, "pclass", ["passenger_id"], "left").select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gangway.functions.draws import DEFAULT_SEED, Draws
 from gangway.operators.holdout import holdout_side
+from gangway.operators.newton import NewtonSearch
 from gangway.passengers import usable
 from gangway.plans.experiments import series, single_table
 from gangway.sources.outputs import VersionedFolder, current_table
@@ -60,6 +61,19 @@ def test_repeated_holdout_splits_anew_for_each_trial(spark, sample):
         assert_matches_dense_holdout(results[trial], with_sides(copy, "trial", "passenger_id"))
 
 
+def test_losing_the_cached_rows_between_passes_changes_nothing(spark, tiny, monkeypatch):
+    undisturbed = sorted(single_table.label_shuffle_control(spark, tiny, n_trials=3).collect())
+    advance = NewtonSearch.advance
+
+    def advance_and_lose_the_cache(search, cells):
+        spark.catalog.clearCache()
+        advance(search, cells)
+
+    monkeypatch.setattr(NewtonSearch, "advance", advance_and_lose_the_cache)
+    disturbed = single_table.label_shuffle_control(spark, tiny, n_trials=3)
+    assert sorted(disturbed.collect()) == undisturbed
+
+
 @on_both
 def test_shuffled_labels_keep_their_number_and_lose_their_signal(spark, data_dir):
     rows = usable_rows(data_dir)

@@ -132,6 +132,15 @@ def test_unusable_training_rows_are_refused(spark, column, value):
         fitting.fit_model(spoiled, DESIGN)
 
 
+def test_scoring_again_replaces_the_margin(spark):
+    rows = constant_table(spark, [(2.0, "a"), (2.0, "new"), (math.inf, "a")], "x double, c string")
+    first = logistic.with_margin(rows, logistic.LogisticModel(9.0, {}, {}))
+    model = logistic.LogisticModel(1.0, {"x": 0.5}, {"c": {"a": -3.0, "b": 0.0}})
+    again = logistic.with_margin(first, model)
+    assert again.columns == ["x", "c", "margin"]
+    assert [row.margin for row in again.collect()] == [-1.0, None, None]
+
+
 def test_a_saved_fit_comes_back_unchanged(spark, awkward, tmp_path):
     fit = fitting.fit_model(usable(read_table(spark, awkward, "passengers")), SURVIVAL_DESIGN)
     save_fit(spark, None, str(tmp_path))
