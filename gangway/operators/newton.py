@@ -44,7 +44,7 @@ class Fit:
 
     ``is_unique`` is false when the columns are dependent or the labels wholly or partly
     separable, as far as doubles can tell. The model then approaches the lowest loss, but some
-    of its coefficients mean nothing.
+    of its coefficients mean nothing. It is also false if the passes ran out.
 
     ``information`` is ordered like ``model.terms()``. Losses are means, without the penalty.
     """
@@ -119,11 +119,11 @@ class NewtonSearch:
             raise RuntimeError("the training rows changed between two passes of the fit")
         loss, gradient, information = self._totals(cells)
         self._losses.append(loss / self._n_rows)
-        may_continue = len(self._losses) < MAX_PASSES
+        passes_left = MAX_PASSES - len(self._losses)
         offset = self._candidate - self._anchor
         objective = loss + offset @ self._pull @ offset / 2
-        if may_continue and objective > self._best_objective * (1 + _SUMMING_NOISE):
-            self._candidate = (self._candidate + self._best) / 2
+        if passes_left and objective > self._best_objective * (1 + _SUMMING_NOISE):
+            self._candidate = (self._candidate + self._best) / 2 if passes_left > 1 else self._best
             return
 
         slope, curvature = gradient - self._pull @ offset, information + self._pull
@@ -136,9 +136,12 @@ class NewtonSearch:
         settled = self._reach(step) < self._precision.margin
         endless = gain < _NEGLIGIBLE_GAIN and self._reach(step) > self._reach(self._last_step) / 10
         close_enough = gain < self._precision.mean_loss * self._n_rows
-        if may_continue and not (settled or endless or close_enough):
-            self._candidate = self._best + self._stretched(step, gain)
-            return
+        if not (settled or endless or close_enough):
+            if passes_left:
+                self._candidate = self._best + self._stretched(step, gain)
+                return
+            # No pass is left to check a further step, so the best point so far stands.
+            step = np.zeros_like(step)
 
         self._candidate = self._best + step
         final_loss = loss - gradient @ step + step @ information @ step / 2

@@ -31,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def arrived_so_far(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows that ``stream_table`` would start with; none if the folder is still empty."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream with its declared schema. Files that are added to it are new rows.
 

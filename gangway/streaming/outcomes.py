@@ -12,7 +12,7 @@ from gangway.operators.joins import shards_for_hot_keys
 from gangway.passengers import LABEL
 from gangway.sources.outputs import VersionedFolder, current_table, replace_table
 from gangway.sources.scratch import scratch_folder
-from gangway.sources.tables import read_table, stream_table
+from gangway.sources.tables import arrived_so_far, stream_table
 from gangway.streaming.lateness import without_replays
 from gangway.streaming.runner import append_to_table, appended_rows
 
@@ -79,7 +79,7 @@ def _stored_shards(spark: SparkSession, data_dir: str, folder: str) -> list[dict
         stored = current_table(spark, folder)
     else:
         in_feed, in_reports = (
-            shards_for_hot_keys(read_table(spark, data_dir, side), "passenger_id")
+            shards_for_hot_keys(arrived_so_far(spark, data_dir, side), "passenger_id")
             .withColumn("side", F.lit(side))
             for side in _SIDES
         )

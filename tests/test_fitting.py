@@ -108,6 +108,13 @@ def test_rows_that_change_between_passes_are_noticed(spark):
         fitting.fit_by_group(unsteady, "g", Design("survived"))
 
 
+def test_a_fit_that_runs_out_of_passes_keeps_its_best_point(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    fit = fitting.fit_model(constant_table(spark, [("g", *r) for r in OVERLAPPING], SCHEMA), DESIGN)
+    assert not fit.is_unique
+    assert fit.log_loss == min(fit.loss_by_pass) < math.log(2)
+
+
 def test_the_baseline_is_the_rarest_category_and_last_among_ties(spark):
     data = [("g", y, x, c) for c in ("𝐀", "Ａ", "b", "b") for y, x, _ in OVERLAPPING]
     model = fitting.fit_model(constant_table(spark, data, SCHEMA), DESIGN).model

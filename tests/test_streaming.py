@@ -32,12 +32,13 @@ def forget_last_commit(folder: Path) -> None:
 
 
 def run_in_deliveries(job, spark, tmp_path, **options):
-    """Deliver the awkward tables in three shuffled parts, with a crash and restart after each."""
+    """Start before any row is there, then deliver three shuffled parts with crashes in between."""
     tables = awkward_tables()
     data_dir = write_tables(tmp_path / "data", passengers=tables["passengers"])
     for name in STREAMED:
         random.Random(1).shuffle(tables[name])
         Path(data_dir, f"{name}.parquet").mkdir()
+    job(spark, data_dir, folder=str(tmp_path / "job"), **options).collect()
     for part in range(3):
         if part:
             forget_last_commit(tmp_path / "job")
