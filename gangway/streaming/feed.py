@@ -12,6 +12,7 @@ from gangway.sources.models import load_fit, save_fit
 from gangway.sources.outputs import VersionedFolder
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import SCHEMAS, read_table, stream_table
+from gangway.streaming.hot_keys import feed_stream
 from gangway.streaming.lateness import without_replays
 from gangway.streaming.runner import append_to_table, appended_rows, for_each_batch
 
@@ -41,7 +42,7 @@ def stream_prepare_feed(
 ) -> DataFrame:
     """Drop replayed and incomplete records, derive the five features and append them to a table."""
     folder = folder or scratch_folder(spark, "prepared-feed")
-    feed = stream_table(spark, data_dir, "passenger_feed")
+    feed = feed_stream(spark, data_dir, folder)
     complete = prepare(feed, UNLABELLED_COLUMNS, carry=[*_IDS, "received_at"])
     prepared = _first_arrivals(complete, max_lateness)
     append_to_table(prepared, folder, every).awaitTermination()
@@ -67,7 +68,7 @@ def stream_score_feed(
     if not VersionedFolder(spark, model_folder).versions():
         save_fit(spark, fit_survival_model(read_table(spark, data_dir, "passengers")), model_folder)
 
-    feed = stream_table(spark, data_dir, "passenger_feed")
+    feed = feed_stream(spark, data_dir, folder)
     records = _first_arrivals(feed.select(*_IDS, *MODEL_INPUTS, "received_at"), max_lateness)
     held_back = F.col("status") != "scored"
     scored = predict_survival(records, load_fit(spark, model_folder)).select(

@@ -1,0 +1,60 @@
+"""Splitting the keys that would overload one task of a stream.
+
+Stateful operators neither combine rows before their shuffle nor get adaptive skew handling. A
+job's first run therefore looks for hot keys in what has arrived so far. The answer shapes the
+state, so it is stored in the job's folder and holds for all later runs.
+"""
+
+from collections.abc import Collection
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gangway.operators.joins import shards_for_hot_keys
+from gangway.sources.outputs import VersionedFolder, current_table, replace_table
+from gangway.sources.tables import arrived_so_far, stream_table
+
+RECORD_IDS = ("passenger_feed", "record_id")
+REPORT_IDS = ("outcome_reports", "report_id")
+
+
+def hot_key_shards(
+    spark: SparkSession, data_dir: str, folder: str, *keys: tuple[str, str]
+) -> list[dict[int, int]]:
+    """For each (table, column), its hot values with the number of shards that each one needs.
+
+    Every hot value holds a fixed share of its table or more, so there are only a few.
+    """
+    path = f"{folder}/hot_keys"
+    if VersionedFolder(spark, path).versions():
+        stored = current_table(spark, path)
+    else:
+        found = [
+            shards_for_hot_keys(arrived_so_far(spark, data_dir, table), column)
+            .toDF("value", "shards")
+            .withColumns({"table": F.lit(table), "column": F.lit(column)})
+            for table, column in keys
+        ]
+        stored = replace_table(reduce(DataFrame.unionByName, found), path)
+    hot = stored.collect()
+    return [{r.value: r.shards for r in hot if (r.table, r.column) == key} for key in keys]
+
+
+def thin_floods(stream: DataFrame, key: str, flooding: Collection[int]) -> DataFrame:
+    """Cut the copies of each ``flooding`` key to one per input partition; other rows pass.
+
+    Many tasks share that work, so the one that later drops the key's replays sees only a few.
+    """
+    if not flooding:
+        return stream
+    in_flood = F.col(key).isin(list(flooding))
+    copies = stream.where(in_flood).withColumn("_origin", F.spark_partition_id())
+    thinned = copies.dropDuplicates([key, "_origin"]).drop("_origin")
+    return stream.where(~in_flood).unionByName(thinned)
+
+
+def feed_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The check-in records as a stream that has replays, but no flood of them."""
+    (flooding,) = hot_key_shards(spark, data_dir, folder, RECORD_IDS)
+    return thin_floods(stream_table(spark, data_dir, "passenger_feed"), "record_id", flooding)

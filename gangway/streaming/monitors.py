@@ -12,6 +12,7 @@ from gangway.plans.evaluation.scores import MODEL, is_counted, score_confusion
 from gangway.sources.keyed_table import KeyedTable
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import stream_table
+from gangway.streaming.hot_keys import feed_stream
 from gangway.streaming.lateness import with_horizon, without_replays
 from gangway.streaming.runner import for_each_batch
 
@@ -70,8 +71,9 @@ def stream_hourly_completeness(
     max_lateness: str | None = None,
 ) -> DataFrame:
     """Watch per hour how many arriving records are complete and how many are over an hour late."""
-    hours = hourly_completeness(stream_table(spark, data_dir, "passenger_feed"), max_lateness)
     folder = folder or scratch_folder(spark, "hourly-completeness")
+    feed = feed_stream(spark, data_dir, folder)
+    hours = hourly_completeness(feed, max_lateness)
     return _keep_current(hours, table_of_hours(spark, folder), folder, every)
 
 

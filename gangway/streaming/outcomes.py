@@ -8,18 +8,15 @@ from pyspark.sql import functions as F
 
 from gangway.functions.constants import constant_map
 from gangway.functions.dates import seconds_between
-from gangway.operators.joins import shards_for_hot_keys
 from gangway.passengers import LABEL
-from gangway.sources.outputs import VersionedFolder, current_table, replace_table
 from gangway.sources.scratch import scratch_folder
-from gangway.sources.tables import arrived_so_far, stream_table
+from gangway.sources.tables import stream_table
+from gangway.streaming.hot_keys import RECORD_IDS, REPORT_IDS, hot_key_shards, thin_floods
 from gangway.streaming.lateness import without_replays
 from gangway.streaming.runner import append_to_table, appended_rows
 
 MAX_WAIT = timedelta(hours=168)
 
-_SIDES = ("passenger_feed", "outcome_reports")
-
 
 def match_outcomes(
     feed: DataFrame,
@@ -61,33 +58,23 @@ def stream_match_outcomes(
     every: str | None = None,
     max_lateness: str | None = None,
 ) -> DataFrame:
-    """Append every pair of a record and a later outcome report to a table, and return it.
-
-    The first run finds the busy passengers in what has arrived so far and keeps their shard
-    counts in ``<folder>/shards`` for all later runs.
-    """
+    """Append every pair of a record and a later outcome report to a table, and return it."""
     folder = folder or scratch_folder(spark, "matched-outcomes")
-    streams = [stream_table(spark, data_dir, side) for side in _SIDES]
-    shards = _stored_shards(spark, data_dir, f"{folder}/shards")
-    pairs = match_outcomes(*streams, *shards, max_lateness)
+    by_passenger = [("passenger_feed", "passenger_id"), ("outcome_reports", "passenger_id")]
+    record_floods, report_floods, record_shards, report_shards = hot_key_shards(
+        spark, data_dir, folder, RECORD_IDS, REPORT_IDS, *by_passenger
+    )
+    pairs = match_outcomes(
+        thin_floods(stream_table(spark, data_dir, "passenger_feed"), "record_id", record_floods),
+        thin_floods(stream_table(spark, data_dir, "outcome_reports"), "report_id", report_floods),
+        record_shards,
+        report_shards,
+        max_lateness,
+    )
     append_to_table(pairs, folder, every).awaitTermination()
     return appended_rows(pairs, folder)
 
 
-def _stored_shards(spark: SparkSession, data_dir: str, folder: str) -> list[dict[int, int]]:
-    if VersionedFolder(spark, folder).versions():
-        stored = current_table(spark, folder)
-    else:
-        in_feed, in_reports = (
-            shards_for_hot_keys(arrived_so_far(spark, data_dir, side), "passenger_id")
-            .withColumn("side", F.lit(side))
-            for side in _SIDES
-        )
-        stored = replace_table(in_feed.unionByName(in_reports), folder)
-    busy = stored.collect()
-    return [{row.passenger_id: row.shards for row in busy if row.side == side} for side in _SIDES]
-
-
 def _shard_count(shards: Mapping[int, int]) -> Column:
     listed = F.try_element_at(constant_map(shards, "bigint", "int"), "passenger_id")
     return F.coalesce(listed, F.lit(1))

@@ -10,12 +10,12 @@ import pytest
 
 from gangway.jobs import JOBS
 from gangway.result_sql import result_sql
-from gangway.sources.outputs import VersionedFolder, current_table
+from gangway.sources.outputs import VersionedFolder
 from gangway.sources.tables import stream_table
-from gangway.streaming import feed, monitors, outcomes
+from gangway.streaming import feed, hot_keys, monitors, outcomes
 from gangway.streaming.ingest import ManifestIngest, stream_manifest_ingest
 from gangway.streaming.online_fit import stream_online_fit
-from gangway.streaming.runner import append_to_table
+from gangway.streaming.runner import append_to_table, appended_rows
 from tests.brute_force import dense_fit, table, usable_rows
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import arrow_table, awkward_tables, write_tables
@@ -32,13 +32,12 @@ def forget_last_commit(folder: Path) -> None:
 
 
 def run_in_deliveries(job, spark, tmp_path, **options):
-    """Start before any row is there, then deliver three shuffled parts with crashes in between."""
+    """Deliver the awkward tables, hot keys and all, in three shuffled parts between crashes."""
     tables = awkward_tables()
     data_dir = write_tables(tmp_path / "data", passengers=tables["passengers"])
     for name in STREAMED:
         random.Random(1).shuffle(tables[name])
         Path(data_dir, f"{name}.parquet").mkdir()
-    job(spark, data_dir, folder=str(tmp_path / "job"), **options).collect()
     for part in range(3):
         if part:
             forget_last_commit(tmp_path / "job")
@@ -103,10 +102,32 @@ def test_ingested_lines_and_quarantine_agree_with_the_tally(spark, awkward, tmp_
     assert bad == {row.file_id: row.n_bad for row in tally if row.n_bad}
 
 
-def test_only_the_busy_passenger_is_split_into_shards(spark, awkward, tmp_path):
-    outcomes.stream_match_outcomes(spark, awkward, folder=str(tmp_path))
-    shards = current_table(spark, f"{tmp_path}/shards").where("side = 'outcome_reports'").collect()
-    assert [(row.passenger_id, row.shards >= 4) for row in shards] == [(1_000, True)]
+def test_hot_keys_are_found_once_and_then_kept(spark, awkward, empty, tmp_path):
+    (first,), (later,) = (
+        hot_keys.hot_key_shards(spark, data_dir, str(tmp_path), ("outcome_reports", "passenger_id"))
+        for data_dir in (awkward, empty)
+    )
+    assert list(first) == [1_000]
+    assert first[1_000] >= 4
+    assert later == first
+
+
+def test_a_flood_of_copies_is_thinned_and_other_rows_pass(spark, awkward, tmp_path):
+    stream = hot_keys.feed_stream(spark, awkward, str(tmp_path))
+    append_to_table(stream, str(tmp_path)).awaitTermination()
+    before = table(awkward, "passenger_feed").record_id.value_counts().sort_index()
+    after = appended_rows(stream, str(tmp_path)).toPandas().record_id.value_counts().sort_index()
+    flood = before.idxmax()
+    assert before[flood] > 300 and after[flood] <= 3
+    assert after.drop(flood).equals(before.drop(flood))
+
+
+def test_a_job_can_start_before_any_row_has_arrived(spark, tmp_path):
+    for name in STREAMED:
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert outcomes.stream_match_outcomes(spark, str(tmp_path)).count() == 0
+    assert monitors.stream_hourly_completeness(spark, str(tmp_path)).count() == 0
+    assert stream_manifest_ingest(spark, str(tmp_path)).count() == 0
 
 
 def test_a_query_with_an_interval_keeps_running(spark, awkward, tmp_path):
