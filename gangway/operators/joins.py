@@ -15,11 +15,21 @@ _MAX_SALTS = 2_000
 
 
 def copy_if_small(rows: DataFrame) -> DataFrame | None:
-    """A local copy of ``rows`` if they prove few and small enough to broadcast, else None."""
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    """A local copy of ``rows`` if they prove few and small enough to broadcast, else None.
+
+    Rows are measured where they lie. One that exceeds its share of the byte limit sends only its
+    size at first, so no more than that limit is ever collected.
+    """
+    size = F.octet_length(F.struct("*").cast("string"))
+    fits = size <= MAX_BROADCAST_BYTES // MAX_BROADCAST_ROWS
+    guarded = [F.when(fits, rows[name]).alias(name) for name in rows.columns]
+    head = rows.select(*guarded, size.alias("_size")).limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    sizes = head["_size"].to_numpy()
+    if len(sizes) > MAX_BROADCAST_ROWS or sizes.sum() > MAX_BROADCAST_BYTES:
         return None
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+    is_whole = sizes.max(initial=0) <= MAX_BROADCAST_BYTES // MAX_BROADCAST_ROWS
+    copy = head.drop_columns("_size") if is_whole else rows.toArrow()
+    return rows.sparkSession.createDataFrame(copy, rows.schema)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
