@@ -29,7 +29,7 @@ from gangway.llm.words import (
 )
 
 _BEGINNING_LENGTHS = (4, 5, 6, 7)
-# A cue's share of toxic documents must beat the overall share by this log-likelihood.
+# A cue's share of toxic uses must beat the overall share by this log-likelihood.
 _LEAST_EVIDENCE = 6.0
 # A cue counts fully at this many hits in a text of this many words. The hits needed grow with the
 # square root of the length, so that a long text neither hides abuse nor adds up chance hits.
@@ -92,16 +92,16 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _choose_cues(sample: DataFrame, max_cues: int) -> list[str]:
-    """The candidates whose documents are toxic most significantly more often than the others."""
-    base_rate = sample.agg(F.avg("label")).first()[0]
+    """The candidates whose uses lie in toxic documents most significantly more than others' do."""
+    uses = stored(count_words(sample, _uses, by=F.col("label")), "toxicity-candidates")
+    n, rate = F.sum("n"), F.sum(F.col("n") * F.col("group").cast("int")) / F.sum("n")
+    base_rate = uses.agg(rate).first()[0]
     if base_rate in (None, 0, 1):
         return []
-    n, rate = F.sum("n"), F.sum(F.col("n") * F.col("group").cast("int")) / F.sum("n")
     clean_part = F.zeroifnull((1 - rate) * F.log((1 - rate) / (1 - base_rate)))
     evidence = F.when(rate > base_rate, n * (rate * F.log(rate / base_rate) + clean_part))
     chosen = (
-        count_words(sample, _candidates_once_per_text, by=F.col("label"))
-        .where(F.length("word") <= LONGEST_LISTED_WORD)
+        uses.where(F.length("word") <= LONGEST_LISTED_WORD)
         .groupBy("word")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") > _LEAST_EVIDENCE)
@@ -121,9 +121,10 @@ def _candidates(words: pa.Array) -> pa.ListArray:
     return as_lists(len(forms) * np.arange(len(words) + 1), pa.concat_arrays(forms).take(by_word))
 
 
-def _candidates_once_per_text(texts: pa.Array) -> Words:
+def _uses(texts: pa.Array) -> Words:
+    """The candidates of each text's distinct words: repeating a word adds none, varying it does."""
     words, _ = letter_words(texts).tally()
-    return words.split(_candidates(words.distinct)).tally()[0]
+    return words.split(_candidates(words.distinct))
 
 
 def _hits(cues: pa.Array, texts: pa.Array) -> pa.ListArray:
