@@ -1,10 +1,13 @@
-"""Joins of a large table with a lookup table that stay balanced when one key dominates."""
+"""Joins that stay balanced when one key dominates."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gangway.functions.constants import constant_map
 from gangway.operators.partitioning import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
@@ -14,22 +17,26 @@ MAX_BROADCAST_BYTES = 32 << 20
 _MAX_SALTS = 2_000
 
 
-def copy_if_small(rows: DataFrame) -> DataFrame | None:
-    """A local copy of ``rows`` if they prove few and small enough to broadcast, else None.
+def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """``rows`` if they prove to be at most ``max_rows`` and small enough to broadcast, else None.
 
     Rows are measured where they lie. One that exceeds its share of the byte limit sends only its
     size at first, so no more than that limit is ever collected.
     """
-    size = F.octet_length(F.struct("*").cast("string"))
-    fits = size <= MAX_BROADCAST_BYTES // MAX_BROADCAST_ROWS
-    guarded = [F.when(fits, rows[name]).alias(name) for name in rows.columns]
-    head = rows.select(*guarded, size.alias("_size")).limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    size, share = F.octet_length(F.struct("*").cast("string")), MAX_BROADCAST_BYTES / (max_rows + 1)
+    guarded = [f"if(_size <= {share}, `{name}`, NULL) AS `{name}`" for name in rows.columns]
+    measured = rows.withColumn("_size", size).selectExpr(*guarded, "_size")
+    head = measured.limit(max_rows + 1).toArrow()
     sizes = head["_size"].to_numpy()
-    if len(sizes) > MAX_BROADCAST_ROWS or sizes.sum() > MAX_BROADCAST_BYTES:
+    if len(sizes) > max_rows or sizes.sum() > MAX_BROADCAST_BYTES:
         return None
-    is_whole = sizes.max(initial=0) <= MAX_BROADCAST_BYTES // MAX_BROADCAST_ROWS
-    copy = head.drop_columns("_size") if is_whole else rows.toArrow()
-    return rows.sparkSession.createDataFrame(copy, rows.schema)
+    return head.drop_columns("_size") if sizes.max(initial=0) <= share else rows.toArrow()
+
+
+def copy_if_small(rows: DataFrame) -> DataFrame | None:
+    """A local copy of ``rows`` if they prove few and small enough to broadcast, else None."""
+    small = collect_if_small(rows, MAX_BROADCAST_ROWS)
+    return None if small is None else rows.sparkSession.createDataFrame(small, rows.schema)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -49,8 +56,7 @@ def salted_join(
     join that has an aggregation directly beneath it.
     """
     salts = _salt_count(rows)
-    frequent = rows.where(F.isnotnull(key)).freqItems([key], 1 / salts).first()[0]
-    is_hot = F.isnull(key) | F.col(key).isin(frequent)
+    is_hot = F.isnull(key) | F.col(key).isin(_frequent_keys(rows, key))
 
     one_salt = F.when(is_hot, F.pmod(F.hash(*row_key), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -82,14 +88,41 @@ def fetch_details(report: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return small.join(table.join(F.broadcast(small), key, "left_semi"), key, "left")
 
 
-def shards_for_hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that would overfill a shuffle partition, and the ``shards`` that each one needs.
+def hot_key_shards(rows: DataFrame, key: str) -> dict[int, int]:
+    """The integer keys that would overfill a shuffle partition, with the shards each one needs.
 
-    Each holds more than a fixed share of the rows, which bounds their number.
+    One pass of sketches names a bounded number of candidates, and only those are counted.
     """
-    share = F.col("count") / rows.select(F.count("*")).scalar()
-    shards = F.ceil(share * _salt_count(rows)).cast("int").alias("shards")
-    return rows.groupBy(key).count().select(key, shards).where(F.col("shards") > 1)
+    candidate = F.when(F.col(key).isin(_frequent_keys(rows, key)), F.col(key))
+    counts = dict(rows.groupBy(candidate).count().collect())
+    per_shard = sum(counts.values()) / _salt_count(rows)
+    counts.pop(None, None)
+    return {value: math.ceil(n / per_shard) for value, n in counts.items() if n > per_shard}
+
+
+def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of distinct rows on an integer key that may be hot on either side or both.
+
+    A hot key's rows are split into shards. The shards form a grid, each side is copied along the
+    other's axis, and every pair meets in exactly one cell.
+    """
+
+    def shard_count(rows: DataFrame) -> Column:
+        shards = constant_map(hot_key_shards(rows, key), "bigint", "int")
+        return F.coalesce(F.try_element_at(shards, F.col(key).cast("bigint")), F.lit(1))
+
+    def on_grid(rows: DataFrame, own: Column, other: Column) -> tuple[Column, Column]:
+        return F.pmod(F.hash(*rows.columns), own), F.explode(F.sequence(F.lit(0), other - 1))
+
+    height, width = shard_count(left), shard_count(right)
+    left = left.withColumns(dict(zip(["_y", "_x"], on_grid(left, height, width))))
+    right = right.withColumns(dict(zip(["_x", "_y"], on_grid(right, width, height))))
+    return left.join(right, [key, "_x", "_y"]).drop("_x", "_y")
+
+
+def _frequent_keys(rows: DataFrame, key: str) -> list:
+    """Every non-null key with more than one salt's share of the rows, and perhaps some others."""
+    return rows.where(F.isnotnull(key)).freqItems([key], 1 / _salt_count(rows)).first()[0]
 
 
 def _salt_count(rows: DataFrame) -> int:

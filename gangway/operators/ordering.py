@@ -5,11 +5,13 @@ ranges of about equal size instead, so a large group spans many tasks. Each task
 slice, and a table with one row per slice tells it what came before.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gangway.functions.constants import constant
 from gangway.operators.joins import broadcast_if_small
 from gangway.operators.partitioning import shuffle_partitions
 from gangway.sources.scratch import checkpointed
@@ -17,6 +19,8 @@ from gangway.sources.scratch import checkpointed
 Order = Sequence[Column | str]
 
 _SHORTLISTS_PER_GROUP = 256
+_SAMPLE_PER_RANGE = 100
+_COPIES_PER_RUN = 100_000
 
 
 def with_row_numbers(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -25,8 +29,10 @@ def with_row_numbers(rows: DataFrame, group: Sequence[str], order: Order) -> Dat
     The rows are shuffled once: within a sorted slice, positions are already consecutive.
     """
     ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    sliced = _pin_ranges(ranges.withColumn("_position", F.monotonically_increasing_id()))
-    earlier, whole = _slice_windows()
+    places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    # Spark samples the bounds anew for every query, so the rows and their slices could disagree.
+    sliced = checkpointed(ranges.withColumns(places))
+    earlier, whole = _slice_windows(F.asc)
     starts = (
         sliced.groupBy(_slice_of(group).alias("_slice"))
         .agg(F.count("*").alias("size"), F.min("_position").alias("first"))
@@ -43,14 +49,21 @@ def with_row_numbers(rows: DataFrame, group: Sequence[str], order: Order) -> Dat
 
 
 def with_running_totals(
-    rows: DataFrame, group: Sequence[str], order: Order, amounts: Sequence[str]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    amounts: Sequence[str],
+    descending: bool = False,
 ) -> DataFrame:
     """For each amount ``x`` add ``running_x``, up to and including the row, and ``total_x``.
 
-    ``order`` must have no ties within a group; aggregate tied rows first.
+    ``order`` must have no ties within a group; aggregate tied rows first. The ranges are fixed
+    beforehand, so the slices are summed where the rows lie and the rows are shuffled once.
     """
-    sliced = _pin_ranges(rows.repartitionByRange(*group, *order))
-    earlier, whole = _slice_windows()
+    n_ranges = shuffle_partitions(rows.sparkSession)
+    sliced = _with_fixed_ranges(checkpointed(rows), [*group, *order], n_ranges)
+    direction = F.desc if descending else F.asc
+    earlier, whole = _slice_windows(direction)
     carried = (
         sliced.groupBy(_slice_of(group).alias("_slice"))
         .agg(*[F.sum(name).alias(name) for name in amounts])
@@ -61,8 +74,8 @@ def with_running_totals(
         )
     )
     # Hashing the slices would pile several onto one task. This keeps each range by itself.
-    ranges = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
-    in_slice = Window.partitionBy("_range", *group).orderBy(*order)
+    ranges = sliced.repartitionById(n_ranges, "_range")
+    in_slice = Window.partitionBy("_range", *group).orderBy(*map(direction, order))
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = ranges.withColumns({f"_within_{name}": F.sum(name).over(so_far) for name in amounts})
     running = [
@@ -104,13 +117,43 @@ def latest_per_key(
     )
 
 
-def _pin_ranges(ranges: DataFrame) -> DataFrame:
-    """Add ``_range``, the number of the row's range.
+def with_occurrence(rows: DataFrame) -> DataFrame:
+    """Add ``occurrence``, from 0, which tells apart the rows that are equal in every column.
 
-    Range bounds come from a sample. Without the checkpoint, the rows and the table of slices could
-    each be cut at different places.
+    Equal rows are counted and then made again. Very many of them are made by several tasks.
     """
-    return checkpointed(ranges.withColumn("_range", F.spark_partition_id()))
+    runs = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.expr(f"explode(sequence(0L, _copies - 1, {_COPIES_PER_RUN}))"))
+    )
+    shared = runs.where("_first = 0").union(runs.where("_first > 0").repartition(*runs.columns))
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {_COPIES_PER_RUN}, _copies) - 1))")
+    return shared.select(*rows.columns, numbers.alias("occurrence"))
+
+
+def _with_fixed_ranges(rows: DataFrame, columns: Sequence[str], n_ranges: int) -> DataFrame:
+    """Add ``_range``, which rises with the distinct values of ``columns`` in about equal steps.
+
+    The bounds come from a sample and become a constant, in which each row makes a binary search.
+    """
+    key, keys = F.struct(*columns), rows.select(F.struct(*columns).alias("key"))
+    one_in = max(rows.count() // (_SAMPLE_PER_RANGE * n_ranges), 1)
+    picked = F.expr(f"""filter(keys, (key, i) ->
+        i > 0 AND bigint(i) * {n_ranges} div size(keys) > (i - 1L) * {n_ranges} div size(keys))""")
+    (text,) = (
+        keys.where(F.xxhash64("key") % one_in == 0)
+        .agg(F.sort_array(F.collect_list("key")).alias("keys"))
+        .select(F.to_json(picked))
+        .first()
+    )
+    bounds = F.sort_array(constant(json.loads(text), f"array<{keys.dtypes[0][1]}>"))
+    rows = rows.withColumn("_range", F.lit(0))
+    for bit in reversed(range((n_ranges - 1).bit_length())):
+        further = F.col("_range") + (1 << bit)
+        reached = F.when(key >= F.get(bounds, further - 1), further)
+        rows = rows.withColumn("_range", F.coalesce(reached, "_range"))
+    return rows
 
 
 def _slice_of(group: Sequence[str]) -> Column:
@@ -123,9 +166,9 @@ def _join_slices(rows: DataFrame, slices: DataFrame, group: Sequence[str]) -> Da
     return rows.join(broadcast_if_small(slices), _slice_of(group) == F.col("_slice"))
 
 
-def _slice_windows() -> tuple[WindowSpec, WindowSpec]:
+def _slice_windows(direction: Callable[[str], Column]) -> tuple[WindowSpec, WindowSpec]:
     """A group's earlier slices and all its slices: at most one row per shuffle partition."""
-    slices = Window.partitionBy("_slice.group").orderBy("_slice.range")
+    slices = Window.partitionBy("_slice.group").orderBy(direction("_slice.range"))
     return (
         slices.rowsBetween(Window.unboundedPreceding, -1),
         slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),

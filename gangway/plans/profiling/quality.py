@@ -26,6 +26,7 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 _QUANTILE_ACCURACY = 2_000
 # Distinct counts are exact up to 2^14 and have a standard error of 0.8% beyond.
 _SKETCH_SIZE_LOG2 = 14
+_SKETCH_MERGERS = 512
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,20 +88,23 @@ def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each text column's number of distinct values, to see which can be encoded.
 
     A theta sketch keeps a column's smallest hashes, so repeats and row order do not affect it.
+    The tasks' sketches are merged in two levels, so that no task merges them all.
     """
-
-    def counts(name: str) -> Column:
+    partial_sums, totals = [], []
+    for name in TEXT_COLUMNS:
         # The sketch skips empty text, which is a value here, so it is given hashes instead.
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        estimate = F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _SKETCH_SIZE_LOG2))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_values"),
-            estimate.alias("n_distinct"),
-        )
-
-    passengers = read_table(spark, data_dir, "passengers")
-    return passengers.agg(F.array(*map(counts, TEXT_COLUMNS)).alias("all")).select(F.inline("all"))
+        sketch = F.theta_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_SIZE_LOG2)
+        partial_sums += [F.count(name).alias(f"n_{name}"), sketch.alias(name)]
+        estimate = F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_SIZE_LOG2))
+        totals.append(F.struct(F.lit(name), F.zeroifnull(F.sum(f"n_{name}")), estimate))
+    return (
+        read_table(spark, data_dir, "passengers")
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(*partial_sums)
+        .agg(F.array(*totals).alias("totals"))
+        .select(F.inline("totals").alias("column_name", "n_values", "n_distinct"))
+    )
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def test_running_totals_equal_those_of_a_window(skewed, either_join):
         "running_amount": F.sum("amount").over(whole.orderBy(F.desc("id"))),
         "total_amount": F.sum("amount").over(whole),
     })
-    assert_same(ordering.with_running_totals(skewed, ["key"], [F.desc("id")], ["amount"]), expected)
+    totals = ordering.with_running_totals(skewed, ["key"], ["id"], ["amount"], descending=True)
+    assert_same(totals, expected)
 
 
 def test_running_totals_share_a_hot_group_among_tasks(skewed):
@@ -100,6 +101,21 @@ def test_salted_join_evens_out_hot_and_null_keys(skewed, no_automatic_broadcast)
     assert shares.max() < 0.25
 
 
+def test_grid_join_evens_out_a_key_that_is_hot_on_both_sides(spark, no_automatic_broadcast):
+    left = spark.range(900).selectExpr("id AS a", "if(id % 3 = 0, 0, id) AS key")
+    right = spark.range(600).selectExpr("id AS b", "if(id % 3 = 0, 0, id) AS key")
+    joined = joins.grid_join(left, right, "key").withColumn("task", F.spark_partition_id())
+    assert_same(joined, left.join(right, "key"))
+    assert joined.toPandas().task.value_counts(normalize=True).max() < 0.3
+
+
+def test_equal_rows_are_numbered_without_gaps(skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "_COPIES_PER_RUN", 999)
+    number = F.row_number().over(Window.partitionBy("key").orderBy("id")).cast("bigint") - 1
+    expected = skewed.select("key", number.alias("occurrence"))
+    assert_same(ordering.with_occurrence(skewed.select("key")), expected)
+
+
 def test_details_are_fetched_for_a_report_of_any_size(spark, skewed, either_join):
     report = spark.range(19_990, 20_010).unionAll(spark.range(19_995, 19_997))
     assert_same(joins.fetch_details(report, skewed, "id"), report.join(skewed, "id", "left"))
@@ -107,7 +123,7 @@ def test_details_are_fetched_for_a_report_of_any_size(spark, skewed, either_join
 
 def test_few_but_bulky_rows_are_not_broadcast(spark, monkeypatch):
     bulky = spark.range(3).select(F.repeat(F.lit("x"), 1_000).alias("text"))
-    assert joins.copy_if_small(bulky) is not None
+    assert joins.copy_if_small(bulky).collect() == bulky.collect()
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2_000)
     assert joins.copy_if_small(bulky) is None
 
