@@ -8,6 +8,7 @@ for the next pass. Four or five passes reach the maximum-likelihood fit.
 Categorical columns are grouping keys rather than 0/1 columns. The work per row therefore does not
 grow with the number of categories, and the first pass learns the encoding as a by-product. Sums
 are combined before the shuffle, so it does not matter how the rows are shared among the models.
+Where the categories are many, the column with the most is solved in Spark (see ``elimination``).
 """
 
 from collections import defaultdict
@@ -16,15 +17,35 @@ from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.operators.logistic import Design, LogisticModel, with_group_margin, with_margin
-from gangway.operators.newton import EXACT_COEFFICIENTS, Fit, NewtonSearch, Precision
+from gangway.functions.constants import constant_table
+from gangway.operators.elimination import WideColumn
+from gangway.operators.joins import broadcast_if_small, collect_if_small
+from gangway.operators.logistic import (
+    Design,
+    LogisticModel,
+    with_margin,
+    with_unchecked_margin,
+    with_value_per_key,
+)
+from gangway.operators.newton import (
+    EXACT_COEFFICIENTS,
+    EXACT_STANDARD_ERRORS,
+    SATURATION,
+    Cell,
+    Fit,
+    NewtonSearch,
+    Precision,
+)
 from gangway.operators.partitioning import cached
 
-# A cell is one model's rows with one combination of categories. Each yields a row of sums.
-MAX_CELLS = 200_000
+# A cell is one model's rows with one combination of categories. Beyond this many cells in all, or
+# values of a column in one model, the widest column is solved in Spark. The fit is the same.
+MAX_LOCAL_CELLS = 10_000
+MAX_LOCAL_CATEGORIES = 100
 
 _ROUGH = Precision(mean_loss=1e-3)
 
@@ -68,7 +89,8 @@ def fit_subsets(
     if design.penalty:
         return fit_by_group(subsets, by, design)
     rough = _fit(whole.withColumn("_group", F.lit(0)), "_group", design, _ROUGH).get(0)
-    return _fit(subsets, by, design, EXACT_COEFFICIENTS, start=rough and rough.model)
+    start = rough.model if rough and not rough.model.table else None
+    return _fit(subsets, by, design, EXACT_COEFFICIENTS, start=start)
 
 
 def fit_designs(
@@ -78,6 +100,10 @@ def fit_designs(
     summed = reduce(lambda a, b: a.adding(b.numeric, b.categorical), designs.values())
     with cached(rows.select(*summed.columns)) as training:
         copies = training.withColumn("_design", F.explode(F.lit(list(designs))))
+        # A column that is null for a design does not split that design's cells.
+        for name in summed.categorical:
+            users = [key for key, design in designs.items() if name in design.categorical]
+            copies = copies.withColumn(name, F.when(F.col("_design").isin(users), F.col(name)))
         return _fit(copies, "_design", summed, precision, designs=designs)
 
 
@@ -86,6 +112,42 @@ def models_of(fits: Mapping[Hashable, Fit]) -> dict[Hashable, LogisticModel]:
     return {key: fit.model for key, fit in fits.items()}
 
 
+def term_table(spark: SparkSession, fits: Mapping[int, Fit]) -> DataFrame:
+    """One row for each free term of each fit, however many there are.
+
+    It has ``key``, ``term``, ``coefficient``, ``std_error``, ``n_rows`` and ``is_unique``. The
+    standard error is null without a unique fit.
+    """
+    about = "n_rows bigint, is_unique boolean"
+    listed = [
+        (key, term, coefficient, error, fit.n_rows, fit.is_unique)
+        for key, fit in sorted(fits.items())
+        for (term, coefficient), error in zip(
+            fit.model.terms().items(), fit.standard_errors().values()
+        )
+    ]
+    terms = constant_table(
+        spark, listed, f"key bigint, term string, coefficient double, std_error double, {about}"
+    )
+    owners = defaultdict(list)
+    for key, fit in fits.items():
+        if table := fit.model.table:
+            owners[table.rows, table.column].append((table.number, key, fit.n_rows, fit.is_unique))
+    for (effects, column), rows in owners.items():
+        models = broadcast_if_small(constant_table(spark, rows, f"number long, key long, {about}"))
+        terms = terms.union(
+            effects.where(~F.col("is_baseline")).join(models, "number").select(
+                "key",
+                F.concat(F.lit(f"{column}="), "category"),
+                "effect",
+                F.when(F.col("is_unique"), F.col("std_error")),
+                "n_rows",
+                "is_unique",
+            )
+        )
+    return terms
+
+
 def _fit(
     rows: DataFrame,
     by: str,
@@ -99,23 +161,69 @@ def _fit(
 
     The passes cover the features of ``summed``; ``designs`` may give each model fewer.
     """
-    sums = _likelihood_sums(summed)
+    designs = designs or defaultdict(lambda: summed)
     rows = _as_doubles(rows.where(F.isnotnull(by)), by, summed)
+    at_start = with_margin(rows, start) if start else rows.withColumn("margin", F.lit(0.0))
+    first = collect_if_small(_cells(at_start, by, summed, {}), MAX_LOCAL_CELLS)
+    if summed.categorical and (first is None or _has_many_values(first, by, summed)):
+        return _fit_wide(rows, by, summed, designs)
+    cells = _by_model(_cells(at_start, by, summed, {}).toArrow() if first is None else first, by)
 
-    at_start = with_margin(rows, start) if start else with_group_margin(rows, by, {})
-    searches = {}
-    for key, cells in _sum_cells(at_start, by, summed, sums).items():
-        design = designs[key] if designs else summed
-        searches[key] = NewtonSearch(design, summed, cells, precision, start, prior)
-
-    while trying := {key: s.model for key, s in searches.items() if s.result is None}:
-        scored = with_group_margin(rows, by, trying, drop_others=len(trying) < len(searches))
-        cells_by_model = _sum_cells(scored, by, summed, sums)
-        for key in trying:
-            searches[key].advance(cells_by_model[key])
+    searches = {
+        key: NewtonSearch(designs[key], summed, own, precision, start, prior)
+        for key, own in cells.items()
+    }
+    trying = searches
+    while trying:
+        for key, search in trying.items():
+            search.advance(cells[key])
+        if trying := _unfinished(searches):
+            cells = _by_model(_next_cells(rows, by, summed, trying).toArrow(), by)
     return {key: search.result for key, search in searches.items()}
 
 
+def _fit_wide(
+    rows: DataFrame, by: str, summed: Design, designs: Mapping[Hashable, Design]
+) -> dict[Hashable, Fit]:
+    """``_fit`` in which the cells and effects of the widest column stay in Spark."""
+    wide = WideColumn(rows, by, summed, designs)
+    narrow = summed.without(wide.name)
+    at_zero = {key: wide.attach(key, LogisticModel(0.0, {}, {})) for key in wide.keys}
+    at_start = with_unchecked_margin(rows, by, at_zero)
+    sums, eliminated = wide.eliminate(_cells(at_start, by, summed, {}))
+    cells = _by_model(sums, by)
+
+    searches = {
+        key: NewtonSearch(designs[key].without(wide.name), narrow, own, EXACT_STANDARD_ERRORS)
+        for key, own in cells.items()
+    }
+    trying = searches
+    while trying:
+        for key, search in trying.items():
+            search.advance(cells[key], eliminated[key])
+        wide.follow(trying)
+        if trying := _unfinished(searches):
+            sums, eliminated = wide.eliminate(_next_cells(rows, by, summed, trying, wide))
+            cells = _by_model(sums, by)
+    return wide.results(searches)
+
+
+def _unfinished(searches: Mapping[Hashable, NewtonSearch]) -> dict[Hashable, NewtonSearch]:
+    return {key: search for key, search in searches.items() if search.result is None}
+
+
+def _has_many_values(cells: pa.Table, by: str, design: Design) -> bool:
+    counts = cells.group_by(by).aggregate([(name, "count_distinct") for name in design.categorical])
+    return any(max(n.to_pylist(), default=0) > MAX_LOCAL_CATEGORIES for n in counts.drop(by))
+
+
+def _by_model(cells: pa.Table, by: str) -> dict[Hashable, list[Cell]]:
+    by_model = defaultdict(list)
+    for cell in cells.to_pylist():
+        by_model[cell[by]].append(cell)
+    return by_model
+
+
 def _as_doubles(rows: DataFrame, by: str, design: Design) -> DataFrame:
     """The label as ``_sign``. Unusable values become NaN, as a sum would silently skip null."""
     return rows.selectExpr(
@@ -125,47 +233,49 @@ def _as_doubles(rows: DataFrame, by: str, design: Design) -> DataFrame:
     )
 
 
-def _likelihood_sums(design: Design) -> list[Column]:
-    """The aggregates of one pass. ``information`` is the upper triangle, row by row."""
-    inputs = ["1D", *[f"`{name}`" for name in design.numeric]]
+def _next_cells(
+    rows: DataFrame,
+    by: str,
+    design: Design,
+    trying: Mapping[Hashable, NewtonSearch],
+    wide: WideColumn | None = None,
+) -> DataFrame:
+    """The cells of the models that are ``trying``, each at the coefficients that it asks for."""
+    models = {key: wide.attach(key, s.model) if wide else s.model for key, s in trying.items()}
+    units = {key: search.units for key, search in trying.items() if search.units}
+    return _cells(with_unchecked_margin(rows, by, models, "inner"), by, design, units)
+
+
+def _cells(
+    scored: DataFrame, by: str, design: Design, units: Mapping[Hashable, Mapping[str, float]]
+) -> DataFrame:
+    """One pass at the rows' ``margin``. ``information`` is the upper triangle, row by row."""
+    features = [f"`{name}`" for name in design.numeric]
+    inputs = ["1D", *features]
+    if units:
+        divisors = {key: [own.get(n, 1.0) for n in design.numeric] for key, own in units.items()}
+        scored = with_value_per_key(scored, by, "_units", divisors, "array<double>", design.numeric)
+        inputs[1:] = [f"({x} / coalesce(_units[{i}], 1D))" for i, x in enumerate(features)]
     arrays = {
-        "extent": [f"max(abs({x}))" for x in inputs],
+        "extent": [f"max(abs({x}) * _is_live)" for x in ("_sign", *features)],
         "gradient": [f"sum(_residual * {x})" for x in inputs],
         "information": [
             f"sum(_variance * {x} * {y})" for x, y in combinations_with_replacement(inputs, 2)
         ],
     }
-    return [
-        F.count("*").alias("n_rows"),
-        F.sum("_loss").alias("loss"),
-        *[F.expr(f"array({', '.join(parts)})").alias(name) for name, parts in arrays.items()],
-    ]
-
-
-def _sum_cells(
-    scored: DataFrame, by: str, design: Design, sums: list[Column]
-) -> dict[Hashable, list[Row]]:
-    """One pass: each model's cells at the rows' ``margin``, or at zero where there is none yet."""
-    cells = (
+    sums = ["count(*) AS n_rows", "sum(_loss) AS loss", "min(_agreement) AS worst"]
+    sums += [f"array({', '.join(parts)}) AS {name}" for name, parts in arrays.items()]
+    return (
         scored.selectExpr(
             "*",
             "_sign * coalesce(margin, 0D) AS _agreement",
+            f"if(_agreement >= {SATURATION}, 0D, 1D) AS _is_live",
             # The odds of the less likely label neither overflow nor lose digits.
-            "exp(-abs(_agreement)) AS _odds",
+            "exp(-abs(_agreement)) * _is_live AS _odds",
             "greatest(-_agreement, 0D) + log1p(_odds) AS _loss",
             "_sign * if(_agreement > 0, _odds, 1D) / (1 + _odds) AS _residual",
             "_odds / ((1 + _odds) * (1 + _odds)) AS _variance",
         )
         .groupBy(by, *design.categorical)
-        .agg(*sums)
-        .take(MAX_CELLS + 1)
+        .agg(*map(F.expr, sums))
     )
-    if len(cells) > MAX_CELLS:
-        raise ValueError(
-            f"more than {MAX_CELLS} combinations of model and {design.categorical}: "
-            "fit fewer models at a time or merge rare categories"
-        )
-    by_model = defaultdict(list)
-    for cell in cells:
-        by_model[cell[by]].append(cell)
-    return by_model

@@ -6,16 +6,20 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.functions.constants import constant_map
+from gangway.functions.constants import constant, constant_map, constant_table
 from gangway.functions.metrics import predicted_label, sigmoid
 from gangway.functions.missing import all_finite
+from gangway.operators.joins import lookup_join
 
 INTERCEPT = "intercept"
 
 # A constant map is searched from its start, so beyond this many models a hash join is faster.
 MAX_INLINE_MODELS = 64
 
-_MODEL_TYPE = "struct<intercept: double, slopes: array<double>, effects: array<map<string,double>>>"
+_MODEL_TYPE = """struct<
+    intercept: double, slopes: array<double>, effects: array<map<string, double>>,
+    numbers: array<bigint>
+>"""
 
 
 @dataclass(frozen=True)
@@ -56,20 +60,35 @@ class Design:
         )
 
 
+@dataclass(frozen=True)
+class EffectTable:
+    """The effects of a ``column`` with too many values to list, which stay in Spark.
+
+    ``rows`` has ``number``, ``category``, ``effect``, ``std_error`` and ``is_baseline``. Models
+    that were fitted together share it, each under its own ``number``.
+    """
+
+    column: str
+    rows: DataFrame
+    number: int
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """A category encoding together with the coefficients that were fitted on it.
 
     ``slopes`` are log-odds per unscaled unit. ``effects`` lists, for each categorical column, the
     values seen in training from most to least frequent. The last is the baseline, with effect 0.
+    One column may have its effects in a ``table`` instead.
     """
 
     intercept: float
     slopes: dict[str, float]
     effects: dict[str, dict[str, float]]
+    table: EffectTable | None = None
 
     def terms(self) -> dict[str, float]:
-        """The free coefficients by name: the intercept, ``column=value`` terms, then slopes."""
+        """The listed coefficients by name: the intercept, ``column=value`` terms, then slopes."""
         categories = {
             f"{column}={value}": effect
             for column, effects in self.effects.items()
@@ -82,26 +101,36 @@ def with_margin(rows: DataFrame, model: LogisticModel | None) -> DataFrame:
     """Add ``margin``, the log-odds of label 1.
 
     It is null for a row with a null, NaN or infinite feature or a category unseen in training,
-    and for every row if there is no model. Streams can be scored as well.
+    and for every row if there is no model.
     """
     models = {} if model is None else {0: model}
     return with_group_margin(rows.withColumn("_only", F.lit(0)), "_only", models).drop("_only")
 
 
 def with_group_margin(
-    rows: DataFrame, by: str, models: Mapping[Hashable, LogisticModel], drop_others: bool = False
+    rows: DataFrame, by: str, models: Mapping[Hashable, LogisticModel]
 ) -> DataFrame:
-    """Like ``with_margin``, but each row is scored by the model that its ``by`` column names.
+    """Like ``with_margin``, but each row is scored by the model that its ``by`` column names."""
+    finite = F.expr("if(abs(margin) < double('inf'), margin, NULL)")
+    return with_unchecked_margin(rows, by, models).withColumn("margin", finite)
 
-    ``drop_others`` leaves out the rows for which there is no model.
-    """
+
+def with_unchecked_margin(
+    rows: DataFrame, by: str, models: Mapping[Hashable, LogisticModel], how: str = "left"
+) -> DataFrame:
+    """Add a ``margin`` that may be infinite or NaN. ``inner`` leaves out rows without a model."""
     numeric = sorted({name for model in models.values() for name in model.slopes})
     categorical = sorted({name for model in models.values() for name in model.effects})
+    tables = {model.table.rows: model.table.column for model in models.values() if model.table}
     coefficients = {
         key: {
             "intercept": model.intercept,
             "slopes": [model.slopes.get(name) for name in numeric],
             "effects": [model.effects.get(name) for name in categorical],
+            "numbers": [
+                model.table.number if model.table and model.table.rows is table else None
+                for table in tables
+            ],
         }
         for key, model in models.items()
     }
@@ -113,13 +142,41 @@ def with_group_margin(
         f"if(_model.effects[{i}] IS NULL, 0D, try_element_at(_model.effects[{i}], `{name}`))"
         for i, name in enumerate(categorical)
     ]
-    total = " + ".join(["_model.intercept", *terms])
-    matched = _with_coefficients(rows.drop("margin"), by, coefficients)
-    if drop_others:
-        matched = matched.where(F.isnotnull("_model"))
-    return matched.selectExpr(
-        "*", f"{total} AS _sum", "if(abs(_sum) < double('inf'), _sum, NULL) AS margin"
-    ).drop("_model", "_sum")
+    matched = with_value_per_key(rows, by, "_model", coefficients, _MODEL_TYPE, numeric, how)
+    scored = matched.withColumn("margin", F.expr(" + ".join(["_model.intercept", *terms])))
+    for i, (table, column) in enumerate(tables.items()):
+        number = F.col("_model.numbers")[i]
+        keyed = scored.withColumn("_key", F.concat(number.cast("string"), F.lit(":"), column))
+        effects = table.selectExpr("concat(number, ':', category) AS _key", "effect AS _effect")
+        joined = lookup_join(keyed, effects, "_key", [by, *numeric], "left")
+        effect = F.when(number.isNull(), 0.0).otherwise(F.col("_effect"))
+        scored = joined.withColumn("margin", F.col("margin") + effect).select(*scored.columns)
+    return scored.drop("_model")
+
+
+def with_value_per_key(
+    rows: DataFrame,
+    by: str,
+    name: str,
+    values: Mapping[Hashable, dict | list],
+    data_type: str,
+    row_key: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Add the one of ``values`` that ``by`` names: from a constant if they are few, else joined."""
+    key_type = rows.schema[by].dataType.simpleString()
+    if len(values) > MAX_INLINE_MODELS:
+        schema = f"`{by}` {key_type}, {name} {data_type}"
+        table = constant_table(rows.sparkSession, values.items(), schema)
+        return lookup_join(rows, table, by, [by, *row_key], how)
+    places = range(MAX_INLINE_MODELS + 1)
+    if key_type in ("int", "bigint") and all(key in places for key in values):
+        lookup = constant([values.get(key) for key in places], f"array<{data_type}>")
+        value = F.get(lookup, F.col(by).try_cast("int"))
+    else:
+        value = F.try_element_at(constant_map(values, key_type, data_type), by)
+    matched = rows.withColumn(name, value)
+    return matched.where(F.isnotnull(name)) if how == "inner" else matched
 
 
 def with_predictions(scored: DataFrame) -> DataFrame:
@@ -137,12 +194,3 @@ def scoring_status(scored: DataFrame, design: Design) -> Column:
         .when(F.isnull("margin"), "unseen_" + "_or_".join(design.categorical))
         .otherwise("scored")
     )
-
-
-def _with_coefficients(rows: DataFrame, by: str, models: Mapping[Hashable, dict]) -> DataFrame:
-    """Add ``_model``. Fitting checks the number of models and categories, which bounds the map."""
-    lookup = constant_map(models, rows.schema[by].dataType.simpleString(), _MODEL_TYPE)
-    if len(models) <= MAX_INLINE_MODELS:
-        return rows.withColumn("_model", F.try_element_at(lookup, by))
-    table = rows.sparkSession.tvf.explode(lookup).toDF(by, "_model")
-    return rows.join(F.broadcast(table), by, "left")

@@ -1,13 +1,15 @@
 """MLlib pipelines, for tree models and for serving tools that expect a ``PipelineModel``.
 
-Each pipeline starts with a ``StringIndexer`` over the design's categorical columns.
+Each pipeline starts with an index of the design's categorical columns. An MLlib model holds its
+categories in memory, so beyond the ``MAX_INDEXED`` most frequent, a column's values share one
+further index. Every row still trains the model.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,13 @@ from pyspark.sql import functions as F
 from gangway.functions.draws import DEFAULT_SEED
 from gangway.functions.metrics import predicted_label
 from gangway.functions.missing import all_finite
+from gangway.operators.encoding import most_frequent_first
+from gangway.operators.joins import lookup_join
 from gangway.operators.logistic import Design
 from gangway.operators.partitioning import cached
 
+MAX_INDEXED = 255
+
 _NUMERIC_BINS = 64
 
 
@@ -78,11 +84,11 @@ def fit_forest(
 
 
 def with_pipeline_predictions(
-    rows: DataFrame, model: PipelineModel | None, design: Design
+    rows: DataFrame, model: PipelineModel | None, design: Design, training: DataFrame
 ) -> DataFrame:
     """Add ``probability`` and ``prediction``.
 
-    Both are null for a row with a missing feature or a category unseen in training.
+    Both are null for a row with a missing feature or a category that ``training`` lacks.
     """
     if model is None:
         nothing = F.lit(None).cast("double")
@@ -90,11 +96,17 @@ def with_pipeline_predictions(
 
     # The stages raise on such a row, so they are shown harmless values and the answer is dropped.
     scorable, harmless = all_finite(rows, design.features), dict.fromkeys(design.numeric, 0)
+    inputs = rows.select(F.struct("*").alias("row"), *design.features)
     for name, categories in zip(design.categorical, model.stages[0].labelsArray):
-        scorable &= F.col(name).isin(list(categories))
+        if len(categories) < MAX_INDEXED:
+            scorable &= F.col(name).isin(list(categories))
+        else:
+            seen = training.select(name, F.lit(True).alias(f"{name}_seen")).distinct()
+            inputs = lookup_join(inputs, seen, name, design.features, "left")
+            scorable &= F.isnotnull(f"{name}_seen")
         harmless[name] = categories[0]
-    inputs = rows.select(
-        F.struct("*").alias("row"),
+    inputs = inputs.select(
+        "row",
         scorable.alias("scorable"),
         *[F.when(scorable, F.col(n)).otherwise(value).alias(n) for n, value in harmless.items()],
     )
@@ -107,14 +119,24 @@ def with_pipeline_predictions(
 def _fit(
     rows: DataFrame, design: Design, later_stages: Callable[[dict[str, int]], list]
 ) -> PipelineModel | None:
-    """Fit the indexer, then the stages that suit its category counts, on one cached copy."""
-    indexer = StringIndexer(
-        inputCols=list(design.categorical),
-        outputCols=[f"{name}_index" for name in design.categorical],
-    )
+    """Make the index, then fit the stages that suit its category counts, on one cached copy."""
     with cached(rows.select(*design.columns)) as training:
-        if training.count() == 0:
+        labels = [_most_frequent(training, name) for name in design.categorical]
+        if not all(labels):
             return None
-        index = indexer.fit(training)
-        n_categories = dict(zip(design.categorical, map(len, index.labelsArray)))
-        return Pipeline(stages=[index, *later_stages(n_categories)]).fit(training)
+        is_pooled = max(map(len, labels)) > MAX_INDEXED
+        index = StringIndexerModel.from_arrays_of_labels(
+            [values[:MAX_INDEXED] for values in labels],
+            list(design.categorical),
+            [f"{name}_index" for name in design.categorical],
+            handleInvalid="keep" if is_pooled else "error",
+        )
+        sizes = [len(values[:MAX_INDEXED]) + is_pooled for values in labels]
+        stages = later_stages(dict(zip(design.categorical, sizes)))
+        return Pipeline(stages=[index, *stages]).fit(training)
+
+
+def _most_frequent(rows: DataFrame, column: str) -> list[str]:
+    """The column's values in the order of the index, up to one more than it takes."""
+    counts = rows.groupBy(F.col(column).alias("category")).agg(F.count("*").alias("n_rows"))
+    return [row.category for row in counts.orderBy(*most_frequent_first()).take(MAX_INDEXED + 1)]

@@ -1,32 +1,46 @@
-"""The step between two passes of a logistic fit: from Spark's sums to better coefficients."""
+"""The step between two passes of a logistic fit: from Spark's sums to better coefficients.
+
+One extreme value can hold nearly all of a column's information, so that steps gain next to nothing
+far from the optimum. A small gain therefore never ends a search while margins still move. Such a
+row is pushed on until it is fitted beyond doubt, and from then on it is left out of the sums.
+"""
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 import numpy as np
-from pyspark.sql import Row
 
 from gangway.operators.logistic import Design, LogisticModel
 
 MAX_PASSES = 100
-MAX_TERMS = 1_000
+
+# A row whose margin agrees with its label by this much is saturated: its loss is below rounding.
+SATURATION = 36.0
+
+# In ``Eliminated.products``, this stands for the gradient.
+GRADIENT = ""
 
 # Directions in which the scaled information is smaller than this count as undetermined.
 _RANK_CUTOFF = 1e-12
-# Steps that hardly shrink, yet gain less log-likelihood than this, are chasing infinity.
-_NEGLIGIBLE_GAIN = 1e-12
-# A relative rise of the objective below this is noise from summing, not an overshoot.
+# A rise of the objective below this share is noise from summing, not an overshoot.
 _SUMMING_NOISE = 1e-10
-# How many steps are taken at once towards infinity.
-_LEAP = 12
+# A term that moves no margin by more than this makes no difference to those rows.
+_INVISIBLE = 1e-8
+# Products are formed in new units once a column's extent is this far from its unit.
+_UNIT_RANGE = 1e100
+
+# The sums of one model's rows with one combination of categories.
+Cell = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class Precision:
-    """A fit ends once a step moves no margin by ``margin`` or gains under ``mean_loss`` a row.
+    """A fit ends once a step moves no margin by ``margin``.
 
-    The last step is still taken, and it leaves an error of about the square of ``margin``.
+    It also ends once a short step gains under ``mean_loss`` a row. The last step is still taken,
+    and it leaves an error of about its square.
     """
 
     margin: float = 1e-3
@@ -46,7 +60,8 @@ class Fit:
     separable, as far as doubles can tell. The model then approaches the lowest loss, but some
     of its coefficients mean nothing. It is also false if the passes ran out.
 
-    ``information`` is ordered like ``model.terms()``. Losses are means, without the penalty.
+    ``information`` and ``errors`` are ordered like ``model.terms()``. Losses are means, without
+    the penalty.
     """
 
     model: LogisticModel
@@ -54,20 +69,47 @@ class Fit:
     log_loss: float
     is_unique: bool
     information: np.ndarray
+    errors: tuple[float, ...]
     loss_by_pass: tuple[float, ...]
 
     def standard_errors(self) -> dict[str, float | None]:
         """The standard error of each term; None without a unique fit."""
-        if not self.is_unique:
-            return dict.fromkeys(self.model.terms())
-        variances = np.diag(np.linalg.inv(self.information))
-        return dict(zip(self.model.terms(), np.sqrt(variances).tolist()))
+        terms = self.model.terms()
+        return dict(zip(terms, self.errors)) if self.is_unique else dict.fromkeys(terms)
+
+
+@dataclass(frozen=True)
+class Eliminated:
+    """What a search needs to know of the categories that are solved in Spark.
+
+    ``products`` is their part of the Schur complement, by pair of term names.
+    """
+
+    penalty: float = 0.0
+    longest_step: float = 0.0
+    is_determined: bool = True
+    products: Mapping[tuple[str, str], float] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class _Point:
+    """The objective near some coefficients. Derivatives are per unit of the search."""
+
+    coefficients: np.ndarray
+    objective: float
+    loss: float
+    slope: np.ndarray
+    curvature: np.ndarray
+    scale: np.ndarray
+    extent: np.ndarray
+    eliminated: Eliminated
 
 
 class NewtonSearch:
     """One model's progress. Pass ``advance`` its cells at ``model`` until ``result`` is set.
 
-    ``summed`` is the design whose features the cells cover; it includes those of ``design``.
+    ``summed`` is the design whose features the cells cover; it includes those of ``design``. Each
+    feature is to be divided by its entry in ``units`` before products are summed.
     The first cells are summed at ``start``, or at zero without one, as a penalty requires.
     ``prior`` is the information with which earlier rows pull the coefficients towards ``start``.
     """
@@ -76,31 +118,31 @@ class NewtonSearch:
         self,
         design: Design,
         summed: Design,
-        cells: Sequence[Row],
+        cells: Sequence[Cell],
         precision: Precision,
         start: LogisticModel | None = None,
         prior: np.ndarray | None = None,
     ):
         self.result: Fit | None = None
+        # Whether the last pass gave a new best point, and how much of its step is being tried.
+        self.improved, self.share = False, 0.0
         self._design = design
         self._positions = [1 + summed.numeric.index(name) for name in design.numeric]
         self._categories = {name: _by_frequency(cells, name) for name in design.categorical}
-        self._n_rows = sum(cell.n_rows for cell in cells)
+        self._n_indicators = 1 + sum(len(values) - 1 for values in self._categories.values())
+        self._n_rows = sum(cell["n_rows"] for cell in cells)
         self._precision = precision
 
-        n_indicators = 1 + sum(len(values) - 1 for values in self._categories.values())
-        if n_indicators > MAX_TERMS:
-            raise ValueError(f"{design.categorical} have over {MAX_TERMS} values: merge rare ones")
-        extent = np.max([cell.extent for cell in cells], axis=0)
-        self._extent = np.concatenate([np.ones(n_indicators), extent[self._positions]])
-
-        self._anchor = self._coefficients(start) if start else np.zeros(len(self._extent))
-        self._pull = self._ridge(design.penalty, cells) if prior is None else prior
-        self._candidate = self._best = self._anchor
-        self._best_objective = np.inf
-        self._last_step, self._last_stretch = np.zeros_like(self._anchor), 1
+        if not np.isfinite([cell["extent"] for cell in cells]).all():
+            raise ValueError(f"{design.label} must be 0 or 1, and {design.numeric} must be finite")
+        self._whole_extent = self._extent(cells)
+        self._units = np.ones(len(self._whole_extent))
+        self._anchor = self._coefficients(start) if start else np.zeros(len(self._units))
+        self._pull, self._pull_units = prior, self._units
+        self._candidate, self._best = self._anchor, None
+        self._last_step = self._step = np.zeros(len(self._units))
+        self._leap, self._is_holding = SATURATION, False
         self._losses: list[float] = []
-        self.advance(cells)
 
     @property
     def model(self) -> LogisticModel:
@@ -113,44 +155,144 @@ class NewtonSearch:
         }
         return LogisticModel(intercept, dict(zip(self._design.numeric, values)), effects)
 
-    def advance(self, cells: Sequence[Row]) -> None:
-        """Take a Newton step, or go half way back if the last one overshot."""
-        if sum(cell.n_rows for cell in cells) != self._n_rows:
+    @property
+    def units(self) -> dict[str, float]:
+        """The features whose squares would overflow or vanish, each with its divisor."""
+        units = zip(self._design.numeric, self._units[self._n_indicators :].tolist())
+        return {name: unit for name, unit in units if unit != 1}
+
+    def move(self) -> dict[str, float]:
+        """By term, how far ``model`` lies from the best point so far, in ``units``."""
+        origin = self._best.coefficients if self._best else self._candidate
+        return dict(zip(self.model.terms(), ((self._candidate - origin) * self._units).tolist()))
+
+    def covariance(self) -> np.ndarray:
+        """The inverse curvature at the best point, in ``units``."""
+        return _invert(self._best.curvature, self._best.scale)[0]
+
+    def advance(self, cells: Sequence[Cell], eliminated: Eliminated = Eliminated()) -> None:
+        """Take a Newton step, or a shorter one if the last overshot."""
+        if sum(cell["n_rows"] for cell in cells) != self._n_rows:
             raise RuntimeError("the training rows changed between two passes of the fit")
-        loss, gradient, information = self._totals(cells)
+        loss, extent = sum(cell["loss"] for cell in cells), self._extent(cells)
         self._losses.append(loss / self._n_rows)
-        passes_left = MAX_PASSES - len(self._losses)
-        offset = self._candidate - self._anchor
-        objective = loss + offset @ self._pull @ offset / 2
-        if passes_left and objective > self._best_objective * (1 + _SUMMING_NOISE):
-            self._candidate = (self._candidate + self._best) / 2 if passes_left > 1 else self._best
-            return
-
-        slope, curvature = gradient - self._pull @ offset, information + self._pull
-        step, full_rank = _solve(curvature, slope)
-        gain = slope @ step
-        self._best, self._best_objective = self._candidate, objective
-
-        # With separable labels every step moves some margin by 1 or more, so a small step
-        # proves that a finite maximum exists.
-        settled = self._reach(step) < self._precision.margin
-        endless = gain < _NEGLIGIBLE_GAIN and self._reach(step) > self._reach(self._last_step) / 10
-        close_enough = gain < self._precision.mean_loss * self._n_rows
-        if not (settled or endless or close_enough):
-            if passes_left:
-                self._candidate = self._best + self._stretched(step, gain)
-                return
-            # No pass is left to check a further step, so the best point so far stands.
-            step = np.zeros_like(step)
-
-        self._candidate = self._best + step
-        final_loss = loss - gradient @ step + step @ information @ step / 2
+        self._whole_extent = np.maximum(self._whole_extent, extent)
+        objective = loss + self._penalty(self._candidate) + eliminated.penalty
+        drift = np.abs(np.log(np.where(extent > 0, extent, self._units)) - np.log(self._units))
+
+        self.improved = False
+        best = self._best
+        if best and not objective <= best.objective + _SUMMING_NOISE * max(best.objective, 1):
+            self._retreat(min(cell["worst"] for cell in cells))
+        elif drift.max() > np.log(_UNIT_RANGE):
+            self._units = np.where(drift > np.log(_UNIT_RANGE), extent, self._units)
+        else:
+            self._accept(cells, loss, objective, extent, eliminated)
+            self._step_from_best(np.full(len(extent), np.nan))
+        if self.result is None and len(self._losses) >= MAX_PASSES:
+            self._candidate, self.share = self._best.coefficients, 0.0
+            self._finish(self._best.loss, is_unique=False)
+
+    def _accept(
+        self,
+        cells: Sequence[Cell],
+        loss: float,
+        objective: float,
+        extent: np.ndarray,
+        eliminated: Eliminated,
+    ) -> None:
+        gradient, information = self._totals(cells)
+        if self._pull is None:
+            self._pull, self._pull_units = self._ridge(information), self._units
+        ratio = self._pull_units / self._units
+        pulled = self._pull @ ((self._candidate - self._anchor) * self._pull_units) * ratio
+        curvature = information + self._pull * ratio * ratio[:, None]
+
+        names = [*self.model.terms(), GRADIENT]
+        taken = np.array([[eliminated.products.get((a, b), 0.0) for b in names] for a in names])
+        self.improved = True
+        self._best = _Point(
+            self._candidate,
+            objective,
+            loss,
+            slope=gradient - pulled - taken[:-1, -1],
+            curvature=curvature - taken[:-1, :-1],
+            scale=np.sqrt(np.diag(curvature)),
+            extent=extent,
+            eliminated=eliminated,
+        )
+
+    def _step_from_best(self, targets: np.ndarray) -> None:
+        """Try the Newton step in which the terms with a target other than NaN go there."""
+        best, free = self._best, np.isnan(targets)
+        scaled = np.where(free, 0, targets - best.coefficients) * self._units
+        inverse, rank = _invert(best.curvature, best.scale * free)
+        scaled += inverse @ (best.slope - best.curvature @ scaled)
+        gain = best.slope @ scaled + best.eliminated.products.get((GRADIENT, GRADIENT), 0.0)
+        step = self._step = scaled / self._units
+        self._candidate, self.share = best.coefficients + step, 1.0
+        self._is_holding = not free.all()
+
+        reach = np.abs(step) @ best.extent + best.eliminated.longest_step
+        # The quadratic model holds for a short step only, and knows nothing of saturated rows.
+        is_small_gain = gain < self._precision.mean_loss * self._n_rows and reach < 0.5
+        shrinks = step * np.sign(best.coefficients) < -np.abs(best.coefficients) / 10
+        wakes_a_row = shrinks & (np.abs(step) * self._whole_extent > 1)
+        if (reach < self._precision.margin or is_small_gain) and not wakes_a_row.any():
+            penalty_change = self._penalty(self._candidate) - self._penalty(best.coefficients)
+            is_determined = rank == free.sum() and best.eliminated.is_determined
+            self._finish(best.loss - gain / 2 - penalty_change, is_determined)
+        elif best.objective < _SUMMING_NOISE:
+            self._candidate, self.share = best.coefficients, 0.0
+            self._finish(best.loss, is_unique=False)
+        elif not wakes_a_row.any():
+            self._candidate = best.coefficients + self._stretch(gain) * step
+
+    def _stretch(self, gain: float) -> np.ndarray | float:
+        """A factor for the step in the two cases where Newton's is known to fall short."""
+        step, change = np.abs(self._step), np.abs(self._step - self._last_step)
+        self._last_step = self._step
+        if not self._best.coefficients.any():
+            # From zero, the step is a least-squares fit. Divided by the share of variance that
+            # it leaves unexplained, it becomes the linear discriminant, which is much closer.
+            self.share = 1 / max(1 - gain / self._n_rows, 0.5)
+            return self.share
+        # A step that repeats the last one pushes some rows towards saturation, by 1 each pass.
+        repeats = change @ self._best.extent < step @ self._best.extent / 10
+        return np.where(repeats & (change < step / 2), self._leap, 1)
+
+    def _retreat(self, worst: float) -> None:
+        """Follow an overshoot, in which the ``worst`` row's margin agreed with its label least."""
+        start, move = self._best.coefficients, self._candidate - self._best.coefficients
+        # Saturated rows with extreme values forbid a slope to change its sign. It stops where they
+        # count again, or where it is invisible to all other rows if that comes first.
+        has_extremes = self._whole_extent / 100 > self._best.extent
+        crosses = has_extremes & (np.sign(self._candidate) * np.sign(start) < 0)
+        if crosses.any() and not self._is_holding:
+            targets = np.full(len(start), np.nan)
+            invisible = _INVISIBLE / self._best.extent[crosses]
+            awake = SATURATION / 2 / self._whole_extent[crosses]
+            size = np.minimum(np.maximum(invisible, awake), np.abs(start[crosses]))
+            targets[crosses] = np.sign(start[crosses]) * size
+            if (awake > invisible).any():
+                self._leap = max(self._leap / 4, 2)
+            self._step_from_best(targets)
+        elif np.abs(move) @ self._best.extent > 2 * np.abs(self._step) @ self._best.extent:
+            self._candidate, self._leap = start + self._step, max(self._leap / 2, 2)
+        else:
+            factor = min(1 / 2, SATURATION / 2 / min(max(-worst, 1), 1e300))
+            self._candidate, self.share = start + factor * move, factor * self.share
+
+    def _finish(self, loss: float, is_unique: bool) -> None:
+        with np.errstate(over="ignore"):
+            information = self._best.curvature * self._units * self._units[:, None]
         self.result = Fit(
             model=self.model,
             n_rows=self._n_rows,
-            log_loss=float(final_loss / self._n_rows),
-            is_unique=bool(settled and full_rank),
-            information=curvature,
+            log_loss=float(loss / self._n_rows),
+            is_unique=bool(is_unique),
+            information=information,
+            errors=tuple((np.sqrt(np.diag(self.covariance())) / self._units).tolist()),
             loss_by_pass=tuple(self._losses),
         )
 
@@ -163,73 +305,59 @@ class NewtonSearch:
             contrasts += [effects[category] - effects[baseline] for category in free]
         return np.array([intercept, *contrasts, *map(model.slopes.get, self._design.numeric)])
 
-    def _reach(self, step: np.ndarray) -> float:
-        """The most by which ``step`` can move the margin of any training row."""
-        return np.abs(step) @ self._extent
+    def _extent(self, cells: Sequence[Cell]) -> np.ndarray:
+        """The largest size of each term among the rows that are not saturated."""
+        extent = np.max([cell["extent"] for cell in cells], axis=0)
+        return np.concatenate([np.ones(self._n_indicators), extent[self._positions]])
 
-    def _stretched(self, step: np.ndarray, gain: float) -> np.ndarray:
-        """A longer step in the two cases where Newton's is known to fall short, to save passes."""
-        if not self._best.any():
-            # From zero, the step is a least-squares fit. Divided by the share of variance that
-            # it leaves unexplained, it becomes the linear discriminant, which is much closer.
-            stretch = 1 / max(1 - gain / self._n_rows, 0.5)
-        else:
-            # A step that repeats the last one is on its way to infinity. A plain step follows
-            # each leap, to bring back the coefficients that had already settled.
-            repeats = self._reach(step - self._last_step) < self._reach(step) / 5
-            stretch = _LEAP if repeats and self._last_stretch == 1 else 1
-        self._last_step, self._last_stretch = step, stretch
-        return stretch * step
-
-    def _totals(self, cells: Sequence[Row]) -> tuple[float, np.ndarray, np.ndarray]:
-        """The loss, gradient and information over all terms, put together from the cells."""
+    def _penalty(self, coefficients: np.ndarray) -> float:
+        if self._pull is None:
+            return 0.0
+        offset = (coefficients - self._anchor) * self._pull_units
+        return offset @ self._pull @ offset / 2
+
+    def _totals(self, cells: Sequence[Cell]) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient and information over all terms, put together from the cells."""
         free = [(name, value) for name, values in self._categories.items() for value in values[:-1]]
         flags = np.array([[1.0, *(cell[name] == value for name, value in free)] for cell in cells])
-        gradients = np.array([cell.gradient for cell in cells])
+        gradients = np.array([cell["gradient"] for cell in cells])
         width = gradients.shape[1]
         row, column = np.triu_indices(width)
         blocks = np.zeros((len(cells), width, width))
-        blocks[:, row, column] = blocks[:, column, row] = [cell.information for cell in cells]
-        if not np.isfinite(blocks).all():
-            raise ValueError(
-                f"{self._design.label} must be 0 or 1, and {self._design.numeric} must be "
-                "numbers with a finite square"
-            )
+        blocks[:, row, column] = blocks[:, column, row] = [cell["information"] for cell in cells]
 
         own = self._positions
         mixed = flags.T @ blocks[:, 0, own]
         information = np.block([
             [flags.T @ (flags * blocks[:, 0, :1]), mixed],
-            [mixed.T, blocks.sum(axis=0)[np.ix_(own, own)]],
+            [mixed.T, blocks[:, own][:, :, own].sum(axis=0)],
         ])
-        gradient = np.concatenate([flags.T @ gradients[:, 0], gradients.sum(axis=0)[own]])
-        return sum(cell.loss for cell in cells), gradient, information
+        gradient = np.concatenate([flags.T @ gradients[:, 0], gradients[:, own].sum(axis=0)])
+        return gradient, information
 
-    def _ridge(self, penalty: float, cells_at_zero: Sequence[Row]) -> np.ndarray:
+    def _ridge(self, information_at_zero: np.ndarray) -> np.ndarray:
         """The penalty's curvature, which weighs each term by its sample variance."""
         # At zero every row has variance 1/4, so the information holds the plain moments.
-        moments = 4 * self._totals(cells_at_zero)[2]
-        n = self._n_rows
+        moments, n = 4 * information_at_zero, self._n_rows
         variances = np.maximum(np.diag(moments) - moments[0] ** 2 / n, 0) / max(n - 1, 1)
         variances[0] = 0
-        return np.diag(n * penalty * variances)
+        return np.diag(n * self._design.penalty * variances)
 
 
-def _by_frequency(cells: Sequence[Row], column: str) -> list[str]:
+def _by_frequency(cells: Sequence[Cell], column: str) -> list[str]:
     """The column's values from most to least frequent, ties in code-point order."""
     counts = Counter()
     for cell in cells:
-        counts[cell[column]] += cell.n_rows
+        counts[cell[column]] += cell["n_rows"]
     if None in counts:
         raise ValueError(f"{column} must not be null in training rows")
     return sorted(counts, key=lambda value: (-counts[value], value))
 
 
-def _solve(curvature: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, bool]:
-    """A Newton step that stays short in undetermined directions, and whether there are none."""
-    scale = np.sqrt(np.diag(curvature))
-    scale[scale == 0] = 1
-    scaled = curvature / scale / scale[:, None]
-    damping = np.eye(len(slope)) * _RANK_CUTOFF / 10
-    step = np.linalg.solve(scaled + damping, slope / scale) / scale
-    return step, np.linalg.eigvalsh(scaled)[0] > _RANK_CUTOFF
+def _invert(curvature: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, int]:
+    """The inverse within the determined directions, and their number. Scale 0 leaves a term out."""
+    weights = np.divide(1, scale, out=np.zeros(len(scale)), where=scale > 0)
+    sizes, directions = np.linalg.eigh(curvature * weights * weights[:, None])
+    determined = sizes > _RANK_CUTOFF
+    halves = weights[:, None] * directions[:, determined] / np.sqrt(sizes[determined])
+    return halves @ halves.T, determined.sum()

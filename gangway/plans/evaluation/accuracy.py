@@ -94,7 +94,6 @@ def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     with cached(claimed) as rows:
         fits = fit_by_group(rows, MODEL, Design(LABEL, numeric=("claimed",)))
         loss = F.avg(margin_loss(F.col(LABEL), F.col("claimed")))
-        # One row per model, whose number the fit has just checked.
         loss_before = dict(rows.groupBy(MODEL).agg(loss).collect())
 
     corrections = []

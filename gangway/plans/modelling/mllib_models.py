@@ -36,13 +36,13 @@ def export_mllib_model(
     """
     folder = folder or scratch_folder(spark, "mllib-model")
     side = holdout_side(Draws(seed, "passenger_id"), weights)
-    sides = usable(read_table(spark, data_dir, "passengers")).withColumn("side", side)
+    sides = _usable_passengers(spark, data_dir).withColumn("side", side)
     train, test = (sides.where(F.col("side") == name) for name in (TRAIN, TEST))
     model = fit_logistic_pipeline(train, SURVIVAL_DESIGN, MODEL_INPUTS)
     if model is not None:
         with VersionedFolder(spark, folder).commit() as path:
             model.save(path)
-    return with_pipeline_predictions(test, model, SURVIVAL_DESIGN).select(
+    return with_pipeline_predictions(test, model, SURVIVAL_DESIGN, train).select(
         "passenger_id", LABEL, "probability", "prediction"
     )
 
@@ -52,9 +52,13 @@ def tree_challenger(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_S
 
     The forest learns from the passenger table and rates the usable rows of the trial data sets.
     """
-    training = usable(spread(read_table(spark, data_dir, "passengers"), "passenger_id"))
+    training = _usable_passengers(spark, data_dir)
     forest = fit_forest(training, SURVIVAL_DESIGN, seed=seed)
     trials = usable(read_table(spark, data_dir, "trial_passengers"))
-    return with_pipeline_predictions(trials, forest, SURVIVAL_DESIGN).select(
+    return with_pipeline_predictions(trials, forest, SURVIVAL_DESIGN, training).select(
         "trial", "passenger_id", LABEL, "probability"
     )
+
+
+def _usable_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable(spread(read_table(spark, data_dir, "passengers"), "passenger_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gangway.functions.constants import constant_table
-from gangway.operators.fitting import fit_by_group, fit_model
+from gangway.operators.fitting import fit_by_group, fit_model, term_table
 from gangway.operators.logistic import INTERCEPT
 from gangway.operators.newton import EXACT_COEFFICIENTS, EXACT_STANDARD_ERRORS, Fit, Precision
 from gangway.operators.ordering import latest_per_key
@@ -18,8 +18,6 @@ from gangway.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-_TERMS_SCHEMA = "term string, coefficient double, n_rows bigint"
-
 
 def fit_survival_model(
     passengers: DataFrame, precision: Precision = EXACT_COEFFICIENTS
@@ -35,9 +33,7 @@ def fit_survival_model(
 
 def coefficient_table(spark: SparkSession, fit: Fit | None) -> DataFrame:
     """``(term, coefficient, n_rows)``; the coefficients are null if nothing was learned."""
-    n_rows = fit.n_rows if fit else 0
-    rows = [(term, coefficient, n_rows) for term, coefficient in _terms(fit).items()]
-    return constant_table(spark, rows, _TERMS_SCHEMA)
+    return _terms(spark, fit).drop("std_error")
 
 
 def reported_outcomes(reports: DataFrame) -> DataFrame:
@@ -67,10 +63,7 @@ def fit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def coefficient_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which model inputs matter: each coefficient's standard error, z value and odds ratio."""
     fit = fit_survival_model(read_table(spark, data_dir, "passengers"), EXACT_STANDARD_ERRORS)
-    errors = fit.standard_errors() if fit else {}
-    rows = [(term, coefficient, errors.get(term)) for term, coefficient in _terms(fit).items()]
-    estimates = constant_table(spark, rows, "term string, coefficient double, std_error double")
-    return estimates.withColumns(
+    return _terms(spark, fit).drop("n_rows").withColumns(
         {"z_value": F.try_divide("coefficient", "std_error"), "odds_ratio": F.exp("coefficient")}
     )
 
@@ -99,12 +92,9 @@ def fit_per_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     trials = usable(read_table(spark, data_dir, "trial_passengers"))
     with cached(trials.select("trial", *SURVIVAL_DESIGN.columns)) as training:
         fits = fit_by_group(training, "trial", SURVIVAL_DESIGN)
-    rows = [
-        (trial, term, coefficient if fit.is_unique else None, fit.n_rows)
-        for trial, fit in sorted(fits.items())
-        for term, coefficient in fit.model.terms().items()
-    ]
-    return constant_table(spark, rows, f"trial bigint, {_TERMS_SCHEMA}")
+    coefficient = F.when(F.col("is_unique"), F.col("coefficient")).alias("coefficient")
+    trial = F.col("key").alias("trial")
+    return term_table(spark, fits).select(trial, "term", coefficient, "n_rows")
 
 
 def retrain_with_outcomes(
@@ -125,5 +115,9 @@ def retrain_with_outcomes(
     return coefficient_table(spark, fit)
 
 
-def _terms(fit: Fit | None) -> dict[str, float | None]:
-    return fit.model.terms() if fit else dict.fromkeys((INTERCEPT, *SURVIVAL_DESIGN.numeric))
+def _terms(spark: SparkSession, fit: Fit | None) -> DataFrame:
+    if fit:
+        return term_table(spark, {0: fit}).drop("key", "is_unique")
+    blanks = [(term, None, None, 0) for term in (INTERCEPT, *SURVIVAL_DESIGN.numeric)]
+    schema = "term string, coefficient double, std_error double, n_rows bigint"
+    return constant_table(spark, blanks, schema)

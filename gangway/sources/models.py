@@ -1,10 +1,11 @@
-"""Fitted models on storage: the encoding and the coefficients together in one Parquet row."""
+"""Fitted models on storage: one Parquet row, and beside it any effects too many to list."""
 
 import numpy as np
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from gangway.functions.constants import constant_table
-from gangway.operators.logistic import LogisticModel
+from gangway.operators.logistic import EffectTable, LogisticModel
 from gangway.operators.newton import Fit
 from gangway.sources.outputs import VersionedFolder, read_parquet
 
@@ -17,7 +18,9 @@ _SCHEMA = """
     log_loss double,
     is_unique boolean,
     information array<array<double>>,
-    loss_by_pass array<double>
+    errors array<double>,
+    loss_by_pass array<double>,
+    wide_column string
 """
 
 
@@ -25,23 +28,32 @@ def save_fit(spark: SparkSession, fit: Fit | None, folder: str, version: int | N
     """Make ``fit`` the current model in ``folder``. None records that nothing was learned."""
     rows = [] if fit is None else [_as_row(fit)]
     with VersionedFolder(spark, folder).commit(version) as path:
-        constant_table(spark, rows, _SCHEMA).write.parquet(path)
+        constant_table(spark, rows, _SCHEMA).write.parquet(f"{path}/fit")
+        if table := fit and fit.model.table:
+            own = table.rows.where(F.col("number") == table.number)
+            own.drop("number").write.parquet(f"{path}/effects")
 
 
 def load_fit(spark: SparkSession, folder: str) -> Fit | None:
     """What ``save_fit`` last stored in ``folder``."""
-    row = read_parquet(spark, [VersionedFolder(spark, folder).latest()], _SCHEMA).first()
+    path = VersionedFolder(spark, folder).latest()
+    row = read_parquet(spark, [f"{path}/fit"], _SCHEMA).first()
     if row is None:
         return None
     effects: dict[str, dict[str, float]] = {}
     for feature, category, effect in row.effects:
         effects.setdefault(feature, {})[category] = effect
+    table = None
+    if row.wide_column:
+        stored = spark.read.parquet(f"{path}/effects").withColumn("number", F.lit(0))
+        table = EffectTable(row.wide_column, stored, number=0)
     return Fit(
-        model=LogisticModel(row.intercept, dict(row.slopes), effects),
+        model=LogisticModel(row.intercept, dict(row.slopes), effects, table),
         n_rows=row.n_rows,
         log_loss=row.log_loss,
         is_unique=row.is_unique,
         information=np.array(row.information),
+        errors=tuple(row.errors),
         loss_by_pass=tuple(row.loss_by_pass),
     )
 
@@ -60,5 +72,7 @@ def _as_row(fit: Fit) -> tuple:
         fit.log_loss,
         fit.is_unique,
         fit.information.tolist(),
+        list(fit.errors),
         list(fit.loss_by_pass),
+        fit.model.table and fit.model.table.column,
     )

@@ -62,8 +62,10 @@ class DenseFit:
         return tuple(int(cell.sum()) for cell in cells)
 
 
-def dense_fit(rows: pd.DataFrame, numeric=NUMERIC, categorical=("sex",), penalty=0.0) -> DenseFit:
-    """Sixty damped Newton steps on the whole matrix."""
+def dense_fit(
+    rows: pd.DataFrame, numeric=NUMERIC, categorical=("sex",), penalty=0.0, n_steps=60, damping=0.5
+) -> DenseFit:
+    """Damped Newton steps on the whole matrix."""
     categories = {
         name: [value for _, value in sorted((-n, v) for v, n in rows[name].value_counts().items())]
         for name in categorical
@@ -73,10 +75,11 @@ def dense_fit(rows: pd.DataFrame, numeric=NUMERIC, categorical=("sex",), penalty
     x, y = matrix.to_numpy(), rows.survived.to_numpy()
     ridge = np.diag(len(x) * penalty * x.var(axis=0, ddof=1))
     beta = np.zeros(x.shape[1])
-    for _ in range(60):
+    for _ in range(n_steps):
         p = (1 + np.tanh(x @ beta / 2)) / 2
-        fit.covariance = np.linalg.pinv(x.T @ (x * (p * (1 - p))[:, None]) + ridge, rcond=1e-14)
-        beta += 0.5 * fit.covariance @ (x.T @ (y - p) - ridge @ beta)
+        information = x.T @ (x * (p * (1 - p))[:, None]) + ridge
+        fit.covariance = np.linalg.pinv(information, rcond=1e-14, hermitian=True)
+        beta += damping * fit.covariance @ (x.T @ (y - p) - ridge @ beta)
     fit.coefficients = pd.Series(beta, matrix.columns)
     return fit
 

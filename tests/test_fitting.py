@@ -34,8 +34,9 @@ def test_fit_agrees_with_the_mllib_pipeline(spark, sample):
 @pytest.mark.parametrize("learn", [fit_logistic_pipeline, fit_forest])
 def test_mllib_models_cope_with_one_sex_one_label_and_unscorable_rows(spark, tiny, learn):
     passengers = read_table(spark, tiny, "passengers")
-    model = learn(usable(passengers).where("sex = 'male' AND survived = 0"), SURVIVAL_DESIGN)
-    scored = with_pipeline_predictions(passengers, model, SURVIVAL_DESIGN).toPandas()
+    training = usable(passengers).where("sex = 'male' AND survived = 0")
+    model = learn(training, SURVIVAL_DESIGN)
+    scored = with_pipeline_predictions(passengers, model, SURVIVAL_DESIGN, training).toPandas()
     scorable = (scored.sex == "male") & scored[list(MODEL_INPUTS)].notna().all(axis=1)
     assert len(scored) == passengers.count()
     np.testing.assert_array_equal(scored.probability, np.where(scorable, 0, np.nan))
@@ -121,14 +122,6 @@ def test_the_baseline_is_the_rarest_category_and_last_among_ties(spark):
     assert list(model.terms()) == ["intercept", "c=b", "c=Ａ", "x"]
 
 
-@pytest.mark.parametrize(("module", "limit"), [(fitting, "MAX_CELLS"), (newton, "MAX_TERMS")])
-def test_too_many_categories_are_refused_rather_than_cut(spark, monkeypatch, module, limit):
-    monkeypatch.setattr(module, limit, 20)
-    rows = spark.range(50).selectExpr("int(id % 2) AS survived", "1D AS x", "string(id) AS c")
-    with pytest.raises(ValueError, match="rare"):
-        fitting.fit_model(rows, DESIGN)
-
-
 @pytest.mark.parametrize(
     ("column", "value"), [("x", math.nan), ("x", None), ("c", None), ("survived", 2)]
 )
