@@ -1,25 +1,25 @@
 """A stored table with one row per key that takes upserts batch by batch."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gangway.operators.ordering import latest_per_key
+from gangway.operators.partitioning import cached
 from gangway.sources.outputs import VersionedFolder, read_parquet
 
-# A snapshot is rewritten only for changes of at least this share of its size.
-_COMPACTION_SHARE = 0.1
+_ROWS_PER_BUCKET = 1_000_000
 
 
 class KeyedTable:
-    """A Parquet snapshot plus the batches of changes since, merged on reading.
+    """Parquet files in buckets by a hash of the key, such as ``bucket=3-of-64``.
 
-    An upsert writes only its own rows, so it costs as much as the batch, not the table. Every
-    ``compact_every`` batches the changes are folded into a new snapshot, if they are large enough
-    to be worth it. The row that is greatest by ``recency`` wins, so the order in which batches
-    come does not matter. Batches do not carry the ``kept`` columns, which stay as first stored.
+    An upsert writes new files for the buckets that its keys fall in, and no others. The table is
+    the newest files of each bucket, so reading it is a plain scan. The row that is greatest by
+    ``recency`` wins, so the order in which batches come does not matter. Batches do not carry the
+    ``kept`` columns, which stay as first stored.
     """
 
     def __init__(
@@ -30,53 +30,52 @@ class KeyedTable:
         key: Sequence[str],
         recency: Sequence[str],
         kept: Sequence[str] = (),
-        compact_every: int = 20,
+        min_buckets: int = 8,
     ):
-        self._schema = schema
-        self._key = list(key)
-        self._compact_every = compact_every
-        self._merge = partial(latest_per_key, key=key, recency=recency, kept=kept)
-        self._load = partial(read_parquet, spark, schema=schema)
-        # Snapshot n holds all the batches numbered below n.
-        self._snapshots = VersionedFolder(spark, f"{folder}/snapshots")
-        self._changes = VersionedFolder(spark, f"{folder}/changes")
+        self._spark, self._schema, self._writes = spark, schema, VersionedFolder(spark, folder)
+        self._key, self._recency, self._kept = list(key), recency, kept
+        self._min_buckets = min_buckets
 
     def start_from(self, rows: DataFrame) -> None:
-        """Store the table's first content, unless an earlier run has. Absent columns are null."""
-        if not self._snapshots.versions():
-            with self._snapshots.commit(0) as path:
-                rows.to(self._schema).write.parquet(path)
+        """Store the table's first content, unless an earlier run has. Absent columns are null.
+
+        Its size fixes the number of buckets.
+        """
+        if not self._writes.versions():
+            n_buckets = max(self._min_buckets, rows.count() // _ROWS_PER_BUCKET)
+            bucketed = self._with_bucket(rows.to(self._schema), n_buckets)
+            self._write(bucketed.repartitionById(n_buckets, "bucket"), n_buckets, number=0)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge in a batch. Batch ids rise, and one that was already applied changes nothing."""
-        if self._changes.has(batch_id):
+        if self._writes.has(batch_id + 1):
             # A stateful query must still compute a replayed batch to bring its state up to date.
             batch.write.format("noop").mode("append").save()
             return
-        with self._changes.commit(batch_id) as path:
-            self._merge(batch.to(self._schema)).write.parquet(path)
-        if (batch_id + 1) % self._compact_every == 0 and self._is_worth_compacting():
-            with self._snapshots.commit(batch_id + 1) as path:
-                self.read().write.parquet(path)
+        paths = self.live_paths()
+        n_buckets = int(min(paths).rpartition("-")[2]) if paths else self._min_buckets
+        latest = latest_per_key(batch.to(self._schema), self._key, self._recency, self._kept)
+        with cached(self._with_bucket(latest, n_buckets)) as changes:
+            touched = changes.select("bucket").distinct().collect()
+            names = {f"bucket={row.bucket}-of-{n_buckets}" for row in touched} & paths.keys()
+            stored = read_parquet(self._spark, map(paths.get, names), self._schema)
+            both = self._with_bucket(stored, n_buckets).union(changes)
+            by_bucket = both.repartitionById(n_buckets, "bucket")
+            merged = latest_per_key(by_bucket, ["bucket", *self._key], self._recency, self._kept)
+            self._write(merged, n_buckets, number=batch_id + 1)
 
     def read(self) -> DataFrame:
-        """The current content. Snapshot rows without a change pass through unmerged."""
-        snapshot, pending = self.live_paths()
-        stored = self._load(snapshot)
-        if not pending:
-            return stored
-        changes = self._load(pending)
-        contested = stored.join(changes, self._key, "left_semi").unionByName(changes)
-        return stored.join(changes, self._key, "left_anti").unionByName(self._merge(contested))
+        """The current content."""
+        return read_parquet(self._spark, self.live_paths().values(), self._schema)
+
+    def live_paths(self) -> dict[str, str]:
+        """The newest files of each bucket, by its name. Older ones may be expired."""
+        return self._writes.newest_parts()
 
-    def live_paths(self) -> tuple[list[str], list[str]]:
-        """The newest snapshot, if any, and the changes since. Older subfolders may be expired."""
-        snapshots = self._snapshots.versions()
-        newest = max(snapshots, default=0)
-        pending = [path for number, path in self._changes.versions().items() if number >= newest]
-        return [snapshots[newest]] if snapshots else [], pending
+    def _with_bucket(self, rows: DataFrame, n_buckets: int) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash(*self._key), F.lit(n_buckets)))
 
-    def _is_worth_compacting(self) -> bool:
-        snapshot, pending = self.live_paths()
-        enough = _COMPACTION_SHARE * self._snapshots.size_of(snapshot)
-        return self._changes.size_of(pending) >= enough
+    def _write(self, rows: DataFrame, n_buckets: int, number: int) -> None:
+        named = rows.withColumn("bucket", F.format_string(f"%d-of-{n_buckets}", "bucket"))
+        with self._writes.commit(number) as path:
+            named.write.partitionBy("bucket").parquet(path)

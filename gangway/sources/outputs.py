@@ -44,10 +44,13 @@ class VersionedFolder:
             raise FileNotFoundError(f"{self._path} holds no finished output")
         return versions[max(versions)]
 
-    def size_of(self, paths: Iterable[str]) -> int:
-        """The bytes that these writes take up."""
-        summaries = (self._files.getContentSummary(self._hadoop_path(path)) for path in paths)
-        return sum(summary.getLength() for summary in summaries)
+    def newest_parts(self) -> dict[str, str]:
+        """For each partition folder's name, its path in the last committed write that has it."""
+        order = {path.rpartition("/")[2]: number for number, path in self.versions().items()}
+        found = self._files.globStatus(self._hadoop_path(f"{self._path}/v*-*/*=*")) or ()
+        parts = [status.getPath().toString().split("/")[-2:] for status in found]
+        committed = sorted((order[write], write, name) for write, name in parts if write in order)
+        return {name: f"{self._path}/{write}/{name}" for _, write, name in committed}
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
@@ -85,6 +88,12 @@ def replace_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     return read_parquet(rows.sparkSession, [path], rows.schema)
 
 
+def current_path(spark: SparkSession, path: str) -> str:
+    """Where the current output in the folder ``path`` lies; any other path is returned as it is."""
+    versions = VersionedFolder(spark, path).versions()
+    return versions[max(versions)] if versions else path
+
+
 def current_table(spark: SparkSession, folder: str) -> DataFrame:
     """What ``replace_table`` last wrote to ``folder``."""
     return spark.read.parquet(VersionedFolder(spark, folder).latest())

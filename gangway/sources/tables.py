@@ -31,18 +31,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def arrived_so_far(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The rows that ``stream_table`` would start with; none if the folder is still empty."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
     """A table as a stream with its declared schema. Files that are added to it are new rows.
 
-    A backlog is worked off in batches sized to the cluster, which also bounds what a frequent
-    key can bring to one task in one batch.
+    A backlog is worked off in batches of ``files_per_batch``, or else sized to the cluster.
     """
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a single file only when a pattern names it.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

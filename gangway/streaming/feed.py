@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gangway.operators.partitioning import cached
 from gangway.passengers import FEED_RECENCY, MODEL_INPUTS, UNLABELLED_COLUMNS, prepare
 from gangway.plans.modelling.scoring import predict_survival
 from gangway.plans.modelling.training import fit_survival_model
@@ -12,11 +13,10 @@ from gangway.sources.models import load_fit, save_fit
 from gangway.sources.outputs import VersionedFolder
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import SCHEMAS, read_table, stream_table
-from gangway.streaming.hot_keys import feed_stream
-from gangway.streaming.lateness import without_replays
-from gangway.streaming.runner import append_to_table, appended_rows, for_each_batch
+from gangway.streaming.runner import BatchLog, for_each_batch
 
 _IDS = ("record_id", "passenger_id")
+_PREDICTIONS_SCHEMA = "record_id bigint, passenger_id bigint, probability double, prediction int"
 _REGISTER_SCHEMA = f"{SCHEMAS['passengers']}, record_id bigint, recorded_at timestamp"
 
 
@@ -33,55 +33,46 @@ def passenger_register(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def stream_prepare_feed(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    every: str | None = None,
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Drop replayed and incomplete records, derive the five features and append them to a table."""
-    folder = folder or scratch_folder(spark, "prepared-feed")
-    feed = feed_stream(spark, data_dir, folder)
-    complete = prepare(feed, UNLABELLED_COLUMNS, carry=[*_IDS, "received_at"])
-    prepared = _first_arrivals(complete, max_lateness)
-    append_to_table(prepared, folder, every).awaitTermination()
-    return appended_rows(prepared, folder)
+    log = BatchLog(spark, folder or scratch_folder(spark, "prepared-feed"))
+
+    def write(batch: DataFrame, path: str) -> None:
+        log.first_arrivals(batch, "record_id", "prepared").write.parquet(f"{path}/prepared")
+
+    feed = stream_table(spark, data_dir, "passenger_feed")
+    prepared = prepare(feed, UNLABELLED_COLUMNS, carry=_IDS)
+    log.start(prepared, write, every).awaitTermination()
+    return log.read_all(prepared.schema, "prepared")
 
 
 def stream_score_feed(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    every: str | None = None,
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Score arriving records with a saved model and return the predictions.
 
-    The model is fitted on the first run and kept in ``<folder>/model``. The output has the two
-    partitions ``outcome=predicted`` and ``outcome=quarantined``, which are committed together;
-    the second holds the records that cannot be scored, with their inputs and the ``reason``.
+    The model is fitted on the first run and kept in ``<folder>/model``. Each batch appends to the
+    tables ``predictions`` and ``quarantine`` in one commit; the second holds the records that
+    cannot be scored, with their inputs and the ``reason``.
     """
     folder = folder or scratch_folder(spark, "scored-feed")
     model_folder = f"{folder}/model"
     if not VersionedFolder(spark, model_folder).versions():
         save_fit(spark, fit_survival_model(read_table(spark, data_dir, "passengers")), model_folder)
+    fit, log = load_fit(spark, model_folder), BatchLog(spark, folder)
 
-    feed = feed_stream(spark, data_dir, folder)
-    records = _first_arrivals(feed.select(*_IDS, *MODEL_INPUTS, "received_at"), max_lateness)
-    held_back = F.col("status") != "scored"
-    scored = predict_survival(records, load_fit(spark, model_folder)).select(
-        *_IDS,
-        "probability",
-        "prediction",
-        F.when(held_back, F.col("status")).alias("reason"),
-        F.when(held_back, F.struct(*MODEL_INPUTS)).alias("inputs"),
-        F.when(held_back, "quarantined").otherwise("predicted").alias("outcome"),
-    )
-    append_to_table(scored, folder, every, partition_by=["outcome"]).awaitTermination()
-    predicted = appended_rows(scored, folder).where(F.col("outcome") == "predicted")
-    return predicted.select(*_IDS, "probability", "prediction")
+    def write(batch: DataFrame, path: str) -> None:
+        records = log.first_arrivals(batch, "record_id", "predictions", "quarantine")
+        status = F.col("status")
+        with cached(predict_survival(records, fit)) as scored:
+            good, bad = scored.where(status == "scored"), scored.where(status != "scored")
+            good.select(*_IDS, "probability", "prediction").write.parquet(f"{path}/predictions")
+            bad.select(*batch.columns, status.alias("reason")).write.parquet(f"{path}/quarantine")
+
+    feed = stream_table(spark, data_dir, "passenger_feed").select(*_IDS, *MODEL_INPUTS)
+    log.start(feed, write, every).awaitTermination()
+    return log.read_all(_PREDICTIONS_SCHEMA, "predictions")
 
 
 def stream_upsert_passengers(
@@ -98,7 +89,3 @@ def stream_upsert_passengers(
     feed = stream_table(spark, data_dir, "passenger_feed")
     for_each_batch(feed, register.upsert, folder, every).awaitTermination()
     return register.read().drop("recorded_at")
-
-
-def _first_arrivals(records: DataFrame, max_lateness: str | None) -> DataFrame:
-    return without_replays(records, "record_id", "received_at", max_lateness).drop("received_at")

@@ -8,10 +8,9 @@ from gangway.functions.missing import all_present
 from gangway.operators import csv_lines
 from gangway.operators.partitioning import cached
 from gangway.passengers import KEPT_COLUMNS, PASSENGER_SCHEMA
-from gangway.sources.outputs import VersionedFolder
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import SCHEMAS, stream_table
-from gangway.streaming.runner import for_each_batch
+from gangway.streaming.runner import BatchLog
 
 _LOADED_SCHEMA = f"file_id bigint, line_no bigint, {SCHEMAS['passengers']}"
 _QUARANTINE_SCHEMA = f"{SCHEMAS['manifest_lines']}, reason string, bad_column string"
@@ -25,14 +24,13 @@ class ManifestIngest:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
-        self._batches = VersionedFolder(spark, f"{folder}/batches")
+        self._batches = BatchLog(spark, folder)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Load a stream of lines, carrying on from the last run."""
         parsed = csv_lines.parse_lines(lines.where(csv_lines.is_data_line()), PASSENGER_SCHEMA)
         sorted_out = csv_lines.sort_out(parsed, PASSENGER_SCHEMA)
-        return for_each_batch(sorted_out, self._append, self._folder, every)
+        return self._batches.start(sorted_out, self._write, every)
 
     def loaded(self) -> DataFrame:
         """The good lines so far, typed."""
@@ -47,11 +45,9 @@ class ManifestIngest:
         shares = self._batches.read_all(_TALLY_SCHEMA, "tally")
         return shares.groupBy("file_id").agg(*[F.sum(n).alias(n) for n in shares.columns[1:]])
 
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
-        if self._batches.has(batch_id):
-            return
+    def _write(self, batch: DataFrame, path: str) -> None:
         is_loaded = F.col("status") == csv_lines.LOADED
-        with cached(batch) as lines, self._batches.commit(batch_id) as path:
+        with cached(batch) as lines:
             csv_lines.loaded_lines(lines, PASSENGER_SCHEMA).write.parquet(f"{path}/loaded")
             csv_lines.quarantined_lines(lines).write.parquet(f"{path}/quarantine")
             lines.groupBy("file_id").agg(

@@ -5,104 +5,89 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gangway.functions.dates import seconds_between
+from gangway.functions.features import indicator
 from gangway.functions.metrics import balanced_accuracy
 from gangway.functions.missing import all_present
 from gangway.passengers import UNLABELLED_COLUMNS
 from gangway.plans.evaluation.scores import MODEL, is_counted, score_confusion
 from gangway.sources.keyed_table import KeyedTable
+from gangway.sources.outputs import read_parquet
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import stream_table
-from gangway.streaming.hot_keys import feed_stream
-from gangway.streaming.lateness import with_horizon, without_replays
-from gangway.streaming.runner import for_each_batch
+from gangway.streaming.runner import BatchLog, for_each_batch
 
 LATE_AFTER_SECONDS = 3_600
 AUC_WINDOW, AUC_SLIDE = "24 hours", "6 hours"
 
+_HOURS_SCHEMA = "hour_start timestamp, n_records bigint, n_complete bigint, n_late bigint"
+_WINDOWS_SCHEMA = (
+    f"{MODEL} string, window_start timestamp, tp bigint, fp bigint, tn bigint, fn bigint, "
+    "auc double, batch_id bigint"
+)
 
-def hourly_completeness(feed: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Per UTC hour of entry: the records, those that are complete and those that came late."""
-    flags = feed.where(F.isnotnull("recorded_at")).select(
-        "record_id",
-        "recorded_at",
-        all_present(feed, UNLABELLED_COLUMNS).alias("complete"),
-        (seconds_between("recorded_at", "received_at") > LATE_AFTER_SECONDS).alias("late"),
-    )
-    return (
-        without_replays(flags, "record_id", "recorded_at", max_lateness)
-        .groupBy(F.window("recorded_at", "1 hour").alias("hour_start"))
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count_if("complete").alias("n_complete"),
-            F.count_if("late").alias("n_late"),
-        )
-        .withColumn("hour_start", F.col("hour_start.start"))
-    )
 
-
-def sliding_auc(scores: DataFrame, max_lateness: str | None = None) -> DataFrame:
+def sliding_auc(scores: DataFrame) -> DataFrame:
     """Per model and sliding window: the confusion counts and AUC of its 0/1 predictions."""
     return (
-        with_horizon(scores.where(is_counted()), "scored_at", max_lateness)
+        scores.where(is_counted())
         .groupBy(MODEL, F.window("scored_at", AUC_WINDOW, AUC_SLIDE).alias("window_start"))
         .agg(*score_confusion())
         .withColumns({"window_start": F.col("window_start.start"), "auc": balanced_accuracy()})
     )
 
 
-def table_of_hours(spark: SparkSession, folder: str) -> KeyedTable:
+def table_of_hours(spark: SparkSession, folder: str) -> DataFrame:
     """What ``stream_hourly_completeness`` stores. It can be read while the stream runs."""
-    counts = "n_records bigint, n_complete bigint, n_late bigint"
-    return _table_of_counts(spark, folder, "hour_start timestamp", counts)
+    paths = [f"{path}/hours" for path in BatchLog(spark, folder).versions().values()]
+    return read_parquet(spark, paths[-1:], _HOURS_SCHEMA)
 
 
 def table_of_windows(spark: SparkSession, folder: str) -> KeyedTable:
     """What ``stream_running_auc`` stores. It can be read while the stream runs."""
-    counts = "tp bigint, fp bigint, tn bigint, fn bigint, auc double"
-    return _table_of_counts(spark, folder, f"{MODEL} string, window_start timestamp", counts)
+    schema, key = StructType.fromDDL(_WINDOWS_SCHEMA), [MODEL, "window_start"]
+    return KeyedTable(spark, f"{folder}/table", schema, key, recency=["batch_id"])
 
 
 def stream_hourly_completeness(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    every: str | None = None,
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Watch per hour how many arriving records are complete and how many are over an hour late."""
+    """Watch per hour how many arriving records are complete and how many are over an hour late.
+
+    A record belongs to the UTC hour of its entry, and replays count once.
+    """
     folder = folder or scratch_folder(spark, "hourly-completeness")
-    feed = feed_stream(spark, data_dir, folder)
-    hours = hourly_completeness(feed, max_lateness)
-    return _keep_current(hours, table_of_hours(spark, folder), folder, every)
+    log = BatchLog(spark, folder)
+
+    def write(batch: DataFrame, path: str) -> None:
+        log.first_arrivals(batch, "record_id", "records").write.parquet(f"{path}/records")
+        new = read_parquet(spark, [f"{path}/records"], batch.schema).drop("record_id")
+        counts = [F.sum(name).alias(name) for name in new.columns[1:]]
+        hours = table_of_hours(spark, folder).union(new).groupBy("hour_start").agg(*counts)
+        hours.write.parquet(f"{path}/hours")
+
+    feed = stream_table(spark, data_dir, "passenger_feed")
+    is_late = seconds_between("recorded_at", "received_at") > LATE_AFTER_SECONDS
+    records = feed.where(F.isnotnull("recorded_at")).select(
+        "record_id",
+        F.window("recorded_at", "1 hour")["start"].alias("hour_start"),
+        F.lit(1).alias("n_records"),
+        indicator(all_present(feed, UNLABELLED_COLUMNS)).alias("n_complete"),
+        indicator(is_late).alias("n_late"),
+    )
+    log.start(records, write, every).awaitTermination()
+    return table_of_hours(spark, folder)
 
 
 def stream_running_auc(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    every: str | None = None,
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each model's AUC current over 24-hour windows that start every six hours."""
-    windows = sliding_auc(stream_table(spark, data_dir, "outside_scores"), max_lateness)
     folder = folder or scratch_folder(spark, "running-auc")
-    return _keep_current(windows, table_of_windows(spark, folder), folder, every)
-
-
-def _table_of_counts(spark: SparkSession, folder: str, key: str, counts: str) -> KeyedTable:
-    schema = StructType.fromDDL(f"{key}, {counts}, batch_id bigint")
-    return KeyedTable(spark, f"{folder}/table", schema, StructType.fromDDL(key).names, ["batch_id"])
-
-
-def _keep_current(
-    counts: DataFrame, table: KeyedTable, folder: str, every: str | None
-) -> DataFrame:
-    """Upsert the groups that each batch changed into ``table``, and return its content."""
+    table = table_of_windows(spark, folder)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    for_each_batch(counts, store, folder, every).awaitTermination()
+    windows = sliding_auc(stream_table(spark, data_dir, "outside_scores"))
+    for_each_batch(windows, store, folder, every).awaitTermination()
     return table.read().drop("batch_id")

@@ -79,11 +79,20 @@ class OnlineSurvivalModel:
 
 
 def stream_online_fit(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Update the model from the data sets that arrived since the last run; return its terms."""
+    """Update the model from the data sets that arrived since the last run; return its terms.
+
+    A batch holds what the cluster can cache, or else ``files_per_batch`` files.
+    """
     model = OnlineSurvivalModel(spark, folder or scratch_folder(spark, "online-model"))
-    model.start(stream_table(spark, data_dir, "trial_passengers"), every).awaitTermination()
+    arrivals = stream_table(spark, data_dir, "trial_passengers", files_per_batch)
+    model.start(arrivals, every).awaitTermination()
     return model.coefficients()
 
 
@@ -94,5 +103,6 @@ def _initial_fit() -> Fit:
         log_loss=float(np.log(2)),
         is_unique=True,
         information=np.diag([spread**-2 for spread in _INITIAL_SPREAD.values()]),
+        errors=tuple(_INITIAL_SPREAD.values()),
         loss_by_pass=(),
     )

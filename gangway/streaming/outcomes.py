@@ -1,88 +1,73 @@
-"""Matching check-in records with the outcomes that are reported later."""
+"""Matching check-in records with the outcomes that are reported later.
+
+Records and reports are stored as they arrive, and each batch is joined with the stored rows of the
+times that it can match. Either side may therefore come first and however late, and busy passengers
+are found anew for every batch.
+"""
 
-from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.functions.constants import constant_map
-from gangway.functions.dates import seconds_between
+from gangway.operators.joins import grid_join
 from gangway.passengers import LABEL
+from gangway.sources.outputs import read_parquet
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import stream_table
-from gangway.streaming.hot_keys import RECORD_IDS, REPORT_IDS, hot_key_shards, thin_floods
-from gangway.streaming.lateness import without_replays
-from gangway.streaming.runner import append_to_table, appended_rows
+from gangway.streaming.runner import BatchLog
 
 MAX_WAIT = timedelta(hours=168)
 
+# Times are stored as microseconds, because Parquet can skip files by a range of integers.
+_MAX_WAIT_MICROS = MAX_WAIT // timedelta(microseconds=1)
+_RECORD = ("record_id", "passenger_id", "recorded")
+_REPORT = ("report_id", "passenger_id", LABEL, "reported")
+_PAIRS_SCHEMA = (
+    f"record_id bigint, report_id bigint, passenger_id bigint, {LABEL} int, wait_seconds bigint"
+)
 
-def match_outcomes(
-    feed: DataFrame,
-    reports: DataFrame,
-    record_shards: Mapping[int, int],
-    report_shards: Mapping[int, int],
-    max_lateness: str | None = None,
-) -> DataFrame:
-    """Each record with each labelled report on its passenger from the week after it was entered.
-
-    Either side may arrive first. Streams get no adaptive skew handling, so the two mappings say
-    into how many shards a busy passenger's records and reports are split. The shards form a grid,
-    each side is copied along the other's axis, and every pair meets in exactly one cell. The
-    mappings shape the state and must stay the same across restarts.
-    """
-    records = feed.select("record_id", "passenger_id", "recorded_at").dropna()
-    labels = reports.select("report_id", "passenger_id", LABEL, "reported_at").dropna()
-    labels = labels.where(F.col(LABEL).isin(0, 1))
-    records = without_replays(records, "record_id", "recorded_at", max_lateness)
-    labels = without_replays(labels, "report_id", "reported_at", max_lateness)
 
-    height, width = _shard_count(record_shards), _shard_count(report_shards)
-    left = records.withColumns({"y": _one_shard("record_id", height), "x": _every_shard(width)})
-    right = labels.withColumns({"y": _every_shard(height), "x": _one_shard("report_id", width)})
-    entered = F.col("recorded_at")
+def match_outcomes(records: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each record with each report on its passenger from the week after it was entered."""
+    wait = F.col("reported") - F.col("recorded")
     return (
-        left.join(right, ["passenger_id", "x", "y"])
-        .where(F.col("reported_at").between(entered, entered + F.lit(MAX_WAIT)))
-        .withColumn("wait_seconds", F.floor(seconds_between("recorded_at", "reported_at")))
+        grid_join(records, reports, "passenger_id")
+        .where(wait.between(0, _MAX_WAIT_MICROS))
+        .withColumn("wait_seconds", F.floor(wait / 1_000_000))
         .select("record_id", "report_id", "passenger_id", LABEL, "wait_seconds")
     )
 
 
 def stream_match_outcomes(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    folder: str | None = None,
-    every: str | None = None,
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append every pair of a record and a later outcome report to a table, and return it."""
-    folder = folder or scratch_folder(spark, "matched-outcomes")
-    by_passenger = [("passenger_feed", "passenger_id"), ("outcome_reports", "passenger_id")]
-    record_floods, report_floods, record_shards, report_shards = hot_key_shards(
-        spark, data_dir, folder, RECORD_IDS, REPORT_IDS, *by_passenger
-    )
-    pairs = match_outcomes(
-        thin_floods(stream_table(spark, data_dir, "passenger_feed"), "record_id", record_floods),
-        thin_floods(stream_table(spark, data_dir, "outcome_reports"), "report_id", report_floods),
-        record_shards,
-        report_shards,
-        max_lateness,
-    )
-    append_to_table(pairs, folder, every).awaitTermination()
-    return appended_rows(pairs, folder)
-
-
-def _shard_count(shards: Mapping[int, int]) -> Column:
-    listed = F.try_element_at(constant_map(shards, "bigint", "int"), "passenger_id")
-    return F.coalesce(listed, F.lit(1))
-
-
-def _one_shard(key: str, count: Column) -> Column:
-    return F.pmod(F.xxhash64(key), count).cast("int")
-
-
-def _every_shard(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
+    log = BatchLog(spark, folder or scratch_folder(spark, "matched-outcomes"))
+
+    def store_new(batch: DataFrame, path: str, table: str, columns: tuple[str, ...]) -> DataFrame:
+        new = log.first_arrivals(batch.select(*columns).dropna(), columns[0], table)
+        new.write.parquet(f"{path}/{table}")
+        return read_parquet(batch.sparkSession, [f"{path}/{table}"], new.schema)
+
+    def write(batch: DataFrame, path: str) -> None:
+        records = store_new(batch, path, "records", _RECORD)
+        reports = store_new(batch, path, "reports", _REPORT)
+        if log.versions():
+            later = records.agg(F.min("recorded"), F.max("recorded") + _MAX_WAIT_MICROS).first()
+            sooner = reports.agg(F.min("reported") - _MAX_WAIT_MICROS, F.max("reported")).first()
+            old_reports = log.read_all(reports.schema, "reports")
+            old_records = log.read_all(records.schema, "records")
+            pairs = match_outcomes(
+                records, reports.union(old_reports.where(F.col("reported").between(*later)))
+            ).union(match_outcomes(old_records.where(F.col("recorded").between(*sooner)), reports))
+        else:
+            pairs = match_outcomes(records, reports)
+        pairs.write.parquet(f"{path}/pairs")
+
+    feed = stream_table(spark, data_dir, "passenger_feed")
+    labels = stream_table(spark, data_dir, "outcome_reports").where(F.col(LABEL).isin(0, 1))
+    feed = feed.withColumn("recorded", F.unix_micros("recorded_at")).select(*_RECORD)
+    labels = labels.withColumn("reported", F.unix_micros("reported_at")).select(*_REPORT)
+    log.start(feed.unionByName(labels, allowMissingColumns=True), write, every).awaitTermination()
+    return log.read_all(_PAIRS_SCHEMA, "pairs")

@@ -1,16 +1,18 @@
-"""Starting streaming queries with a checkpoint, a state store and an exactly-once sink.
+"""Starting streaming queries with a checkpoint, and storing each of their batches exactly once.
 
 A job keeps its checkpoint and its tables under one folder. Starting it again with that folder
-carries on where it stopped. State can grow with the stream's history, so it is kept in RocksDB on
-disk rather than on the executors' heap.
+carries on where it stopped. No row is ever dropped for being late, so what state there is lies in
+RocksDB on disk rather than on the executors' heap.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from gangway.sources.outputs import VersionedFolder, read_parquet
 from gangway.sources.scratch import is_local
 
 _STATE_DEFAULTS = {
@@ -22,40 +24,56 @@ _STATE_DEFAULTS = {
 }
 
 
-def append_to_table(
-    rows: DataFrame, folder: str, every: str | None = None, partition_by: Sequence[str] = ()
+def for_each_batch(
+    rows: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Append a stream to the Parquet table ``<folder>/table``, each row exactly once.
+    """Hand each batch of new or changed rows to ``apply``, which must tolerate a replayed batch.
 
     With an interval such as ``"1 minute"`` for ``every``, the query runs until it is stopped.
     Without one it works off what has arrived and ends.
     """
-    writer = rows.writeStream.format("parquet").option("path", f"{folder}/table")
-    return _start(rows.sparkSession, writer.partitionBy(*partition_by), folder, every)
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with _state_defaults(rows.sparkSession):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
-def appended_rows(stream: DataFrame, folder: str) -> DataFrame:
-    """The committed content of the table that ``append_to_table`` writes ``stream`` to."""
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
+class BatchLog(VersionedFolder):
+    """The tables to which the job in ``folder`` appends. A batch adds to all in one commit."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}/batches")
+        self._folder = folder
 
-def for_each_batch(
-    rows: DataFrame,
-    apply: Callable[[DataFrame, int], None],
-    folder: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``apply``, which must tolerate a replayed batch."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
-    return _start(rows.sparkSession, writer, folder, every)
+    def start(
+        self, rows: DataFrame, write: Callable[[DataFrame, str], None], every: str | None = None
+    ) -> StreamingQuery:
+        """Have ``write`` store each batch under the path that it is given, unless it is stored."""
 
+        def append(batch: DataFrame, batch_id: int) -> None:
+            if not self.has(batch_id):
+                with self.commit(batch_id) as path:
+                    write(batch, path)
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
-) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_defaults(spark):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+        return for_each_batch(rows, append, self._folder, every)
+
+    def first_arrivals(self, batch: DataFrame, key: str, *tables: str) -> DataFrame:
+        """One row for each ``key`` in ``batch`` that the stored ``tables`` do not have yet.
+
+        A stateful operator would shuffle every copy of a key to one task. Here each task drops its
+        own copies first, whichever key floods and whenever. Of the stored rows only the keys are
+        read, and only from files whose range of keys meets that of the batch.
+        """
+        distinct = batch.dropDuplicates([key])
+        paths = [f"{path}/{table}" for path in self.versions().values() for table in tables]
+        if not paths:
+            return distinct
+        stored = read_parquet(batch.sparkSession, paths, batch.select(key).schema)
+        nearby = stored.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+        return distinct.join(nearby, key, "left_anti")
 
 
 @contextmanager

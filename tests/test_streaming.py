@@ -7,15 +7,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gangway.jobs import JOBS
 from gangway.result_sql import result_sql
 from gangway.sources.outputs import VersionedFolder
 from gangway.sources.tables import stream_table
-from gangway.streaming import feed, hot_keys, monitors, outcomes
+from gangway.streaming import feed, monitors, outcomes
 from gangway.streaming.ingest import ManifestIngest, stream_manifest_ingest
 from gangway.streaming.online_fit import stream_online_fit
-from gangway.streaming.runner import append_to_table, appended_rows
+from gangway.streaming.runner import BatchLog
 from tests.brute_force import dense_fit, table, usable_rows
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import arrow_table, awkward_tables, write_tables
@@ -54,31 +55,6 @@ def test_restarts_neither_lose_nor_double_rows(spark, tmp_path, job):
     assert_same_rows(result.toArrow(), run_sql(data_dir, result_sql()[job]))
 
 
-@pytest.mark.parametrize("job", ["stream_prepare_feed", "stream_match_outcomes"])
-def test_a_horizon_beyond_all_lateness_changes_nothing(spark, tmp_path, job):
-    result, data_dir = run_in_deliveries(JOBS[job], spark, tmp_path, max_lateness="30 days")
-    assert_same_rows(result.toArrow(), run_sql(data_dir, result_sql()[job]))
-
-
-@pytest.mark.parametrize(
-    ("transform", "sources"),
-    [
-        (monitors.hourly_completeness, ["passenger_feed"]),
-        (monitors.sliding_auc, ["outside_scores"]),
-        (
-            partial(outcomes.match_outcomes, record_shards={}, report_shards={}),
-            ["passenger_feed", "outcome_reports"],
-        ),
-    ],
-)
-def test_a_horizon_lets_every_operator_forget(spark, tiny, tmp_path, transform, sources):
-    rows = transform(*[stream_table(spark, tiny, name) for name in sources], max_lateness="1 day")
-    query = append_to_table(rows, str(tmp_path))
-    query.awaitTermination()
-    forgotten = [state.numRowsRemoved for state in query.lastProgress.stateOperators]
-    assert min(forgotten) > 0
-
-
 def test_every_record_is_scored_or_held_back_once_by_one_model(spark, tmp_path):
     result, data_dir = run_in_deliveries(feed.stream_score_feed, spark, tmp_path)
     records = table(data_dir, "(SELECT DISTINCT * FROM passenger_feed) ORDER BY record_id")
@@ -88,7 +64,8 @@ def test_every_record_is_scored_or_held_back_once_by_one_model(spark, tmp_path):
     predictions = result.orderBy("record_id").toPandas()
     assert list(predictions.record_id) == list(records.record_id[scorable])
     np.testing.assert_allclose(predictions.probability, probability[scorable], atol=1e-7)
-    held = spark.read.parquet(f"{tmp_path}/job/table").where("outcome = 'quarantined'").collect()
+    log = BatchLog(spark, f"{tmp_path}/job")
+    held = log.read_all("record_id bigint, reason string", "quarantine").collect()
     assert sorted(row.record_id for row in held) == list(records.record_id[~scorable])
     assert {row.reason for row in held} == {"missing_feature", "unseen_sex"}
     assert len(VersionedFolder(spark, f"{tmp_path}/job/model").versions()) == 1
@@ -102,24 +79,28 @@ def test_ingested_lines_and_quarantine_agree_with_the_tally(spark, awkward, tmp_
     assert bad == {row.file_id: row.n_bad for row in tally if row.n_bad}
 
 
-def test_hot_keys_are_found_once_and_then_kept(spark, awkward, empty, tmp_path):
-    (first,), (later,) = (
-        hot_keys.hot_key_shards(spark, data_dir, str(tmp_path), ("outcome_reports", "passenger_id"))
-        for data_dir in (awkward, empty)
-    )
-    assert list(first) == [1_000]
-    assert first[1_000] >= 4
-    assert later == first
+def test_a_passenger_who_gets_busy_later_is_shared_among_tasks(spark, tmp_path):
+    session, tables, folder = spark.newSession(), awkward_tables(), tmp_path / "job"
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    run = partial(outcomes.stream_match_outcomes, session, str(tmp_path), folder=str(folder))
+    for name in STREAMED:
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert run().count() == 0
 
+    for name in STREAMED:
+        pq.write_table(arrow_table(name, tables[name]), tmp_path / f"{name}.parquet/0.parquet")
+    pairs_by_task = run().groupBy(F.input_file_name()).count().toPandas()["count"]
+    assert pairs_by_task.max() < 0.3 * pairs_by_task.sum()
+    forget_last_commit(folder)
+    assert_same_rows(run().toArrow(), run_sql(str(tmp_path), result_sql()["stream_match_outcomes"]))
 
-def test_a_flood_of_copies_is_thinned_and_other_rows_pass(spark, awkward, tmp_path):
-    stream = hot_keys.feed_stream(spark, awkward, str(tmp_path))
-    append_to_table(stream, str(tmp_path)).awaitTermination()
-    before = table(awkward, "passenger_feed").record_id.value_counts().sort_index()
-    after = appended_rows(stream, str(tmp_path)).toPandas().record_id.value_counts().sort_index()
-    flood = before.idxmax()
-    assert before[flood] > 300 and after[flood] <= 3
-    assert after.drop(flood).equals(before.drop(flood))
+
+def test_each_task_drops_its_own_copies_before_the_shuffle(spark, tmp_path, capsys):
+    flood = spark.range(9_000).selectExpr("if(id % 3 = 0, 0, id) AS record_id", "'x' AS value")
+    first = BatchLog(spark, str(tmp_path)).first_arrivals(flood, "record_id", "records")
+    first.explain()
+    assert "partial_first" in capsys.readouterr().out.partition("Exchange")[2]
+    assert first.count() == 6_001
 
 
 def test_a_job_can_start_before_any_row_has_arrived(spark, tmp_path):
@@ -167,3 +148,18 @@ def test_online_fit_comes_close_to_the_fit_on_all_rows(spark, data_dir, tmp_path
     assert set(result.n_rows) == {len(rows)}
     fit.coefficients = result.coefficient[fit.coefficients.index]
     assert fit.log_loss(rows) < lowest + 0.005
+
+
+def test_online_fit_works_off_a_backlog_in_batches_and_learns_none_twice(spark, awkward, tmp_path):
+    run = partial(stream_online_fit, spark, awkward, folder=str(tmp_path), files_per_batch=1)
+    terms = run().toPandas().set_index("term")
+    assert len(VersionedFolder(spark, f"{tmp_path}/model").versions()) == 3
+    forget_last_commit(tmp_path)
+    assert run().toPandas().set_index("term").equals(terms)
+
+    rows = usable_rows(awkward, "trial_passengers").query("sex in ('male', 'female')")
+    fit = dense_fit(rows)
+    lowest = fit.log_loss(rows)
+    fit.coefficients = terms.coefficient[fit.coefficients.index]
+    assert set(terms.n_rows) == {len(rows)}
+    assert fit.log_loss(rows) < lowest + 0.005
