@@ -10,16 +10,21 @@ from gangway.functions.metrics import CONFUSION_CELLS, balanced_accuracy, confus
 from gangway.operators.holdout import (
     DEFAULT_TRIALS,
     DEFAULT_WEIGHTS,
+    TEST,
+    TRAIN,
     cross_validate,
     holdout_side,
     repeat_holdout,
     run_holdouts,
 )
+from gangway.operators.ordering import with_occurrence
 from gangway.operators.partitioning import spread
-from gangway.passengers import LABEL, SURVIVAL_DESIGN, prepare, usable
+from gangway.passengers import KEPT_COLUMNS, LABEL, SURVIVAL_DESIGN, prepare, usable
 from gangway.plans.intake.passenger_csv import read_passenger_csv, write_passenger_csv
+from gangway.plans.modelling.scoring import predict_survival
+from gangway.plans.modelling.training import fit_survival_model
 from gangway.sources.outputs import replace_table
-from gangway.sources.scratch import scratch_folder
+from gangway.sources.scratch import checkpointed, scratch_folder
 from gangway.sources.tables import read_table
 
 _KEY = "passenger_id"
@@ -31,17 +36,17 @@ def experiment_on_csv(
     weights: Sequence[float] = DEFAULT_WEIGHTS,
     seed: int = DEFAULT_SEED,
     line_breaks: bool = True,
+    unique_ids: bool = False,
 ) -> DataFrame:
     """Load the passenger CSV at ``path``, prepare and split it, fit, and measure on the holdout.
 
     Returns one row: the row counts, the test rows' confusion counts and the AUC of their 0/1
     predictions. A test row whose sex was not seen in training is left unscored. Turn
     ``line_breaks`` off for a large file whose values have none, so that many tasks can read it.
+    Ids may be absent, blank or repeated; vouching for ``unique_ids`` saves a shuffle.
     """
-    passengers = read_passenger_csv(spark, path, infer_types=True, line_breaks=line_breaks)
-    prepared = usable(prepare(passengers, carry=[_KEY]))
-    side = holdout_side(Draws(seed, _KEY), weights)
-    scores = run_holdouts(prepared.withColumns({"trial": F.lit(1), "side": side}), SURVIVAL_DESIGN)
+    sides = _split_csv(spark, path, weights, seed, line_breaks, unique_ids)
+    scores = run_holdouts(sides.withColumn("trial", F.lit(1)), SURVIVAL_DESIGN)
     counts = ["n_rows", "n_train", "n_test", *CONFUSION_CELLS]
     # An aggregate without groups has a row even when no passenger was usable.
     one_row = scores.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
@@ -59,7 +64,41 @@ def holdout_experiment(
     """Run one whole experiment, from writing the passenger table as CSV to the holdout score."""
     folder = folder or scratch_folder(spark, "experiment-csv")
     path = write_passenger_csv(_passengers(spark, data_dir), folder)
-    return experiment_on_csv(spark, path, weights, seed)
+    return experiment_on_csv(spark, path, weights, seed, unique_ids=True)
+
+
+def predictions_on_csv(
+    spark: SparkSession,
+    path: str,
+    weights: Sequence[float] = DEFAULT_WEIGHTS,
+    seed: int = DEFAULT_SEED,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """The experiment on the CSV at ``path``, with every usable row's side and prediction.
+
+    The holdout's ``auc`` repeats on every row.
+    """
+    sides = _split_csv(spark, path, weights, seed, line_breaks, unique_ids=False)
+    sides = checkpointed(sides.select(*KEPT_COLUMNS, "side"))
+    scored = predict_survival(sides, fit_survival_model(sides.where(F.col("side") == TRAIN)))
+    holdout = scored.where(F.col("side") == TEST)
+    auc = holdout.agg(*confusion_counts(F.col(LABEL), F.col("prediction")))
+    auc = auc.select(balanced_accuracy()).scalar().alias("auc")
+    return scored.select(*sides.columns, "probability", "prediction", auc)
+
+
+def keyless_csv_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weights: Sequence[float] = DEFAULT_WEIGHTS,
+    seed: int = DEFAULT_SEED,
+    folder: str | None = None,
+) -> DataFrame:
+    """Write the passengers as CSV without ids or tickets, and run the experiment on that folder."""
+    folder = folder or scratch_folder(spark, "keyless-csv")
+    write_passenger_csv(_passengers(spark, data_dir).select(*KEPT_COLUMNS), folder)
+    return predictions_on_csv(spark, folder, weights, seed)
 
 
 def repeated_holdout(
@@ -119,5 +158,24 @@ def cross_validation(
     return predictions.select(_KEY, "fold", LABEL, "probability", "prediction")
 
 
+def _split_csv(
+    spark: SparkSession,
+    path: str,
+    weights: Sequence[float],
+    seed: int,
+    line_breaks: bool,
+    unique_ids: bool,
+) -> DataFrame:
+    """The prepared, usable rows of a CSV, each with a ``side`` that no row order affects."""
+    passengers = usable(read_passenger_csv(spark, path, infer_types=True, line_breaks=line_breaks))
+    if unique_ids:
+        key = [_KEY]
+    else:
+        passengers = with_occurrence(passengers.select(*KEPT_COLUMNS))
+        key = passengers.columns
+    sides = passengers.withColumn("side", holdout_side(Draws(seed, *key), weights))
+    return prepare(sides, carry=["side"])
+
+
 def _passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "passengers"), _KEY)

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField
 
 from gangway.functions.missing import required_fields
 from gangway.operators.partitioning import spread
-from gangway.passengers import CSV_HEADER, PASSENGER_SCHEMA, TEXT_COLUMNS
+from gangway.passengers import CSV_HEADER, KEPT_COLUMNS, PASSENGER_SCHEMA, TEXT_COLUMNS
 from gangway.sources.csv_files import read_csv, replace_csv
 from gangway.sources.scratch import scratch_folder
 from gangway.sources.tables import read_table
@@ -19,9 +19,11 @@ def write_passenger_csv(
 ) -> str:
     """Replace the CSV output in ``folder`` and return the path of the new files.
 
-    Each value of ``partition_by`` gets files of its own, which hold the twelve columns only.
+    The files hold the passenger columns only, of which id and ticket may be absent. Each value of
+    ``partition_by`` gets files of its own.
     """
-    headed = passengers.select(*CSV_HEADER, *partition_by).withColumnsRenamed(CSV_HEADER)
+    columns = [name for name in CSV_HEADER if name in (*KEPT_COLUMNS, *passengers.columns)]
+    headed = passengers.select(*columns, *partition_by).withColumnsRenamed(CSV_HEADER)
     return replace_csv(headed, folder, partition_by)
 
 
@@ -31,15 +33,18 @@ def read_passenger_csv(
     """Passengers from CSV files, with the columns found by the names in the header.
 
     Inferring the types costs one more pass, and lets a file write counts as ``1.0``; the values
-    are then brought to the passenger types. Text is never inferred, so ticket ``007`` survives.
+    are then brought to the passenger types, and one that does not fit, such as a class of 2.9,
+    fails the read with its column's name. Text is never inferred, so ticket ``007`` survives. A
+    file need not have ids or tickets.
     """
     types = {CSV_HEADER[field.name]: field.dataType for field in PASSENGER_SCHEMA}
     text_types = {CSV_HEADER[name]: StringType() for name in TEXT_COLUMNS}
     rows = read_csv(spark, path, text_types if infer_types else types, infer_types, line_breaks)
+    required_fields(rows, [CSV_HEADER[name] for name in KEPT_COLUMNS])
     conversions = {
-        field.name: F.col(field.name).cast(types[field.name])
-        for field in required_fields(rows, types)
-        if field.dataType != types[field.name]
+        field.name: _converted(field, types[field.name])
+        for field in rows.schema
+        if field.dataType != types.get(field.name, field.dataType)
     }
     names = {heading: name for name, heading in CSV_HEADER.items()}
     return rows.withColumns(conversions).withColumnsRenamed(names)
@@ -53,3 +58,14 @@ def csv_export(spark: SparkSession, data_dir: str, *, folder: str | None = None)
     passengers = spread(read_table(spark, data_dir, "passengers"), "passenger_id")
     path = write_passenger_csv(passengers, folder or scratch_folder(spark, "passenger-csv"))
     return read_passenger_csv(spark, path)
+
+
+def _converted(field: StructField, wanted: DataType) -> Column:
+    value = F.col(field.name)
+    converted = value.try_cast(wanted)
+    fits = converted.isNotNull()
+    if isinstance(wanted, IntegralType):
+        fits &= converted.cast("double") == value.try_cast("double")
+    complaint = F.lit(f"the column {field.name} must hold {wanted.simpleString()} values, not ")
+    refusal = F.raise_error(F.concat(complaint, value.cast("string")))
+    return F.when(value.isNull() | fits, converted).otherwise(refusal)

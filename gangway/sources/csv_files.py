@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
-from gangway.sources.outputs import VersionedFolder
+from gangway.sources.outputs import VersionedFolder, current_path
 
 # Values may hold line breaks, so one task reads each file. This keeps those tasks short.
 ROWS_PER_FILE = 1_000_000
@@ -43,11 +43,12 @@ def read_csv(
 ) -> DataFrame:
     """The rows of the CSV files at ``path``, with names from the header.
 
+    ``path`` may be the folder that ``replace_csv`` was given, and then means its current output.
     Columns that are not in ``types`` are text or, with ``infer``, get the type that one more pass
     over the records finds. A malformed record or a file with another header fails the read.
     Turn ``line_breaks`` off if no value has one: a large file can then be split among tasks.
     """
-    options = {**_READ_OPTIONS, "multiLine": line_breaks}
+    options, path = {**_READ_OPTIONS, "multiLine": line_breaks}, current_path(spark, path)
     found = spark.read.options(**options, inferSchema=infer).csv(path).schema
     schema = StructType([StructField(f.name, types.get(f.name, f.dataType)) for f in found])
     return spark.read.options(**options).schema(schema).csv(path)

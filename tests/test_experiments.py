@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from gangway.functions.draws import DEFAULT_SEED, Draws
 from gangway.operators.holdout import holdout_side
 from gangway.operators.newton import NewtonSearch
-from gangway.passengers import usable
+from gangway.passengers import KEPT_COLUMNS, usable
 from gangway.plans.experiments import series, single_table
+from gangway.plans.intake.stand_ins import generate_passenger_csv
 from gangway.sources.outputs import VersionedFolder, current_table
 from gangway.sources.tables import read_table
 from tests.brute_force import balanced_accuracy, dense_fit, usable_rows
@@ -51,6 +52,43 @@ def test_experiment_names_a_column_that_the_file_lacks(spark, tmp_path):
         single_table.experiment_on_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("ids", ["absent", "blank", "repeated"])
+def test_a_file_without_usable_ids_splits_by_the_weights_in_any_order(spark, tiny, tmp_path, ids):
+    rows = usable_rows(tiny).set_axis(HEADER.split(","), axis=1)
+    rows = rows.iloc[[*range(600), *[0] * 600]].assign(PassengerId=7 if ids == "repeated" else "")
+    rows = rows.drop(columns=["PassengerId", "Ticket"] if ids == "absent" else [])
+    rows.to_csv(tmp_path / "forwards.csv", index=False)
+    rows[::-1].to_csv(tmp_path / "backwards.csv", index=False)
+    one, other = (single_table.experiment_on_csv(spark, str(f)).first() for f in tmp_path.iterdir())
+    assert one == other
+    assert one.n_train / one.n_rows == pytest.approx(0.7, abs=0.04)
+
+
+@pytest.mark.parametrize(("column", "start"), [("Survived", "1,0.9,3"), ("Pclass", "1,1,2.9")])
+def test_a_fraction_in_a_whole_column_is_refused_by_name(spark, tmp_path, column, start):
+    # A made-up file with a deliberately wrong value.
+    (tmp_path / "in.csv").write_text(f"{HEADER}\n{start},Bo,male,22,1,0,T,7.5,C1,S\n")
+    with pytest.raises(Exception, match=f"the column {column} must hold int values, not .\\.9"):
+        single_table.experiment_on_csv(spark, str(tmp_path))
+
+
+def test_an_experiment_reads_the_folder_that_the_generator_was_given(spark, tiny, tmp_path):
+    for n_rows in (300, 200):
+        generate_passenger_csv(spark, tiny, n_rows=n_rows, folder=str(tmp_path))
+    assert single_table.experiment_on_csv(spark, str(tmp_path)).first().n_rows == 200
+
+
+def test_keyless_rows_are_scored_by_a_fit_on_their_training_side(spark, awkward):
+    result = single_table.keyless_csv_experiment(spark, awkward).toPandas()
+    columns = list(KEPT_COLUMNS)
+    rows = usable_rows(awkward)[columns].replace("", None).dropna()
+    assert sorted(result[columns].to_numpy().tolist()) == sorted(rows.to_numpy().tolist())
+    fit = dense_fit(result[result.side == "train"])
+    np.testing.assert_allclose(result.probability, fit.probability(result), atol=1e-6)
+    auc = balanced_accuracy(*fit.confusion(result[result.side == "test"]))
+    np.testing.assert_allclose(result.auc, auc)
+
+
 def test_repeated_holdout_splits_anew_for_each_trial(spark, sample):
     passengers = read_table(spark, sample, "passengers")
     results = {row.trial: row for row in single_table.repeated_holdout(spark, sample).collect()}
@@ -186,6 +224,7 @@ def test_experiments_without_rows_count_zeros(spark, empty):
         assert [(row.n_rows, row.auc) for row in job(spark, empty).collect()] == [(0, None)] * 30
     for job in (
         single_table.cross_validation,
+        single_table.keyless_csv_experiment,
         series.trial_experiment_series,
         series.experiment_report,
         series.resume_experiment_series,

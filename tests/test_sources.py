@@ -10,13 +10,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from gangway.functions.constants import constant_table
+from gangway.jobs import JOBS
 from gangway.operators.csv_lines import quarantined_lines
 from gangway.plans.intake.manifests import csv_load_typed
 from gangway.plans.intake.passenger_csv import read_passenger_csv
 from gangway.sources import scratch
 from gangway.sources.csv_files import read_csv, replace_csv, types_of
 from gangway.sources.keyed_table import KeyedTable
-from gangway.sources.outputs import VersionedFolder, current_table, replace_table
+from gangway.sources.outputs import current_table, replace_table
 from tests.brute_force import table
 from tests.compare import assert_same_rows
 from tests.made_up import HEADER
@@ -73,6 +74,26 @@ def test_replacing_a_table_spares_other_files_and_earlier_readers(spark, tmp_pat
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "output", "is_csv"),
+    [
+        ("csv_export", "", True),
+        ("generate_passenger_csv", "", True),
+        ("prepare_generated_passengers", "", True),
+        ("score_manifests_to_csv", "predictions", True),
+        ("prepare_manifests", "prepared", False),
+        ("score_with_saved_model", "predictions", False),
+    ],
+)
+def test_a_folder_that_was_written_twice_reads_as_one_copy(
+    spark, tiny, tmp_path, job, output, is_csv
+):
+    once, _ = (JOBS[job](spark, tiny, folder=str(tmp_path)) for _ in range(2))
+    folder = str(tmp_path / output)
+    stored = read_csv(spark, folder, {}) if is_csv else current_table(spark, folder)
+    assert stored.count() == once.count() > 0
+
+
 def test_a_failed_write_leaves_the_earlier_output_current(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         current_table(spark, str(tmp_path))
@@ -94,9 +115,9 @@ def test_every_data_line_is_loaded_or_quarantined(spark, awkward, tmp_path):
     assert reasons["1,0,3,Count,male,22,1.0,1.0,T,7.25,C1,S"] == ("bad_number", "sibsp")
 
 
-def test_upserts_give_the_same_table_before_and_after_compaction(spark, tmp_path):
+def test_the_newest_row_wins_and_a_replayed_batch_changes_nothing(spark, tmp_path):
     schema = StructType.fromDDL("id int, label int, time int, value string")
-    stored = KeyedTable(spark, str(tmp_path), schema, ["id"], ["time"], ["label"], compact_every=2)
+    stored = KeyedTable(spark, str(tmp_path), schema, ["id"], ["time"], ["label"])
     stored.start_from(constant_table(spark, [(1, 1, None, "a"), (2, 0, None, "b")], schema))
     stored.start_from(constant_table(spark, [], schema))
     steps = [
@@ -109,16 +130,19 @@ def test_upserts_give_the_same_table_before_and_after_compaction(spark, tmp_path
         for _ in range(2):
             stored.upsert(batch, batch_id)
             assert sorted(map(tuple, stored.read().collect())) == expected
-    assert list(VersionedFolder(spark, f"{tmp_path}/snapshots").versions()) == [0, 2]
 
 
-def test_a_large_snapshot_is_not_rewritten_for_a_few_changes(spark, tmp_path):
+def test_a_small_batch_rewrites_one_bucket_and_reading_is_a_plain_scan(spark, tmp_path, capsys):
     rows = spark.range(50_000).selectExpr("id", "0 AS time")
-    stored = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], ["time"], compact_every=1)
-    stored.start_from(rows)
+    KeyedTable(spark, str(tmp_path), rows.schema, ["id"], ["time"], min_buckets=20).start_from(rows)
+    stored = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], ["time"])
+    before = set(stored.read().inputFiles())
     stored.upsert(spark.sql("SELECT 7L AS id, 1 AS time"), 0)
-    assert [len(paths) for paths in stored.live_paths()] == [1, 1]
+    after = set(stored.read().inputFiles())
+    assert (len(before), len(after), len(after - before)) == (20, 20, 1)
     assert tuple(stored.read().selectExpr("count(*)", "sum(time)").first()) == (50_000, 1)
+    stored.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def stub_session(master, settings):

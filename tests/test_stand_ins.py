@@ -31,9 +31,11 @@ def generated(spark, sample):
 def test_keys_have_no_gaps_and_values_stay_in_range(generated, sample):
     assert sorted(generated.passenger_id) == list(range(1, len(table(sample, "passengers")) + 1))
     assert generated.notna().all(axis=None)
-    for name, (low, high) in stand_ins.INTEGER_RANGES.items():
-        assert set(generated[name]) == set(range(low, high + 1))
-    for name, (low, high) in stand_ins.REAL_RANGES.items():
+    assert (set(generated.survived), set(generated.pclass)) == ({0, 1}, {1, 2, 3})
+    assert set(generated.sibsp) == set(generated.parch) == {1, 2, 3, 4, 5}
+    assert (set(generated.cabin), set(generated.embarked)) == (set("ABCDEFG"), set("SCQ"))
+    assert set(generated.sex) == {"male", "female"}
+    for name, low, high in [("age", 1, 89), ("fare", 10, 1000)]:
         assert generated[name].between(low, high).all()
         assert (generated[name] == generated[name].round(2)).all()
     assert generated.ticket.str.fullmatch("[A-Z0-9]{8}").all()
