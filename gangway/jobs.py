@@ -5,9 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from gangway.plans.evaluation import accuracy, errors, ranking
-from gangway.plans.experiments import series, single_table
+from gangway.plans.experiments import backtest, series, single_table
 from gangway.plans.intake import manifests, passenger_csv, stand_ins
-from gangway.plans.modelling import mllib_models, scoring, selection, training
+from gangway.plans.modelling import (
+    diagnostics,
+    mllib_models,
+    scoring,
+    selection,
+    synthesis,
+    training,
+)
 from gangway.plans.preparation import categories, cleaning, imputation, pooling
 from gangway.plans.profiling import quality, survival
 from gangway.streaming import feed, ingest, monitors, online_fit, outcomes
@@ -28,6 +35,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         categories.one_hot_categories,
         categories.assemble_features,
         categories.unseen_categories,
+        categories.target_encode_categories,
         cleaning.prepare_passengers,
         cleaning.derive_features,
         cleaning.dropped_rows,
@@ -61,12 +69,18 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         training.fit_convergence_trace,
         training.fit_per_trial,
         training.retrain_with_outcomes,
+        diagnostics.explain_predictions,
+        diagnostics.training_row_influence,
+        synthesis.synthesize_from_model,
+        backtest.backtest_daily_retraining,
         series.trial_experiment_series,
         series.generated_experiment_series,
         series.experiment_report,
         series.resume_experiment_series,
         single_table.experiment_on_csv,
+        single_table.predictions_on_csv,
         single_table.holdout_experiment,
+        single_table.keyless_csv_experiment,
         single_table.repeated_holdout,
         single_table.label_shuffle_control,
         single_table.cross_validation,

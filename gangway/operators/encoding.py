@@ -10,6 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gangway.functions.features import indicator
 from gangway.operators.joins import lookup_join
 from gangway.operators.ordering import with_row_numbers
 
@@ -63,6 +64,28 @@ def with_one_hot(
     return rows
 
 
+def with_target_rates(
+    rows: DataFrame, columns: Sequence[str], label: str, row_key: Sequence[str], smoothing: float
+) -> DataFrame:
+    """Add ``n_<column>``, the other labelled rows with the same value, and ``<column>_rate``.
+
+    The rate is their mean label, drawn towards that of all other rows as if ``smoothing`` more had
+    it. A row's own label is subtracted, so it never leaks. A null value matches nothing.
+    """
+    n, ones = (indicator(test) for test in (F.col(label).isin(0, 1), F.col(label) == 1))
+    counts = [F.sum(n).alias("_n"), F.sum(ones).alias("_ones")]
+    all_n, all_ones = (F.lit(total or 0) for total in rows.agg(*counts).first())
+    prior, encoded = F.try_divide(all_ones - ones, all_n - n), rows
+    for column in columns:
+        others, their_ones = F.zeroifnull(F.col("_n") - n), F.zeroifnull(F.col("_ones") - ones)
+        rate = F.try_divide(their_ones + smoothing * prior, others + smoothing)
+        encoded = (
+            lookup_join(encoded, rows.groupBy(column).agg(*counts), column, row_key, "left")
+            .select(*encoded.columns, others.alias(f"n_{column}"), rate.alias(f"{column}_rate"))
+        )
+    return encoded
+
+
 def feature_vector(inputs: Sequence[str], encoded: Collection[str]) -> Column:
     """The ``inputs`` as one array of doubles; ``encoded`` ones contribute their one-hot slots."""
     return F.concat(*[

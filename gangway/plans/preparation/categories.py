@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.operators.encoding import category_index, category_values, feature_vector, with_one_hot
+from gangway.operators.encoding import (
+    category_index,
+    category_values,
+    feature_vector,
+    with_one_hot,
+    with_target_rates,
+)
 from gangway.operators.joins import copy_if_small
 from gangway.passengers import LABEL, MODEL_INPUTS, SURVIVAL_DESIGN, complete
 from gangway.sources.tables import read_table
@@ -34,6 +40,21 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("passenger_id", LABEL, features.alias("features"))
 
 
+def target_encode_categories(
+    spark: SparkSession, data_dir: str, *, smoothing: float = 1.0
+) -> DataFrame:
+    """Encode each passenger's ticket and cabin as the survival rate of the others who share it.
+
+    They have too many values for one-hot vectors. Empty text is shared with nobody.
+    """
+    columns = ["ticket", "cabin"]
+    rows = read_table(spark, data_dir, "passengers").select(
+        "passenger_id", LABEL, *[F.nullif(name, F.lit("")).alias(name) for name in columns]
+    )
+    encoded = with_target_rates(rows, columns, LABEL, ["passenger_id"], smoothing)
+    return encoded.drop(LABEL, *columns)
+
+
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the category values in the feed that an encoding learned on the passengers lacks.
 
