@@ -8,6 +8,7 @@ positions, joined with the table in a shuffle and gathered by document to fill t
 This suits tokenizers that lower the case, drop white space and never merge across it.
 """
 
+import string
 from collections.abc import Iterator
 from functools import partial
 
@@ -108,15 +109,16 @@ def piece_table(definition: str) -> pa.Array:
     return pa.array([tokenizer.id_to_token(i) for i in range(last_id + 1)], pa.string())
 
 
-def with_decoded_text(encoded: DataFrame, definition: str) -> DataFrame:
-    """Add ``decoded``: the pieces of ``ids``, special ones included, with spaces between them.
+def decoding(definition: str) -> Column:
+    """A struct of a row's ``ids`` and ``decoded``: their pieces, with spaces between them.
 
     The piece table is no larger than the vocabulary, so it is broadcast and joined on the map
-    side, where the ids keep their order. Null and unknown ids find no piece and are left out.
+    side, where the ids keep their order. Special tokens stay; null and unknown ids find no piece
+    and are left out. As the ids are handed on, Spark can encode and decode in one Python worker.
     """
     pieces = piece_table(definition)
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             for rows in slices(lengths_of(lists), _ITEMS_AT_ONCE):
@@ -125,17 +127,31 @@ def with_decoded_text(encoded: DataFrame, definition: str) -> DataFrame:
                 joined = pieces.take(pa.array(ids, mask=unknown))
                 offsets = offsets_of(lengths_of(lists[rows]))
                 offsets -= np.searchsorted(np.flatnonzero(joined.is_null()), offsets)
-                yield pc.binary_join(as_lists(offsets, joined.drop_null()), " ")
+                texts = pc.binary_join(as_lists(offsets, joined.drop_null()), " ")
+                yield pa.StructArray.from_arrays([lists[rows], texts], ["ids", "decoded"])
+
+    return join_pieces("ids")
+
 
-    return encoded.withColumn("decoded", join_pieces("ids"))
+def with_decoded_text(encoded: DataFrame, definition: str) -> DataFrame:
+    """Add ``decoded``, the text of ``ids`` by ``decoding``."""
+    name = unused_name(encoded, "decoding")
+    return (
+        encoded.withColumn(name, decoding(definition))
+        .withColumns({field: F.col(name)[field] for field in ("ids", "decoded")})
+        .drop(name)
+    )
 
 
 def _split(texts: pa.Array) -> Words:
-    """Cut at white space. Plain words also lose case and punctuation, to keep the table small."""
+    """Cut at white space. Plain words are lowered and cut again, to keep the table small."""
     words = spaced_words(texts)
-    apart = pc.replace_substring_regex(pc.utf8_lower(words.distinct), "[[:punct:]]+$", r" \0")
     is_plain = pc.match_substring_regex(words.distinct, _PLAIN_WORD)
-    return words.split(pc.split_pattern(pc.if_else(is_plain, apart, words.distinct), " "))
+    data, offsets = bytes_of(pc.if_else(is_plain, pc.utf8_lower(words.distinct), words.distinct))
+    letters = pc.binary_length(pc.ascii_rtrim(words.distinct, string.punctuation)).to_numpy()
+    cuts = np.repeat(offsets, 2)[1:]
+    cuts[1::2] = np.where(is_plain, offsets[:-1] + letters, offsets[1:])
+    return words.split(as_lists(2 * np.arange(len(offsets)), from_bytes(data, cuts, pa.string())))
 
 
 def _encode(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:

@@ -7,14 +7,14 @@ of their id and marks them, so that its accuracy can be measured on rows that it
 
 import hashlib
 import zlib
-from collections.abc import Callable
+from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.llm.bpe import with_decoded_text, with_token_ids
+from gangway.llm.bpe import decoding, with_token_ids
 from gangway.llm.embedding_dedup import near_vectors
 from gangway.llm.exact_dedup import exact_copies
 from gangway.llm.language_id import learn_languages, with_language
@@ -86,12 +86,20 @@ def encode_and_decode(
     """Encode every document with the word-level BPE, decode it again and give digests of both."""
     definition = read_definition(WORD_TOKENIZER, tokenizer_dir)
     encoded = with_token_ids(_documents(spark, data_dir), definition)
-    return with_decoded_text(encoded, definition).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(lambda data: hashlib.sha256(data).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def summarize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids, texts = batch.flatten()
+            digests = [
+                pa.array(hashlib.sha256(data).hexdigest() for data in values)
+                for values in (_little_endian(ids), texts.cast(pa.binary()).to_pylist())
+            ]
+            names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+            yield pa.StructArray.from_arrays([pa.array(lengths_of(ids)), *digests], names)
+
+    summary = summarize(decoding(definition)).alias("summary")
+    return encoded.select("doc_id", summary).select("doc_id", "summary.*")
 
 
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,11 +119,16 @@ def store_token_ids(
     folder = folder or scratch_folder(spark, "token-shards")
     definition = read_definition(BYTE_TOKENIZER, tokenizer_dir)
     write_token_shards(read_table(spark, data_dir, "documents"), definition, end_id, folder)
+
+    @F.arrow_udf("bigint")
+    def checksum(lists: pa.Array) -> pa.Array:
+        return pa.array(map(zlib.crc32, _little_endian(lists)))
+
     return TokenShards(spark, folder).documents().select(
         "doc_id",
         "start",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, "bigint").alias("ids_crc32"),
+        checksum("ids").alias("ids_crc32"),
     )
 
 
@@ -157,12 +170,7 @@ def _decisions(scored: DataFrame, held_out: Column, threshold: float) -> DataFra
     return scored.select("doc_id", held_out, "score", predicted)
 
 
-def _digest_of_ids(digest: Callable[[memoryview], str | int], data_type: str) -> Column:
-    """``digest`` of each row's ``ids`` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(data_type)
-    def digest_ids(lists: pa.Array) -> pa.Array:
-        ids, offsets = lists.flatten().to_numpy(), offsets_of(lengths_of(lists))
-        return pa.array([digest(ids[a:b].astype("<u4").data) for a, b in pairwise(offsets)])
-
-    return digest_ids("ids")
+def _little_endian(lists: pa.ListArray) -> Iterator[memoryview]:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    ids = lists.flatten().to_numpy()
+    return (ids[a:b].astype("<u4").data for a, b in pairwise(offsets_of(lengths_of(lists))))
