@@ -7,14 +7,14 @@ the stretches that the task has not met before.
 
 import re
 import string
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from gangway.llm.ragged import as_lists, bytes_of, from_bytes, offsets_of
+from gangway.llm.ragged import among, as_lists, bytes_of, from_bytes, offsets_of
 from gangway.llm.tokenizer_files import load_tokenizer
 from gangway.llm.words import Words, positions_in
 
@@ -59,23 +59,21 @@ class TextEncoder:
         return stretches.expand(ids.take(positions))
 
     def _encode(self, stretches: pa.Array) -> pa.ListArray:
-        """Encode many stretches per call, and tell their ids apart by the bytes they cover."""
-        encode = self._tokenizer.encode_batch_fast
-        groups = (
-            stretches[start : start + _STRETCHES_PER_CALL].to_pylist()
-            for start in range(0, len(stretches), _STRETCHES_PER_CALL)
-        )
-        lists = (
-            encode([group], is_pretokenized=True, add_special_tokens=False)[0].ids
-            for group in groups
-        )
-        ids = np.fromiter(chain.from_iterable(lists), np.int32)
-        byte_offsets = offsets_of(pc.binary_length(stretches).to_numpy())
-        return as_lists(np.searchsorted(offsets_of(self._token_bytes[ids]), byte_offsets), ids)
+        """Encode the stretches in long runs, and tell their ids apart by the bytes they cover.
+
+        A run goes on as long as the tokenizer would start anew at each seam anyway.
+        """
+        data, offsets = bytes_of(stretches)
+        ends_run = ~_fresh_starts(data)[offsets]
+        ends_run[::_STRETCHES_PER_CALL] = ends_run[-1] = True
+        runs = from_bytes(data, offsets[ends_run], pa.string()).to_pylist()
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([run])[0].ids for run in runs), np.int32)
+        return as_lists(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer covers every byte as it is and starts anew wherever ``_cut`` cuts."""
+    """Whether the tokenizer covers every byte as it is and starts anew at ``_fresh_starts``."""
     splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
@@ -93,17 +91,19 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
 
 def _cut(texts: pa.Array) -> pa.ListArray:
     data, offsets = bytes_of(texts)
-    places = np.flatnonzero(_among(data[2:], _SPACES + _PUNCTUATION)) + 2
-    last = data[places - 1]
-    is_latin = (data[places - 2] == _LATIN_START) & ~_among(last, _LATIN_SIGN_ENDS)
-    after_letter = is_latin | _among(last, string.ascii_letters.encode())
-    first_space = _among(data[places], _SPACES) & ~_among(last, _SPACES + _WIDE_SPACE_ENDS)
-
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places[after_letter | first_space]] = is_cut[offsets] = True
+    is_cut = _fresh_starts(data)
+    is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_lists(np.searchsorted(cuts, offsets), from_bytes(data, cuts, pa.string()))
 
 
-def _among(data: np.ndarray, wanted: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(wanted))[data]
+def _fresh_starts(data: np.ndarray) -> np.ndarray:
+    """For each offset into UTF-8 text, whether the tokenizer is sure to start anew there."""
+    places = np.flatnonzero(among(data[2:], _SPACES + _PUNCTUATION)) + 2
+    last = data[places - 1]
+    is_latin = (data[places - 2] == _LATIN_START) & ~among(last, _LATIN_SIGN_ENDS)
+    after_letter = is_latin | among(last, string.ascii_letters.encode())
+    first_space = among(data[places], _SPACES) & ~among(last, _SPACES + _WIDE_SPACE_ENDS)
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[places] = after_letter | first_space
+    return is_start

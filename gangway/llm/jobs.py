@@ -120,16 +120,10 @@ def store_token_ids(
     definition = read_definition(BYTE_TOKENIZER, tokenizer_dir)
     write_token_shards(read_table(spark, data_dir, "documents"), definition, end_id, folder)
 
-    @F.arrow_udf("bigint")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array(map(zlib.crc32, _little_endian(lists)))
+    def summarize(ids: pa.ListArray) -> dict:
+        return {"n_tokens": lengths_of(ids), "ids_crc32": [*map(zlib.crc32, _little_endian(ids))]}
 
-    return TokenShards(spark, folder).documents().select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        checksum("ids").alias("ids_crc32"),
-    )
+    return TokenShards(spark, folder).documents(summarize, "n_tokens bigint, ids_crc32 bigint")
 
 
 def score_quality(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

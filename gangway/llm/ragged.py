@@ -52,6 +52,11 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.A
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    """Whether each of some bytes is one of the ``wanted``."""
+    return np.frombuffer(data.tobytes().translate(bytes(b in wanted for b in range(256))), bool)
+
+
 def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that each weigh at most ``limit``. A heavier item stands alone."""
     offsets, start = offsets_of(weights), 0

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from gangway.llm.ragged import bytes_of, owners_of
+from gangway.llm.ragged import among, bytes_of, owners_of
 from gangway.llm.words import Words, per_text, spaced_words
 
 _PUNCTUATION = ".,;:?'\"()-"
@@ -65,7 +65,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     data, offsets = bytes_of(texts)
     n_characters = np.maximum(pc.utf8_length(texts).to_numpy(), 1)
     for name, characters in _CHARACTER_SHARES.items():
-        places = np.flatnonzero(np.isin(np.arange(256), list(characters.encode()))[data])
+        places = np.flatnonzero(among(data, characters.encode()))
         values[name] = np.diff(np.searchsorted(places, offsets)) / n_characters
     return pa.StructArray.from_arrays([pa.array(values[name]) for name in STATISTICS], STATISTICS)
 

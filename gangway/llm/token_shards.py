@@ -67,16 +67,23 @@ class TokenShards:
         self._starts = totals.select("shard", start.alias("start"), "running_n_tokens")
         self._files = files
 
-    def documents(self) -> DataFrame:
-        """``doc_id``, the ``start`` position and all ``ids`` of every document."""
+    def documents(
+        self,
+        convert: Callable[[pa.ListArray], dict] = lambda ids: {"ids": ids},
+        schema: str = "ids array<int>",
+    ) -> DataFrame:
+        """``doc_id``, the ``start`` position and all ``ids`` of every document.
+
+        ``convert`` can put other columns, of ``schema``, in place of the ids as they are unpacked.
+        """
 
         def unpack(shard: _Shard) -> Iterator[dict]:
             ids = as_lists(shard.offsets, shard.matrix.to_array())
             starts = shard.start + shard.offsets[:-1]
             for rows in slices(np.diff(shard.offsets), _IDS_AT_ONCE):
-                yield {"doc_id": shard.doc_ids[rows], "start": starts[rows], "ids": ids[rows]}
+                yield {"doc_id": shard.doc_ids[rows], "start": starts[rows], **convert(ids[rows])}
 
-        return self._ask(self._files, unpack, "doc_id bigint, start bigint, ids array<int>")
+        return self._ask(self._files, unpack, f"doc_id bigint, start bigint, {schema}")
 
     def between(self, start: int, stop: int) -> DataFrame:
         """The ``token`` at each ``position`` from ``start`` to before ``stop``.
