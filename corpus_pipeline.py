@@ -17,8 +17,9 @@ from gangway.llm.jobs import WORD_TOKENIZER
 from gangway.llm.language_id import keep_identified, learn_languages
 from gangway.llm.mixing import mix_sources
 from gangway.llm.simhash import drop_near_copies
-from gangway.llm.tables import on_all_cores, stored
+from gangway.llm.tables import on_all_cores
 from gangway.llm.tokenizer_files import read_definition
+from gangway.sources.scratch import stored
 from gangway.sources.tables import read_table
 
 
@@ -48,8 +49,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ``ids``, their number ``n_tokens`` and the ``decoded`` text to every row."""
     definition = read_definition(WORD_TOKENIZER)
     encoded = with_token_ids(on_all_cores(docs), definition)
-    counted = encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
-    return with_decoded_text(counted, definition)
+    decoded = with_decoded_text(encoded, definition)
+    return decoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
