@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.llm.tables import most_frequent, stored
+from gangway.llm.tables import most_frequent
 from gangway.llm.words import chunks, count_ngrams, count_words, letter_words, whole_text
+from gangway.sources.scratch import stored
 
 # The letters that each sign may stand for.
 LOOKALIKES = {
@@ -48,8 +49,11 @@ CONTEXT = 3
 
 # Costs are negative natural logarithms of probabilities.
 _DISGUISE_COST = 1.0
-_UNUSUAL_DOUBLE_COST = 5.0
+_STRAY_SIGN_COST = 5.0
 _BEAM = 20.0
+
+# A doubled letter is doubtful unless it follows itself at least this often.
+_USUAL_DOUBLE_SHARE = 0.01
 _LONGER_CONTEXT_WEIGHT = 0.9
 _UNSEEN_LETTER = 1e-5
 _REMEMBERED = 1 << 16
@@ -99,6 +103,11 @@ class Decoder:
         self.step = lru_cache(_REMEMBERED)(self._step)
         self.decode = lru_cache(_REMEMBERED)(self._decode)
         self._patterns = [re.compile(pattern) for pattern in _DOUBTFUL]
+        self._usual_doubles = {
+            ngram
+            for ngram, n in ngram_counts.items()
+            if ngram == 2 * ngram[0] and n >= _USUAL_DOUBLE_SHARE * ngram_counts[ngram[0]]
+        }
         self._repeats = re.compile(rf"(.)\1(?<={_LETTER})\1*+")
 
     def restore(self, text: str) -> str:
@@ -117,7 +126,7 @@ class Decoder:
         spans += [
             match.span()
             for match in self._repeats.finditer(text)
-            if len(match[0]) > 2 or self.step(match[1], match[1])[1] > _UNUSUAL_DOUBLE_COST
+            if len(match[0]) > 2 or match[0] not in self._usual_doubles
         ]
         merged: list[list[int]] = []
         for start, end in sorted(spans):
@@ -170,10 +179,14 @@ def readings(window: str, place: int) -> list[tuple[str, float]]:
     character = window[place]
     if place >= len(window) - CONTEXT:
         return [(character, 0.0)]
+    left, right = window[place - 2 : place], window[place + 1 : place + 3]
     if character == " ":
-        left, right = window[place - 2 : place], window[place + 1 : place + 3]
         is_padding = left[1] != " " != right[0] and not (left[0].isalnum() or right[1].isalnum())
     else:
-        is_padding = character in SEPARATORS or character == window[place - 1]
+        is_padding = character in SEPARATORS or character == left[1]
     others = [*LOOKALIKES.get(character, ""), *[""] * is_padding]
-    return [(character, 0.0), *[(other, _DISGUISE_COST) for other in others]]
+    # Apart from punctuation, a single sign is seldom meant to touch a letter.
+    neighbours = left[1] + right[0]
+    is_stray = character in LOOKALIKES and character not in f"!(*{neighbours}"
+    own_cost = _STRAY_SIGN_COST * (is_stray and any(map(str.isalpha, neighbours)))
+    return [(character, own_cost), *[(other, _DISGUISE_COST) for other in others]]
