@@ -29,7 +29,7 @@ from gangway.llm.ragged import (
     places_of,
     slices,
 )
-from gangway.llm.tables import most_frequent, stored, unused_name
+from gangway.llm.tables import most_frequent, unused_name
 from gangway.llm.tokenizer_files import load_tokenizer
 from gangway.llm.words import (
     LONGEST_LISTED_WORD,
@@ -40,6 +40,7 @@ from gangway.llm.words import (
     positions_in,
     spaced_words,
 )
+from gangway.sources.scratch import stored
 
 # For these words, the tokenizer's lowering and its cut before the punctuation can be foreseen.
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gangway.llm.ragged import offsets_of, owners_of, places_of
-from gangway.llm.tables import most_frequent, stored, unused_name
+from gangway.llm.tables import most_frequent, unused_name
 from gangway.llm.words import (
     LONGEST_LISTED_WORD,
     count_ngrams,
@@ -25,6 +25,7 @@ from gangway.llm.words import (
     positions_in,
 )
 from gangway.operators.joins import broadcast_if_small
+from gangway.sources.scratch import stored
 
 UNDETERMINED = "und"
 

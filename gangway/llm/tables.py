@@ -4,21 +4,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gangway.sources.scratch import scratch_folder
-
 _LEVELS_PER_DOUBLING = 8
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """``rows`` computed once and read back from the shared folder, safe from lost executors.
-
-    Unlike a checkpoint, the table is compressed and later steps read only the columns they need.
-    """
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Shuffle a scan with fewer splits than there are cores; leave a larger one as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
