@@ -19,7 +19,8 @@ def test_effects_are_centred_and_add_up_to_the_margin(spark, awkward, rows):
     fit = dense_fit(rows)
     result = explain_predictions(spark, awkward).orderBy("passenger_id").toPandas()
     effects = result.filter(like="_effect")
-    np.testing.assert_allclose(result.base_margin + effects.sum(axis=1), fit.margin(rows), atol=1e-6)
+    margins = result.base_margin + effects.sum(axis=1)
+    np.testing.assert_allclose(margins, fit.margin(rows), atol=1e-6)
     np.testing.assert_allclose(effects.mean(), 0, atol=1e-9)
     for name in NUMERIC:
         expected = (rows[name] - rows[name].mean()) * fit.coefficients[name]

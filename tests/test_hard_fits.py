@@ -41,7 +41,8 @@ def test_one_extreme_fare_leaves_the_fit_at_its_optimum(spark, tiny, agrees_with
 
     fare = F.when(F.col("passenger_id") == chosen, F.col("extreme")).otherwise(F.col("fare"))
     copies = usable(read_table(spark, tiny, "passengers"))
-    copies = copies.withColumn("extreme", F.explode(F.lit([*EXTREME_FARES]))).withColumn("fare", fare)
+    copies = copies.withColumn("extreme", F.explode(F.lit([*EXTREME_FARES])))
+    copies = copies.withColumn("fare", fare)
     for fit in fitting.fit_by_group(copies, "extreme", SURVIVAL_DESIGN).values():
         assert fit.is_unique
         assert fit.model.terms() == pytest.approx({"fare": 0, **expected.coefficients}, abs=1e-6)

@@ -48,9 +48,12 @@ ANSWERS = {
         (3, "Mr", 1, "Elderly", "C", 1), (4, "Miss", 1, "Elderly", "", 1),
     ]),
     "dropped_rows": (ALL, [(4, "age", 1)]),
-    "impute_age_and_fare": ("passenger_id > 2", [(3, 66, 20, False, False), (4, 43, 5, True, False)]),
+    "impute_age_and_fare": ("passenger_id > 2", [
+        (3, 66, 20, False, False), (4, 43, 5, True, False)
+    ]),
     "index_categories": (ALL, [
-        ("sex", "male", 2, 0), ("sex", "female", 1, 1), ("embarked", "S", 3, 0), ("cabin", "C1", 3, 0)
+        ("sex", "male", 2, 0), ("sex", "female", 1, 1),
+        ("embarked", "S", 3, 0), ("cabin", "C1", 3, 0),
     ]),
     "one_hot_categories": (ALL, [(1, 0, [1], 0, []), (2, 1, [0], 0, []), (3, 0, [1], 0, [])]),
     "assemble_features": (ALL, [
@@ -144,7 +147,8 @@ def handful(tmp_path_factory):
     people = [dict(zip(COLUMNS.split(), row)) for row in PASSENGERS]
     record = people[1] | {"record_id": 1, "passenger_id": 9, "sex": "F", "age": 70.0, "fare": 20.0}
     scores = [
-        (i, "a", i, int(i <= 4), score, START + timedelta(i > 5)) for i, score in enumerate(SCORES, 1)
+        (i, "a", i, int(i <= 4), score, START + timedelta(i > 5))
+        for i, score in enumerate(SCORES, 1)
     ]
     scores += [(10 + i, "b", i, y, 0.2, None) for i, y in [(1, 1), (2, 1), (5, 0), (6, None)]]
     names = ["score_id", "model_name", "passenger_id", "survived", "score", "scored_at"]
@@ -154,8 +158,8 @@ def handful(tmp_path_factory):
         trial_passengers=[row | {"trial": 7} for row in people] + [people[3] | {"trial": 2}],
         passenger_feed=[record | {"recorded_at": START, "received_at": START}] * 2,
         outcome_reports=[
-            {"report_id": h, "passenger_id": 9, "survived": 1, "reported_at": START + timedelta(hours=h)}
-            for h in (-1, 0, 168, 168, 169)
+            record | {"report_id": hours, "reported_at": START + timedelta(hours=hours)}
+            for hours in (-1, 0, 168, 168, 169)
         ],
         outside_scores=[dict(zip(names, row)) for row in scores],
         manifest_lines=[
