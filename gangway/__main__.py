@@ -3,22 +3,27 @@
 import argparse
 import ast
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gangway.jobs import JOBS
 from gangway.sources.outputs import replace_table
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
+
+def parse_arguments(
+    arguments: Sequence[str] | None = None, jobs: Jobs = JOBS
+) -> argparse.Namespace:
     """One subcommand per job, with an option for each of the job's keyword parameters."""
-    parser = argparse.ArgumentParser(prog="gangway", description="Run a passenger-survival job.")
+    parser = argparse.ArgumentParser(prog="gangway", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
+        command.set_defaults(job=job)
         _, source, *options = inspect.signature(job).parameters.values()
         command.add_argument("source", metavar=source.name.upper(), help="where the input lies")
         command.add_argument("--output", help="store the result as the table in this folder")
@@ -44,15 +49,17 @@ def _reader(option: inspect.Parameter) -> Callable[[str], object]:
     return str if option.annotation == str | None else literal
 
 
-def run(spark: SparkSession, job: str, source: str, output: str | None, **options: object) -> None:
+def run(
+    spark: SparkSession, job: Callable, source: str, output: str | None, **options: object
+) -> None:
     """Run a job, store its result if asked to, and print the first rows."""
-    result = JOBS[job](spark, source, **options)
+    result = job(spark, source, **options)
     (replace_table(result, output) if output else result).show(30, truncate=40)
 
 
-def main() -> None:
-    arguments = parse_arguments()
-    builder = SparkSession.builder.appName(f"gangway {arguments.job}")
+def main(jobs: Jobs = JOBS) -> None:
+    arguments = parse_arguments(jobs=jobs)
+    builder = SparkSession.builder.appName(f"gangway {arguments.job.__name__}")
     with builder.config("spark.ui.enabled", "false").getOrCreate() as spark:
         run(spark, **vars(arguments))
 
