@@ -151,6 +151,23 @@ def score_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
     return _decisions(with_toxicity(docs, model), held_out, threshold)
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        identify_languages,
+        assign_shards,
+        find_near_vectors,
+        encode_and_decode,
+        find_near_copies,
+        store_token_ids,
+        score_quality,
+        mix_documents,
+        find_exact_copies,
+        score_toxicity,
+    )
+}
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))
 

@@ -8,7 +8,7 @@ rules that matter. These are compiled into one column expression, which people c
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from operator import add, and_
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
@@ -59,7 +59,7 @@ class RuleEnsemble:
             F.when(_holds(rule, statistics), weight).otherwise(0.0)
             for rule, weight in self.weights.items()
         ]
-        return reduce(add, terms, F.lit(self.intercept))
+        return _sum([F.lit(self.intercept), *terms])
 
     def __str__(self) -> str:
         rules = sorted(self.weights.items(), key=lambda item: -abs(item[1]))
@@ -73,11 +73,12 @@ def learn_quality(
     max_rows: int = 20_000,
     n_trees: int = 40,
     depth: int = 3,
-    lasso: float = 0.5,
+    lasso: float = 0.03,
     seed: int = DEFAULT_SEED,
 ) -> RuleEnsemble:
     """Fit the rules on at most ``max_rows`` random documents whose ``quality`` label is 0 or 1.
 
+    The penalty is ``lasso`` times the root of their number, which is how chance patterns grow.
     Without such documents every score is 0.5, and with one kind of label it leans to that label.
     """
     sample = labelled_sample(docs, labels, "quality", max_rows, seed)
@@ -95,8 +96,8 @@ def learn_quality(
     rules = list(by_rows.values())
 
     picked = [np.flatnonzero(_holds(rule, statistics)) for rule in rules]
-    ones = np.ones(len(is_good))
-    intercept, weights = fit_lasso([(rows, ones[: len(rows)]) for rows in picked], is_good, lasso)
+    ones, penalty = np.ones(len(is_good)), lasso * len(is_good) ** 0.5
+    intercept, weights = fit_lasso([(rows, ones[: len(rows)]) for rows in picked], is_good, penalty)
     return RuleEnsemble(intercept, {rule: float(w) for rule, w in zip(rules, weights) if w})
 
 
@@ -114,6 +115,12 @@ def _holds(rule: Rule, statistics: Column | np.ndarray) -> Column | np.ndarray:
     return reduce(and_, [condition.holds(statistics) for condition in rule])
 
 
+def _sum(terms: list[Column]) -> Column:
+    """Added by halves, as a chain of hundreds of terms would be too deep for the analyzer."""
+    half = len(terms) // 2
+    return _sum(terms[:half]) + _sum(terms[half:]) if half else terms[0]
+
+
 def _boosted_paths(
     statistics: np.ndarray,
     labels: np.ndarray,

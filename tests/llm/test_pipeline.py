@@ -32,21 +32,6 @@ def test_each_stage_decides_on_all_that_the_one_before_kept(spark, docs, rows, c
     assert all(row.ids == plain_ids(jobs.WORD_TOKENIZER, row.text) for row in encoded)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.identify_languages,
-        jobs.assign_shards,
-        jobs.find_near_vectors,
-        jobs.encode_and_decode,
-        jobs.find_near_copies,
-        jobs.store_token_ids,
-        jobs.score_quality,
-        jobs.mix_documents,
-        jobs.find_exact_copies,
-        jobs.score_toxicity,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("job", [*jobs.JOBS.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus_dir, job):
     assert job(spark, empty_corpus_dir).collect() == []
