@@ -1,6 +1,6 @@
 """Connected components of a graph that is given as a table of links between 64-bit nodes.
 
-Each round merges every node into the neighbour with the lowest hash, which removes at least a
+Each pass merges every node into the neighbour with the lowest hash, which removes at least a
 quarter of the nodes on average (Bögeholz, Brand and Todor, 2020). Neighbours are chosen by an
 aggregation and links relabelled by salted joins, so a node or component may be of any size.
 """

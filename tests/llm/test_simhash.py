@@ -76,7 +76,7 @@ def test_the_balls_leave_no_way_to_spread_the_differing_bits(size, distance):
     assert len(set(bits)) == len(bits) and max(bits) < 64
 
 
-def test_contraction_rounds_resolve_chains_and_stars(spark):
+def test_contraction_resolves_chains_and_stars(spark):
     nodes = random.Random(3).sample(range(-(10**12), 10**12), 700)
     links = [*zip(nodes[:99], nodes[1:100]), *[(nodes[100], leaf) for leaf in nodes[100:500]]]
     links += zip(nodes[500::2], nodes[501::2])
