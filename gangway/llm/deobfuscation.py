@@ -54,6 +54,7 @@ _BEAM = 20.0
 
 # A doubled letter is doubtful unless it follows itself at least this often.
 _USUAL_DOUBLE_SHARE = 0.01
+# Each longer context that the model has seen gets this share of the estimate.
 _LONGER_CONTEXT_WEIGHT = 0.9
 _UNSEEN_LETTER = 1e-5
 _REMEMBERED = 1 << 16
