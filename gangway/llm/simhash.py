@@ -103,13 +103,14 @@ def drop_near_copies(
 
     Different texts that tie for that id, also for want of any id, all stay.
     """
+    # As text, the key has one type on both sides, so the join's shuffle serves the last step too.
     key = unused_name(docs, "row")
     keepers = (
         near_copies(docs, shingle_words, max_distance)
         .where(F.equal_null("doc_id", "component_id"))
-        .select(F.struct("doc_id", "text_hash").alias(key))
+        .select(F.concat_ws(":", "doc_id", "text_hash").alias(key))
     )
-    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    keyed = docs.withColumn(key, F.concat_ws(":", "doc_id", F.xxhash64("text")))
     return keyed.join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
 
 

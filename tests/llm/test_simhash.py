@@ -12,6 +12,7 @@ from gangway.functions.constants import constant_table
 from gangway.llm import simhash
 from gangway.llm.components import component_roots
 from gangway.llm.jobs import find_near_copies
+from gangway.sources.tables import read_table
 from tests.llm.corpus import components
 
 
@@ -49,6 +50,13 @@ def test_fingerprints_and_groups_of_odd_rows(spark, corpus_dir, rows):
     assert Counter(map(tuple, find_near_copies(spark, corpus_dir).collect())) == Counter(expected)
 
 
+def test_dropping_shuffles_the_texts_once(spark, tiny, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    simhash.drop_near_copies(read_table(session, tiny, "documents")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*text#", capsys.readouterr().out)) == 1
+
+
 @pytest.mark.parametrize(("distance", "assumed_size"), [(4, 1_000), (4, 10**10), (1, 1_000)])
 def test_no_near_pair_is_lost_in_crowded_buckets(spark, monkeypatch, distance, assumed_size):
     plan = simhash.plan_segments(assumed_size, distance)
