@@ -148,12 +148,13 @@ def _with_fixed_ranges(rows: DataFrame, columns: Sequence[str], n_ranges: int) -
         .first()
     )
     bounds = F.sort_array(constant(json.loads(text), f"array<{keys.dtypes[0][1]}>"))
-    rows = rows.withColumn("_range", F.lit(0))
-    for bit in reversed(range((n_ranges - 1).bit_length())):
-        further = F.col("_range") + (1 << bit)
-        reached = F.when(key >= F.get(bounds, further - 1), further)
-        rows = rows.withColumn("_range", F.coalesce(reached, "_range"))
-    return rows
+    strides = constant([1 << bit for bit in reversed(range(n_ranges.bit_length()))], "array<int>")
+
+    # One fold, as the optimizer would inline a chain of steps into an expression of huge size.
+    def advance(place: Column, stride: Column) -> Column:
+        return F.when(key >= F.get(bounds, place + stride - 1), place + stride).otherwise(place)
+
+    return rows.withColumn("_range", F.aggregate(strides, F.lit(0), advance))
 
 
 def _slice_of(group: Sequence[str]) -> Column:

@@ -66,6 +66,14 @@ def test_running_totals_share_a_hot_group_among_tasks(skewed):
     assert tasks.task.value_counts(normalize=True).max() < 0.2
 
 
+def test_the_plan_of_running_totals_does_not_grow_with_the_partitions(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2_000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    ordering.with_running_totals(session.range(9), [], ["id"], ["id"]).explain()
+    assert len(capsys.readouterr().out) < 5_000
+
+
 def test_top_rows_equal_those_of_a_window(skewed):
     order = [F.desc("amount"), "id"]
     place = F.row_number().over(Window.partitionBy("key").orderBy(*order))
