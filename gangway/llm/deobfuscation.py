@@ -2,8 +2,8 @@
 
 Each doubtful character has several readings: itself, a letter that it resembles, or nothing. The
 readings form a lattice, and the Viterbi algorithm finds the path for which the costs of the
-disguises plus the cost under a character language model are least. Elsewhere the lattice has a
-single path, so only the stretches around doubtful characters need to be searched.
+disguises plus the cost under a character language model are least. The model starts anew with
+every word, so only the words with a doubtful character need to be searched, each by itself.
 """
 
 import math
@@ -11,7 +11,9 @@ import re
 import unicodedata
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,34 +47,47 @@ LOOKALIKES = {
 SEPARATORS = ".-_*~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}"
 
 # The model predicts a character from this many before it.
-CONTEXT = 3
+CONTEXT = 4
 
 # Costs are negative natural logarithms of probabilities.
 _DISGUISE_COST = 1.0
-_STRAY_SIGN_COST = 5.0
+# For a sign in a word that is meant as such. A run of it at the word's end counts once.
+_STRAY_SIGN_COST = 4.0
+# Whoever stretches a word seldom stops at one letter, so all its repeats share this cost.
+_STRETCHING_COST = 6.0
 _BEAM = 20.0
 
-# A doubled letter is doubtful unless it follows itself at least this often.
-_USUAL_DOUBLE_SHARE = 0.01
 # Each longer context that the model has seen gets this share of the estimate.
-_LONGER_CONTEXT_WEIGHT = 0.9
+_LONGER_CONTEXT_WEIGHT = 0.8
 _UNSEEN_LETTER = 1e-5
-_REMEMBERED = 1 << 16
+# So many results are remembered, and only for words up to this length.
+_REMEMBERED, _LONGEST_REMEMBERED = 1 << 16, 64
+
+_GAPS = f" {SEPARATORS}"
+# What may open and close a word as mere punctuation.
+_OPENING, _CLOSING = f"({_GAPS}", f"!{_GAPS}"
 
 _LETTER = r"[^\W\d_]"
 _SIGN = f"[{re.escape(''.join(LOOKALIKES))}]"
+_SEPARATOR = f"[{re.escape(SEPARATORS)}]"
 _LETTER_OR_SIGN = f"(?:{_LETTER}|{_SIGN})"
+_WORD_PART = re.compile(f"(?:{_LETTER}|{_SIGN}|{_SEPARATOR})*+")
+_RUN = re.compile(r"(.)\1*+")
 # Each pattern starts with a plain character or set, which is by far the fastest to search for.
 _DOUBTFUL = (
-    # Signs after a letter, unless they just end an exclamation, and signs before a letter.
-    rf"{_SIGN}(?<={_LETTER}.)(?<!!){_SIGN}*+",
-    rf"{_SIGN}(?<!{_SIGN}.){_SIGN}*+(?={_LETTER})",
-    # A separator inside a word, with the character after it.
-    rf"[{re.escape(SEPARATORS)}](?:(?<={_LETTER}.){_LETTER_OR_SIGN}|(?<={_SIGN}.){_LETTER})",
-    # Three or more characters that each stand alone.
-    rf" \S(?<={_LETTER_OR_SIGN})(?: {_LETTER_OR_SIGN}){{2,}}(?!\w)",
+    # A sign beside a letter, unless it just marks emphasis or ends an exclamation.
+    re.compile(rf"{_SIGN}(?<!\*)(?:(?={_LETTER})|(?<={_LETTER}.)(?:(?<!!)|(?=[\d$@])))"),
+    # A separator inside a word.
+    re.compile(rf"{_SEPARATOR}(?:(?<={_LETTER}.){_LETTER_OR_SIGN}|(?<={_SIGN}.){_LETTER})"),
+    # Three or more characters that each stand alone, evenly spaced, from the first gap on.
+    re.compile(
+        rf" (?<!\w. )(?<={_LETTER_OR_SIGN} )( ?){_LETTER_OR_SIGN}(?: \1{_LETTER_OR_SIGN})+(?!\w)"
+    ),
 )
 
+# What a character may have been meant as, and the cost of writing it so.
+Reading = tuple[str, float]
+
 
 def learn_characters(docs: DataFrame, max_ngrams: int = 200_000) -> dict[str, int]:
     """The character language model: counts of n-grams within the words of all whole texts.
@@ -97,70 +112,61 @@ def restored_text(ngram_counts: Mapping[str, int]) -> Column:
 
 
 class Decoder:
-    """Restores texts, and remembers the stretches that it has decoded lately."""
+    """Restores texts, and remembers the short words that it has decoded lately."""
 
     def __init__(self, ngram_counts: Mapping[str, int]):
         self._counts = {**ngram_counts, "": sum(n for g, n in ngram_counts.items() if len(g) == 1)}
         self.step = lru_cache(_REMEMBERED)(self._step)
-        self.decode = lru_cache(_REMEMBERED)(self._decode)
-        self._patterns = [re.compile(pattern) for pattern in _DOUBTFUL]
-        self._usual_doubles = {
-            ngram
-            for ngram, n in ngram_counts.items()
-            if ngram == 2 * ngram[0] and n >= _USUAL_DOUBLE_SHARE * ngram_counts[ngram[0]]
-        }
-        self._repeats = re.compile(rf"(.)\1(?<={_LETTER})\1*+")
+        self.recall = lru_cache(_REMEMBERED)(self.decode)
 
     def restore(self, text: str) -> str:
-        """``text`` with each doubtful stretch replaced by its best reading."""
-        margin = " " * (CONTEXT + 1)
-        text = margin + unicodedata.normalize("NFKC", text).lower() + margin
-        parts, done = [], 0
-        for start, end in self._doubtful_stretches(text):
-            parts += text[done:start], self.decode(text[start - CONTEXT : end + CONTEXT])
-            done = end
-        return "".join([*parts, text[done:]])[len(margin) : -len(margin)]
-
-    def _doubtful_stretches(self, text: str) -> list[list[int]]:
-        """Spans in order, merged until they are too far apart to affect each other."""
-        spans = [match.span() for pattern in self._patterns for match in pattern.finditer(text)]
-        spans += [
-            match.span()
-            for match in self._repeats.finditer(text)
-            if len(match[0]) > 2 or match[0] not in self._usual_doubles
-        ]
-        merged: list[list[int]] = []
-        for start, end in sorted(spans):
-            # The character before a separator may be a sign too.
-            start -= text[start - 1] in LOOKALIKES
-            if merged and start < merged[-1][1] + CONTEXT:
-                merged[-1][1] = max(merged[-1][1], end)
-            else:
-                merged.append([start, end])
-        return merged
-
-    def _decode(self, window: str) -> str:
-        """The best reading of ``window`` without the ``CONTEXT`` characters at either end."""
-        context = " "
-        for character in window[:CONTEXT]:
-            context, _ = self.step(context, character)
+        """``text`` with each doubtful word replaced by its best reading."""
+        text = f"  {unicodedata.normalize('NFKC', text).lower()}  "
+        backwards, parts, done = text[::-1], [], 0
+        for start, end in sorted(self._doubtful_spans(text)):
+            if end > done:
+                start = max(done, start)
+                start = len(text) - _word_end(backwards, len(text) - start, len(text) - done)
+                end = _word_end(text, end, len(text))
+                decode = self.recall if end - start <= _LONGEST_REMEMBERED else self.decode
+                parts += text[done:start], decode(text[start:end])
+                done = end
+        return "".join([*parts, text[done:]])[2:-2]
+
+    def decode(self, word: str) -> str:
+        """The cheapest path through the lattice of ``word``."""
         # For each context, the cost of the best path to it and that path as nested pairs.
-        paths: dict[str, tuple[float, tuple]] = {context: (0.0, ())}
-        for place in range(CONTEXT, len(window)):
+        paths: dict[str, tuple[float, tuple]] = {" ": (0.0, ())}
+        for readings in lattice(word):
             limit, longer = min(cost for cost, _ in paths.values()) + _BEAM, {}
-            for reading, disguise in readings(window, place):
-                for context, (cost, path) in paths.items():
+            for context, (cost, path) in paths.items():
+                for reading, disguise in readings if cost < limit else ():
                     after, surprise = self.step(context, reading)
                     total = cost + disguise + surprise
-                    if cost < limit and (after not in longer or total < longer[after][0]):
+                    if after not in longer or total < longer[after][0]:
                         longer[after] = total, (path, reading)
             paths = longer
-        _, path = min(paths.values(), key=lambda entry: entry[0])
-        backwards = []
+        last = min(paths, key=lambda context: paths[context][0] + self.step(context, " ")[1])
+        path, backwards = paths[last][1], []
         while path:
             path, reading = path
             backwards.append(reading)
-        return "".join(reversed(backwards[CONTEXT:]))
+        return "".join(reversed(backwards))
+
+    def _doubtful_spans(self, text: str) -> Iterator[tuple[int, int]]:
+        """Signs and gaps in words, tripled letters, and doubles in unfamiliar surroundings."""
+        for pattern in _DOUBTFUL:
+            yield from (match.span() for match in pattern.finditer(text))
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        for place in np.flatnonzero(codes[:-1] == codes[1:]).tolist():
+            if text[place].isalpha() and not self._is_familiar(text[place - 2 : place + 3]):
+                yield place, place + 2
+
+    def _is_familiar(self, around: str) -> bool:
+        """Whether the model lists a double with two characters before it and one after it."""
+        if not around.isalpha():
+            around = "".join(character if character.isalpha() else " " for character in around)
+        return around[3] != around[4] and around[around[1] == " " :] in self._counts
 
     def _step(self, context: str, reading: str) -> tuple[str, float]:
         """The context after a reading, and its cost. All that is not a letter ends a word."""
@@ -175,19 +181,33 @@ class Decoder:
         return " " if character == " " else (context + character)[-CONTEXT:], -math.log(chance)
 
 
-def readings(window: str, place: int) -> list[tuple[str, float]]:
-    """The arcs of the lattice at one place: what may have been meant, and the disguise's cost."""
-    character = window[place]
-    if place >= len(window) - CONTEXT:
-        return [(character, 0.0)]
-    left, right = window[place - 2 : place], window[place + 1 : place + 3]
-    if character == " ":
-        is_padding = left[1] != " " != right[0] and not (left[0].isalnum() or right[1].isalnum())
-    else:
-        is_padding = character in SEPARATORS or character == left[1]
-    others = [*LOOKALIKES.get(character, ""), *[""] * is_padding]
-    # Apart from punctuation, a single sign is seldom meant to touch a letter.
-    neighbours = left[1] + right[0]
-    is_stray = character in LOOKALIKES and character not in f"!(*{neighbours}"
-    own_cost = _STRAY_SIGN_COST * (is_stray and any(map(str.isalpha, neighbours)))
-    return [(character, own_cost), *[(other, _DISGUISE_COST) for other in others]]
+def lattice(word: str) -> Iterator[list[Reading]]:
+    """The readings of each character in turn. Without a letter, a word is taken as it stands."""
+    if not any(map(str.isalpha, word)):
+        yield from ([(character, 0.0)] for character in word)
+        return
+    core = range(len(word) - len(word.lstrip(_OPENING)), len(word.rstrip(_CLOSING)))
+    gaps = sum(word[place] in _GAPS for place in core)
+    is_spelled_out = gaps > 1 and 2 * gaps + 1 >= len(core)
+    repeats = sum(word[a] == word[b] != " " for a, b in pairwise(core))
+
+    for run in _RUN.finditer(word):
+        character = run[1]
+        letters = [(letter, _DISGUISE_COST) for letter in LOOKALIKES.get(character, "")]
+        sharing = len(run[0]) if run.end() >= core.stop else 1
+        itself = character, _STRAY_SIGN_COST / sharing if letters else 0.0
+        for place in range(*run.span()):
+            if place not in core:
+                yield [(character, 0.0), *letters]
+            elif character in _GAPS and is_spelled_out:
+                yield [(character, _STRAY_SIGN_COST), *letters, ("", 0.0)]
+            elif character in _GAPS:
+                yield [itself, *letters, ("", _DISGUISE_COST)]
+            elif place > run.start():
+                yield [itself, *letters, ("", _STRETCHING_COST / repeats)]
+            else:
+                yield [itself, *letters]
+
+
+def _word_end(text: str, start: int, stop: int) -> int:
+    return _WORD_PART.match(text, start, stop).end()

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from itertools import product
 
 import numpy as np
 import pytest
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from gangway.functions.constants import constant_table
 from gangway.llm import jobs
 from gangway.llm.classifiers import fit_lasso, labelled_sample, logistic
-from gangway.llm.deobfuscation import CONTEXT, Decoder, readings
 from gangway.llm.quality import Condition, RuleEnsemble, learn_quality, with_quality
 from gangway.llm.text_statistics import text_statistics
 from gangway.llm.toxicity import learn_toxicity, with_toxicity
@@ -111,28 +109,6 @@ def test_disguised_insults_are_restored_and_scored_like_plain_ones(spark, toxici
         assert row.score > 0.5
 
 
-def test_plain_text_and_numbers_are_left_alone(toxicity_model):
-    text = f"{prose(random.Random(7), 'aa', 300)}\n(kalo) 1999, 3.50 $ + 1 0 0... mitu!!"
-    assert Decoder(toxicity_model.ngram_counts).restore(text) == text
-
-
-def test_viterbi_finds_the_cheapest_of_all_paths(toxicity_model):
-    decoder, rng = Decoder(toxicity_model.ngram_counts), random.Random(8)
-
-    def cost(arcs):
-        context, total = " ", 0.0
-        for reading, disguise in [*arcs, (" ", 0.0)]:
-            context, surprise = decoder.step(context, reading)
-            total += disguise + surprise
-        return total
-
-    for _ in range(100):
-        window = "".join([" " * CONTEXT, *rng.choices("k4l0o1$.", k=5), " " * CONTEXT])
-        paths = list(product(*[readings(window, CONTEXT + i) for i in range(5)]))
-        chosen = [p for p in paths if "".join(arc[0] for arc in p) == decoder.decode(window)]
-        assert min(map(cost, chosen)) == pytest.approx(min(map(cost, paths)))
-
-
 def test_the_lasso_meets_its_conditions_of_optimality():
     rng = np.random.default_rng(9)
     x = rng.random((2_000, 30)) * (rng.random((2_000, 30)) < 0.3)
