@@ -37,6 +37,8 @@ MAX_DISTANCE = 4
 # A bucket's key holds the segment's number above these bits and its value below them.
 _VALUE_BITS = 32
 _PAIRS_AT_ONCE = 1 << 19
+# A rough guess at how many pairs can be verified in the time it takes to shuffle and join a probe.
+_PAIRS_PER_PROBE = 100
 
 
 @dataclass(frozen=True)
@@ -52,16 +54,23 @@ class Segment:
         bits = [1 << place for place in range(self.width)]
         return [sum(some) for n in range(self.radius + 1) for some in combinations(bits, n)]
 
+    def work(self, n_fingerprints: int) -> float:
+        """What probing costs, in pairs verified, if the fingerprints spread evenly."""
+        n_buckets = 2**self.width
+        n_filled = -n_buckets * math.expm1(-n_fingerprints / n_buckets)
+        ball_size = sum(math.comb(self.width, n) for n in range(self.radius + 1))
+        return ball_size * (n_filled * _PAIRS_PER_PROBE + n_fingerprints**2 / n_buckets)
+
 
 def plan_segments(n_fingerprints: int, max_distance: int) -> list[Segment]:
     """Segments of which at least one is within its radius for any pair within ``max_distance``.
 
-    They are about log2(n) bits wide, so that a bucket holds few unrelated fingerprints.
+    Wider segments put fewer unrelated fingerprints in a bucket, but need far larger balls, and
+    every probe is a shuffled row. The plan with the least work is chosen; all find the same pairs.
     """
-    count = max(min(round(BITS / math.log2(n_fingerprints + 2)), max_distance // 2 + 1), 2)
-    widths = [(BITS + i) // count for i in range(count)]
-    radii = [(max_distance + 1 + i) // count - 1 for i in range(count)]
-    return [Segment(sum(widths[:i]), widths[i], radii[i]) for i in range(count) if radii[i] >= 0]
+    counts = range(2, max(max_distance // 2 + 1, 2) + 1)
+    plans = [_cut(count, max_distance) for count in counts]
+    return min(plans, key=lambda plan: sum(segment.work(n_fingerprints) for segment in plan))
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -166,6 +175,12 @@ def hamming_links(prints: DataFrame, max_distance: int, part_size: int = 512) ->
     )
 
 
+def _cut(count: int, max_distance: int) -> list[Segment]:
+    widths = [(BITS + i) // count for i in range(count)]
+    radii = [(max_distance + 1 + i) // count - 1 for i in range(count)]
+    return [Segment(sum(widths[:i]), widths[i], radii[i]) for i in range(count) if radii[i] >= 0]
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
     words = pc.ascii_split_whitespace(trimmed)

@@ -84,6 +84,11 @@ def test_the_balls_leave_no_way_to_spread_the_differing_bits(size, distance):
     assert len(set(bits)) == len(bits) and max(bits) < 64
 
 
+@pytest.mark.parametrize(("size", "n_segments"), [(10**3, 3), (10**8, 3), (10**9, 3), (10**10, 2)])
+def test_large_balls_wait_until_narrow_buckets_are_crowded(size, n_segments):
+    assert len(simhash.plan_segments(size, max_distance=4)) == n_segments
+
+
 def test_contraction_resolves_chains_and_stars(spark):
     nodes = random.Random(3).sample(range(-(10**12), 10**12), 700)
     links = [*zip(nodes[:99], nodes[1:100]), *[(nodes[100], leaf) for leaf in nodes[100:500]]]
