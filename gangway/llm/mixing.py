@@ -86,10 +86,11 @@ def mix_sources(
     gives no rows. The result depends on the seed, not on how the rows are partitioned.
     """
     key, plan, middle = (unused_name(docs, stem) for stem in ("block", "plan", "middle"))
-    draws = Draws(seed, "doc_id")
-    block = draws.integer("block", 0, math.isqrt(docs.count()))
+    # The length also counts, so that rows which share an id, or lack one, still spread over blocks.
+    draws = Draws(seed, "doc_id", "n_tokens")
+    block = draws.integer("block", 0, math.isqrt(docs.count())).alias("block")
     size = F.greatest(word_tokens() if n_tokens is None else n_tokens, F.lit(1)).cast("bigint")
-    sized = docs.withColumns({"n_tokens": size, key: F.struct("source", block.alias("block"))})
+    sized = docs.withColumn("n_tokens", size).withColumn(key, F.struct("source", block))
 
     blocks = sized.groupBy(F.col(key).alias("key")).agg(F.sum("n_tokens").alias("tokens"))
     schedule = _schedule(stored(blocks, "mixing-blocks"), budget, target_entropy, max_epochs, seed)

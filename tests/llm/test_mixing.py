@@ -53,6 +53,13 @@ def test_the_seed_decides_and_the_partitioning_does_not(skewed):
     assert first == again != other
 
 
+def test_rows_without_an_id_are_shuffled_like_any_others(spark):
+    docs = spark.range(1_000).selectExpr("bigint(NULL) AS doc_id", "'only' AS source", "id AS n")
+    half = mix_sources(docs, 250_000, n_tokens=F.col("n")).toPandas()
+    assert 400 < half.n.mean() < 600
+    assert abs(half.n.corr(half.position)) < 0.2
+
+
 def test_one_epoch_of_everything_returns_every_odd_row_without_python(docs, rows, capsys):
     mixture = mix_sources(docs, max_epochs=1)
     assert Counter(row[:4] for row in mixture.collect()) == Counter(rows)
