@@ -1,4 +1,4 @@
-"""BPE encoding through a table of distinct words, and decoding through a table of pieces.
+"""BPE encoding through a table of distinct words, and decoding by a join with the pieces.
 
 The corpus is split into words and every distinct word is encoded once. The ids are then joined
 back by position, in two parts. The frequent words, which would be hot keys and most of the rows,
@@ -15,8 +15,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from gangway.llm.ragged import (
@@ -101,46 +102,32 @@ def with_token_ids(docs: DataFrame, definition: str, max_broadcast: int = 500_00
     )
 
 
-def piece_table(definition: str) -> pa.Array:
-    """The piece of every token id, at the place that the id names."""
+def piece_table(spark: SparkSession, definition: str) -> DataFrame:
+    """Every token's ``id`` and ``piece``: as many rows as the vocabulary, whatever the corpus."""
     tokenizer = load_tokenizer(definition)
     if tokenizer.decoder is not None:
         raise ValueError("the tokenizer must decode by joining its pieces with spaces")
-    last_id = max(tokenizer.get_vocab().values())
-    return pa.array([tokenizer.id_to_token(i) for i in range(last_id + 1)], pa.string())
+    pieces, ids = zip(*tokenizer.get_vocab().items())
+    return spark.createDataFrame(pa.table({"id": pa.array(ids, pa.int32()), "piece": pieces}))
 
 
-def decoding(definition: str) -> Column:
-    """A struct of a row's ``ids`` and ``decoded``: their pieces, with spaces between them.
-
-    The piece table is no larger than the vocabulary, so it is broadcast and joined on the map
-    side, where the ids keep their order. Special tokens stay; null and unknown ids find no piece
-    and are left out. As the ids are handed on, Spark can encode and decode in one Python worker.
-    """
-    pieces = piece_table(definition)
-
-    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
-    def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            for rows in slices(lengths_of(lists), _ITEMS_AT_ONCE):
-                ids = lists[rows].flatten().fill_null(-1).to_numpy()
-                unknown = (ids < 0) | (ids >= len(pieces))
-                joined = pieces.take(pa.array(ids, mask=unknown))
-                offsets = offsets_of(lengths_of(lists[rows]))
-                offsets -= np.searchsorted(np.flatnonzero(joined.is_null()), offsets)
-                texts = pc.binary_join(as_lists(offsets, joined.drop_null()), " ")
-                yield pa.StructArray.from_arrays([lists[rows], texts], ["ids", "decoded"])
-
-    return join_pieces("ids")
+def with_decoded_text(encoded: DataFrame, definition: str) -> DataFrame:
+    """Add ``decoded``: the pieces of the row's ``ids``, with spaces between them.
 
+    The ids are exploded and joined with the broadcast piece table. That join keeps the tokens in
+    their task and in order, so the texts are put together again without a shuffle or a sort.
 
-def with_decoded_text(encoded: DataFrame, definition: str) -> DataFrame:
-    """Add ``decoded``, the text of ``ids`` by ``decoding``."""
-    name = unused_name(encoded, "decoding")
+    Special tokens stay. Null and unknown ids find no piece and are left out, a null or empty list
+    gives an empty text, and a repeated row is returned each time.
+    """
+    encoded = encoded.drop("decoded")
+    # Zipping pads with nulls, so the whole row travels with its first token only.
+    row, ids = F.array(F.struct("*")), F.coalesce("ids", F.array())
+    tokens = encoded.select(F.inline_outer(F.arrays_zip(row, ids)).alias("row", "id"))
     return (
-        encoded.withColumn(name, decoding(definition))
-        .withColumns({field: F.col(name)[field] for field in ("ids", "decoded")})
-        .drop(name)
+        tokens.join(F.broadcast(piece_table(encoded.sparkSession, definition)), "id", "left")
+        .select("row", "piece")
+        .mapInArrow(_gather, StructType([*encoded.schema, StructField("decoded", StringType())]))
     )
 
 
@@ -199,3 +186,27 @@ def _assemble(frequent_ids: pa.ListArray, packed_ranks: Column, fillings: Column
                 yield concatenated(pa.concat_arrays(known).take(ranks - 1), offsets)
 
     return assemble(packed_ranks, fillings)
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``row`` with the text of the pieces from there up to the next row."""
+    for tokens in _whole_rows(batches):
+        starts = np.flatnonzero(tokens["row"].is_valid())
+        offsets = np.append(starts, len(tokens))
+        offsets -= np.searchsorted(np.flatnonzero(tokens["piece"].is_null()), offsets)
+        pieces = as_lists(offsets, tokens["piece"].drop_null().cast(pa.string()))
+        rows = pa.RecordBatch.from_struct_array(tokens["row"].take(starts))
+        yield rows.append_column("decoded", pc.binary_join(pieces, " "))
+
+
+def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same tokens, cut only where a ``row`` begins."""
+    waiting = []
+    for batch in batches:
+        start = pc.index(batch["row"].is_valid(), True).as_py()
+        if waiting and start >= 0:
+            yield pa.concat_batches([*waiting, batch[:start]])
+            waiting, batch = [], batch[start:]
+        waiting.append(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)

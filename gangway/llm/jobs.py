@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gangway.llm.bpe import decoding, with_token_ids
+from gangway.llm.bpe import with_decoded_text, with_token_ids
 from gangway.llm.embedding_dedup import near_vectors
 from gangway.llm.exact_dedup import exact_copies
 from gangway.llm.language_id import learn_languages, with_language
@@ -87,19 +87,20 @@ def encode_and_decode(
     definition = read_definition(WORD_TOKENIZER, tokenizer_dir)
     encoded = with_token_ids(_documents(spark, data_dir), definition)
 
-    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
-    def summarize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            ids, texts = batch.flatten()
-            digests = [
-                pa.array(hashlib.sha256(data).hexdigest() for data in values)
-                for values in (_little_endian(ids), texts.cast(pa.binary()).to_pylist())
-            ]
-            names = ["n_tokens", "ids_sha256", "decoded_sha256"]
-            yield pa.StructArray.from_arrays([pa.array(lengths_of(ids)), *digests], names)
-
-    summary = summarize(decoding(definition)).alias("summary")
-    return encoded.select("doc_id", summary).select("doc_id", "summary.*")
+    # As the ids are handed on, Spark can assemble and digest them in one Python worker.
+    @F.arrow_udf("struct<ids: array<int>, ids_sha256: string>")
+    def with_digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            digests = pa.array(hashlib.sha256(data).hexdigest() for data in _little_endian(ids))
+            yield pa.StructArray.from_arrays([ids, digests], ["ids", "ids_sha256"])
+
+    digested = encoded.select("doc_id", with_digest("ids").alias("tokens"))
+    return with_decoded_text(digested.select("doc_id", "tokens.*"), definition).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,25 @@ def test_decoding_skips_ids_without_a_piece(spark):
     assert [row.decoded for row in decoded] == ["! <|endoftext|>", "", ""]
 
 
+@pytest.mark.parametrize("batch_size", [1, 7, 10_000])
+def test_decoding_joins_without_a_shuffle_wherever_batches_end(spark, batch_size, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_size)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    encoded = session.range(60, numPartitions=2).selectExpr(
+        "id DIV 2 AS id",
+        "slice(sequence(900, 999), int(id DIV 2) + 1, int(id DIV 2) % 17) AS ids",
+        "named_struct('tags', map('a', 1.5D)) AS row",
+        "'stale' AS decoded",
+    )
+    decoded = bpe.with_decoded_text(encoded, read_definition(jobs.WORD_TOKENIZER))
+    decode = library(jobs.WORD_TOKENIZER).decode
+    assert decoded.collect() == [(*row[:3], decode(row.ids)) for row in encoded.collect()]
+    decoded.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and " Exchange" not in plan and "Sort" not in plan
+
+
 def test_a_tokenizer_that_keeps_case_and_spaces_is_refused(docs):
     with pytest.raises(ValueError, match="each word by itself"):
         bpe.with_token_ids(docs, read_definition(jobs.BYTE_TOKENIZER))
