@@ -52,6 +52,8 @@ _GAP = 0
 _ITEMS_AT_ONCE = 1 << 19
 # The library's results take some hundred times the memory of the words.
 _WORD_BYTES_AT_ONCE = 1 << 16
+# Gathering a row costs far more than joining an id, so a row holds this many ids.
+_RUN_LENGTH = 16
 
 
 def word_table(docs: DataFrame, definition: str) -> DataFrame:
@@ -114,21 +116,27 @@ def piece_table(spark: SparkSession, definition: str) -> DataFrame:
 def with_decoded_text(encoded: DataFrame, definition: str) -> DataFrame:
     """Add ``decoded``: the pieces of the row's ``ids``, with spaces between them.
 
-    The ids are exploded and joined with the broadcast piece table. That join keeps the tokens in
-    their task and in order, so the texts are put together again without a shuffle or a sort.
+    The ids are exploded in short runs, and each place of a run is joined with the broadcast piece
+    table. The runs stay in their task and in order, so they are gathered without a shuffle or sort.
 
     Special tokens stay. Null and unknown ids find no piece and are left out, a null or empty list
     gives an empty text, and a repeated row is returned each time.
     """
     encoded = encoded.drop("decoded")
-    # Zipping pads with nulls, so the whole row travels with its first token only.
-    row, ids = F.array(F.struct("*")), F.coalesce("ids", F.array())
-    tokens = encoded.select(F.inline_outer(F.arrays_zip(row, ids)).alias("row", "id"))
-    return (
-        tokens.join(F.broadcast(piece_table(encoded.sparkSession, definition)), "id", "left")
-        .select("row", "piece")
-        .mapInArrow(_gather, StructType([*encoded.schema, StructField("decoded", StringType())]))
-    )
+    pieces = F.broadcast(stored(piece_table(encoded.sparkSession, definition), "bpe-pieces"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_RUN_LENGTH))
+    id_runs = F.transform(starts, lambda start: F.slice("ids", start, _RUN_LENGTH))
+    # Zipping pads with nulls, so the whole row travels with its first run only.
+    zipped = F.arrays_zip(F.array(F.struct("*")), id_runs)
+    runs = encoded.select(F.inline_outer(zipped).alias("row", "run"))
+
+    names = [f"piece_{place}" for place in range(_RUN_LENGTH)]
+    for place, name in enumerate(names):
+        runs = runs.withColumn("id", F.get("run", place))
+        runs = runs.join(pieces.toDF("id", name), "id", "left")
+    passages = runs.select("row", F.concat_ws(" ", *names).alias("passage"))
+    schema = StructType([*encoded.schema, StructField("decoded", StringType())])
+    return passages.mapInArrow(_gather, schema)
 
 
 def _split(texts: pa.Array) -> Words:
@@ -189,18 +197,18 @@ def _assemble(frequent_ids: pa.ListArray, packed_ranks: Column, fillings: Column
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each ``row`` with the text of the pieces from there up to the next row."""
-    for tokens in _whole_rows(batches):
-        starts = np.flatnonzero(tokens["row"].is_valid())
-        offsets = np.append(starts, len(tokens))
-        offsets -= np.searchsorted(np.flatnonzero(tokens["piece"].is_null()), offsets)
-        pieces = as_lists(offsets, tokens["piece"].drop_null().cast(pa.string()))
-        rows = pa.RecordBatch.from_struct_array(tokens["row"].take(starts))
-        yield rows.append_column("decoded", pc.binary_join(pieces, " "))
+    """Each ``row`` with the text of the passages from there up to the next row."""
+    for runs in _whole_rows(batches):
+        starts, is_empty = np.flatnonzero(runs["row"].is_valid()), pc.equal(runs["passage"], "")
+        offsets = np.append(starts, len(runs))
+        offsets -= np.searchsorted(np.flatnonzero(is_empty), offsets)
+        passages = runs["passage"].filter(pc.invert(is_empty)).cast(pa.string())
+        rows = pa.RecordBatch.from_struct_array(runs["row"].take(starts))
+        yield rows.append_column("decoded", pc.binary_join(as_lists(offsets, passages), " "))
 
 
 def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same tokens, cut only where a ``row`` begins."""
+    """The same runs, cut only where a ``row`` begins."""
     waiting = []
     for batch in batches:
         start = pc.index(batch["row"].is_valid(), True).as_py()
