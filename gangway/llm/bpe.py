@@ -41,6 +41,7 @@ from gangway.llm.words import (
     positions_in,
     spaced_words,
 )
+from gangway.llm.workers import releasing_memory
 from gangway.sources.scratch import stored
 
 # For these words, the tokenizer's lowering and its cut before the punctuation can be foreseen.
@@ -64,6 +65,7 @@ def word_table(docs: DataFrame, definition: str) -> DataFrame:
         raise ValueError("the tokenizer must lower the case and encode each word by itself")
 
     @F.arrow_udf("array<int>")
+    @releasing_memory
     def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = partial(_encode, load_tokenizer(definition))
         return map(encode, chunks(batches, _WORD_BYTES_AT_ONCE))
@@ -185,6 +187,7 @@ def _assemble(frequent_ids: pa.ListArray, packed_ranks: Column, fillings: Column
     """The ids of each rank in turn, and of the next filling for each gap."""
 
     @F.arrow_udf("array<int>")
+    @releasing_memory
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for packed, rare_ids in batches:
             for rows in slices(pc.binary_length(packed).to_numpy(), _ITEMS_AT_ONCE):
@@ -196,6 +199,7 @@ def _assemble(frequent_ids: pa.ListArray, packed_ranks: Column, fillings: Column
     return assemble(packed_ranks, fillings)
 
 
+@releasing_memory
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each ``row`` with the text of the passages from there up to the next row."""
     for runs in _whole_rows(batches):

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gangway.llm.ragged import as_lists, concatenated, lengths_of, offsets_of, owners_of, slices
+from gangway.llm.workers import releasing_memory
 
 CHUNK_BYTES = 3 << 20
 
@@ -109,6 +110,7 @@ def per_text(
     """What ``compute`` derives, chunk by chunk, from a non-null ``text`` or else ``whole_text``."""
 
     @F.arrow_udf(data_type)
+    @releasing_memory
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(compute, chunks(batches))
 
@@ -123,6 +125,7 @@ def count_words(
     Counts are summed per chunk and per task before the shuffle, so no word is a hot key.
     """
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in pc.unique(batch["group"]):
