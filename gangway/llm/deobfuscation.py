@@ -4,22 +4,39 @@ Each doubtful character has several readings: itself, a letter that it resembles
 readings form a lattice, and the Viterbi algorithm finds the path for which the costs of the
 disguises plus the cost under a character language model are least. The model starts anew with
 every word, so only the words with a doubtful character need to be searched, each by itself.
+
+Every repeated letter is doubtful. As the model learns from the texts that it restores, a stretched
+word would vouch for itself, so it is judged by what the other words of the corpus say.
 """
 
 import math
 import re
 import unicodedata
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.llm.tables import most_frequent
-from gangway.llm.words import chunks, count_ngrams, count_words, letter_words, whole_text
+from gangway.llm.ragged import lengths_of
+from gangway.llm.tables import most_frequent, unused_name
+from gangway.llm.words import (
+    Words,
+    chunks,
+    count_ngrams,
+    count_words,
+    letter_words,
+    per_text,
+    text_key,
+    whole_text,
+)
+from gangway.llm.workers import releasing_memory
+from gangway.operators.joins import broadcast_if_small, collect_if_small
 from gangway.sources.scratch import stored
 
 # The letters that each sign may stand for.
@@ -56,6 +73,8 @@ _STRAY_SIGN_COST = 4.0
 # Whoever stretches a word seldom stops at one letter, so all its repeats share this cost.
 _STRETCHING_COST = 6.0
 _BEAM = 20.0
+# A spelling may vouch for itself once it is this many times as frequent as what would replace it.
+_ESTABLISHED = 10
 
 # Each longer context that the model has seen gets this share of the estimate.
 _LONGER_CONTEXT_WEIGHT = 0.8
@@ -73,6 +92,7 @@ _SEPARATOR = f"[{re.escape(SEPARATORS)}]"
 _LETTER_OR_SIGN = f"(?:{_LETTER}|{_SIGN})"
 _WORD_PART = re.compile(f"(?:{_LETTER}|{_SIGN}|{_SEPARATOR})*+")
 _RUN = re.compile(r"(.)\1*+")
+_REPEATED_LETTER = r"(\p{L})\1"
 # Each pattern starts with a plain character or set, which is by far the fastest to search for.
 _DOUBTFUL = (
     # A sign beside a letter, unless it just marks emphasis or ends an exclamation.
@@ -87,87 +107,134 @@ _DOUBTFUL = (
 
 # What a character may have been meant as, and the cost of writing it so.
 Reading = tuple[str, float]
+# A word with a repeated letter, its count, and its count if the copies of a text are taken as one.
+Spelling = tuple[str, int, int]
+
+
+@dataclass(frozen=True)
+class CharacterModel:
+    """The counts of n-grams, and the ``spellings`` with a repeated letter that went into them."""
+
+    frequent: dict[str, int]
+    spellings: DataFrame
+
+    def items(self) -> Iterable[tuple[str, int]]:
+        """Every n-gram with its count, for a ``Decoder`` on one machine."""
+        return self.frequent.items()
 
 
-def learn_characters(docs: DataFrame, max_ngrams: int = 200_000) -> dict[str, int]:
+def learn_characters(docs: DataFrame, max_ngrams: int = 200_000) -> CharacterModel:
     """The character language model: counts of n-grams within the words of all whole texts.
 
     The ``max_ngrams`` most frequent are kept, and shorter n-grams stand in for the others.
     """
-    ngrams = stored(count_ngrams(count_words(docs, letter_words), CONTEXT + 1), "characters")
+    words = stored(count_words(docs, letter_words), "character-words")
+    ngrams = stored(count_ngrams(words, CONTEXT + 1), "characters")
     listed = most_frequent(ngrams, "n", max_ngrams)
-    return dict(zip(listed["ngram"].to_pylist(), listed["n"].to_pylist()))
+    frequent = dict(zip(listed["ngram"].to_pylist(), listed["n"].to_pylist()))
+    return CharacterModel(frequent, stored(_spellings(docs, words), "spellings"))
 
 
-def restored_text(ngram_counts: Mapping[str, int]) -> Column:
-    """The likeliest plain spelling of the whole text, in NFKC and lower case. Null gives empty."""
+def with_restored_text(
+    docs: DataFrame, model: CharacterModel, max_broadcast: int = 300_000
+) -> DataFrame:
+    """Add ``restored``: the likeliest plain spelling of the whole text, in NFKC and lower case.
 
-    @F.arrow_udf("string")
-    def restore(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(ngram_counts)
-        for texts in chunks(batches):
-            yield pa.array(map(decoder.restore, texts.to_pylist()), pa.string())
+    Null gives empty. Each distinct doubtful word is decoded once. The words that change are
+    broadcast if they are at most ``max_broadcast``, and else joined; the result is the same.
+    """
+    words = count_words(docs, lambda texts: Words.of(_doubtful_words(texts))).select("word")
+    changes = _changes(stored(words, "doubtful-words"), model)
+    few = collect_if_small(changes, max_broadcast)
+    if few is not None:
+        nothing = F.array().cast("array<struct<key: string, reading: string>>")
+        return docs.withColumn("restored", _restored(few, nothing))
 
-    return restore(whole_text())
+    key, found = unused_name(docs, "row"), unused_name(docs, "changes")
+    keyed = docs.withColumn(key, text_key(docs))
+    wanted = F.array_distinct(per_text(_doubtful_words, "array<string>"))
+    return (
+        _with_matches(keyed, key, wanted, changes, found)
+        .withColumn("restored", _restored(changes.limit(0).toArrow(), F.col(found)))
+        .drop(key, found)
+    )
 
 
 class Decoder:
     """Restores texts, and remembers the short words that it has decoded lately."""
 
-    def __init__(self, ngram_counts: Mapping[str, int]):
-        self._counts = {**ngram_counts, "": sum(n for g, n in ngram_counts.items() if len(g) == 1)}
+    def __init__(self, ngram_counts: Mapping[str, int] | CharacterModel):
+        self._counts = dict(ngram_counts.items())
+        self._counts[""] = sum(n for ngram, n in self._counts.items() if len(ngram) == 1)
         self.step = lru_cache(_REMEMBERED)(self._step)
         self.recall = lru_cache(_REMEMBERED)(self.decode)
 
     def restore(self, text: str) -> str:
-        """``text`` with each doubtful word replaced by its best reading."""
-        text = f"  {unicodedata.normalize('NFKC', text).lower()}  "
-        backwards, parts, done = text[::-1], [], 0
-        for start, end in sorted(self._doubtful_spans(text)):
-            if end > done:
-                start = max(done, start)
-                start = len(text) - _word_end(backwards, len(text) - start, len(text) - done)
-                end = _word_end(text, end, len(text))
-                decode = self.recall if end - start <= _LONGEST_REMEMBERED else self.decode
-                parts += text[done:start], decode(text[start:end])
-                done = end
-        return "".join([*parts, text[done:]])[2:-2]
+        """A ``text`` from outside the corpus, each doubtful word replaced by its best reading."""
+        parts = _split_at_doubts(text)
+        parts[1::2] = [
+            self.recall(word) if len(word) <= _LONGEST_REMEMBERED else self.decode(word)
+            for word in parts[1::2]
+        ]
+        return "".join(parts)
 
     def decode(self, word: str) -> str:
         """The cheapest path through the lattice of ``word``."""
+        return self._search(word, self.step)
+
+    def decode_discounted(self, word: str, spellings: Sequence[Spelling]) -> str:
+        """Like ``decode``, but without what the ``spellings`` within ``word`` added to the counts.
+
+        A true double may be unique to its word as well. So if the word far outnumbers the n-grams
+        that would replace it, its other uses do count.
+        """
+        if not spellings:
+            return self.decode(word)
+        with self._adding([(g, -n) for part, n, _ in spellings for g in _ngrams(part)]):
+            reading = self._search(word, self._step)
+            if reading == word:
+                return word
+            new = {*_ngrams(reading)} - {*_ngrams(word)}
+            support = min((self._counts.get(ngram, 0) for ngram in new), default=math.inf)
+        if min(uses for _, _, uses in spellings) < _ESTABLISHED * support:
+            return reading
+        with self._adding([(g, -1) for part, _, _ in spellings for g in _ngrams(part)]):
+            return self._search(word, self._step)
+
+    @contextmanager
+    def _adding(self, amounts: Sequence[tuple[str, int]]) -> Iterator[None]:
+        """Change the counts of some n-grams for the length of a block."""
+        counts = self._counts
+        before = {ngram: counts.get(ngram, 0) for ngram, _ in amounts}
+        counts.update(before)
+        for ngram, amount in amounts:
+            counts[ngram] += amount
+        try:
+            yield
+        finally:
+            counts.update(before)
+            for ngram in [ngram for ngram, n in before.items() if not n]:
+                del counts[ngram]
+
+    def _search(self, word: str, step: Callable[[str, str], tuple[str, float]]) -> str:
         # For each context, the cost of the best path to it and that path as nested pairs.
         paths: dict[str, tuple[float, tuple]] = {" ": (0.0, ())}
         for readings in lattice(word):
             limit, longer = min(cost for cost, _ in paths.values()) + _BEAM, {}
             for context, (cost, path) in paths.items():
                 for reading, disguise in readings if cost < limit else ():
-                    after, surprise = self.step(context, reading)
+                    after, surprise = step(context, reading)
                     total = cost + disguise + surprise
                     if after not in longer or total < longer[after][0]:
                         longer[after] = total, (path, reading)
             paths = longer
-        last = min(paths, key=lambda context: paths[context][0] + self.step(context, " ")[1])
+        last = min(paths, key=lambda context: paths[context][0] + step(context, " ")[1])
         path, backwards = paths[last][1], []
         while path:
             path, reading = path
             backwards.append(reading)
         return "".join(reversed(backwards))
 
-    def _doubtful_spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """Signs and gaps in words, tripled letters, and doubles in unfamiliar surroundings."""
-        for pattern in _DOUBTFUL:
-            yield from (match.span() for match in pattern.finditer(text))
-        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        for place in np.flatnonzero(codes[:-1] == codes[1:]).tolist():
-            if text[place].isalpha() and not self._is_familiar(text[place - 2 : place + 3]):
-                yield place, place + 2
-
-    def _is_familiar(self, around: str) -> bool:
-        """Whether the model lists a double with two characters before it and one after it."""
-        if not around.isalpha():
-            around = "".join(character if character.isalpha() else " " for character in around)
-        return around[3] != around[4] and around[around[1] == " " :] in self._counts
-
     def _step(self, context: str, reading: str) -> tuple[str, float]:
         """The context after a reading, and its cost. All that is not a letter ends a word."""
         character = reading if reading.isalpha() else " "
@@ -209,5 +276,134 @@ def lattice(word: str) -> Iterator[list[Reading]]:
                 yield [itself, *letters]
 
 
+def _spellings(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """A ``Spelling`` for each of the corpus's ``words`` that has a repeated letter."""
+    texts = docs.select("text", F.unhex(F.sha2("text", 256)).alias("digest"))
+    groups = texts.groupBy("digest").count().where(F.col("count") > 1)
+    copied = texts.join(broadcast_if_small(groups), "digest").select("text", "count").distinct()
+    surplus = (
+        count_words(copied, letter_words, by=F.col("count") - 1)
+        .where(F.col("word").rlike(_REPEATED_LETTER))
+        .groupBy("word")
+        .agg(F.sum(F.col("n") * F.col("group").cast("bigint")).alias("surplus"))
+    )
+    return (
+        words.where(F.col("word").rlike(_REPEATED_LETTER))
+        .join(surplus, "word", "left")
+        .selectExpr("word AS key", "n", "n - zeroifnull(surplus) AS uses")
+    )
+
+
+def _changes(words: DataFrame, model: CharacterModel) -> DataFrame:
+    """Each of the distinct ``words`` as ``key``, with its final ``reading`` if that is another.
+
+    The best reading may be a common disguise itself, so one with a repeated letter is judged too.
+    """
+    changes = stored(_readings(words, model).where("key != reading"), "restored-words")
+    doubtful = changes.where(F.col("reading").rlike(_REPEATED_LETTER)).selectExpr("reading AS word")
+    if doubtful.isEmpty():
+        return changes
+    further = _changes(doubtful.distinct(), model).toDF("reading", "final")
+    joined = changes.join(further, "reading", "left")
+    return joined.select("key", F.coalesce("final", "reading").alias("reading"))
+
+
+def _readings(words: DataFrame, model: CharacterModel) -> DataFrame:
+    """Each of the distinct ``words`` as ``key``, with its best ``reading``."""
+    frequent = model.frequent
+
+    @releasing_memory
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(frequent)
+        for batch in batches:
+            inputs = batch["word"].to_pylist(), _as_tuples(batch["spellings"])
+            readings = pa.array(map(decoder.decode_discounted, *inputs), pa.string())
+            yield pa.record_batch({"key": batch["word"], "reading": readings})
+
+    parts = F.array_distinct(F.regexp_extract_all("word", F.lit(r"[\p{L}\p{M}]+"), 0))
+    stretched = F.filter(parts, lambda part: part.rlike(_REPEATED_LETTER))
+    inputs = _with_matches(words, "word", stretched, model.spellings, "spellings")
+    return inputs.mapInArrow(decode, "key string, reading string")
+
+
+def _with_matches(
+    rows: DataFrame, by: str, wanted: Column, table: DataFrame, name: str
+) -> DataFrame:
+    """Add, for each value of ``by``, the rows of ``table`` whose ``key`` is ``wanted``, or null."""
+    matches = (
+        rows.select(by, F.explode(wanted).alias("key"))
+        .join(table, "key")
+        .groupBy(by)
+        .agg(F.collect_set(F.struct(*table.columns)).alias(name))
+    )
+    return rows.join(matches, by, "left")
+
+
+def _restored(shared: pa.Table, joined: Column) -> Column:
+    """The text after the changes that are ``shared`` by all rows or ``joined`` to its own."""
+
+    @F.arrow_udf("string")
+    @releasing_memory
+    def restore(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        common = dict(zip(shared["key"].to_pylist(), shared["reading"].to_pylist()))
+
+        def apply(text: str, changes: list[tuple[str, str]]) -> str:
+            parts, readings = _split_at_doubts(text), dict(changes) or common
+            parts[1::2] = map(readings.get, parts[1::2], parts[1::2])
+            return "".join(parts)
+
+        for batch, lists in batches:
+            changes = _as_tuples(lists)
+            for texts in chunks([batch]):
+                yield pa.array(map(apply, texts.to_pylist(), changes), pa.string())
+
+    return restore(whole_text(), joined)
+
+
+def _as_tuples(lists: pa.ListArray) -> Iterator[list[tuple]]:
+    """Each list of structs in turn. Null is empty."""
+    items = zip(*(field.to_pylist() for field in lists.flatten().flatten()))
+    return (list(islice(items, n)) for n in lengths_of(lists).tolist())
+
+
+def _ngrams(text: str) -> list[str]:
+    """What one use of the words in ``text`` adds to the counts, the empty context included."""
+    words = [text]
+    if not text.isalpha():
+        words = "".join(c if unicodedata.category(c)[0] in "LM" else " " for c in text).split()
+    return [
+        padded[start : start + size]
+        for padded in map(" {} ".format, words)
+        for size in range(CONTEXT + 2)
+        for start in range(len(padded) - max(size - 1, 1))
+    ]
+
+
+def _doubtful_words(texts: pa.Array) -> pa.ListArray:
+    words = [_split_at_doubts(text)[1::2] for text in texts.to_pylist()]
+    return pa.array(words, pa.list_(pa.string()))
+
+
+def _split_at_doubts(text: str) -> list[str]:
+    """``text`` in NFKC and lower case, cut so that every second part is a doubtful word."""
+    text = f"  {unicodedata.normalize('NFKC', text).lower()}  "
+    backwards, size, parts, done = text[::-1], len(text), [], 2
+    for start, end in sorted(_doubtful_spans(text)):
+        if end > done:
+            start = size - _word_end(backwards, size - start, size - done) if start > done else done
+            end = _word_end(text, end, size)
+            parts += text[done:start], text[start:end]
+            done = end
+    return [*parts, text[done:-2]]
+
+
+def _doubtful_spans(text: str) -> list[tuple[int, int]]:
+    """Repeated letters, and signs and gaps in words."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    repeats = np.flatnonzero(codes[:-1] == codes[1:]).tolist()
+    spans = [(place, place + 2) for place in repeats if text[place].isalpha()]
+    return spans + [match.span() for pattern in _DOUBTFUL for match in pattern.finditer(text)]
+
+
 def _word_end(text: str, start: int, stop: int) -> int:
     return _WORD_PART.match(text, start, stop).end()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gangway.functions.draws import DEFAULT_SEED
 from gangway.llm.classifiers import fit_lasso, labelled_sample, logistic
-from gangway.llm.deobfuscation import learn_characters, restored_text
+from gangway.llm.deobfuscation import CharacterModel, learn_characters, with_restored_text
 from gangway.llm.ragged import as_lists, lengths_of, owners_of
 from gangway.llm.words import (
     LONGEST_LISTED_WORD,
@@ -45,7 +45,7 @@ class ToxicityModel:
     A cue that ends in a space is a whole word.
     """
 
-    ngram_counts: dict[str, int]
+    characters: CharacterModel
     intercept: float
     weights: dict[str, float]
 
@@ -63,9 +63,10 @@ def learn_toxicity(
 
     Without such documents every score is 0.5, and with one kind of label it leans to that label.
     """
-    ngram_counts = learn_characters(docs)
-    sample = labelled_sample(docs, labels, "toxic", max_rows, seed)
-    sample = stored(sample.withColumn("text", restored_text(ngram_counts)), "toxicity-sample")
+    characters = learn_characters(docs)
+    sample = stored(labelled_sample(docs, labels, "toxic", max_rows, seed), "toxicity-labelled")
+    sample = with_restored_text(sample, characters).selectExpr("restored AS text", "label")
+    sample = stored(sample, "toxicity-sample")
     cues = _choose_cues(sample, max_cues)
 
     hits = per_text(partial(_hits, pa.array(cues, pa.string())), _HITS).alias("hits")
@@ -78,7 +79,7 @@ def learn_toxicity(
     columns = [(rows[numbers == i], strengths[numbers == i]) for i in range(len(cues))]
     intercept, weights = fit_lasso(columns, table["label"].to_numpy(), lasso, ridge)
     kept = {cue: float(weight) for cue, weight in zip(cues, weights) if weight}
-    return ToxicityModel(ngram_counts, intercept, kept)
+    return ToxicityModel(characters, intercept, kept)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -88,7 +89,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     cues, weights = pa.array([*model.weights], pa.string()), np.array([*model.weights.values()])
     score = per_text(partial(_score, cues, weights, model.intercept), "double", F.col("restored"))
-    return docs.withColumn("restored", restored_text(model.ngram_counts)).withColumn("score", score)
+    return with_restored_text(docs, model.characters).withColumn("score", score)
 
 
 def _choose_cues(sample: DataFrame, max_cues: int) -> list[str]:

@@ -97,6 +97,12 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
+def text_key(docs: DataFrame) -> Column:
+    """A digest that only rows of equal text share. Any ``doc_id`` in it spreads out the copies."""
+    ids = [F.xxhash64("doc_id").cast("string")] if "doc_id" in docs.columns else []
+    return F.unhex(F.sha2(F.concat_ws(":", *ids, "text"), 256))
+
+
 def chunks(batches: Iterable[pa.Array], size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """The same texts in runs of at most ``size`` bytes. A longer text comes alone and uncut."""
     for texts in batches:

@@ -109,6 +109,24 @@ def test_disguised_insults_are_restored_and_scored_like_plain_ones(spark, toxici
         assert row.score > 0.5
 
 
+def test_doubled_letters_do_not_hide_insults_within_the_learned_corpus(spark, tmp_path):
+    rng = random.Random(6)
+    insults = [" ".join(rng.choices([*DISGUISES], k=2)) * (i % 5 == 0) for i in range(300)]
+    texts = [f"{prose(rng, 'aa', 60)} {words}" for words in insults]
+    # Disguises made up for the test: rare ones, a recurring one and one in a flood of copies.
+    texts += [f"kalo {word} mitu, {word}!" for word in ("bllorgish", "ssnnaarrffllee")]
+    texts += [f"{prose(rng, 'aa', 3)} snaarfle snaarfle." for _ in range(20)]
+    texts += ["kalo bloorgish mitu, bloorgish!"] * 1_000
+    labels = [(i, int(bool(words))) for i, words in enumerate(insults)]
+    for name, rows, schema in [
+        ("documents", [*enumerate(texts)], "doc_id bigint, text string"),
+        ("labels", labels, "doc_id bigint, toxic int"),
+    ]:
+        constant_table(spark, rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    disguised = jobs.score_toxicity(spark, str(tmp_path)).where("doc_id >= 300").collect()
+    assert sum(row.predicted for row in disguised) == len(disguised) == 1_022
+
+
 def test_the_lasso_meets_its_conditions_of_optimality():
     rng = np.random.default_rng(9)
     x = rng.random((2_000, 30)) * (rng.random((2_000, 30)) < 0.3)

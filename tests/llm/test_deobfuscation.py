@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gangway.functions.constants import constant_table
-from gangway.llm.deobfuscation import Decoder, lattice, learn_characters
+from gangway.llm.deobfuscation import Decoder, lattice, learn_characters, with_restored_text
 from tests.llm.corpus import prose
 
 # Insults made up for the test. One has a rare double, and one falls apart into common words.
@@ -52,6 +52,18 @@ def test_plain_text_doubled_letters_and_numbers_are_left_alone(decoder):
     assert decoder.restore(text) == text
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1_000])
+def test_a_learned_corpus_loses_its_false_doubles_and_keeps_its_true_ones(spark, max_broadcast):
+    rng = random.Random(6)
+    plain = [f"{prose(rng, 'aa', 60)} {word}" for word in 30 * INSULTS]
+    # Disguises made up for the test.
+    cases = [("Snaarfle, grrissel.", "snarfle, grissel."), (None, ""), *zip(plain, plain)]
+    docs = constant_table(spark, cases, "text string, expected string")
+    result = with_restored_text(docs, learn_characters(docs), max_broadcast).collect()
+    assert len(result) == len(cases)
+    assert [row.restored for row in result] == [row.expected for row in result]
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(decoder):
     rng = random.Random(8)
 
