@@ -12,11 +12,11 @@ word would vouch for itself, so it is judged by what the other words of the corp
 import math
 import re
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import islice, pairwise
+from functools import lru_cache, partial
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ from gangway.llm.words import (
     per_text,
     text_key,
     whole_text,
+    word_key,
 )
 from gangway.llm.workers import releasing_memory
 from gangway.operators.joins import broadcast_if_small, collect_if_small
@@ -113,26 +114,35 @@ Spelling = tuple[str, int, int]
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """The counts of n-grams, and the ``spellings`` with a repeated letter that went into them."""
+    """The counts of n-grams, and the ``spellings`` with a repeated letter that went into them.
+
+    The ``frequent`` n-grams go to every task. All others, if there are any, stay in ``rare``.
+    """
 
     frequent: dict[str, int]
+    rare: DataFrame | None
     spellings: DataFrame
 
-    def items(self) -> Iterable[tuple[str, int]]:
+    def items(self) -> Iterator[tuple[str, int]]:
         """Every n-gram with its count, for a ``Decoder`` on one machine."""
-        return self.frequent.items()
+        yield from self.frequent.items()
+        if self.rare is not None:
+            yield from self.rare.collect()
 
 
 def learn_characters(docs: DataFrame, max_ngrams: int = 200_000) -> CharacterModel:
     """The character language model: counts of n-grams within the words of all whole texts.
 
-    The ``max_ngrams`` most frequent are kept, and shorter n-grams stand in for the others.
+    At most ``max_ngrams`` are broadcast and the others are joined; no result depends on it.
     """
     words = stored(count_words(docs, letter_words), "character-words")
     ngrams = stored(count_ngrams(words, CONTEXT + 1), "characters")
     listed = most_frequent(ngrams, "n", max_ngrams)
     frequent = dict(zip(listed["ngram"].to_pylist(), listed["n"].to_pylist()))
-    return CharacterModel(frequent, stored(_spellings(docs, words), "spellings"))
+    rare = ngrams.where(F.col("n") < min(frequent.values())) if frequent else ngrams
+    rare = None if rare.isEmpty() else rare.selectExpr("ngram AS key", "n")
+    frequent[""] = ngrams.where(F.length("ngram") == 1).agg(F.sum("n")).first()[0] or 0
+    return CharacterModel(frequent, rare, stored(_spellings(docs, words), "spellings"))
 
 
 def with_restored_text(
@@ -154,7 +164,7 @@ def with_restored_text(
     keyed = docs.withColumn(key, text_key(docs))
     wanted = F.array_distinct(per_text(_doubtful_words, "array<string>"))
     return (
-        _with_matches(keyed, key, wanted, changes, found)
+        keyed.join(_matches(keyed, key, wanted, changes, found), key, "left")
         .withColumn("restored", _restored(changes.limit(0).toArrow(), F.col(found)))
         .drop(key, found)
     )
@@ -165,7 +175,7 @@ class Decoder:
 
     def __init__(self, ngram_counts: Mapping[str, int] | CharacterModel):
         self._counts = dict(ngram_counts.items())
-        self._counts[""] = sum(n for ngram, n in self._counts.items() if len(ngram) == 1)
+        self._counts.setdefault("", sum(n for g, n in self._counts.items() if len(g) == 1))
         self.step = lru_cache(_REMEMBERED)(self._step)
         self.recall = lru_cache(_REMEMBERED)(self.decode)
 
@@ -190,19 +200,19 @@ class Decoder:
         """
         if not spellings:
             return self.decode(word)
-        with self._adding([(g, -n) for part, n, _ in spellings for g in _ngrams(part)]):
+        with self.adding([(g, -n) for part, n, _ in spellings for g in _ngrams(part)]):
             reading = self._search(word, self._step)
             if reading == word:
                 return word
-            new = {*_ngrams(reading)} - {*_ngrams(word)}
+            new = {g for g in _ngrams(reading) if g.strip().isalpha()} - {*_ngrams(word)}
             support = min((self._counts.get(ngram, 0) for ngram in new), default=math.inf)
         if min(uses for _, _, uses in spellings) < _ESTABLISHED * support:
             return reading
-        with self._adding([(g, -1) for part, _, _ in spellings for g in _ngrams(part)]):
+        with self.adding([(g, -1) for part, _, _ in spellings for g in _ngrams(part)]):
             return self._search(word, self._step)
 
     @contextmanager
-    def _adding(self, amounts: Sequence[tuple[str, int]]) -> Iterator[None]:
+    def adding(self, amounts: Sequence[tuple[str, int]]) -> Iterator[None]:
         """Change the counts of some n-grams for the length of a block."""
         counts = self._counts
         before = {ngram: counts.get(ngram, 0) for ngram, _ in amounts}
@@ -315,28 +325,62 @@ def _readings(words: DataFrame, model: CharacterModel) -> DataFrame:
     @releasing_memory
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(frequent)
+
+        def read(word: str, spellings: list[Spelling], rare: list[tuple[str, int]]) -> str:
+            with decoder.adding(rare):
+                return decoder.decode_discounted(word, spellings)
+
         for batch in batches:
-            inputs = batch["word"].to_pylist(), _as_tuples(batch["spellings"])
-            readings = pa.array(map(decoder.decode_discounted, *inputs), pa.string())
+            joined = _as_tuples(batch["spellings"]), _as_tuples(batch["rare"])
+            readings = pa.array(map(read, batch["word"].to_pylist(), *joined), pa.string())
             yield pa.record_batch({"key": batch["word"], "reading": readings})
 
     parts = F.array_distinct(F.regexp_extract_all("word", F.lit(r"[\p{L}\p{M}]+"), 0))
     stretched = F.filter(parts, lambda part: part.rlike(_REPEATED_LETTER))
-    inputs = _with_matches(words, "word", stretched, model.spellings, "spellings")
+    words = words.withColumn("id", word_key())
+    spellings = _matches(words, "id", stretched, model.spellings, "spellings")
+    inputs = words.join(spellings, "id", "left")
+    if model.rare is None:
+        inputs = inputs.withColumn("rare", F.array().cast("array<struct<key: string, n: bigint>>"))
+    else:
+        missing = per_text(partial(_missing_ngrams, frequent), "array<string>", F.col("word"))
+        inputs = inputs.join(_matches(words, "id", missing, model.rare, "rare"), "id", "left")
     return inputs.mapInArrow(decode, "key string, reading string")
 
 
-def _with_matches(
-    rows: DataFrame, by: str, wanted: Column, table: DataFrame, name: str
-) -> DataFrame:
-    """Add, for each value of ``by``, the rows of ``table`` whose ``key`` is ``wanted``, or null."""
-    matches = (
+def _missing_ngrams(frequent: Mapping[str, int], words: pa.Array) -> pa.ListArray:
+    """For each word, the n-grams on any path through its lattice that are not ``frequent``."""
+
+    def missing(word: str) -> list[str]:
+        contexts, longest = {" "}, set()
+        for readings in chain(lattice(word), [[(" ", 0.0)]]):
+            after = set()
+            for reading, _ in readings:
+                if not reading:
+                    after |= contexts
+                    continue
+                character = reading if reading.isalpha() else " "
+                for context in contexts:
+                    ngram = context + character
+                    after.add(" " if character == " " else ngram[-CONTEXT:])
+                    # The parts of a frequent n-gram are at least as frequent.
+                    if ngram not in frequent and ngram != "  ":
+                        longest.add(ngram)
+            contexts = after
+        parts = {g[start:end] for g in longest for start in range(len(g)) for end in (-1, None)}
+        return [part for part in parts if part not in frequent]
+
+    return pa.array(map(missing, words.to_pylist()), pa.list_(pa.string()))
+
+
+def _matches(rows: DataFrame, by: str, wanted: Column, table: DataFrame, name: str) -> DataFrame:
+    """For each value of ``by``, the rows of ``table`` whose ``key`` is among the ``wanted``."""
+    return (
         rows.select(by, F.explode(wanted).alias("key"))
         .join(table, "key")
         .groupBy(by)
         .agg(F.collect_set(F.struct(*table.columns)).alias(name))
     )
-    return rows.join(matches, by, "left")
 
 
 def _restored(shared: pa.Table, joined: Column) -> Column:

@@ -103,6 +103,12 @@ def text_key(docs: DataFrame) -> Column:
     return F.unhex(F.sha2(F.concat_ws(":", *ids, "text"), 256))
 
 
+def word_key() -> Column:
+    """``word``, or a digest if it is long: short enough to be repeated for each of its n-grams."""
+    is_short = F.length("word") <= LONGEST_LISTED_WORD
+    return F.when(is_short, F.col("word")).otherwise(F.sha2("word", 256))
+
+
 def chunks(batches: Iterable[pa.Array], size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """The same texts in runs of at most ``size`` bytes. A longer text comes alone and uncut."""
     for texts in batches:

@@ -64,6 +64,16 @@ def test_a_learned_corpus_loses_its_false_doubles_and_keeps_its_true_ones(spark,
     assert [row.restored for row in result] == [row.expected for row in result]
 
 
+def test_ngrams_beyond_the_broadcast_ones_count_all_the_same(spark):
+    rng = random.Random(6)
+    texts = [f"{prose(rng, 'aa', 60)} gist {word}" for word in 30 * INSULTS]
+    cases = [(disguise(word), word) for word in INSULTS for disguise in DISGUISES.values()]
+    model = learn_characters(constant_table(spark, zip(texts), "text string"), max_ngrams=20)
+    result = with_restored_text(constant_table(spark, cases, "text string, word string"), model)
+    assert sorted(result.select("text", "restored").collect()) == sorted(cases)
+    assert dict(model.items())["snarf"] == 30
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(decoder):
     rng = random.Random(8)
 
