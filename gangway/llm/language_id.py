@@ -4,37 +4,51 @@ A word that the model lists is scored by its log frequency in each language. Any
 scored by the mean log frequency of its character n-grams, of the greatest length at which the
 model lists one. The language with the best sum over all words of a text wins. The method is that
 of Jauhiainen, Lindén and Jauhiainen (2016).
+
+The model lists every word and n-gram seen in training. The frequent ones are broadcast, and the
+others are joined in a shuffle.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.llm.ragged import offsets_of, owners_of, places_of
+from gangway.llm.ragged import as_lists, offsets_of, owners_of, places_of
 from gangway.llm.tables import most_frequent, unused_name
 from gangway.llm.words import (
     LONGEST_LISTED_WORD,
+    Words,
     count_ngrams,
     count_words,
     letter_words,
     per_text,
     positions_in,
+    text_key,
+    word_key,
 )
 from gangway.operators.joins import broadcast_if_small
 from gangway.sources.scratch import stored
 
 UNDETERMINED = "und"
 
-# The frequency that is assumed for a feature in a language that does not list it.
+# The frequency that is assumed for a feature in a language that never showed it. It is lowered if
+# need be, to stay at half of that of a single use.
 _UNLISTED_SHARE = 1e-7
+# Gains are multiples of this, so that their sums do not depend on the order of adding.
+_GAIN_STEP = 2.0**-24
 # In place of an n-gram's length, this marks a feature as a whole word.
 _WORD = 0
 
-_PREDICTION = "struct<lang_pred: string, score: double>"
+_TEXT_EVIDENCE = """struct<
+    gains: array<double>, n_words: bigint, has_letter: boolean,
+    rare: array<struct<word: string, n: bigint>>
+>"""
+_WORD_EVIDENCE = "struct<size: int, n_found: bigint, gains: array<double>, rare: array<string>>"
 
 
 @dataclass(frozen=True)
@@ -56,43 +70,24 @@ class _Features:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages`` in alphabetical order, their words and their n-grams by length."""
+    """The learned ``languages`` in alphabetical order, their words and their n-grams by length.
+
+    ``words`` and ``ngrams`` are the frequent ones. ``rare`` has all others: their ``size``, their
+    ``key`` and their ``gains`` by the number of the language.
+    """
 
     languages: tuple[str, ...]
     words: _Features
     ngrams: dict[int, _Features]
+    rare: DataFrame
+    longest_ngram: int
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """``lang_pred`` and ``score`` of each text."""
-        names = np.full(len(texts), UNDETERMINED, dtype=object)
-        scores = np.zeros(len(texts))
-        if self.languages:
-            words = letter_words(texts)
-            evidence = np.stack([words.total(gains) for gains in self._gains(words.distinct).T], 1)
-            # The words of a text are far from independent, so evidence grows like a square root.
-            evidence /= np.sqrt(np.maximum(words.lengths, 1))[:, None]
-            odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-            has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            names[has_letter] = np.array(self.languages, object)[odds.argmax(axis=1)[has_letter]]
-            scores[has_letter] = 1 / odds.sum(axis=1)[has_letter]
-        columns = [pa.array(names, pa.string()), pa.array(scores)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
-
-    def _gains(self, words: pa.Array) -> np.ndarray:
-        """What each of some distinct words says for each language."""
-        gains = np.zeros((len(words), len(self.languages)))
-        positions = positions_in(self.words.keys, words)
-        listed, unseen = np.flatnonzero(positions >= 0), np.flatnonzero(positions < 0)
-        self.words.add_gains(gains, listed, positions[listed])
-        for size, table in sorted(self.ngrams.items(), reverse=True):
-            owners, ngrams = _ngrams(words.take(unseen), size)
-            positions = np.searchsorted(table.keys, ngrams) % len(table.keys)
-            found = table.keys[positions] == ngrams
-            table.add_gains(gains, unseen[owners[found]], positions[found])
-            n_found = np.bincount(owners[found], minlength=len(unseen))
-            gains[unseen] /= np.maximum(n_found, 1)[:, None]
-            unseen = unseen[n_found == 0]
-        return gains
+        """``lang_pred`` and ``score`` of each of some local texts."""
+        table = pa.table({"doc_id": np.arange(len(texts)), "text": texts})
+        docs = with_language(self.rare.sparkSession.createDataFrame(table), self)
+        result = docs.select("doc_id", "lang_pred", "score").toArrow().sort_by("doc_id")
+        return result.drop_columns("doc_id").to_struct_array().combine_chunks()
 
 
 def learn_languages(
@@ -100,28 +95,40 @@ def learn_languages(
 ) -> LanguageModel:
     """Count words and n-grams over the whole ``text`` of all rows that have a ``lang``.
 
-    The model lists the ``max_features`` that are most frequent within their language, which bounds
-    its size. Rarer words are scored through their n-grams. Repeated rows count each time.
+    At most ``max_features`` counts are broadcast, a feature's in all languages or in none; no
+    result depends on it. Repeated rows count each time.
     """
     words = stored(count_words(docs, letter_words, by=F.col("lang")), "language-words")
-    short_words = words.where(F.length("word") <= LONGEST_LISTED_WORD)
     ngrams = stored(count_ngrams(words, longest_ngram), "language-ngrams")
-    features = short_words.select(
+    counts = words.select(
         "group", F.lit(_WORD).alias("size"), F.col("word").alias("key"), "n"
     ).union(ngrams.select("group", F.length("ngram"), "ngram", "n"))
-    totals = features.groupBy("group", "size").agg(F.sum("n").alias("total"))
-    shares = (
-        features.join(broadcast_if_small(totals), ["group", "size"])
-        .select("group", "size", "key", (F.col("n") / F.col("total")).alias("share"))
-        .where(F.col("share") > _UNLISTED_SHARE)
+    totals = counts.groupBy("group", "size").agg(F.sum("n").alias("total")).toArrow()
+    languages = tuple(sorted(pc.unique(totals["group"]).to_pylist()))
+    numbers = pc.index_in(totals["group"], pa.array(languages, pa.string()))
+    floor = min(_UNLISTED_SHARE, 0.5 / (pc.max(totals["total"]).as_py() or 1))
+    totals = docs.sparkSession.createDataFrame(totals.append_column("language", numbers))
+
+    share = F.col("n") / F.col("total")
+    gains = F.map_from_entries(F.collect_list(F.struct("language", _rounded(F.log(share / floor)))))
+    features = stored(
+        counts.join(F.broadcast(totals), ["group", "size"])
+        .groupBy("size", "key")
+        .agg(F.max(share).alias("share"), gains.alias("gains")),
+        "language-features",
     )
-    listed = most_frequent(shares, "share", max_features).sort_by("key")
-    languages = tuple(sorted(pc.unique(listed["group"]).to_pylist()))
+    is_short = F.length("key") <= LONGEST_LISTED_WORD
+    entries = features.select("size", "key", "share", F.explode("gains").alias("language", "gain"))
+    listed = most_frequent(entries.where(is_short), "share", max_features).sort_by("key")
+    if len(listed):
+        features = features.where(~is_short | (F.col("share") < pc.min(listed["share"]).as_py()))
     sizes = set(pc.unique(listed["size"]).to_pylist()) - {_WORD}
     return LanguageModel(
         languages,
-        _features(listed, _WORD, languages),
-        {size: _features(listed, size, languages) for size in sizes},
+        _features(listed, _WORD),
+        {size: _features(listed, size) for size in sizes},
+        features.drop("share"),
+        longest_ngram,
     )
 
 
@@ -131,11 +138,15 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets ``und`` and 0, and so does every text if the model
     knows no language. Ties, as in an unknown script, go to the first language in the alphabet.
     """
-    name = unused_name(docs, "language")
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    key, name = unused_name(docs, "row"), unused_name(docs, "language")
+    predictions = _predictions(docs, model).distinct().toDF(key, name)
     return (
-        docs.withColumn(name, per_text(model.predict, _PREDICTION))
+        docs.withColumn(key, text_key(docs))
+        .join(predictions, key, "left")
         .withColumns({field: F.col(name)[field] for field in ("lang_pred", "score")})
-        .drop(name)
+        .drop(key, name)
     )
 
 
@@ -146,17 +157,138 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(per_text(model.predict, _PREDICTION)["score"] > min_score)
+    key = unused_name(docs, "row")
+    rejected = _predictions(docs, model).where(F.col("prediction.score") <= min_score)
+    rejected = broadcast_if_small(stored(rejected.select("digest").toDF(key), "language-rejects"))
+    return docs.withColumn(key, text_key(docs)).join(rejected, key, "left_anti").drop(key)
+
+
+def _predictions(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each row, its ``text_key`` as ``digest`` and its ``prediction``. No text is shuffled."""
+    evidence = partial(_text_evidence, model.words, len(model.languages))
+    texts = docs.select(
+        text_key(docs).alias("digest"), per_text(evidence, _TEXT_EVIDENCE).alias("own")
+    )
+    row = F.monotonically_increasing_id().alias("row")
+    texts = stored(texts.select(row, "digest", "own.*"), "language-evidence")
+
+    known = model.rare.where(F.col("size") == _WORD).selectExpr("key AS word", "gains")
+    uses = texts.select("row", F.inline("rare")).join(known, "word", "left")
+    unseen_word = F.when(F.isnull("gains"), F.col("word"))
+    uses = stored(uses.withColumn("word", unseen_word), "language-uses")
+    unseen = uses.where(F.isnotnull("word")).drop("gains")
+    means = _backoff(unseen.select("word").distinct(), model)
+    backed_off = unseen.withColumn("word", word_key()).join(means, "word")
+    totals = (
+        texts.select("row", F.lit(1).alias("n"), "gains")
+        .union(uses.where(F.isnull("word")).select("row", "n", _by_language(model)))
+        .union(backed_off.select("row", "n", "gains"))
+        .groupBy("row")
+        .agg(_summed_gains(model, F.col("n")))
+    )
+
+    # The words of a text are far from independent, so evidence grows like a square root.
+    best, scale = F.array_max("gains"), F.sqrt(F.greatest("n_words", F.lit(1)))
+    odds = F.aggregate("gains", F.lit(0.0), lambda odds, gain: odds + F.exp((gain - best) / scale))
+    name = F.element_at(F.lit([*model.languages]), F.array_position("gains", best).cast("int"))
+    prediction = F.struct(
+        F.when(F.col("has_letter"), name).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("has_letter"), 1 / odds).otherwise(0.0).alias("score"),
+    )
+    return texts.drop("gains").join(totals, "row").select("digest", prediction.alias("prediction"))
+
+
+def _backoff(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each ``word``, as its ``word_key``, and the mean ``gains`` of its longest listed n-grams."""
+    evidence = partial(_word_evidence, model.ngrams, len(model.languages), model.longest_ngram)
+    words = words.select("word", per_text(evidence, _WORD_EVIDENCE, F.col("word")).alias("own"))
+    words = stored(words.select(word_key().alias("word"), "own.*"), "language-unseen")
+    joined = (
+        words.select("word", F.explode("rare").alias("key"))
+        .join(model.rare.where(F.col("size") != _WORD), "key")
+        .select("word", "size", F.lit(1), _by_language(model))
+    )
+    mean = F.transform("gains", lambda gain: _rounded(gain / F.col("n_found")))
+    return (
+        words.where(F.col("n_found") > 0)
+        .drop("rare")
+        .union(joined)
+        .groupBy("word", "size")
+        .agg(F.sum("n_found").alias("n_found"), _summed_gains(model, F.lit(1)))
+        .groupBy("word")
+        .agg(F.max_by(mean, "size").alias("gains"))
+    )
+
+
+def _text_evidence(frequent: _Features, n_languages: int, texts: pa.Array) -> pa.StructArray:
+    """What the ``frequent`` words of each text say for each language, and its other words."""
+    words = letter_words(texts)
+    positions = positions_in(frequent.keys, words.distinct)
+    gains, listed = np.zeros((len(positions), n_languages)), np.flatnonzero(positions >= 0)
+    frequent.add_gains(gains, listed, positions[listed])
+    places = np.flatnonzero((positions < 0)[words.codes])
+    others = Words(words.distinct, words.codes[places], np.searchsorted(places, words.offsets))
+    others, n = others.tally()
+    uses = pa.StructArray.from_arrays([words.distinct.take(others.codes), n], ["word", "n"])
+    columns = {
+        "gains": _rows(np.stack([words.total(column) for column in gains.T], 1)),
+        "n_words": words.lengths.astype(np.int64),
+        "has_letter": pc.match_substring_regex(texts, r"\pL"),
+        "rare": as_lists(others.offsets, uses),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _word_evidence(
+    frequent: dict[int, _Features], n_languages: int, longest: int, words: pa.Array
+) -> pa.StructArray:
+    """The sum over each word's longest ``frequent`` n-grams, and its others of no less length."""
+    gains, unseen = np.zeros((len(words), n_languages)), np.arange(len(words))
+    sizes, n_found = np.zeros(len(words), np.int32), np.zeros(len(words), np.int64)
+    others = [[] for _ in range(len(words))]
+    for size in range(longest, 0, -1):
+        owners, ngrams = _ngrams(words.take(unseen), size)
+        found = np.zeros(len(ngrams), bool)
+        if table := frequent.get(size):
+            positions = np.searchsorted(table.keys, ngrams) % len(table.keys)
+            found = table.keys[positions] == ngrams
+            table.add_gains(gains, unseen[owners[found]], positions[found])
+        for word, ngram in zip(unseen[owners[~found]].tolist(), ngrams[~found].tolist()):
+            others[word].append(ngram)
+        sizes[unseen], n_found[unseen] = size, np.bincount(owners[found], minlength=len(unseen))
+        unseen = unseen[n_found[unseen] == 0]
+    rare = pa.array(others, pa.list_(pa.string()))
+    columns = {"size": sizes, "n_found": n_found, "gains": _rows(gains), "rare": rare}
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _rows(matrix: np.ndarray) -> pa.ListArray:
+    return as_lists(matrix.shape[1] * np.arange(len(matrix) + 1), matrix.ravel())
+
+
+def _rounded(gain: Column) -> Column:
+    return F.rint(gain / _GAIN_STEP) * _GAIN_STEP
+
+
+def _by_language(model: LanguageModel) -> Column:
+    """The map ``gains`` as an array with a place for every language."""
+    numbers = map(F.lit, range(len(model.languages)))
+    return F.array(*[F.zeroifnull(F.try_element_at("gains", number)) for number in numbers])
+
+
+def _summed_gains(model: LanguageModel, weight: Column) -> Column:
+    numbers = range(len(model.languages))
+    return F.array(*[F.sum(weight * F.col("gains")[number]) for number in numbers]).alias("gains")
 
 
-def _features(listed: pa.Table, size: int, languages: tuple[str, ...]) -> _Features:
+def _features(listed: pa.Table, size: int) -> _Features:
     rows = listed.filter(pc.equal(listed["size"], size))
     keys, counts = pc.value_counts(rows["key"]).flatten()
     return _Features(
         keys if size == _WORD else np.array(keys.to_pylist(), f"<U{size}"),
         offsets_of(counts.to_numpy()),
-        pc.index_in(rows["group"], pa.array(languages, pa.string())).to_numpy(),
-        np.log(rows["share"].to_numpy() / _UNLISTED_SHARE),
+        rows["language"].to_numpy(),
+        rows["gain"].to_numpy(),
     )
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from gangway.functions.constants import constant_table
+from gangway.llm import language_id
 from gangway.llm.jobs import identify_languages
 from gangway.llm.language_id import keep_identified, learn_languages, with_language
 from gangway.llm.words import count_ngrams, count_words, letter_words
@@ -52,6 +53,23 @@ def test_a_known_word_is_scored_by_its_frequency_alone(spark):
     assert four["score"] == pytest.approx(1 / (1 + math.exp(-2 * math.log(3))))
 
 
+def test_features_beyond_the_broadcast_ones_count_in_every_language(spark):
+    training = documents(spark, [(1, "to to to ta", "x", None), (2, "to tot oto ota", "y", None)])
+    texts = pa.array(["to", "ta oto oto", "tota at", "otot to", "ไทย"])
+    whole, joined = (learn_languages(training, max_features=n).predict(texts) for n in (1_000, 8))
+    assert joined == whole
+    assert joined[0].as_py() == {"lang_pred": "x", "score": pytest.approx(3 / 4)}
+
+
+def test_a_word_rarer_than_the_usual_floor_is_still_known(spark, monkeypatch):
+    # Stands in for a corpus of more than ten million words.
+    monkeypatch.setattr(language_id, "_UNLISTED_SHARE", 0.6)
+    training = documents(spark, [(1, "to to ta ta", "x", None), (2, "to tu tu tu", "y", None)])
+    texts = documents(spark, [(1, "to", None, None), (2, "ไทย", None, None), (3, None, None, None)])
+    kept = keep_identified(texts, learn_languages(training), min_score=0.66)
+    assert kept.collect() == texts.where("doc_id = 1").collect()
+
+
 def test_ngram_counts_equal_a_direct_count(spark):
     texts = constant_table(spark, [("Aba, b 𝐀é aba",), (None,)], "text string")
     counts = count_ngrams(count_words(texts, letter_words), 3).select("ngram", "n").collect()
