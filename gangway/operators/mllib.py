@@ -1,8 +1,7 @@
 """MLlib pipelines, for tree models and for serving tools that expect a ``PipelineModel``.
 
-Each pipeline starts with an index of the design's categorical columns. An MLlib model holds its
-categories in memory, so beyond the ``MAX_INDEXED`` most frequent, a column's values share one
-further index. Every row still trains the model.
+Each pipeline starts with an index of the design's categorical columns, in which every value has its
+own place. The index is part of the model, so a saved pipeline needs no table beside it.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,7 +21,8 @@ from gangway.operators.joins import lookup_join
 from gangway.operators.logistic import Design
 from gangway.operators.partitioning import cached
 
-MAX_INDEXED = 255
+# From this many categories on, a join tells which ones were seen. The result is the same.
+_MAX_INLINE_CATEGORIES = 255
 
 _NUMERIC_BINS = 64
 
@@ -98,7 +98,7 @@ def with_pipeline_predictions(
     scorable, harmless = all_finite(rows, design.features), dict.fromkeys(design.numeric, 0)
     inputs = rows.select(F.struct("*").alias("row"), *design.features)
     for name, categories in zip(design.categorical, model.stages[0].labelsArray):
-        if len(categories) < MAX_INDEXED:
+        if len(categories) < _MAX_INLINE_CATEGORIES:
             scorable &= F.col(name).isin(list(categories))
         else:
             seen = training.select(name, F.lit(True).alias(f"{name}_seen")).distinct()
@@ -121,22 +121,17 @@ def _fit(
 ) -> PipelineModel | None:
     """Make the index, then fit the stages that suit its category counts, on one cached copy."""
     with cached(rows.select(*design.columns)) as training:
-        labels = [_most_frequent(training, name) for name in design.categorical]
+        labels = [_categories(training, name) for name in design.categorical]
         if not all(labels):
             return None
-        is_pooled = max(map(len, labels)) > MAX_INDEXED
         index = StringIndexerModel.from_arrays_of_labels(
-            [values[:MAX_INDEXED] for values in labels],
-            list(design.categorical),
-            [f"{name}_index" for name in design.categorical],
-            handleInvalid="keep" if is_pooled else "error",
+            labels, list(design.categorical), [f"{name}_index" for name in design.categorical]
         )
-        sizes = [len(values[:MAX_INDEXED]) + is_pooled for values in labels]
-        stages = later_stages(dict(zip(design.categorical, sizes)))
+        stages = later_stages(dict(zip(design.categorical, map(len, labels))))
         return Pipeline(stages=[index, *stages]).fit(training)
 
 
-def _most_frequent(rows: DataFrame, column: str) -> list[str]:
-    """The column's values in the order of the index, up to one more than it takes."""
+def _categories(rows: DataFrame, column: str) -> list[str]:
+    """All the column's values, in the order of the index."""
     counts = rows.groupBy(F.col(column).alias("category")).agg(F.count("*").alias("n_rows"))
-    return [row.category for row in counts.orderBy(*most_frequent_first()).take(MAX_INDEXED + 1)]
+    return [row.category for row in counts.orderBy(*most_frequent_first()).collect()]

@@ -117,10 +117,27 @@ def test_a_grouped_fit_of_a_quarter_of_a_million_cells(spark):
     np.testing.assert_allclose(terms.coefficient, expected, atol=1e-7)
 
 
-def test_an_mllib_model_pools_the_rare_spellings_but_still_knows_unseen_ones(spark, spellings):
+def test_a_logistic_pipeline_keeps_the_effect_of_every_spelling(spark, tmp_path):
+    rng = random.Random(12)
+    # 300 made-up spellings, of whose passengers either a third or two thirds survive.
+    rows = [
+        passenger(rng, i, sex=f"s{i // 30}", survived=int(i % 3 <= i // 30 % 2))
+        for i in range(9_000)
+    ]
+    data_dir = write_tables(tmp_path, passengers=rows)
+    known = usable(read_table(spark, data_dir, "passengers")).coalesce(1)
+    model = mllib.fit_logistic_pipeline(known, SURVIVAL_DESIGN)
+    scored = mllib.with_pipeline_predictions(known, model, SURVIVAL_DESIGN, known)
+    result = scored.toPandas().sort_values("passenger_id")
+    rows = usable_rows(data_dir).sort_values("passenger_id")
+    margins = dense_fit(rows, n_steps=7, damping=1.0).margin(rows)
+    np.testing.assert_allclose(result.probability, 1 / (1 + np.exp(-margins)), atol=1e-3)
+
+
+def test_an_mllib_model_indexes_every_spelling_and_still_knows_unseen_ones(spark, spellings):
     rows = read_table(spark, spellings, "passengers")
     known = rows.where("sex != 's999'")
     model = mllib.fit_forest(known, SURVIVAL_DESIGN, n_trees=2, depth=3)
-    assert len(model.stages[0].labelsArray[0]) == mllib.MAX_INDEXED
+    assert set(model.stages[0].labelsArray[0]) == {row.sex for row in known.collect()}
     scored = mllib.with_pipeline_predictions(rows, model, SURVIVAL_DESIGN, known).toPandas()
     assert len(scored) == 3_000 and (scored.probability.isna() == (scored.sex == "s999")).all()
