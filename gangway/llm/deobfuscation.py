@@ -7,12 +7,15 @@ every word, so only the words with a doubtful character need to be searched, eac
 
 Every repeated letter is doubtful. As the model learns from the texts that it restores, a stretched
 word would vouch for itself, so it is judged by what the other words of the corpus say.
+
+Spark deals the distinct doubtful words into blocks of bounded size. A block fetches each count that
+it needs once, and its short words are searched together.
 """
 
 import math
 import re
 import unicodedata
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -20,11 +23,28 @@ from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gangway.llm.ragged import lengths_of
+from gangway.llm.ragged import (
+    as_lists,
+    code_points,
+    cut_text,
+    is_alpha,
+    lengths_of,
+    offsets_of,
+    places_of,
+)
 from gangway.llm.tables import most_frequent, unused_name
+from gangway.llm.trellis import (
+    BEAM,
+    CONTEXT,
+    LONGER_CONTEXT_WEIGHT,
+    UNSEEN_LETTER,
+    Reading,
+    trellises,
+)
 from gangway.llm.words import (
     Words,
     chunks,
@@ -32,6 +52,7 @@ from gangway.llm.words import (
     count_words,
     letter_words,
     per_text,
+    positions_in,
     text_key,
     whole_text,
     word_key,
@@ -64,24 +85,20 @@ LOOKALIKES = {
 # What may be put between the letters of a word.
 SEPARATORS = ".-_*~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}"
 
-# The model predicts a character from this many before it.
-CONTEXT = 4
-
 # Costs are negative natural logarithms of probabilities.
 _DISGUISE_COST = 1.0
 # For a sign in a word that is meant as such. A run of it at the word's end counts once.
 _STRAY_SIGN_COST = 4.0
 # Whoever stretches a word seldom stops at one letter, so all its repeats share this cost.
 _STRETCHING_COST = 6.0
-_BEAM = 20.0
 # A spelling may vouch for itself once it is this many times as frequent as what would replace it.
 _ESTABLISHED = 10
 
-# Each longer context that the model has seen gets this share of the estimate.
-_LONGER_CONTEXT_WEIGHT = 0.8
-_UNSEEN_LETTER = 1e-5
 # So many results are remembered, and only for words up to this length.
 _REMEMBERED, _LONGEST_REMEMBERED = 1 << 16, 64
+# Longer words are too few to fill the steps of a batch, so each is searched alone.
+_LONGEST_BATCHED = 64
+_BLOCK_CHARACTERS = 400_000
 
 _GAPS = f" {SEPARATORS}"
 # What may open and close a word as mere punctuation.
@@ -91,23 +108,15 @@ _LETTER = r"[^\W\d_]"
 _SIGN = f"[{re.escape(''.join(LOOKALIKES))}]"
 _SEPARATOR = f"[{re.escape(SEPARATORS)}]"
 _LETTER_OR_SIGN = f"(?:{_LETTER}|{_SIGN})"
-_WORD_PART = re.compile(f"(?:{_LETTER}|{_SIGN}|{_SEPARATOR})*+")
 _RUN = re.compile(r"(.)\1*+")
 _REPEATED_LETTER = r"(\p{L})\1"
-# Each pattern starts with a plain character or set, which is by far the fastest to search for.
-_DOUBTFUL = (
-    # A sign beside a letter, unless it just marks emphasis or ends an exclamation.
-    re.compile(rf"{_SIGN}(?<!\*)(?:(?={_LETTER})|(?<={_LETTER}.)(?:(?<!!)|(?=[\d$@])))"),
-    # A separator inside a word.
-    re.compile(rf"{_SEPARATOR}(?:(?<={_LETTER}.){_LETTER_OR_SIGN}|(?<={_SIGN}.){_LETTER})"),
-    # Three or more characters that each stand alone, evenly spaced, from the first gap on.
-    re.compile(
-        rf" (?<!\w. )(?<={_LETTER_OR_SIGN} )( ?){_LETTER_OR_SIGN}(?: \1{_LETTER_OR_SIGN})+(?!\w)"
-    ),
+# Three or more characters that each stand alone, evenly spaced, from the first gap on.
+_SPACED = re.compile(
+    rf" (?<!\w. )(?<={_LETTER_OR_SIGN} )( ?){_LETTER_OR_SIGN}(?: \1{_LETTER_OR_SIGN})+(?!\w)"
 )
+# Keeps the words and spaced letters of one text from reaching into the next.
+_PADDING = " " * 4
 
-# What a character may have been meant as, and the cost of writing it so.
-Reading = tuple[str, float]
 # A word with a repeated letter, its count, and its count if the copies of a text are taken as one.
 Spelling = tuple[str, int, int]
 
@@ -181,7 +190,7 @@ class Decoder:
 
     def restore(self, text: str) -> str:
         """A ``text`` from outside the corpus, each doubtful word replaced by its best reading."""
-        parts = _split_at_doubts(text)
+        parts = _split_at_doubts([text])[0].as_py()
         parts[1::2] = [
             self.recall(word) if len(word) <= _LONGEST_REMEMBERED else self.decode(word)
             for word in parts[1::2]
@@ -230,7 +239,7 @@ class Decoder:
         # For each context, the cost of the best path to it and that path as nested pairs.
         paths: dict[str, tuple[float, tuple]] = {" ": (0.0, ())}
         for readings in lattice(word):
-            limit, longer = min(cost for cost, _ in paths.values()) + _BEAM, {}
+            limit, longer = min(cost for cost, _ in paths.values()) + BEAM, {}
             for context, (cost, path) in paths.items():
                 for reading, disguise in readings if cost < limit else ():
                     after, surprise = step(context, reading)
@@ -250,11 +259,11 @@ class Decoder:
         character = reading if reading.isalpha() else " "
         if not reading or character == context == " ":
             return context, 0.0
-        chance = _UNSEEN_LETTER
+        chance = UNSEEN_LETTER
         for start in reversed(range(len(context) + 1)):
             if seen := self._counts.get(context[start:]):
                 share = self._counts.get(context[start:] + character, 0) / seen
-                chance += _LONGER_CONTEXT_WEIGHT * (share - chance)
+                chance += LONGER_CONTEXT_WEIGHT * (share - chance)
         return " " if character == " " else (context + character)[-CONTEXT:], -math.log(chance)
 
 
@@ -320,39 +329,72 @@ def _changes(words: DataFrame, model: CharacterModel) -> DataFrame:
 
 def _readings(words: DataFrame, model: CharacterModel) -> DataFrame:
     """Each of the distinct ``words`` as ``key``, with its best ``reading``."""
-    frequent = model.frequent
+    frequent = pa.table({"key": [*model.frequent], "n": [*model.frequent.values()]})
 
-    @releasing_memory
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(frequent)
-
-        def read(word: str, spellings: list[Spelling], rare: list[tuple[str, int]]) -> str:
-            with decoder.adding(rare):
-                return decoder.decode_discounted(word, spellings)
+    def decode(block: pa.Table, rare: pa.Table) -> pa.Table:
+        counts = pa.concat_tables([frequent, rare.select(["key", "n"]).cast(frequent.schema)])
+        batches = block.combine_chunks().to_batches()
+        return pa.concat_tables(releasing_memory(partial(_decode, counts))(batches))
 
-        for batch in batches:
-            joined = _as_tuples(batch["spellings"]), _as_tuples(batch["rare"])
-            readings = pa.array(map(read, batch["word"].to_pylist(), *joined), pa.string())
-            yield pa.record_batch({"key": batch["word"], "reading": readings})
+    characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
+    n_blocks = characters // _BLOCK_CHARACTERS + 1
+    words = words.select("word", F.pmod(F.xxhash64("word"), F.lit(n_blocks)).alias("block"))
+    rare = _rare_counts(words.repartition(n_blocks, "block"), frequent["key"], model.rare)
 
     parts = F.array_distinct(F.regexp_extract_all("word", F.lit(r"[\p{L}\p{M}]+"), 0))
     stretched = F.filter(parts, lambda part: part.rlike(_REPEATED_LETTER))
     words = words.withColumn("id", word_key())
     spellings = _matches(words, "id", stretched, model.spellings, "spellings")
-    inputs = words.join(spellings, "id", "left")
-    if model.rare is None:
-        inputs = inputs.withColumn("rare", F.array().cast("array<struct<key: string, n: bigint>>"))
-    else:
-        missing = per_text(partial(_missing_ngrams, frequent), "array<string>", F.col("word"))
-        inputs = inputs.join(_matches(words, "id", missing, model.rare, "rare"), "id", "left")
-    return inputs.mapInArrow(decode, "key string, reading string")
+    inputs = words.join(spellings, "id", "left").drop("id")
+    inputs = inputs.repartition(n_blocks, "block").groupBy("block")
+    rare = rare.repartition(n_blocks, "wanted_by").groupBy("wanted_by")
+    return inputs.cogroup(rare).applyInArrow(decode, "key string, reading string")
 
 
-def _missing_ngrams(frequent: Mapping[str, int], words: pa.Array) -> pa.ListArray:
-    """For each word, the n-grams on any path through its lattice that are not ``frequent``."""
+def _rare_counts(words: DataFrame, frequent: pa.ChunkedArray, rare: DataFrame | None) -> DataFrame:
+    """The rows of ``rare``, once for each ``block`` of ``words`` that they are ``wanted_by``."""
+    if rare is None:
+        nothing = words.sparkSession.range(0, numPartitions=1)
+        return nothing.selectExpr("string(id) AS key", "id AS wanted_by", "id AS n")
 
-    def missing(word: str) -> list[str]:
-        contexts, longest = {" "}, set()
+    @releasing_memory
+    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches)
+        ngrams = _needed_ngrams(block["word"].combine_chunks())
+        ngrams = ngrams.filter(positions_in(frequent, ngrams) < 0)
+        wanted_by = pa.repeat(block["block"][0], len(ngrams))
+        yield pa.record_batch({"key": ngrams, "wanted_by": wanted_by})
+
+    wanted = words.groupBy("block").applyInArrow(missing, "key string, wanted_by bigint")
+    return wanted.join(rare, "key")
+
+
+def _decode(counts: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each ``word`` as ``key``, with the ``reading`` that ``Decoder.decode_discounted`` gives."""
+    keys, n = counts["key"].combine_chunks(), np.append(counts["n"].to_numpy(), 0)
+    decoder = Decoder(dict(zip(keys.to_numpy(zero_copy_only=False), n.tolist())))
+    for batch in batches:
+        is_short = pc.less_equal(pc.utf8_length(batch["word"]), _LONGEST_BATCHED)
+        short, alone = batch.filter(is_short), [batch.filter(pc.invert(is_short))]
+        for trellis in trellises(short["word"], lattice):
+            rows, short = short[: len(trellis)], short[len(trellis) :]
+            readings = trellis.best(n[positions_in(keys, trellis.ngrams)], rows["spellings"])
+            # A spelling that loses may yet be established, which takes a second search.
+            lost = pc.and_(pc.not_equal(readings, rows["word"]), pc.is_valid(rows["spellings"]))
+            alone.append(rows.filter(lost))
+            yield pa.table({"key": rows["word"], "reading": readings}).filter(pc.invert(lost))
+        for rows in alone:
+            words, spellings = rows["word"].to_pylist(), _as_tuples(rows["spellings"])
+            readings = pa.array(map(decoder.decode_discounted, words, spellings), pa.string())
+            yield pa.table({"key": rows["word"], "reading": readings})
+
+
+def _needed_ngrams(words: pa.Array) -> pa.Array:
+    """The distinct n-grams on any path through the lattices of ``words``."""
+    is_short = pc.less_equal(pc.utf8_length(words), _LONGEST_BATCHED)
+    longest = set()
+    for word in words.filter(pc.invert(is_short)).to_pylist():
+        contexts = {" "}
         for readings in chain(lattice(word), [[(" ", 0.0)]]):
             after = set()
             for reading, _ in readings:
@@ -363,14 +405,11 @@ def _missing_ngrams(frequent: Mapping[str, int], words: pa.Array) -> pa.ListArra
                 for context in contexts:
                     ngram = context + character
                     after.add(" " if character == " " else ngram[-CONTEXT:])
-                    # The parts of a frequent n-gram are at least as frequent.
-                    if ngram not in frequent and ngram != "  ":
-                        longest.add(ngram)
+                    longest.add(ngram)
             contexts = after
-        parts = {g[start:end] for g in longest for start in range(len(g)) for end in (-1, None)}
-        return [part for part in parts if part not in frequent]
-
-    return pa.array(map(missing, words.to_pylist()), pa.list_(pa.string()))
+    parts = {g[start:end] for g in longest for start in range(len(g)) for end in (-1, None)}
+    batched = [trellis.ngrams for trellis in trellises(words.filter(is_short), lattice)]
+    return pc.unique(pa.chunked_array([pa.array(parts, pa.string()), *batched]))
 
 
 def _matches(rows: DataFrame, by: str, wanted: Column, table: DataFrame, name: str) -> DataFrame:
@@ -389,21 +428,27 @@ def _restored(shared: pa.Table, joined: Column) -> Column:
     @F.arrow_udf("string")
     @releasing_memory
     def restore(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        common = dict(zip(shared["key"].to_pylist(), shared["reading"].to_pylist()))
-
-        def apply(text: str, changes: list[tuple[str, str]]) -> str:
-            parts, readings = _split_at_doubts(text), dict(changes) or common
-            parts[1::2] = map(readings.get, parts[1::2], parts[1::2])
-            return "".join(parts)
-
+        common = shared["key"].combine_chunks(), shared["reading"].combine_chunks()
         for batch, lists in batches:
-            changes = _as_tuples(lists)
             for texts in chunks([batch]):
-                yield pa.array(map(apply, texts.to_pylist(), changes), pa.string())
+                own, lists = lists[: len(texts)].flatten(), lists[len(texts) :]
+                yield _replace(texts, *(own.flatten() if len(own) else common))
 
     return restore(whole_text(), joined)
 
 
+def _replace(texts: pa.Array, keys: pa.Array, readings: pa.Array) -> pa.Array:
+    """``texts`` in NFKC and lower case, with the doubtful words among ``keys`` replaced."""
+    parts = _split_at_doubts(texts.to_pylist())
+    doubtful = np.flatnonzero(places_of(lengths_of(parts)) % 2)
+    words = pc.dictionary_encode(parts.values.take(doubtful))
+    found = positions_in(keys, words.dictionary)[words.indices.to_numpy()]
+    changed = np.zeros(len(parts.values), bool)
+    changed[doubtful] = found >= 0
+    plain = pc.replace_with_mask(parts.values, changed, readings.take(found[found >= 0]))
+    return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, plain), "")
+
+
 def _as_tuples(lists: pa.ListArray) -> Iterator[list[tuple]]:
     """Each list of structs in turn. Null is empty."""
     items = zip(*(field.to_pylist() for field in lists.flatten().flatten()))
@@ -424,30 +469,65 @@ def _ngrams(text: str) -> list[str]:
 
 
 def _doubtful_words(texts: pa.Array) -> pa.ListArray:
-    words = [_split_at_doubts(text)[1::2] for text in texts.to_pylist()]
-    return pa.array(words, pa.list_(pa.string()))
-
-
-def _split_at_doubts(text: str) -> list[str]:
-    """``text`` in NFKC and lower case, cut so that every second part is a doubtful word."""
-    text = f"  {unicodedata.normalize('NFKC', text).lower()}  "
-    backwards, size, parts, done = text[::-1], len(text), [], 2
-    for start, end in sorted(_doubtful_spans(text)):
-        if end > done:
-            start = size - _word_end(backwards, size - start, size - done) if start > done else done
-            end = _word_end(text, end, size)
-            parts += text[done:start], text[start:end]
-            done = end
-    return [*parts, text[done:-2]]
-
-
-def _doubtful_spans(text: str) -> list[tuple[int, int]]:
-    """Repeated letters, and signs and gaps in words."""
-    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    repeats = np.flatnonzero(codes[:-1] == codes[1:]).tolist()
-    spans = [(place, place + 2) for place in repeats if text[place].isalpha()]
-    return spans + [match.span() for pattern in _DOUBTFUL for match in pattern.finditer(text)]
-
-
-def _word_end(text: str, start: int, stop: int) -> int:
-    return _WORD_PART.match(text, start, stop).end()
+    parts = _split_at_doubts(texts.to_pylist())
+    lengths = lengths_of(parts)
+    return as_lists(offsets_of(lengths // 2), parts.values.filter(places_of(lengths) % 2 == 1))
+
+
+def _split_at_doubts(texts: Sequence[str]) -> pa.ListArray:
+    """Each text in NFKC and lower case, cut so that every second part is a doubtful word."""
+    texts = [unicodedata.normalize("NFKC", text).lower() for text in texts]
+    starts = offsets_of([*map(len, texts)])
+    cuts = _doubtful_spans(_PADDING.join(["", *texts, ""])).ravel()
+    paddings = np.searchsorted(starts + len(_PADDING) * np.arange(len(starts)), cuts)
+    cuts = np.sort(np.concatenate([starts, cuts - len(_PADDING) * paddings]))
+    lengths = np.bincount(paddings - 1, minlength=len(texts)) + 1
+    return as_lists(offsets_of(lengths), cut_text("".join(texts), cuts))
+
+
+def _doubtful_spans(text: str) -> np.ndarray:
+    """Start and end of each word with repeated letters, signs or gaps in a padded ``text``."""
+    codes = code_points(text)
+    letter, sign, separator, numeral = _matching(codes, _LETTER, _SIGN, _SEPARATOR, r"[\d$@]")
+    solid = letter | sign
+    words = np.flatnonzero(np.diff(solid | separator)).reshape(-1, 2) + 1
+
+    at = np.flatnonzero(codes[:-1] == codes[1:])
+    repeats = at[is_alpha(codes[at])]
+    # A sign beside a letter, unless it just marks emphasis or ends an exclamation.
+    at = np.flatnonzero(sign)
+    trails = letter[at - 1] & ((codes[at] != ord("!")) | numeral[at + 1])
+    signs = at[(codes[at] != ord("*")) & (letter[at + 1] | trails)]
+    # A separator inside a word.
+    at = np.flatnonzero(separator)
+    gaps = at[letter[at - 1] & solid[at + 1] | sign[at - 1] & letter[at + 1]]
+    ends, is_doubtful = words[:, 1].copy(), np.zeros(len(words), bool)
+    is_doubtful[np.searchsorted(ends, np.concatenate([repeats, signs, gaps]), "right")] = True
+
+    for start, end in _spaced_spans(text, codes == ord(" "), solid):
+        first, last = np.searchsorted(ends, [start, end])
+        # The word before the first gap belongs to the span, unless it is doubtful already.
+        words[last, 0] = start if is_doubtful[first] else words[first, 0]
+        is_doubtful[first + 1 : last], is_doubtful[last] = False, True
+    return words[is_doubtful]
+
+
+def _spaced_spans(text: str, space: np.ndarray, solid: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The matches of ``_SPACED``, which is tried only where the next character stands alone."""
+    alone = space[:-2] & solid[1:-1] & space[2:]
+    at, done = np.flatnonzero(solid[:-4] & space[1:-3] & (alone[1:-1] | alone[2:])) + 1, 0
+    for start in at.tolist():
+        if start >= done and (match := _SPACED.match(text, start)):
+            done = match.end()
+            yield start, done
+
+
+def _matching(codes: np.ndarray, *patterns: str) -> list[np.ndarray]:
+    """For each of up to eight patterns, which characters match. Distinct ones are tried once."""
+    others = np.unique(codes[codes > 0xFF])
+    kinds = np.zeros(others.max(initial=0xFF) + 1, np.uint8)
+    characters = "".join(map(chr, [*range(0x100), *others.tolist()]))
+    for bit, pattern in enumerate(patterns):
+        kinds[code_points("".join(re.findall(pattern, characters)))] |= 1 << bit
+    kinds = kinds[codes]
+    return [kinds & 1 << bit > 0 for bit in range(len(patterns))]

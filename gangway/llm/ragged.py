@@ -52,6 +52,30 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.A
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def code_points(text: str) -> np.ndarray:
+    """The characters of ``text`` as numbers."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def from_code_points(codes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The strings between ``offsets``. A code of 0 stands for no character."""
+    text = codes[codes > 0].astype("<u4").tobytes().decode("utf-32-le")
+    return cut_text(text, offsets_of(codes > 0)[offsets])
+
+
+def cut_text(text: str, offsets: np.ndarray) -> pa.Array:
+    """The strings between ``offsets``, which count characters."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    continuing = np.flatnonzero(data & 0xC0 == 0x80)
+    extra = np.searchsorted(continuing - np.arange(len(continuing)), offsets, "right")
+    return from_bytes(data, offsets + extra, pa.string())
+
+
+def is_alpha(codes: np.ndarray) -> np.ndarray:
+    """``str.isalpha`` for each of some code points."""
+    return np.strings.isalpha(codes.view("<U1"))
+
+
 def among(data: np.ndarray, wanted: bytes) -> np.ndarray:
     """Whether each of some bytes is one of the ``wanted``."""
     return np.frombuffer(data.tobytes().translate(bytes(b in wanted for b in range(256))), bool)
